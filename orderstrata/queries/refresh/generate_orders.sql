@@ -1,0 +1,19 @@
+WITH ids AS (
+    SELECT unnest(range(1, count(*) + 1)) AS id,
+           greatest(count(DISTINCT customer_id), 1) AS customers
+    FROM orders_raw
+), draws AS (
+    SELECT id,
+           ('0x' || left(md5('42:customer:' || id), 15))::BIGINT % customers AS customer,
+           ('0x' || left(md5('42:age:' || id), 15))::BIGINT % 366 AS age,
+           ('0x' || left(md5('42:amount:' || id), 15))::BIGINT % 99001 AS cents,
+           ('0x' || left(md5('42:status:' || id), 15))::BIGINT % 4 AS choice,
+           ('0x' || left(md5('42:lag:' || id), 15))::BIGINT % 25 AS hours
+    FROM ids
+)
+SELECT id AS order_id, 1 + customer AS customer_id, DATE '2025-07-01' - age::INT AS order_date,
+       ((1000 + cents) * 0.01)::DECIMAL(10, 2) AS amount,
+       ['pending', 'processing', 'completed', 'cancelled'][1 + choice] AS status,
+       TIMESTAMPTZ '2025-07-01 02:00:00+00' - to_hours(24 * age) AS created_at,
+       created_at + to_hours(hours) AS updated_at
+FROM draws

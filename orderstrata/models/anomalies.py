@@ -1,11 +1,16 @@
 """How unusual an order is, judged by its amount, its timing and its customer's pattern together.
 
 The model is a set of histograms: how often each *trait* takes each value, in the *context* that
-matters for it. An order's score is the total surprise of its traits in bits, so every further bit
-means half as likely. Bins are logarithmic or calendar fields, which keeps the model to a few thousand
-rows for any amount of data, and needs no assumption about the shape of a distribution.
+matters for it. A trait scores the bits by which its value is more surprising than is usual in that
+context, and an order scores the sum: about 0 if ordinary, and one more for each halving of its odds.
+Missing values score nothing, since the rule checks report those.
+
+Bins are logarithmic or calendar fields. That needs no assumption about any distribution's shape,
+and limits the model to a few thousand rows for any amount of data.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +28,7 @@ TRAITS = (
 
 
 def describe(sales: DataFrame) -> DataFrame:
-    """Add ``traits``: for each of ``TRAITS``, the order's context and bin. Unknown is a bin too."""
+    """Add ``traits``: for each of ``TRAITS``, the order's context and bin."""
     keys = ["customer_id", "order_date"]
     log_amount = F.log2("amount")
     all_days = Window.partitionBy("customer_id")
@@ -57,38 +62,45 @@ def describe(sales: DataFrame) -> DataFrame:
 
 
 def train(described: DataFrame, folder: str) -> None:
-    """Count the traits of ``describe``d orders, and store each bin's surprise."""
-    counted = described.select("traits.*").unpivot([], list(TRAITS), "trait", "cell")
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("trait", "cell.context"))
-    counted.groupBy("trait", "cell").count().withColumn("bits", F.log2(1 / share)).write.parquet(folder)
+    """Count the traits of ``describe``d orders, and store what each bin scores."""
+    context = Window.partitionBy("trait", "cell.context")
+    surprise = -F.log2("share")
+    usual_surprise = F.sum(F.col("share") * surprise).over(context)
+    (
+        described.select("traits.*")
+        .unpivot([], list(TRAITS), "trait", "cell")
+        .where(F.col("cell.bin").isNotNull())
+        .groupBy("trait", "cell")
+        .count()
+        .withColumn("share", F.col("count") / F.sum("count").over(context))
+        .withColumn("bits", F.greatest(surprise - usual_surprise, F.lit(0.0)))
+        .write.parquet(folder)
+    )
 
 
 def score(described: DataFrame, folder: str) -> DataFrame:
-    """Replace ``traits`` by ``anomaly_score`` and ``main_reason``, the trait furthest above usual.
+    """Replace ``traits`` by ``anomaly_score`` and ``main_reason``, the trait that adds most to it.
 
     A bin that training never saw counts as rarer than any that it did.
     """
     model = described.sparkSession.read.parquet(folder)
-    summary = model.groupBy("trait").agg(
-        (F.sum(F.col("bits") * F.col("count")) / F.sum("count")).alias("usual_bits"),
-        F.log2(F.sum("count") + 1).alias("unseen_bits"),
-    )
-    known = {row.trait: (row.usual_bits, row.unseen_bits) for row in summary.collect()}
-
-    scored, surprises, excesses = described, [], []
+    examples = dict(model.groupBy("trait").agg(F.sum("count")).collect())
+    scored = described
     for name in TRAITS:
-        bins = model.where(F.col("trait") == name).select("cell", F.col("bits").alias(f"{name}_bits"))
-        scored = scored.join(F.broadcast(bins), F.col(f"traits.{name}") == F.col("cell"), "left")
-        scored = scored.drop("cell")
-        usual_bits, unseen_bits = known.get(name, (0.0, 0.0))
-        surprises.append(F.coalesce(f"{name}_bits", F.lit(unseen_bits)))
-        excesses.append(
-            F.struct((surprises[-1] - usual_bits).alias("excess"), F.lit(name).alias("trait"))
+        cell = F.col("traits")[name]
+        bins = model.where(F.col("trait") == name).select("cell", "bits")
+        unseen = F.when(cell["bin"].isNotNull(), math.log2(examples.get(name, 0) + 1))
+        scored = (
+            scored.join(F.broadcast(bins), cell == F.col("cell"), "left")
+            .withColumn(f"{name}_bits", F.coalesce("bits", unseen, F.lit(0.0)))
+            .drop("cell", "bits")
         )
+    bits = {name: F.col(f"{name}_bits") for name in TRAITS}
+    worst = F.greatest(*(F.struct(bits[n].alias("bits"), F.lit(n).alias("trait")) for n in TRAITS))
     return scored.select(
         *described.drop("traits").columns,
-        sum(surprises).alias("anomaly_score"),
-        F.greatest(*excesses)["trait"].alias("main_reason"),
+        sum(bits.values()).alias("anomaly_score"),
+        F.when(worst["bits"] > 0, worst["trait"]).alias("main_reason"),
     )
 
 

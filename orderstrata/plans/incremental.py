@@ -16,10 +16,11 @@ from orderstrata.functions import dates
 from orderstrata.operators import changes as change_log
 from orderstrata.operators import curation, metrics
 from orderstrata.operators.skew import join_on, lookup
+from orderstrata.plans import layers
 from orderstrata.sources.environments import Environment
 from orderstrata.sources.folders import materialize
 from orderstrata.sources.tables import MonthlyTable, Table
-from orderstrata.sources.upserts import DELETED, UpsertTable
+from orderstrata.sources.upserts import DELETED
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +40,9 @@ class Merge:
     months: list[int]
 
     @property
-    def removed_ids(self) -> DataFrame:
-        """The orders whose stored rows go."""
-        return self.decisions.where(F.col("outcome").isin(*_REMOVES_ROWS)).select("order_id")
+    def changed_ids(self) -> DataFrame:
+        """The orders whose stored rows go. Even an inserted one has some after a broken-off run."""
+        return self.decisions.where(F.col("outcome") != change_log.IGNORED).select("order_id")
 
     @property
     def added_rows(self) -> DataFrame:
@@ -80,7 +81,7 @@ def apply_changes(environment: Environment, changes: DataFrame, as_of: datetime)
     merge = plan_merge(bronze, changes)
     update_silver(environment, merge, as_of)
     update_gold(environment, merge.months, as_of)
-    if customer_metrics_table(environment).exists():
+    if layers.customer_metrics_table(environment).exists():
         update_customer_metrics(environment, merge, bronze)
     update_bronze(environment, merge)
     return merge
@@ -102,16 +103,6 @@ def update_gold(environment: Environment, months: list[int], as_of: datetime) ->
     _by_month(environment.gold).replace(metrics.gold_rows(silver, as_of), months)
 
 
-def customer_metrics_table(environment: Environment) -> UpsertTable:
-    """Every customer's lifetime metrics."""
-    return environment.upsert_table("customer_metrics", schemas.CUSTOMER_METRICS, ["customer_id"])
-
-
-def build_customer_metrics(environment: Environment) -> None:
-    """Replace the customer metrics from stored silver."""
-    customer_metrics_table(environment).replace(metrics.customer_metrics(environment.silver.read()))
-
-
 def update_customer_metrics(environment: Environment, merge: Merge, old_bronze: DataFrame) -> None:
     """Upsert the customers who gain or lose a row, and delete those left without any.
 
@@ -120,7 +111,7 @@ def update_customer_metrics(environment: Environment, merge: Merge, old_bronze:
     """
     former_owners = lookup(
         curation.sales(old_bronze).select("order_id", "customer_id"),
-        merge.removed_ids,
+        merge.changed_ids,
         ["order_id"],
         "semi",
     )
@@ -132,32 +123,44 @@ def update_customer_metrics(environment: Environment, merge: Merge, old_bronze:
     current = join_on(
         metrics.customer_metrics(environment.silver.read()), affected, ["customer_id"], "semi"
     )
-    customer_metrics_table(environment).upsert(
+    layers.customer_metrics_table(environment).upsert(
         join_on(affected, current, ["customer_id"], "left").withColumn(
             DELETED, F.col("total_orders").isNull()
         )
     )
 
 
+def backfill(
+    environment: Environment, extract: DataFrame, first: date, last: date, as_of: datetime
+) -> None:
+    """Redo all layers' months from that of ``first`` to that of ``last``, from ``extract``."""
+    months, rows = _whole_months(extract, first, last)
+    _by_month(environment.bronze).replace(rows, months)
+    backfill_silver(environment, environment.bronze.read(months), first, last, as_of)
+    update_gold(environment, months, as_of)
+    if layers.customer_metrics_table(environment).exists():
+        layers.build_customer_metrics(environment)
+
+
 def backfill_silver(
     environment: Environment, extract: DataFrame, first: date, last: date, as_of: datetime
-) -> list[int]:
-    """Replace the silver months from that of ``first`` to that of ``last`` from ``extract``.
+) -> None:
+    """Like ``backfill``, for silver alone. A month without rows in the extract becomes empty."""
+    months, rows = _whole_months(extract, first, last)
+    _by_month(environment.silver).replace(curation.curate(rows, as_of), months)
 
-    A month without rows in the extract becomes empty. Returns the months, for ``update_gold``.
-    """
+
+def _whole_months(orders: DataFrame, first: date, last: date) -> tuple[list[int], DataFrame]:
     indexes = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
     if not indexes:
         raise ValueError(f"The range of months ends before it begins: {first} to {last}")
-    months = [index // 12 * 100 + index % 12 + 1 for index in indexes]
     in_range = F.col("order_date").between(first.replace(day=1), F.last_day(F.lit(last)))
-    _by_month(environment.silver).replace(curation.curate(extract.where(in_range), as_of), months)
-    return months
+    return [index // 12 * 100 + index % 12 + 1 for index in indexes], orders.where(in_range)
 
 
 def _exchange_rows(table: Table, merge: Merge, added: DataFrame) -> None:
     table = _by_month(table)
-    kept = lookup(table.read(merge.months), merge.removed_ids, ["order_id"], "anti")
+    kept = lookup(table.read(merge.months), merge.changed_ids, ["order_id"], "anti")
     table.replace(kept.unionByName(added), merge.months)
 
 

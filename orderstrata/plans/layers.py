@@ -12,6 +12,7 @@ from orderstrata import schemas
 from orderstrata.operators import curation, metrics
 from orderstrata.sources.environments import Environment
 from orderstrata.sources.tables import Table
+from orderstrata.sources.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,8 @@ def store(table: Table, rows: DataFrame, preview_rows: int = 5) -> WriteReport:
         table.full_name, stored.count(), metrics.preview(stored, preview_rows).collect()
     )
     log.info("Wrote %d rows to %s", report.rows_written, report.table)
-    log.debug("Preview of %s: %s", report.table, report.preview)
+    for row in report.preview:
+        log.info("    %s", " | ".join(map(str, row)))
     return report
 
 
@@ -72,13 +74,28 @@ def build_gold(environment: Environment, as_of: datetime) -> WriteReport:
     return store(environment.gold, rows, preview_rows=10)
 
 
-def replace_all(environment: Environment, orders: DataFrame, as_of: datetime) -> list[WriteReport]:
-    """Replace bronze with ``orders``, then silver, then gold."""
-    return [
-        load_bronze(environment, orders),
-        build_silver(environment, as_of),
-        build_gold(environment, as_of),
-    ]
+def customer_metrics_table(environment: Environment) -> UpsertTable:
+    """Every customer's lifetime metrics. Once built, they are kept in step with the layers."""
+    return environment.upsert_table("customer_metrics", schemas.CUSTOMER_METRICS, ["customer_id"])
+
+
+def build_customer_metrics(environment: Environment) -> None:
+    """Replace the customer metrics from stored silver."""
+    customer_metrics_table(environment).replace(metrics.customer_metrics(environment.silver.read()))
+
+
+def rebuild_from_bronze(environment: Environment, as_of: datetime) -> None:
+    """Replace silver, then gold and, if they are kept, the customer metrics."""
+    build_silver(environment, as_of)
+    build_gold(environment, as_of)
+    if customer_metrics_table(environment).exists():
+        build_customer_metrics(environment)
+
+
+def replace_all(environment: Environment, orders: DataFrame, as_of: datetime) -> None:
+    """Replace bronze with ``orders``, and all that follows from it."""
+    load_bronze(environment, orders)
+    rebuild_from_bronze(environment, as_of)
 
 
 def layer_totals(environment: Environment) -> DataFrame:

@@ -56,11 +56,11 @@ def incremental_customer_metrics(spark: SparkSession, data_dir: str) -> DataFram
     """Store the customer metrics, then update only the customers whom the log affects."""
     snapshot, dev = Snapshot(spark, data_dir), temporary_environment(spark, by_month=True)
     dev.silver.replace(snapshot.silver)
-    incremental.build_customer_metrics(dev)
+    layers.build_customer_metrics(dev)
     merge = incremental.plan_merge(snapshot.extract, snapshot.changes)
     incremental.update_silver(dev, merge, CHANGE_LOG_TIME)
     incremental.update_customer_metrics(dev, merge, snapshot.extract)
-    return incremental.customer_metrics_table(dev).read()
+    return layers.customer_metrics_table(dev).read()
 
 
 def change_log_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

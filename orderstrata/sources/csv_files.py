@@ -40,6 +40,12 @@ def write_by_month(orders: DataFrame, folder: str) -> None:
 def read_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The orders in the files, with the year and month of their folder. A bad line is an error."""
     schema = schemas.schema_of(schemas.BRONZE, order_year=IntegerType(), order_month=IntegerType())
-    # With its default null marker Spark reads "" as null too. An empty field is null regardless.
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex)
-    return reader.csv(folder, schema)
+    lossless = {
+        "multiLine": True,
+        "mode": "FAILFAST",
+        # With its default null marker Spark reads "" as null too. An empty field is null anyway.
+        "nullValue": uuid4().hex,
+        # The default is the NUL character, which would then vanish from quoted text.
+        "charToEscapeQuoteEscaping": '"',
+    }
+    return spark.read.options(**_DIALECT, **lossless).csv(folder, schema)

@@ -17,23 +17,22 @@ def read_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, numbered: bool = False
 ) -> DataFrame:
     """The lines of the files in ``folder``; ``reader`` is ``spark.read`` or ``spark.readStream``."""
+    lines = reader.option("recursiveFileLookup", True).text(folder)
     if not numbered:
-        return reader.text(folder).select(
+        return lines.select(
             F.lit(None).cast("bigint").alias("line_id"),
             _percent_decode(F.col("_metadata.file_name")).alias("file_name"),
             F.col("value").alias("raw_line"),
         )
+    # Spark escapes the name once for the partition folder, and again for the path's URI.
+    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/file=_", -1), "/", 1)
     text = F.substr("value", F.instr("value", "\t") + 1)
     for plain, escaped in reversed(_ESCAPES):
         text = F.replace(text, F.lit(escaped), F.lit(plain))
-    return (
-        reader.schema("value string, file string")
-        .text(folder)
-        .select(
-            F.substring_index("value", "\t", 1).cast("bigint").alias("line_id"),
-            F.coalesce(F.url_decode("file"), F.lit("")).alias("file_name"),
-            text.alias("raw_line"),
-        )
+    return lines.select(
+        F.substring_index("value", "\t", 1).cast("bigint").alias("line_id"),
+        F.url_decode(_percent_decode(_percent_decode(folder_name))).alias("file_name"),
+        text.alias("raw_line"),
     )
 
 
@@ -42,9 +41,9 @@ def restore_lines(archive: DataFrame, folder: str) -> None:
     text = F.col("raw_line")
     for plain, escaped in _ESCAPES:
         text = F.replace(text, F.lit(plain), F.lit(escaped))
-    numbered = archive.select(
-        F.concat_ws("\t", "line_id", text).alias("value"), F.url_encode("file_name").alias("file")
-    )
+    # Any name becomes ASCII, and with the underscore none is empty, which would be stored as null.
+    file = F.concat(F.lit("_"), F.url_encode("file_name"))
+    numbered = archive.select(F.concat_ws("\t", "line_id", text).alias("value"), file.alias("file"))
     numbered.write.mode("append").partitionBy("file").text(folder)
 
 

@@ -49,3 +49,18 @@ def dev(spark):
 def monthly_dev(spark):
     """An empty, bootstrapped environment whose layers are stored by month."""
     return temporary_environment(spark, by_month=True)
+
+
+@pytest.fixture
+def with_settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def apply(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        spark.conf.set(key, value)

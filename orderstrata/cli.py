@@ -19,7 +19,7 @@ from orderstrata.sources.environments import (
     Environment,
     Warehouse,
 )
-from orderstrata.streaming import changes, jobs, monitors, orders
+from orderstrata.streaming import changes, jobs, monitors, orders, overdue
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -32,7 +32,7 @@ STREAMS = {
     "order-state": (changes.order_state_job, schemas.CHANGES),
     "gold": (changes.gold_job, schemas.CHANGES),
     "hourly-sales": (monitors.hourly_sales_job, schemas.CHANGES),
-    "overdue-orders": (monitors.overdue_orders_job, schemas.CHANGES),
+    "overdue-orders": (overdue.overdue_orders_job, schemas.CHANGES),
     "quality": (monitors.quality_job, schemas.CHANGES),
 }
 

@@ -44,6 +44,11 @@ def year_month(year: ColumnOrName, month: ColumnOrName) -> Column:
     return F.coalesce(as_column(year) * 100 + as_column(month), F.lit(UNDATED))
 
 
+def order_year_month(day: ColumnOrName = "order_date") -> Column:
+    """The ``year_month`` of a date."""
+    return year_month(F.year(day), F.month(day))
+
+
 def month_index(day: ColumnOrName) -> Column:
     """A number that rises by one from each calendar month to the next."""
     return F.year(day) * 12 + F.month(day)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions import money, rules
 from orderstrata.models import regression
-from orderstrata.operators.customers import attributable
+from orderstrata.operators.curation import attributable
 
 HORIZON_DAYS = 90
 
@@ -30,6 +30,7 @@ def snapshots(sales: DataFrame, *cutoffs: date) -> DataFrame:
     """Per cut-off and customer with earlier rows: their history, and the horizon that followed."""
     age = F.datediff("cutoff", "order_date")
     past, coming = age > 0, age.between(1 - HORIZON_DAYS, 0)
+    plausible_amount = F.least(F.col("amount").cast("double"), F.lit(MAX_USUAL_AMOUNT))
     return (
         attributable(sales)
         .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
@@ -39,7 +40,7 @@ def snapshots(sales: DataFrame, *cutoffs: date) -> DataFrame:
             F.min(F.when(past, F.col("order_date"))).alias("first_order_date"),
             F.max(F.when(past, F.col("order_date"))).alias("last_order_date"),
             F.sum(F.when(past, F.exp(-age / MEMORY_DAYS))).alias("weighted_rows"),
-            money.mean(F.when(past, F.least("amount", F.lit(MAX_USUAL_AMOUNT)))).alias("usual_amount"),
+            F.avg(F.when(past, plausible_amount)).alias("usual_amount"),
             money.total_or_zero(where=age.between(1, HORIZON_DAYS)).alias("previous_value"),
             F.count_if(coming).alias("actual_rows"),
             money.total_or_zero(where=coming).alias("actual_value"),
@@ -53,58 +54,62 @@ def train_repeat_purchase(sales: DataFrame, cutoff: date, folder: str) -> None:
     examples = _examples(sales, cutoff).withColumns(
         {"label": (F.col("actual_rows") > 0).cast("double"), "weight": F.lit(1.0)}
     )
-    regression.fit(examples, [F.log1p(_pace()), *_features()], "binomial", folder)
+    regression.fit(examples, _repeat_features(), "binomial", folder)
 
 
 def score_repeat_purchase(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """The ``snapshots`` at ``cutoff`` with each customer's ``repeat_probability``."""
-    features = [F.log1p(_pace()), *_features()]
-    return regression.predict(snapshots(sales, cutoff), features, folder, "repeat_probability")
+    customers = snapshots(sales, cutoff)
+    return regression.predict(customers, _repeat_features(), folder, "repeat_probability")
 
 
 def train_value_forecast(sales: DataFrame, cutoff: date, folder: str) -> None:
     """Learn, from the rows before ``cutoff``, how much of their pace customers keep up."""
+    pace = _pace()
+    discount = F.least(MAX_EXAMPLE_WEIGHT / F.greatest(pace, "actual_rows"), F.lit(1))
     examples = _examples(sales, cutoff).withColumns(
-        {
-            "label": F.col("actual_rows") / _pace(),
-            "weight": _pace()
-            * F.least(MAX_EXAMPLE_WEIGHT / F.greatest(_pace(), "actual_rows"), F.lit(1)),
-        }
+        {"label": F.col("actual_rows") / pace, "weight": pace * discount}
     )
-    regression.fit(examples, _features(), "poisson", folder)
+    regression.fit(examples, _loyalty_features(), "poisson", folder)
 
 
 def score_value_forecast(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
-    """The ``snapshots`` at ``cutoff`` with ``predicted_value``: orders expected times usual amount."""
-    scored = regression.predict(snapshots(sales, cutoff), _features(), folder, "pace_kept")
-    return scored.withColumn("predicted_value", _pace() * F.col("pace_kept") * F.col("usual_amount"))
+    """The ``snapshots`` at ``cutoff`` with ``predicted_value``: expected orders x usual amount."""
+    scored = regression.predict(snapshots(sales, cutoff), _loyalty_features(), folder, "pace_kept")
+    expected_orders = _pace() * F.col("pace_kept")
+    return scored.withColumn("predicted_value", expected_orders * F.col("usual_amount"))
 
 
-def _days_before_cutoff(day: str) -> Column:
-    """Limited to four years, beyond which a date is more likely wrong than informative."""
-    return F.least(F.datediff("cutoff", day), F.lit(4 * 365))
+def _examples(sales: DataFrame, cutoff: date) -> DataFrame:
+    history = sales.where(F.col("order_date") < cutoff)
+    return snapshots(history, *(cutoff - timedelta(days=days) for days in LOOK_BACK_DAYS))
+
+
+def _whole_days_since(day: str) -> Column:
+    """Up to the cut-off; at most four years, beyond which a date is more likely wrong than old."""
+    return F.least(F.datediff("cutoff", day) - 1, F.lit(4 * 365))
 
 
 def _pace() -> Column:
-    """Orders per horizon of late. A new customer counts as watched for a month longer than known."""
-    watched = MEMORY_DAYS * -F.expm1(-_days_before_cutoff("first_order_date") / MEMORY_DAYS)
+    """Orders per horizon of late. An extra month of watching keeps one first order from dominating."""
+    watched = MEMORY_DAYS * -F.expm1(-_whole_days_since("first_order_date") / MEMORY_DAYS)
     return HORIZON_DAYS * (F.col("weighted_rows") + 0.1) / (watched + 30)
 
 
-def _features() -> list[Column]:
-    """All are bounded, so that no account is far outside what the model has seen."""
-    silence, known = _days_before_cutoff("last_order_date"), _days_before_cutoff("first_order_date")
-    orders_missed = silence * F.col("history_rows") / (known - silence + HORIZON_DAYS)
+def _loyalty_features() -> list[Column]:
+    """Signs of whether a customer is still there. All are bounded, even for the largest account."""
+    silence, known = _whole_days_since("last_order_date"), _whole_days_since("first_order_date")
+    daily_chance = F.least(F.col("history_rows") / (known - silence + HORIZON_DAYS), F.lit(1))
+    order_days_missed = F.least(silence * daily_chance, F.lit(20))
     return [
         F.sqrt(silence / 365),
         F.sqrt(known / 365),
-        F.log1p(F.least(orders_missed, F.lit(20))),
-        F.least(orders_missed, F.lit(20)) / 5,
+        F.log1p(order_days_missed),
+        order_days_missed / 5,
         1 / F.sqrt("history_rows"),
         1 / (1 + _pace()),
     ]
 
 
-def _examples(sales: DataFrame, cutoff: date) -> DataFrame:
-    history = sales.where(F.col("order_date") < cutoff)
-    return snapshots(history, *(cutoff - timedelta(days=days) for days in LOOK_BACK_DAYS))
+def _repeat_features() -> list[Column]:
+    return [F.log1p(_pace()), *_loyalty_features()]

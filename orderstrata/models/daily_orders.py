@@ -1,7 +1,7 @@
 """Orders per day and status: recent level x season x weekday factor x status share.
 
-Spark reduces the orders to daily counts. The fit then sees a fixed number of days however many
-orders there are, and uses medians, so that a peak day or an outage does not carry into the forecast.
+Spark reduces the orders to daily counts, so the fit sees a fixed number of days however many orders
+there are. It leaves out peak days and outages, which should not carry into the forecast.
 """
 
 from dataclasses import dataclass
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions import dates, rules
 
-YEAR_WEEKS = 52
 LEVEL_WEEKS = 4
-HISTORY_WEEKS = YEAR_WEEKS + LEVEL_WEEKS
+HISTORY_WEEKS = 52 + LEVEL_WEEKS
+
+# By about this share the level of orders moves from one month to the next.
+USUAL_SWING = 0.08
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class DailyModel:
 
 
 def daily_counts(sales: DataFrame, start: date, days: int) -> DataFrame:
-    """The ``rows`` with a valid status created on each UTC ``day``, numbered from 0 at ``start``."""
+    """The ``rows`` of each valid status created on each UTC ``day``, which is 0 at ``start``."""
     midnight = datetime.combine(start, time(), timezone.utc)
     created = F.col("created_at")
     return (
@@ -41,27 +43,27 @@ def daily_counts(sales: DataFrame, start: date, days: int) -> DataFrame:
 
 def train(sales: DataFrame, start: date) -> DailyModel:
     """Fit the weeks that follow ``start`` from the rows created before it."""
-    days = 7 * HISTORY_WEEKS
-    counts = np.zeros((days, len(rules.VALID_STATUSES)))
-    for status, day, rows in daily_counts(sales, start - timedelta(days=days), days).collect():
-        counts[day, rules.VALID_STATUSES.index(status)] = rows
-    totals = counts.sum(axis=1)
-    if not totals.any():
+    counts = np.zeros((HISTORY_WEEKS, 7, len(rules.VALID_STATUSES)))
+    history = daily_counts(sales, start - timedelta(weeks=HISTORY_WEEKS), 7 * HISTORY_WEEKS)
+    for status, day, rows in history.collect():
+        counts[day // 7, day % 7, rules.VALID_STATUSES.index(status)] = rows
+    weeks, trading = counts.sum(axis=2), counts.any(axis=(1, 2))
+    if not trading.any():
         return DailyModel(start, [0.0] * 7, [0.0] * len(rules.VALID_STATUSES))
 
-    weeks = totals.reshape(HISTORY_WEEKS, 7)
-    weekly = weeks.sum(axis=1)
-    weekday_shares = _typical_shares(weeks[weekly > 0])
-    status_shares = _typical_shares(counts.reshape(HISTORY_WEEKS, 7, -1).sum(axis=1)[weekly > 0])
-    level = np.median(np.trim_zeros(weekly, "f")[-LEVEL_WEEKS:])
+    weekday_shares = _typical_shares(weeks[trading])
+    status_shares = _typical_shares(counts.sum(axis=1)[trading])
+    level = _weekly_level(weeks[trading.argmax() :][-LEVEL_WEEKS:], weekday_shares)
     # The history begins with the same weeks a year ago, and those that followed them.
-    then, after = weekly[:LEVEL_WEEKS], weekly[LEVEL_WEEKS : 2 * LEVEL_WEEKS]
-    season = np.median(after) / np.median(then) if then.all() and after.all() else 1.0
+    season = _credible_ratio(
+        _weekly_level(weeks[:LEVEL_WEEKS], weekday_shares),
+        _weekly_level(weeks[LEVEL_WEEKS : 2 * LEVEL_WEEKS], weekday_shares),
+    )
     return DailyModel(start, (level * season * weekday_shares).tolist(), status_shares.tolist())
 
 
 def forecast(sales: DataFrame, model: DailyModel, days: int = 7 * LEVEL_WEEKS) -> DataFrame:
-    """Per valid status and day: ``predicted_rows``, and the ``actual_rows`` that ``sales`` holds."""
+    """Per valid status and day: ``predicted_rows``, and the ``actual_rows`` in ``sales``."""
     day = F.col("day")
     statuses = F.arrays_zip(
         F.lit(list(rules.VALID_STATUSES)).alias("status"), F.lit(model.status_shares).alias("share")
@@ -82,3 +84,20 @@ def _typical_shares(weeks: np.ndarray) -> np.ndarray:
     shares = weeks / weeks.sum(axis=1, keepdims=True)
     oddness = np.abs(shares - np.median(shares, axis=0)).sum(axis=1)
     return shares[oddness <= np.quantile(oddness, 0.8)].mean(axis=0)
+
+
+def _weekly_level(weeks: np.ndarray, weekday_shares: np.ndarray) -> float:
+    """Rows per week, going by the days within three standard deviations of the median week."""
+    median = np.median(weeks.sum(axis=1))
+    expected = median * weekday_shares
+    is_usual = np.abs(weeks - expected) <= 3 * np.sqrt(1 + expected + (USUAL_SWING * expected) ** 2)
+    usual_weeks = (is_usual * weekday_shares).sum()
+    return weeks[is_usual].sum() / usual_weeks if usual_weeks else median
+
+
+def _credible_ratio(before: float, after: float) -> float:
+    """The ratio of two weekly levels, drawn towards 1 as far as chance could explain it."""
+    if not (before and after):
+        return 1.0
+    noise = (1 / before + 1 / after) / LEVEL_WEEKS
+    return (after / before) ** (USUAL_SWING**2 / (USUAL_SWING**2 + noise))

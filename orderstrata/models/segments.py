@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions import dates, money
-from orderstrata.operators.customers import attributable
+from orderstrata.operators.curation import attributable
 
 
 def profiles(sales: DataFrame, as_of: datetime) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstrata import schemas
-from orderstrata.functions import dates, money, rules
+from orderstrata.functions import dates, rules
 from orderstrata.operators.skew import lookup
+from orderstrata.sources.folders import materialize
 
 INSERTED, REPLACED, DELETED, IGNORED = OUTCOMES = ("inserted", "replaced", "deleted", "ignored")
 
@@ -50,31 +51,47 @@ def newest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("order_id").agg(newest).select("order_id", "newest.*")
 
 
-def _is_stale(change_time: Column, stored_time: Column) -> Column:
-    return F.coalesce(stored_time > change_time, F.lit(False))
+def within_id_range(orders: DataFrame, changed: DataFrame) -> DataFrame:
+    """``orders`` without the rows whose id lies outside the range of the ids in ``changed``.
 
+    Ids rise over time and changes mostly concern recent orders. Applied before a join with
+    ``changed``, this alters no result and lets the scan skip most files by their statistics.
+    """
+    lowest, highest = changed.agg(F.min("order_id"), F.max("order_id")).first()
+    return orders.where(F.col("order_id").between(lowest, highest))
 
-def merge_decisions(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """What merging ``changes`` does to each order that they name.
 
-    One row per order: its newest change's order columns, the ``outcome``, and ``stored_months``,
-    the months in which ``orders`` holds rows of it (null for an unknown order). Both sides are
-    reduced to one row per order before they meet, so repeated ids cannot skew the join.
+def _with_stored_state(versions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add ``stored_months``, null for an unknown order, and whether the version ``is_stale``.
+
+    ``orders`` is reduced to one row per id first, so repeated ids cannot skew the join.
     """
-    month = dates.year_month(dates.order_year(), dates.order_month())
     stored = orders.groupBy("order_id").agg(
-        F.max("updated_at").alias("stored_at"), F.collect_set(month).alias("stored_months")
+        F.max("updated_at").alias("stored_at"),
+        F.collect_set(dates.order_year_month()).alias("stored_months"),
     )
+    is_stale = F.coalesce(F.col("stored_at") > F.col("updated_at"), F.lit(False))
+    return versions.join(stored, "order_id", "left").withColumn("is_stale", is_stale)
+
+
+def merge_decisions(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """What merging ``changes`` does to each order that they name.
+
+    One row per order: its newest change's order columns, the ``outcome``, and ``touched_months``,
+    the months that lose or gain a row by it.
+    """
     is_known = F.col("stored_months").isNotNull()
     outcome = (
-        F.when(_is_stale(F.col("updated_at"), F.col("stored_at")), IGNORED)
+        F.when(F.col("is_stale"), IGNORED)
         .when(rules.is_delete(), F.when(is_known, DELETED).otherwise(IGNORED))
         .otherwise(F.when(is_known, REPLACED).otherwise(INSERTED))
     )
-    return (
-        newest_changes(changes.drop("arrived_at"))
-        .join(stored, "order_id", "left")
-        .select(*schemas.ORDER_COLUMNS, outcome.alias("outcome"), "stored_months")
+    new_month = F.when(~rules.is_delete(), dates.order_year_month())
+    months = F.array_union(F.coalesce("stored_months", F.array()), F.array(new_month))
+    touched = F.when(F.col("is_stale"), F.array()).otherwise(F.array_compact(months))
+    newest = newest_changes(changes.select("change_id", "op", *schemas.ORDER_COLUMNS))
+    return _with_stored_state(newest, within_id_range(orders, changes)).select(
+        *schemas.ORDER_COLUMNS, outcome.alias("outcome"), touched.alias("touched_months")
     )
 
 
@@ -84,33 +101,35 @@ def nightly_balances(
     """Orders and money per status as each daily run from ``first_run`` to ``last_run`` saw them.
 
     A run sees ``orders`` merged with the changes that had arrived by then. Instead of one merge per
-    night, every version is booked once when it appears and once when it is superseded; the balances
-    are the running sums of those bookings.
+    night, every row is booked in when it appears and out when it is superseded; the balances are
+    the running sums of those bookings.
     """
     nights = (last_run - first_run).days + 1
-    stored = orders.groupBy("order_id", F.when(rules.is_sale(), F.col("status")).alias("status")).agg(
-        F.max("updated_at").alias("stored_at"),
-        F.count("*").alias("rows"),
-        F.count("order_id").alias("order_count"),
-        money.total().alias("amount"),
+    changeable = within_id_range(orders, changes)
+    versions = materialize(
+        _with_stored_state(_nightly_versions(changes, first_run, nights), changeable)
+        .where(~F.col("is_stale"))
+        .select("order_id", "op", "status", "amount", "since", "until")
     )
-    versions = _nightly_versions(changes, stored, first_run, nights)
     replaced_on = versions.groupBy("order_id").agg(F.min("since").alias("until"))
-    lifetimes = (
-        lookup(stored, replaced_on, ["order_id"], "left", like=orders)
-        .select("status", "rows", "order_count", "amount", F.lit(0).alias("since"), "until")
-        .unionByName(
-            versions.where(~rules.is_delete() & rules.is_sale()).select(
-                "status",
-                F.lit(1).alias("rows"),
-                F.lit(1).alias("order_count"),
-                "amount",
-                "since",
-                "until",
-            )
+    upserts = versions.where(~rules.is_delete())
+
+    def book(rows: DataFrame, night: Column, sign: int) -> DataFrame:
+        return rows.where(rules.is_sale() & night.isNotNull()).select(
+            "status",
+            night.alias("night"),
+            F.lit(sign).alias("rows"),
+            F.when(F.col("order_id").isNull(), 0).otherwise(sign).alias("order_count"),
+            (F.col("amount") if sign > 0 else -F.col("amount")).alias("amount"),
         )
+
+    bookings = (
+        book(orders, F.lit(0), 1)
+        .union(book(lookup(changeable, replaced_on, ["order_id"]), F.col("until"), -1))
+        .union(book(upserts, F.col("since"), 1))
+        .union(book(upserts, F.col("until"), -1))
     )
-    return _running_balances(lifetimes.where(rules.has_status()), nights).select(
+    return _running_balances(bookings, nights).select(
         F.date_add(F.lit(dates.run_date(first_run)), F.col("night")).alias("run_date"),
         "status",
         "order_count",
@@ -118,16 +137,14 @@ def nightly_balances(
     )
 
 
-def _nightly_versions(
-    changes: DataFrame, stored: DataFrame, first_run: datetime, nights: int
-) -> DataFrame:
-    """The change in force for an order from night ``since`` to before night ``until`` (or null)."""
+def _nightly_versions(changes: DataFrame, first_run: datetime, nights: int) -> DataFrame:
+    """An order's newest change from night ``since`` to before night ``until``, null if for good."""
     wait = dates.micros_between(F.lit(first_run), "arrived_at")
     first_seen = F.greatest(F.ceil(wait / dates.MICROS_PER_DAY), F.lit(0)).cast("int")
     version = F.struct(*_CHANGE_PRECEDENCE, "op", "status", "amount")
     # After this grouping an order has at most one row per night, so the window is small.
     by_night = Window.partitionBy("order_id").orderBy("since")
-    newest = (
+    return (
         changes.where(first_seen < nights)
         .groupBy("order_id", first_seen.alias("since"))
         .agg(F.max(version).alias("version"))
@@ -139,25 +156,15 @@ def _nightly_versions(
         )
         .select("order_id", "since", "until", "version.*")
     )
-    stored_times = stored.groupBy("order_id").agg(F.max("stored_at").alias("stored_at"))
-    return newest.join(stored_times, "order_id", "left").where(
-        ~_is_stale(F.col("updated_at"), F.col("stored_at"))
-    )
 
 
-def _running_balances(lifetimes: DataFrame, nights: int) -> DataFrame:
-    """Per status and night, the sums over the ``lifetimes`` that cover the night, if any do."""
+def _running_balances(bookings: DataFrame, nights: int) -> DataFrame:
+    """Per status and night on which it has rows, the sums of all ``bookings`` so far."""
     figures = ("rows", "order_count", "amount")
-    bookings = F.array(
-        F.struct(F.col("since").alias("night"), F.lit(1).alias("sign")),
-        F.struct(F.col("until").alias("night"), F.lit(-1).alias("sign")),
-    )
     by_night = Window.partitionBy("status").orderBy("night")
     return (
-        lifetimes.select("status", *figures, F.inline(bookings))
-        .where(F.col("night").isNotNull())
-        .groupBy("status", "night")
-        .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in figures))
+        bookings.groupBy("status", "night")
+        .agg(*(F.sum(name).alias(name) for name in figures))
         .select(
             "status",
             *(F.sum(name).over(by_night).alias(name) for name in figures),

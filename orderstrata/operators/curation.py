@@ -22,12 +22,14 @@ def split_by_amount_fit(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records.where(fits).withColumn("amount", cents), records.where(~fits)
 
 
-def sales(orders: DataFrame, *required: str) -> DataFrame:
-    """The rows with a positive amount, a status and a value in each ``required`` column."""
-    kept = orders.where(rules.is_sale())
-    for column in required:
-        kept = kept.where(F.col(column).isNotNull())
-    return kept
+def sales(orders: DataFrame) -> DataFrame:
+    """The rows with a positive amount and a status."""
+    return orders.where(rules.is_sale())
+
+
+def attributable(orders: DataFrame) -> DataFrame:
+    """The rows that can be placed in a customer's history: those with a customer and a date."""
+    return orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
 
 
 def with_processing_stamp(rows: DataFrame, as_of: datetime) -> DataFrame:

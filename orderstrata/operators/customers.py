@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderstrata import schemas
 from orderstrata.functions import dates, money, rules
+from orderstrata.operators.curation import attributable
 from orderstrata.operators.metrics import customer_metrics
 from orderstrata.operators.skew import SlicedWindow, exact_percentiles, lookup, sum_before
 from orderstrata.sources.folders import materialize
@@ -22,11 +23,6 @@ CLASS_B_PERCENT = 95
 _QUINTILES = (20, 40, 60, 80)
 
 
-def attributable(sales: DataFrame) -> DataFrame:
-    """The rows that can be placed in a customer's history: those with a customer and a date."""
-    return sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-
-
 def value_ranking(sales: DataFrame) -> DataFrame:
     """All customers ranked by lifetime value, with their cumulative share and A, B or C class.
 

@@ -7,44 +7,58 @@ from pyspark.sql import functions as F
 
 from orderstrata import schemas
 from orderstrata.functions import dates, money, rules
+from orderstrata.operators.curation import attributable
 from orderstrata.operators.skew import exact_percentiles, join_on
 
 
 def period_rollup(silver: DataFrame) -> DataFrame:
     """Sales and exact distinct customers per month, quarter, year and in total.
 
+    A customer is counted in their first active month of each period. That makes the counts add up,
+    so the rollup runs over one row per month instead of shuffling each customer once per level.
     Undated rows count in the total alone, and the total is reported even without any rows.
     """
     periods = ("order_year", "order_quarter", "order_month")
-    per_customer = silver.groupBy(*periods, "customer_id").agg(
-        F.count("order_id").alias("orders"),
-        F.count("amount").alias("amounts"),
-        F.count_if("is_high_value").alias("high_values"),
-        money.total().alias("amount"),
+    levels = ("total", "year", "quarter", "month")
+    sums = {
+        "order_count": F.count("order_id"),
+        "amount": money.total(),
+        "amounts": F.count("amount"),
+        "high_value_rows": F.count_if("is_high_value"),
+    }
+    by_month = Window.partitionBy("customer_id").orderBy(*periods)
+    first_in = {}
+    for depth, level in enumerate(levels):
+        period = F.struct("customer_id", *periods[:depth])
+        is_first = ~period.eqNullSafe(F.lag(period).over(by_month))
+        first_in[level] = (is_first & F.col("customer_id").isNotNull()).cast("int")
+    figures = [*sums, *levels]
+    months = (
+        silver.groupBy(*periods, "customer_id")
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .withColumns(first_in)
+        .groupBy(*periods)
+        .agg(*(F.sum(name).alias(name) for name in figures))
     )
     # A rollup of no rows has no total, so it gets one undated row that adds nothing.
     nothing = silver.sparkSession.range(1, numPartitions=1).select(
-        *(F.lit(0).alias(name) for name in ("orders", "amounts", "high_values"))
-    )
-    level = (
-        F.when(F.grouping("order_year") == 1, "total")
-        .when(F.grouping("order_quarter") == 1, "year")
-        .when(F.grouping("order_month") == 1, "quarter")
-        .otherwise("month")
+        *(F.lit(0).alias(name) for name in figures)
     )
-    figures = {
-        "order_count": F.sum("orders"),
-        "total_amount": money.total_or_zero(),
-        "avg_amount": money.ratio(F.sum("amount"), F.sum("amounts")),
-        "high_value_rows": F.sum("high_values"),
-        "customer_count": F.count_distinct("customer_id"),
-    }
+    depth = len(periods) - F.bit_count(F.grouping_id())
     return (
-        per_customer.unionByName(nothing, allowMissingColumns=True)
+        months.unionByName(nothing, allowMissingColumns=True)
         .rollup(*periods)
-        .agg(level.alias("period_level"), *(value.alias(name) for name, value in figures.items()))
-        .where((F.col("period_level") == "total") | F.col("order_year").isNotNull())
-        .select("period_level", *periods, *figures)
+        .agg(depth.alias("depth"), *(F.sum(name).alias(name) for name in figures))
+        .where((F.col("depth") == 0) | F.col("order_year").isNotNull())
+        .select(
+            F.get(F.lit(list(levels)), "depth").alias("period_level"),
+            *periods,
+            "order_count",
+            F.col("amount").cast(schemas.TOTAL).alias("total_amount"),
+            money.ratio("amount", "amounts").alias("avg_amount"),
+            "high_value_rows",
+            F.get(F.array(*levels), "depth").alias("customer_count"),
+        )
     )
 
 
@@ -141,19 +155,14 @@ def sales_by_flags(silver: DataFrame) -> DataFrame:
 
 
 def top_customers(silver: DataFrame, count: int = 10) -> DataFrame:
-    """Each month's ``count`` biggest known customers, and their share of all known customers' sales.
+    """Each month's ``count`` biggest customers, and their share of all known customers' sales.
 
     Ties go to the smaller customer id.
     """
-    per_customer = (
-        silver.dropna(subset=["customer_id", "order_date"])
-        .groupBy(*schemas.MONTH_KEYS, "customer_id")
-        .agg(F.count("order_id").alias("order_count"), money.total().alias("total_amount"))
-    )
-    months = (
-        silver.dropna(subset=["customer_id", "order_date"])
-        .groupBy(*schemas.MONTH_KEYS)
-        .agg(money.total().alias("month_amount"))
+    rows = attributable(silver)
+    months = rows.groupBy(*schemas.MONTH_KEYS).agg(money.total().alias("month_amount"))
+    per_customer = rows.groupBy(*schemas.MONTH_KEYS, "customer_id").agg(
+        F.count("order_id").alias("order_count"), money.total().alias("total_amount")
     )
     # Spark applies the rank limit before the shuffle too, so a month's task sees only candidates.
     by_size = Window.partitionBy(*schemas.MONTH_KEYS).orderBy(F.desc("total_amount"), "customer_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata import schemas
-from orderstrata.operators.customers import attributable
+from orderstrata.operators.curation import attributable
 
 # A theta sketch of 2^14 hashes is exact up to that many customers and has a standard error of 0.8%
 # beyond. Unlike HyperLogLog's, its estimate does not depend on the order of the rows.

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata import schemas
-from orderstrata.functions import dates
 from orderstrata.operators import changes as change_log
 from orderstrata.operators import curation, metrics
 from orderstrata.operators.skew import join_on, lookup
@@ -24,9 +23,6 @@ from orderstrata.sources.upserts import DELETED
 
 log = logging.getLogger(__name__)
 
-_ADDS_ROW = (change_log.INSERTED, change_log.REPLACED)
-_REMOVES_ROWS = (change_log.REPLACED, change_log.DELETED)
-
 
 @dataclass(frozen=True)
 class Merge:
@@ -47,26 +43,20 @@ class Merge:
     @property
     def added_rows(self) -> DataFrame:
         """The bronze rows that come in."""
-        added = self.decisions.where(F.col("outcome").isin(*_ADDS_ROW))
-        return added.select(*schemas.ORDER_COLUMNS)
+        adds_row = F.col("outcome").isin(change_log.INSERTED, change_log.REPLACED)
+        return self.decisions.where(adds_row).select(*schemas.ORDER_COLUMNS)
 
 
 def plan_merge(bronze: DataFrame, changes: DataFrame) -> Merge:
     """Decide the fate of every order that ``changes`` names. Writes to no table."""
-    # Ids rise over time and changes concern recent orders, so this range skips most files.
-    lowest, highest = changes.agg(F.min("order_id"), F.max("order_id")).first()
-    in_range = bronze.where(F.col("order_id").between(lowest, highest))
-    decisions = materialize(change_log.merge_decisions(in_range, changes))
-
-    outcome = F.col("outcome")
-    new_month = dates.year_month(dates.order_year(), dates.order_month())
-    touched = F.concat(
-        F.when(outcome.isin(*_REMOVES_ROWS), F.col("stored_months")).otherwise(F.array()),
-        F.when(outcome.isin(*_ADDS_ROW), F.array(new_month)).otherwise(F.array()),
+    decisions = materialize(change_log.merge_decisions(bronze, changes))
+    counts = dict(decisions.groupBy("outcome").count().collect())
+    months = decisions.select(F.explode("touched_months")).distinct().collect()
+    merge = Merge(
+        decisions,
+        orders={outcome: counts.get(outcome, 0) for outcome in change_log.OUTCOMES},
+        months=sorted(month for (month,) in months),
     )
-    months = decisions.select(F.explode(touched).alias("month")).distinct().collect()
-    counts = decisions.agg(*(F.count_if(outcome == name).alias(name) for name in change_log.OUTCOMES))
-    merge = Merge(decisions, counts.first().asDict(), sorted(row.month for row in months))
     log.info("Orders per outcome: %s; months touched: %s", merge.orders, merge.months)
     return merge
 
@@ -109,12 +99,8 @@ def update_customer_metrics(environment: Environment, merge: Merge, old_bronze:
     They are recomputed from silver, which must be updated already: a first or last order date
     cannot be taken back by subtraction. ``old_bronze`` tells who owned the removed rows.
     """
-    former_owners = lookup(
-        curation.sales(old_bronze).select("order_id", "customer_id"),
-        merge.changed_ids,
-        ["order_id"],
-        "semi",
-    )
+    old_sales = change_log.within_id_range(curation.sales(old_bronze), merge.changed_ids)
+    former_owners = lookup(old_sales, merge.changed_ids, ["order_id"], "semi")
     new_owners = curation.sales(merge.added_rows)
     affected = materialize(
         former_owners.select("customer_id").union(new_owners.select("customer_id")).distinct()

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.queries.snapshot import EXTRACT_TIME, Snapshot, temporary_environment
-from orderstrata.streaming import changes, monitors, orders
+from orderstrata.streaming import changes, monitors, orders, overdue
 from orderstrata.streaming.replay import replay_lines, replay_rows
 
 
@@ -47,7 +47,7 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on the orders that are not closed within 24 hours of being placed."""
-    job = partial(monitors.overdue_orders_job, temporary_environment(spark))
+    job = partial(overdue.overdue_orders_job, temporary_environment(spark))
     return replay_rows(Snapshot(spark, data_dir).changes, "arrived_at", job).table.read()
 
 

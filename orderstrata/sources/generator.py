@@ -23,8 +23,7 @@ def generate_orders(
     """
 
     def uniform(field: str, low: int, high: int) -> Column:
-        digest = F.md5(F.concat(F.lit(f"{seed}:{field}:"), F.col("id").cast("string")))
-        return low + F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint") % (high - low + 1)
+        return low + F.pmod(F.xxhash64(F.lit(f"{seed}:{field}"), "id"), high - low + 1)
 
     age = uniform("age", 0, MAX_AGE_DAYS) * dates.MICROS_PER_DAY
     lag = uniform("lag", 0, rules.CLOSE_WITHIN_HOURS) * dates.MICROS_PER_HOUR

@@ -178,7 +178,7 @@ class MonthlyTable(PartitionedTable):
         """
         self.create()
         if "order_date" in self.schema.names:
-            month = dates.year_month(dates.order_year(), dates.order_month())
+            month = dates.order_year_month()
         else:
             month = dates.year_month("order_year", "order_month")
         folder = self._new_folder()

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructType
 from orderstrata import schemas
 from orderstrata.functions import dates, money, rules
 from orderstrata.operators import curation
-from orderstrata.operators.changes import newest_changes
+from orderstrata.operators.changes import newest_changes, within_id_range
 from orderstrata.sources.environments import Environment
 from orderstrata.sources.upserts import DELETED
 from orderstrata.streaming.jobs import StreamJob, add_to_stored
@@ -55,7 +55,8 @@ def gold_job(environment: Environment, changes: DataFrame) -> StreamJob:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         contributions.upsert(batch, batch_id)
         after = contributions.log.read([batch_id])
-        before = contributions.read(before_batch=batch_id).join(after, "order_id", "semi")
+        stored = within_id_range(contributions.read(before_batch=batch_id), after)
+        before = stored.join(after, "order_id", "semi")
         moves = bookings(after.where(~F.col(DELETED)), 1).unionByName(bookings(before, -1))
         groups = add_to_stored(gold, moves, ["order_count", "total_amount"], batch_id).withColumns(
             {

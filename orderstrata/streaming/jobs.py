@@ -18,6 +18,8 @@ from orderstrata.sources.upserts import UpsertTable
 # A backlog is worked off in batches of at most this much input.
 MAX_BATCH_BYTES = 64 * 2**30
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 StreamTable = BatchTable | UpsertTable
 
 
@@ -37,6 +39,9 @@ class StreamJob:
 
     After a crash Spark runs the unfinished batch again under the same id. ``write_batch`` stores
     everything under that id and reads only what earlier ids stored, so a replay doubles nothing.
+
+    ``partitions`` overrides the session's number of shuffle partitions for the job's state. Spark
+    fixes that number at the first start.
     """
 
     environment: Environment
@@ -44,6 +49,7 @@ class StreamJob:
     write_batch: Callable[[DataFrame, int], None]
     table: StreamTable
     side_tables: Mapping[str, StreamTable] = field(default_factory=dict)
+    partitions: int | None = None
 
     @property
     def progress_folder(self) -> str:
@@ -52,7 +58,8 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch ``every`` such as "1 minute", or until caught up."""
-        if folders.exists(self.environment.spark, self.progress_folder) and not self.table.exists():
+        spark = self.environment.spark
+        if folders.exists(spark, self.progress_folder) and not self.table.exists():
             raise RuntimeError(
                 f"{self.progress_folder} records batches, but the catalog has lost "
                 f"{self.table.full_name}; resuming would leave their rows out"
@@ -60,14 +67,20 @@ class StreamJob:
         for table in (*self.side_tables.values(), self.table):
             table.create()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.rows.writeStream.queryName(self.table.full_name)
             .outputMode("update")
             .option("checkpointLocation", self.progress_folder)
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""

@@ -1,15 +1,13 @@
-"""Jobs that watch the change stream: hourly sales, hourly quality verdicts and overdue orders."""
+"""Jobs that watch the change stream: sales and quality verdicts, hour by hour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from orderstrata import schemas
 from orderstrata.functions import dates, rules
 from orderstrata.operators import curation
-from orderstrata.operators.skew import lookup
 from orderstrata.sources.environments import Environment
-from orderstrata.sources.upserts import DELETED
 from orderstrata.streaming.jobs import StreamJob, add_to_stored, cached
 
 HOURLY_SALES = schemas.schema_of(
@@ -28,12 +26,6 @@ HOURLY_VERDICTS = schemas.schema_of(
     dropped_rows=LongType(),
     result=StringType(),
 )
-OVERDUE_ALERTS = schemas.schema_of(
-    order_id=LongType(), placed_at=TimestampType(), due_at=TimestampType(), closed_at=TimestampType()
-)
-_ORDER_EVENTS = schemas.schema_of(
-    order_id=LongType(), updated_at=TimestampType(), places=BooleanType(), closes=BooleanType()
-)
 
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
@@ -97,64 +89,3 @@ def quality_job(environment: Environment, changes: DataFrame) -> StreamJob:
         .withColumn("result", rules.verdict(passed))
     )
     return StreamJob(environment, verdicts, table.upsert, table)
-
-
-def overdue_orders_job(
-    environment: Environment, changes: DataFrame, within_hours: int = rules.CLOSE_WITHIN_HOURS
-) -> StreamJob:
-    """Keep an alert for each order that was not closed or deleted ``within_hours`` of its insert.
-
-    Time is the greatest ``updated_at`` seen so far. Once it passes a deadline the alert is raised,
-    even if the order never changes again; a late change that shows a timely close withdraws it.
-
-    A late insert can make any earlier close count, so all of them must be remembered. They are kept
-    in the side table ``events``, where one order can have more of them than a state entry could.
-    """
-    alerts = environment.upsert_table("live_overdue_orders", OVERDUE_ALERTS, ["order_id"])
-    events = environment.batch_table("live_order_events", _ORDER_EVENTS)
-    allowed = within_hours * dates.MICROS_PER_HOUR
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        events.append(batch.distinct(), batch_id)
-        seen, new = events.read(), events.read([batch_id])
-        time = F.unix_micros("updated_at")
-        was, now = (
-            events.spark.table(events.full_name)
-            .agg(F.max(F.when(F.col("batch_id") < batch_id, time)), F.max(time))
-            .first()
-        )
-        fell_due = seen.where(F.col("places") & (time >= F.lit(was) - allowed))
-        changed = new.where(F.col("places") | F.col("closes"))
-        with cached(changed.union(fell_due).select("order_id").distinct()) as to_judge:
-            judged = _deadlines(seen.join(to_judge, "order_id", "semi"), allowed).withColumn(
-                DELETED, ~_is_overdue(F.timestamp_micros(F.lit(now).cast("bigint")))
-            )
-            alerted = alerts.read(before_batch=batch_id).select("order_id", F.lit(True).alias("had"))
-            alerts.upsert(
-                judged.join(alerted, "order_id", "left").where(~F.col(DELETED) | F.col("had")),
-                batch_id,
-            )
-
-    marked = changes.select(
-        "order_id",
-        "updated_at",
-        rules.is_insert().alias("places"),
-        (rules.is_delete() | rules.is_closed()).alias("closes"),
-    )
-    return StreamJob(environment, marked, write_batch, alerts, {"events": events})
-
-
-def _deadlines(events: DataFrame, allowed_micros: int) -> DataFrame:
-    """Per placed order: when it was placed, is due, and was first closed after being placed."""
-    placed = events.where("places").groupBy("order_id").agg(F.min("updated_at").alias("placed_at"))
-    counts = F.col("closes") & (F.col("updated_at") >= F.col("placed_at"))
-    return (
-        lookup(events.where(F.col("places") | F.col("closes")), placed, ["order_id"])
-        .groupBy("order_id", "placed_at")
-        .agg(F.min(F.when(counts, F.col("updated_at"))).alias("closed_at"))
-        .withColumn("due_at", F.timestamp_micros(F.unix_micros("placed_at") + allowed_micros))
-    )
-
-
-def _is_overdue(now: Column) -> Column:
-    return F.coalesce("closed_at", now) > F.col("due_at")

@@ -1,6 +1,7 @@
-"""Feeds an archived table to a streaming job, oldest rows first, to build its tables from history."""
+"""Feeds an archived table to a streaming job, oldest rows first, to try the job out on history."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -10,31 +11,33 @@ from orderstrata.sources import folders, landing
 from orderstrata.streaming.jobs import StreamJob, inbox_reader, read_inbox
 
 DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 2_000_000
 
 JobBuilder = Callable[[DataFrame], StreamJob]
 
 
-def replay_rows(
-    archive: DataFrame, time_column: str, build_job: JobBuilder, deliveries: int = DELIVERIES
-) -> StreamJob:
-    """Deliver all of ``archive`` as Parquet files. The job stops after each delivery and resumes."""
+def replay_rows(archive: DataFrame, time_column: str, build_job: JobBuilder) -> StreamJob:
+    """Deliver all of ``archive`` as Parquet files; the job stops and resumes between deliveries."""
     spark = archive.sparkSession
     inbox = folders.scratch_folder(spark)
-    job = build_job(read_inbox(spark, inbox, archive.schema))
-    for delivery in split_by_time(archive, time_column, deliveries):
+    # Unlike a live stream's, the size of a replay is known, so its state can be cut to fit.
+    needed = archive.count() // ROWS_PER_STATE_PARTITION
+    job = replace(
+        build_job(read_inbox(spark, inbox, archive.schema)),
+        partitions=max(needed, spark.sparkContext.defaultParallelism),
+    )
+    for delivery in split_by_time(archive, time_column, DELIVERIES):
         delivery.write.mode("append").parquet(inbox)
         job.catch_up()
     return job
 
 
-def replay_lines(
-    archive: DataFrame, build_job: JobBuilder, deliveries: int = DELIVERIES
-) -> StreamJob:
+def replay_lines(archive: DataFrame, build_job: JobBuilder) -> StreamJob:
     """Like ``replay_rows``, but deliver archived lines as the text files that they came from."""
     spark = archive.sparkSession
     inbox = folders.scratch_folder(spark)
     job = build_job(landing.read_lines(inbox_reader(spark), inbox, numbered=True))
-    for delivery in split_by_time(archive, "landed_at", deliveries):
+    for delivery in split_by_time(archive, "landed_at", DELIVERIES):
         landing.restore_lines(delivery, inbox)
         job.catch_up()
     return job

@@ -4,9 +4,11 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from orderstrata import schemas
+from orderstrata.functions.rules import VALID_STATUSES
 from orderstrata.operators import curation, metrics, quality
 from orderstrata.plans import layers
 from orderstrata.sources.generator import generate_orders
@@ -155,3 +157,24 @@ def test_a_generated_order_depends_on_its_id_and_the_seed_alone(spark):
     few = generate_orders(spark, RUN_TIME, count=50)
     assert_same_rows(few, generate_orders(spark, RUN_TIME).where("order_id <= 50"))
     assert few.intersect(generate_orders(spark, RUN_TIME, count=50, seed=43)).isEmpty()
+
+
+def test_generated_orders_follow_the_field_rules_draw_by_draw(spark):
+    def draw(order_id, field, choices):
+        seed = xxhash.xxh64_intdigest(f"42:{field}", seed=42)
+        digest = xxhash.xxh64_digest(order_id.to_bytes(8, "little"), seed=seed)
+        return choices[int.from_bytes(digest, signed=True) % len(choices)]
+
+    def expected(order_id):
+        created = RUN_TIME.replace(tzinfo=None) - timedelta(draw(order_id, "age", range(366)))
+        return (
+            order_id,
+            draw(order_id, "customer", range(1, 101)),
+            created.date(),
+            Decimal(draw(order_id, "amount", range(1_000, 100_001))) / 100,
+            draw(order_id, "status", VALID_STATUSES),
+            created,
+            created + timedelta(hours=draw(order_id, "lag", range(25))),
+        )
+
+    assert_same_rows(generate_orders(spark, RUN_TIME), map(expected, range(1, 1001)))

@@ -11,7 +11,7 @@ from orderstrata.operators.parsing import CSV_HEADER
 from orderstrata.queries import plain_sql, streams
 from orderstrata.queries.snapshot import Snapshot
 from orderstrata.sources import landing
-from orderstrata.streaming import changes, jobs, monitors, orders, replay
+from orderstrata.streaming import changes, jobs, monitors, orders, overdue, replay
 from tests.builders import RUN_TIME, Hostile, change, frame
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -49,7 +49,7 @@ def crash_after_writing(job):
         (streams.stream_order_state, changes.order_state_job, "changes"),
         (streams.stream_gold_orders, changes.gold_job, "changes"),
         (streams.stream_hourly_sales, monitors.hourly_sales_job, "changes"),
-        (streams.stream_overdue_orders, monitors.overdue_orders_job, "changes"),
+        (streams.stream_overdue_orders, overdue.overdue_orders_job, "changes"),
         (streams.stream_quality_monitor, monitors.quality_job, "changes"),
     ],
 )
@@ -112,7 +112,7 @@ def test_a_late_change_goes_to_the_side_table_once(dev, tmp_path):
 
 
 def test_alerts_are_raised_as_time_passes_and_withdrawn_by_late_changes(dev, tmp_path):
-    feed = Feed(monitors.overdue_orders_job, dev, tmp_path)
+    feed = Feed(overdue.overdue_orders_job, dev, tmp_path)
 
     def alerts_after(*rows):
         return sorted(row.order_id for row in feed.deliver(*rows).collect())

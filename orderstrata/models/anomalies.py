@@ -2,8 +2,8 @@
 
 The model is a set of histograms: how often each *trait* takes each value, in the *context* that
 matters for it. A trait scores the bits by which its value is more surprising than is usual in that
-context, and an order scores the sum: about 0 if ordinary, and one more for each halving of its odds.
-Missing values score nothing, since the rule checks report those.
+context, and an order scores the sum: about 0 if ordinary, and one more for each halving of its
+odds. Missing values score nothing, since the rule checks report those.
 
 Bins are logarithmic or calendar fields. That needs no assumption about any distribution's shape,
 and limits the model to a few thousand rows for any amount of data.
@@ -44,13 +44,14 @@ def describe(sales: DataFrame) -> DataFrame:
         )
     )
     usual_log = F.try_divide(F.col("customer_logs") - log_amount, F.col("customer_rows") - 1)
+    doublings_from_usual = F.rint(log_amount - usual_log)
     customer_size = _octave(F.col("customer_rows"))
     created_date = dates.utc_date("created_at")
     lag_minutes = dates.micros_between("created_at", "updated_at") / (60 * dates.MICROS_PER_SECOND)
     status = F.array_position(F.lit(list(rules.VALID_STATUSES)), F.col("status"))
     traits = {
         "amount": _cell(F.lit(0), F.floor(log_amount)),
-        "amount_for_customer": _cell(F.least(customer_size, F.lit(4)), F.rint(log_amount - usual_log)),
+        "amount_for_customer": _cell(F.least(customer_size, F.lit(4)), doublings_from_usual),
         "orders_that_day": _cell(customer_size, _octave(F.col("day_rows"))),
         "time_of_day": _cell(F.weekday(created_date) >= 5, dates.utc_hour("created_at")),
         "update_lag": _cell(status, _octave(lag_minutes)),

@@ -56,8 +56,8 @@ def score(sales: DataFrame, folder: str) -> DataFrame:
     described = lookup(sales, records.dropna(), ["customer_id"], "left").withColumns(
         _traits(_overall_rate(records))
     )
-    scored = regression.predict(described, _features(), f"{folder}/regression", "cancel_probability")
-    return scored.select(*sales.columns, "cancel_probability")
+    scored = regression.predict(described, _features(), f"{folder}/regression", "probability")
+    return scored.select(*sales.columns, F.col("probability").alias("cancel_probability"))
 
 
 def _overall_rate(records: DataFrame) -> float:

@@ -91,7 +91,7 @@ def _whole_days_since(day: str) -> Column:
 
 
 def _pace() -> Column:
-    """Orders per horizon of late. An extra month of watching keeps one first order from dominating."""
+    """Orders per horizon of late. An extra month of watching tempers a new customer's pace."""
     watched = MEMORY_DAYS * -F.expm1(-_whole_days_since("first_order_date") / MEMORY_DAYS)
     return HORIZON_DAYS * (F.col("weighted_rows") + 0.1) / (watched + 30)
 

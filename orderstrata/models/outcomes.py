@@ -75,7 +75,7 @@ def _direct_endings(entries: DataFrame) -> DataFrame:
 
 
 def _endings_through(moves: DataFrame, odds: DataFrame) -> DataFrame:
-    """Per status, the expected endings of those of its ``moves`` that lead to a status in ``odds``."""
+    """Per status, the expected endings of its ``moves`` to the statuses in ``odds``."""
     targets = odds.select(F.col("status").alias("to_status"), *_ODDS)
     return (
         lookup(moves, targets, ["to_status"])

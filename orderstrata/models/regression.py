@@ -24,9 +24,11 @@ def fit(examples: DataFrame, features: Sequence[Column], family: str, folder: st
     )
     rows = examples.select(_as_array(features).alias("features"), "label", "weight")
     # The solver passes over the examples several times.
-    training = materialize(rows.unionByName(prior)).withColumn("features", array_to_vector("features"))
-    estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE_PENALTY)
-    estimator.fit(training).save(folder)
+    training = materialize(rows.unionByName(prior))
+    estimator = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=RIDGE_PENALTY
+    )
+    estimator.fit(training.withColumn("features", array_to_vector("features"))).save(folder)
 
 
 def predict(rows: DataFrame, features: Sequence[Column], folder: str, output: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Customer segments: k-means on the standardised logarithms of recency, frequency and order size."""
+"""Customer segments: k-means on the scaled logarithms of recency, frequency and order size."""
 
 from datetime import datetime
 
@@ -14,7 +14,7 @@ from orderstrata.operators.curation import attributable
 
 
 def profiles(sales: DataFrame, as_of: datetime) -> DataFrame:
-    """Per customer: ``recency_days`` (0 after a future order), ``row_count``, ``avg_order_value``."""
+    """Each customer's ``recency_days`` (never negative), ``row_count`` and ``avg_order_value``."""
     recency = F.greatest(dates.days_since(F.max("order_date"), as_of), F.lit(0))
     return (
         attributable(sales)

@@ -1,8 +1,8 @@
 """Versions of an order: which one counts, and what a change log does to stored orders.
 
-An order's newest change is the one with the greatest ``updated_at``, then ``change_id``. It replaces
-all stored rows of the order, or removes them if it is a delete, unless one of those rows was updated
-later still. Repeated deliveries and the order of arrival therefore make no difference.
+An order's newest change is the one with the greatest ``updated_at``, then ``change_id``. It
+replaces all stored rows of the order, or removes them if it is a delete, unless one of those rows
+was updated later still. Repeated deliveries and the order of arrival therefore make no difference.
 """
 
 from datetime import datetime

@@ -93,7 +93,7 @@ def _active_months(sales: DataFrame) -> DataFrame:
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """For the customers first seen in each month: how many order in later months, and for how much."""
+    """Of each month's new customers: how many order in later months, and for how much."""
     cohort = F.min("month").over(Window.partitionBy("customer_id"))
     months_since = dates.month_index("month") - dates.month_index("cohort_month")
     so_far = Window.partitionBy("cohort_month").orderBy("months_since")

@@ -120,14 +120,15 @@ def daily_volume(
             F.count("*").alias("row_count")
         )
     )
-    every_day = counted.agg(
-        F.sequence(F.min(F.unix_date("created_date")), F.max(F.unix_date("created_date"))).alias("days")
-    ).select(F.explode("days").alias("day"))
-    calendar = every_day.select(F.date_from_unix_date("day").alias("created_date"))
-
-    weeks_before = (
-        Window.partitionBy(F.dayofweek("created_date")).orderBy("created_date").rowsBetween(-weeks, -1)
+    day = F.unix_date("created_date")
+    calendar = (
+        counted.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+        .select(F.explode(F.sequence("first", "last")).alias("day"))
+        .select(F.date_from_unix_date("day").alias("created_date"))
     )
+
+    same_weekday = Window.partitionBy(F.dayofweek("created_date")).orderBy("created_date")
+    weeks_before = same_weekday.rowsBetween(-weeks, -1)
     rows, expected = F.col("row_count"), F.col("expected_rows")
     verdict = (
         F.when(expected.isNull(), "unknown")

@@ -77,8 +77,8 @@ def explain_restatement(old_sales: DataFrame, new_sales: DataFrame) -> DataFrame
 def diff_extracts(old: DataFrame, new: DataFrame) -> DataFrame:
     """The order ids whose set of distinct rows differs between two extracts.
 
-    ``change_type`` is added, removed or changed; for the last, ``changed_columns`` lists the columns
-    whose set of values differs. Only the changed orders, usually few, are compared by column.
+    ``change_type`` is added, removed or changed; for the last, ``changed_columns`` lists the
+    columns whose set of values differs. Only changed orders, usually few, are compared by column.
     """
     rows = _stack(old, new).where(F.col("order_id").isNotNull())
     old_rows, new_rows = F.col("old_rows"), F.col("new_rows")
@@ -103,7 +103,8 @@ def diff_extracts(old: DataFrame, new: DataFrame) -> DataFrame:
 def _changed_columns(rows: DataFrame) -> DataFrame:
     """Per order id, the comma-separated columns with a value that occurs on one side only."""
     compared = [name for name in schemas.ORDER_COLUMNS if name != "order_id"]
-    values = rows.groupingSets([["order_id", name] for name in compared], "order_id", *compared).agg(
+    each_column = [["order_id", name] for name in compared]
+    values = rows.groupingSets(each_column, "order_id", *compared).agg(
         (F.min("is_new") == F.max("is_new")).alias("one_sided"),
         *((F.grouping(name) == 0).alias(f"of_{name}") for name in compared),
     )

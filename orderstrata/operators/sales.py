@@ -86,6 +86,7 @@ def monthly_growth(gold: DataFrame) -> DataFrame:
     month_number = F.col("order_year") * 12 + F.col("order_month")
     by_month = Window.partitionBy("status").orderBy(month_number)
     within_year = Window.partitionBy("status", "order_year").orderBy("order_month")
+    year_to_date = F.sum("total_amount").over(within_year).cast(schemas.TOTAL)
 
     def growth(months_back: int) -> Column:
         base = F.max("total_amount").over(by_month.rangeBetween(-months_back, -months_back))
@@ -97,7 +98,7 @@ def monthly_growth(gold: DataFrame) -> DataFrame:
         .select(
             *schemas.GOLD_KEYS,
             "total_amount",
-            F.sum("total_amount").over(within_year).cast(schemas.TOTAL).alias("year_to_date_amount"),
+            year_to_date.alias("year_to_date_amount"),
             "month_growth",
             "year_growth",
         )

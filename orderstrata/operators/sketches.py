@@ -13,30 +13,21 @@ from orderstrata.operators.curation import attributable
 # beyond. Unlike HyperLogLog's, its estimate does not depend on the order of the rows.
 SKETCH_LOG2_SIZE = 14
 
-# Sketches of this many tasks are merged first, so that no task merges those of a whole scan.
-_TASKS_PER_MERGE = 512
+# Each task sends one sketch per group to be merged. With a limit on the tasks, the size of that
+# merge no longer grows with the data.
+MAX_SKETCHING_TASKS = 8192
 
 
 def monthly_customer_sketches(sales: DataFrame) -> DataFrame:
-    """Per ``month_start``: the ``row_count`` and a mergeable sketch of the distinct ``customers``."""
-    task_group = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    """Per ``month_start``: the ``row_count`` and a mergeable sketch of its ``customers``."""
     return (
         attributable(sales)
-        .select(
-            F.trunc("order_date", "month").alias("month_start"),
-            task_group.alias("task_group"),
-            "customer_id",
-        )
-        .groupBy("month_start", "task_group")
+        .coalesce(MAX_SKETCHING_TASKS)
+        .groupBy(F.trunc("order_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("row_count"),
             F.theta_sketch_agg("customer_id", SKETCH_LOG2_SIZE).alias("customers"),
         )
-        .groupBy("month_start")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.theta_union_agg("customers", SKETCH_LOG2_SIZE).alias("customers"),
-        )
     )
 
 
@@ -61,14 +52,15 @@ def distinct_customers_by_period(monthly_sketches: DataFrame) -> DataFrame:
 def amount_quantiles(
     silver: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 0.0005
 ) -> DataFrame:
-    """Per month and percentile, an amount of that month whose rank is right within ``rank_error``."""
+    """Per month and percentile, one of its amounts whose rank is right within ``rank_error``."""
     fractions = [percent / 100 for percent in percents]
     amounts = F.percentile_approx("amount", fractions, math.ceil(1 / rank_error))
     pairs = F.arrays_zip(
         F.lit(list(percents)).alias("percentile_rank"), F.col("amounts").alias("approx_amount")
     )
     return (
-        silver.groupBy(*schemas.MONTH_KEYS)
+        silver.coalesce(MAX_SKETCHING_TASKS)
+        .groupBy(*schemas.MONTH_KEYS)
         .agg(F.count("*").alias("row_count"), amounts.alias("amounts"))
         .select("*", F.inline(pairs))
         .select(*schemas.MONTH_KEYS, "percentile_rank", "row_count", "approx_amount")
@@ -87,6 +79,7 @@ def heavy_customers(orders: DataFrame, share: float = 0.002) -> DataFrame:
     )
     return (
         orders.where(F.col("customer_id").isNotNull())
+        .coalesce(MAX_SKETCHING_TASKS)
         .agg(candidates.alias("candidates"), F.count("*").alias("total_rows"))
         .select(F.inline("candidates").alias("customer_id", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))

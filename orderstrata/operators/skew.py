@@ -221,7 +221,7 @@ class SlicedWindow:
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Per key, ``row_count`` and each ``p<percent>``: the value at position ceil(n * percent / 100).
+    """Per key, ``row_count`` and each ``p<percent>``: the value at rank ceil(n * percent / 100).
 
     Equal values are counted before the shuffle, and no task holds all values of a large key.
     Null values are left out.

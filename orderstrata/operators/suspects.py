@@ -19,9 +19,10 @@ def double_orders(sales: DataFrame, within_seconds: int = 600) -> DataFrame:
     window = SlicedWindow(rows, keys, order)
 
     pause = dates.micros_between("previous_at", "created_at")
+    follows = F.coalesce(pause <= within_seconds * dates.MICROS_PER_SECOND, F.lit(False))
     linked = window.scan(
         entries, previous_order_id=last_before("order_id"), previous_at=last_before("created_at")
-    ).withColumn("follows", F.coalesce(pause <= within_seconds * dates.MICROS_PER_SECOND, F.lit(False)))
+    ).withColumn("follows", follows)
     chain_start = F.when(~F.col("follows"), F.col("order_id"))
     return (
         window.scan(linked, first_order_id=last_before(chain_start))

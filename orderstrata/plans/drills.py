@@ -1,10 +1,9 @@
-"""A recovery drill, to prove on a given catalog and storage that a broken nightly run loses nothing."""
+"""A recovery drill: proves on a given catalog and storage that a broken run loses nothing."""
 
 import logging
 from dataclasses import fields
 from datetime import datetime
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +57,7 @@ def rehearse_restart(environment: Environment, extract: DataFrame, as_of: dateti
     settings = {field.name: getattr(environment, field.name) for field in fields(environment)}
     try:
         full_refresh(_EnvironmentWithBreakingGold(**settings), extract, as_of)
-    except PySparkException as error:
+    except Exception as error:
         if DRILL_MESSAGE not in str(error):
             raise
         log.info("The gold write broke off as planned")

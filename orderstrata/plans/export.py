@@ -1,7 +1,7 @@
 """Exports orders as monthly CSV folders, and publishes them only once they have read back right.
 
 Each export gets a sub-folder with ``orders`` and ``control_totals``. The file ``CURRENT`` names the
-one in force, so a new export replaces the old one in a single step and a failed one replaces nothing.
+one in force, so a new export replaces the old one in one step and a failed one replaces nothing.
 """
 
 from typing import NamedTuple
@@ -55,7 +55,7 @@ def _open(spark: SparkSession, folder: str) -> Export:
 
 
 def _control_totals(orders: DataFrame) -> DataFrame:
-    """Per month and status: figures that a recipient can recompute, and a checksum of all fields."""
+    """Per month and status: figures that a recipient can recompute, and a checksum of the rows."""
     row_hash = F.xxhash64(*schemas.ORDER_COLUMNS).cast("decimal(19,0)")
     return orders.groupBy(*schemas.GOLD_KEYS).agg(
         F.count("*").alias("row_count"),

@@ -18,7 +18,7 @@ def quarantine_table(environment: Environment) -> Table:
 
 
 def ingest_csv(environment: Environment, folder: str, numbered: bool = False) -> DataFrame:
-    """Replace bronze from CSV files. Returns the verdict on each line but headers and empty ones."""
+    """Replace bronze from CSV files. Returns each line's verdict, bar headers and empty lines."""
     lines = landing.read_lines(environment.spark.read, folder, numbered)
     return _load(environment, parsing.parse_csv(lines.where(~parsing.is_csv_filler())))
 

@@ -2,7 +2,6 @@
 
 import logging
 from datetime import datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -100,12 +99,13 @@ def replace_all(environment: Environment, orders: DataFrame, as_of: datetime) ->
 
 def layer_totals(environment: Environment) -> DataFrame:
     """Per stored layer: ``table_name``, ``row_count`` and ``total_amount`` (null without money)."""
-    amounts = ("amount", "amount", "total_amount")
-    totals = (
-        metrics.table_totals(table.read(), amount).select(F.lit(table.name).alias("table_name"), "*")
-        for table, amount in zip(environment.layers, amounts, strict=True)
-    )
-    return reduce(DataFrame.unionByName, totals)
+
+    def totals(table: Table, amount: str = "amount") -> DataFrame:
+        figures = metrics.table_totals(table.read(), amount)
+        return figures.select(F.lit(table.name).alias("table_name"), "*")
+
+    bronze, silver, gold = environment.layers
+    return totals(bronze).union(totals(silver)).union(totals(gold, "total_amount"))
 
 
 def run_sql(environment: Environment, statement: str, **values: object) -> DataFrame:

@@ -1,8 +1,8 @@
 """Every job and report as a function ``(spark, data_dir) -> DataFrame`` over a ``Snapshot``.
 
 A query that stores tables does so in a temporary warehouse, and returns what it reads back. Beside
-most queries lies a ``.sql`` file that states the same result in plain DuckDB SQL, with no regard for
-scale; the tests compare the two.
+most queries lies a ``.sql`` file that states the same result in plain DuckDB SQL, with no regard
+for scale; the tests compare the two.
 """
 
 from collections.abc import Callable

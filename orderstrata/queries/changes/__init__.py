@@ -1,4 +1,4 @@
-"""Updates of stored tables from the change log or a newer extract, and what the log itself shows."""
+"""Updates of stored tables from the change log or a newer extract, and what the log shows."""
 
 from datetime import date
 

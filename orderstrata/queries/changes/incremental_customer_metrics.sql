@@ -7,7 +7,8 @@ WITH newest AS (
         SELECT 1 FROM orders_raw o WHERE o.order_id = c.order_id AND o.updated_at > c.updated_at
     )
 ), merged AS (
-    SELECT order_id, customer_id, order_date, amount, status, created_at, updated_at, false AS is_change
+    SELECT order_id, customer_id, order_date, amount, status, created_at, updated_at,
+           false AS is_change
     FROM orders_raw ANTI JOIN applied USING (order_id)
     UNION ALL
     SELECT order_id, customer_id, order_date, amount, status, created_at, updated_at, true

@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT customer_id, sum(amount)::DECIMAL(20, 2) AS lifetime_value, sum(sum(amount)) OVER () AS total
+    SELECT customer_id, sum(amount)::DECIMAL(20, 2) AS lifetime_value,
+           sum(sum(amount)) OVER () AS total
     FROM orders_raw
     WHERE amount > 0 AND status IS NOT NULL AND customer_id IS NOT NULL
     GROUP BY customer_id

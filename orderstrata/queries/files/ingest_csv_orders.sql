@@ -3,7 +3,8 @@ WITH split AS (
            [nullif(if(field ^@ '"', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f
     FROM order_csv_lines
-    WHERE raw_line NOT IN ('', 'order_id,customer_id,order_date,amount,status,created_at,updated_at')
+    WHERE raw_line <> ''
+      AND raw_line <> 'order_id,customer_id,order_date,amount,status,created_at,updated_at'
 ), texts AS (
     SELECT line_id, is_whole, f[1] AS order_id, f[2] AS customer_id, f[3] AS order_date,
            f[4] AS amount, f[5] AS status, f[6] AS created_at, f[7] AS updated_at
@@ -11,10 +12,12 @@ WITH split AS (
 ), typed AS (
     SELECT line_id, is_whole, texts AS written,
            CASE WHEN regexp_full_match(order_id, '\d{1,18}') THEN order_id::BIGINT END AS order_id,
-           CASE WHEN regexp_full_match(customer_id, '\d{1,18}') THEN customer_id::BIGINT END AS customer_id,
+           CASE WHEN regexp_full_match(customer_id, '\d{1,18}')
+                THEN customer_id::BIGINT END AS customer_id,
            CASE WHEN regexp_full_match(order_date, '\d{4}-\d\d-\d\d') AND order_date >= '0001'
                 THEN try_cast(order_date AS DATE) END AS order_date,
-           CASE WHEN regexp_full_match(amount, '-?\d{1,8}(\.\d\d?)?') THEN amount::DECIMAL(10, 2) END AS amount,
+           CASE WHEN regexp_full_match(amount, '-?\d{1,8}(\.\d\d?)?')
+                THEN amount::DECIMAL(10, 2) END AS amount,
            status,
            CASE WHEN regexp_full_match(created_at, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
                      AND created_at >= '0001'

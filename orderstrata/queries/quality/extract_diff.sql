@@ -2,8 +2,9 @@ WITH both_sides AS (
     SELECT false AS is_new, * FROM orders_raw_prior UNION ALL SELECT true, * FROM orders_raw
 ), value_sets AS (
     SELECT is_new, order_id, count(*) AS row_count,
-           list_sort(list(DISTINCT (customer_id, order_date, amount, status, created_at, updated_at)))
-               AS versions,
+           list_sort(
+               list(DISTINCT (customer_id, order_date, amount, status, created_at, updated_at))
+           ) AS versions,
            list_sort(list(DISTINCT COLUMNS(* EXCLUDE (is_new, order_id))))
     FROM both_sides
     WHERE order_id IS NOT NULL

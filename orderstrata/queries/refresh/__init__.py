@@ -36,7 +36,8 @@ STATUS_THROUGH_LAYERS = """
 def nightly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole nightly job in dev; report each stored layer and each quality check."""
     dev = Warehouse.temporary(spark).environment("dev")
-    return nightly.full_refresh(dev, Snapshot(spark, data_dir).extract, EXTRACT_TIME).drop("details")
+    report = nightly.full_refresh(dev, Snapshot(spark, data_dir).extract, EXTRACT_TIME)
+    return report.drop("details")
 
 
 def bootstrap_environments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,8 @@ def environment_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     nightly.full_refresh(warehouse.environment("dev"), snapshot.prior_extract, PRIOR_EXTRACT_TIME)
     nightly.full_refresh(warehouse.environment("PROD"), snapshot.extract, EXTRACT_TIME)
     totals = (
-        layers.layer_totals(warehouse.environment(name)).select(F.lit(name).alias("environment"), "*")
-        for name in ENVIRONMENTS
+        layers.layer_totals(environment).select(F.lit(environment.name).alias("environment"), "*")
+        for environment in map(warehouse.environment, ENVIRONMENTS)
     )
     return reduce(DataFrame.unionByName, totals)
 

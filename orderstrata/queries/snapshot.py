@@ -1,4 +1,4 @@
-"""A folder of source tables, one ``<table>.parquet`` each, and the times at which they were taken."""
+"""A folder of source tables, one ``<table>.parquet`` each, and when they were taken."""
 
 from dataclasses import dataclass
 from datetime import datetime, timezone

@@ -1,4 +1,4 @@
-"""Single steps of the nightly job, to see what one rule does to an extract when a figure looks off."""
+"""Single steps of the nightly job, to see what one rule does when a figure looks off."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each is fed a whole table in several deliveries, with a restart after each."""
+"""The streaming jobs. Each is fed a whole table in several deliveries, with restarts between."""
 
 from functools import partial
 

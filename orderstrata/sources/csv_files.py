@@ -27,7 +27,7 @@ _DIALECT = {
 
 
 def write_by_month(orders: DataFrame, folder: str) -> None:
-    """Write the seven order columns to a new folder. Undated orders get a sub-folder of their own."""
+    """Write the seven order columns to a new folder. Undated orders get their own sub-folder."""
     (
         orders.select(*schemas.ORDER_COLUMNS, dates.order_year(), dates.order_month())
         .hint("rebalance", *schemas.MONTH_KEYS)

@@ -18,8 +18,8 @@ def generate_orders(
 ) -> DataFrame:
     """Orders 1 to ``count``, placed in the year up to ``as_of``, that break none of the rules.
 
-    Customer, age, amount, status and update lag are uniform. Each is a hash of seed, field and order
-    id rather than a random draw, so the rows are the same on any cluster and in any retried task.
+    Customer, age, amount, status and update lag are uniform. Each is a hash of seed, field and
+    order id instead of a random draw, so the rows are the same on any cluster and in any retry.
     """
 
     def uniform(field: str, low: int, high: int) -> Column:

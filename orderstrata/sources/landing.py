@@ -16,7 +16,7 @@ _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 def read_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, numbered: bool = False
 ) -> DataFrame:
-    """The lines of the files in ``folder``; ``reader`` is ``spark.read`` or ``spark.readStream``."""
+    """The lines of all files in ``folder``. ``reader`` decides between a batch and a stream."""
     lines = reader.option("recursiveFileLookup", True).text(folder)
     if not numbered:
         return lines.select(

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep an environment's ``live_*`` tables current.
 
-Corrections reach back months, so no job uses a watermark: a late row is never dropped, and the final
-tables depend neither on arrival order nor on batch boundaries or restarts.
+Corrections reach back months, so no job uses a watermark: a late row is never dropped, and the
+final tables depend neither on arrival order nor on batch boundaries or restarts.
 """

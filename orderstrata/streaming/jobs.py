@@ -100,7 +100,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def add_to_stored(
     table: UpsertTable, increments: DataFrame, figures: Sequence[str], batch_id: int
 ) -> DataFrame:
-    """For the keys in ``increments``: their ``figures`` summed, plus those stored before the batch."""
+    """Per key in ``increments``: its summed ``figures``, plus those stored before the batch."""
     summed = increments.groupBy(*table.keys).agg(
         *(F.sum(name).alias(f"_more_{name}") for name in figures)
     )

@@ -64,8 +64,8 @@ def hourly_sales_job(
             "late_count": is_late.cast("int"),
             "late_amount": F.when(is_late, F.col("amount")),
         }
+        tallied = batch.withColumns({"hour_start": dates.utc_hour_start("updated_at"), **tallies})
         with cached(batch):
-            tallied = batch.withColumns({"hour_start": dates.utc_hour_start("updated_at"), **tallies})
             hourly.upsert(add_to_stored(hourly, tallied, list(tallies), batch_id), batch_id)
             late.append(batch.where(is_late), batch_id)
 
@@ -74,7 +74,7 @@ def hourly_sales_job(
 
 
 def quality_job(environment: Environment, changes: DataFrame) -> StreamJob:
-    """Keep a verdict on the amounts and statuses delivered in each UTC hour. A FAIL stops nothing."""
+    """Keep a verdict on the amounts and statuses delivered per UTC hour. A FAIL stops nothing."""
     table = environment.upsert_table("live_quality_verdicts", HOURLY_VERDICTS, ["hour_start"])
     passed = (F.col("negative_amounts") == 0) & (F.col("invalid_statuses") == 0)
     verdicts = (

@@ -67,12 +67,11 @@ class _Watch:
         self.events.upsert(batch.where(F.col("places") | F.col("closes")).distinct(), batch_id)
         # Repeated events do no harm, so the log can be read in place of its costlier view.
         seen, new = self.events.log.read(), self.events.log.read([batch_id])
-        fell_due = seen.where("places").where(
-            F.col("micros").between(F.lit(was) - self.allowed_micros, F.lit(now) - self.allowed_micros)
-        )
+        due = F.col("micros").between(*(F.lit(time) - self.allowed_micros for time in (was, now)))
+        fell_due = seen.where(F.col("places") & due)
+        is_overdue = F.coalesce(F.unix_micros("closed_at"), F.lit(now)) > F.unix_micros("due_at")
         with cached(new.union(fell_due).select("order_id").distinct()) as orders:
             judged = self._deadlines(within_id_range(seen, orders), orders)
-            is_overdue = F.coalesce(F.unix_micros("closed_at"), F.lit(now)) > F.unix_micros("due_at")
             alerted = self.alerts.read(before_batch=batch_id).select(
                 "order_id", F.lit(True).alias("was_overdue")
             )

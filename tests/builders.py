@@ -1,4 +1,4 @@
-"""Builders of small inputs. Every order, status and corrupted line here is made up for the tests."""
+"""Small inputs. Every order, status and corrupted line here is made up for the tests."""
 
 import random
 from collections.abc import Iterable, Mapping
@@ -18,8 +18,8 @@ from orderstrata.operators.parsing import CSV_HEADER
 RUN_TIME = datetime(2025, 7, 1, 2, tzinfo=timezone.utc)
 
 ODD_STATUSES = (
-    *("", " ", "NULL", "Completed", " pending\t", "CANCELLED ", "PENDİNG"),
-    *("annulé", "annulé", "～", "\U0001f4e6", 'held, see "notes"', "a\\b", "a\r\nb"),
+    *("", " ", "NULL", "Completed", " pending\t", "CANCELLED\u00a0", "PENDİNG"),
+    *("annulé", "annule\u0301", "～", "\U0001f4e6", 'held, see "notes"', "a\\b", "a\r\nb"),
 )
 
 _TABLES = {
@@ -94,7 +94,7 @@ def _arrow(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
 
 
 class Hostile:
-    """Random rows full of nulls, ties and boundary values, in which one key holds a third of all."""
+    """Random rows full of nulls, ties and boundary values. One key holds a third of them."""
 
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
@@ -117,7 +117,8 @@ class Hostile:
         amounts = (2.675, -2.675, 0.004, 0.005, 0.1 + 0.2, 99999999.994, 99999999.995, -1e8, 1e-9)
         unusual = (*amounts, float("nan"), float("inf"), float("-inf"), None)
         csv_lines = [CSV_HEADER, "", '1,2,2025-06-01,5,"a,""b""",,', "1,2,2025-02-30,5,x,,", '1,"2']
-        json_lines = ["", "[]", '{"amount":1.50,"Amount":{"x":1}}', '{"amount":"1","t":[],"g":null}']
+        objects = ['{"amount":1.50,"Amount":{"x":1}}', '{"amount":"1","t":[],"g":null}']
+        json_lines = ["", "[]", *objects]
         return write_snapshot(
             folder,
             orders_raw=orders,

@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows
 
 
 def awkward_texts(count):
-    pieces = [*'a ",\\\t\r\n#%\'\0é﻿ \U0001f4e6', "\r\n", '""', "%0A", "%25", "NULL"]
+    pieces = [*'a ",\\\t\r\n#%\'\0é\ufeff \U0001f4e6', "\r\n", '""', "%0A", "%25", "NULL"]
     draw = random.Random(0)
     return ["".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(count)]
 
@@ -54,8 +54,9 @@ def test_restored_lines_read_back_unchanged(spark, tmp_path):
 def test_an_export_reads_back_unchanged(spark, tmp_path):
     statuses = [None, *ODD_STATUSES, *awkward_texts(5000), "long " * 500_000]
     days = ["2025-06-15", "1969-12-31", "0001-01-01", None]
+    with_micros = at("2025-01-01 00:00:00.000001")
     rows = [
-        order(number, None, days[number % 4], "0.10", status, updated_at=at("2025-01-01 00:00:00.000001"))
+        order(number, None, days[number % 4], "0.10", status, updated_at=with_micros)
         for number, status in enumerate(statuses)
     ]
     orders = frame(spark, [*rows, dict.fromkeys(schemas.ORDER_COLUMNS)])

@@ -150,5 +150,6 @@ def test_a_backfill_needs_months_in_order_and_a_monthly_layout(spark, dev, month
 
 def test_latest_versions_set_aside_rows_without_an_id(spark, dev):
     latest = derived.store_latest_versions(dev, frame(spark, ORDERS + ORDERS[1:2])).read()
-    assert latest.where("order_id = 2")["customer_id", "row_count", "version_count"].first() == (21, 3, 2)
+    repeated = latest.where("order_id = 2").first()
+    assert (repeated.customer_id, repeated.row_count, repeated.version_count) == (21, 3, 2)
     assert_same_rows(spark.table(f"{dev.namespace}.orders_without_id"), frame(spark, ORDERS[7:]))

@@ -76,7 +76,7 @@ def test_the_run_date_is_the_utc_date(bronze):
 def test_silver_and_its_rejects_make_up_bronze(dev, bronze):
     dev.bronze.replace(bronze)
     rejects = layers.build_silver_with_rejects(dev, AS_OF).read()
-    assert_same_rows(dev.silver.read().select(bronze.columns).union(rejects[bronze.columns]), bronze)
+    assert_same_rows(dev.silver.read()[bronze.columns].union(rejects[bronze.columns]), bronze)
     assert_same_rows(
         rejects.select("order_id", "amount_problem", "status_missing"),
         [(6, "zero", False), (7, "negative", False), (8, "missing", False), (9, None, True)],

@@ -86,11 +86,12 @@ def test_daily_forecast_ignores_a_peak_day(spark):
 
 
 def close_everything(row):
-    is_new = row["created_at"] and row["created_at"] >= at("2025-04-01") and row["status"] is not None
-    return [row | {"status": "cancelled", "updated_at": None} if is_new else row]
+    if row["created_at"] and row["created_at"] >= at("2025-04-01") and row["status"] is not None:
+        return [row | {"status": "cancelled", "updated_at": None}]
+    return [row]
 
 
-def triple_by_order_date(row):
+def triple_by_date(row):
     return [row] * (3 if row["order_date"] and row["order_date"] >= date(2025, 4, 1) else 1)
 
 
@@ -102,8 +103,8 @@ def triple_by_creation(row):
     ("query", "alter", "columns"),
     [
         (estimates.cancellation_risk, close_everything, ["order_id", "cancel_probability"]),
-        (estimates.repeat_purchase_odds, triple_by_order_date, ["customer_id", "repeat_probability"]),
-        (estimates.customer_value_forecast, triple_by_order_date, ["customer_id", "predicted_value"]),
+        (estimates.repeat_purchase_odds, triple_by_date, ["customer_id", "repeat_probability"]),
+        (estimates.customer_value_forecast, triple_by_date, ["customer_id", "predicted_value"]),
         (estimates.daily_order_forecast, triple_by_creation, ["forecast_date", "predicted_rows"]),
     ],
 )
@@ -196,7 +197,7 @@ def walk_step_by_step(changes):
     while any(odds[status].sum() < 1 - 1e-13 for status in moves):
         for status, targets in moves.items():
             odds[status] = sum(odds[to] * count for to, count in targets.items()) / targets.total()
-    return [(status, targets.total(), *map(float, odds[status])) for status, targets in moves.items()]
+    return [(status, moves[status].total(), *map(float, odds[status])) for status in moves]
 
 
 def test_outcome_odds_of_the_change_log(spark, data_root):

@@ -60,8 +60,10 @@ def verdict(texts, time_format):
 def read_csv_line(line):
     fields, state = [""], "start"
     for char in line:
-        if state == "quoted":
-            state, fields[-1] = ("closed", fields[-1]) if char == '"' else (state, fields[-1] + char)
+        if state == "quoted" and char == '"':
+            state = "closed"
+        elif state == "quoted":
+            fields[-1] += char
         elif char == ",":
             fields.append("")
             state = "start"
@@ -140,7 +142,7 @@ def test_json_edge_cases(spark):
         GOOD_JSON,
         *("{}", " {}\t", " ", "null", "7", '"x"', "[{}]", "{}{}", "{},{}", "{} x", '{}],"x":[{}'),
         *("{'a':1}", "{a:1}", "{1:2}", '{"a":{1 :2}}', '{"a":1,}', '{"a":NaN}', '{"a":01}'),
-        *('{"a":-}', '{"a":1.}', '{"a":"\t"}', '{"a":"\\x"}', '{"a":1}//', "﻿{}"),
+        *('{"a":-}', '{"a":1.}', '{"a":"\t"}', '{"a":"\\x"}', '{"a":1}//', "\ufeff{}"),
         *(f'{{"amount":{n}}}' for n in ("1.50", "1.500", "1e2", "-0", "100000000", '""', "true")),
         *(f'{{"status":{v}}}' for v in ("1.10", "1E+2", "true", '"true"', '""', '":"', "[]", "{}")),
         '{"order_id":1.0}',
@@ -160,13 +162,15 @@ def test_corrupted_csv(spark, line):
 
 
 def test_corrupted_json(spark):
-    pieces = ["", *'"\\,:{}[] 019-.eEu\'', "null", "\t", " ", '":"']
-    assert_read_alike(spark, parse_json, read_json_line, list(corruptions(GOOD_JSON, pieces, 20000)))
+    pieces = ["", *'"\\,:{}[] 019-.eEu\'', "null", "\t", "\u00a0", '":"']
+    lines = list(corruptions(GOOD_JSON, pieces, 20000))
+    assert_read_alike(spark, parse_json, read_json_line, lines)
 
 
 def test_landed_json_files(spark, data_root):
     lines = pq.read_table(data_root / "sf0.1" / "order_json_lines.parquet").to_pylist()
+    texts = {line["line_id"]: line["raw_line"] for line in lines}
     assert_same_rows(
         ingest_json_orders(spark, str(data_root / "sf0.1")),
-        [(line["line_id"], *read_json_line(line["raw_line"])) for line in lines if line["raw_line"]],
+        [(line_id, *read_json_line(text)) for line_id, text in texts.items() if text],
     )

@@ -1,8 +1,11 @@
 """Estimates and samples against exact counts."""
 
 import math
+from collections import defaultdict
+from datetime import date
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from orderstrata.queries.refresh import sample_customers_for_dev
 from orderstrata.queries.snapshot import Snapshot
 from orderstrata.sources.generator import generate_orders
 from tests.builders import RUN_TIME, Hostile
-from tests.comparison import assert_same_rows, run_duckdb
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture(params=["sf0.001", "sf0.1", "hostile"])
@@ -23,23 +26,19 @@ def data_dir(request, data_root, tmp_path):
 
 
 def test_distinct_customers_are_within_five_percent(spark, data_dir):
-    exact = run_duckdb(
-        """
-        SELECT level, date_trunc(nullif(level, 'total'), order_date)::DATE AS start,
-               count(*) AS row_count, count(DISTINCT customer_id) AS customers
-        FROM (SELECT *, unnest(['month', 'quarter', 'year', 'total']) AS level FROM orders_raw)
-        WHERE amount > 0 AND status IS NOT NULL AND customer_id IS NOT NULL
-          AND order_date IS NOT NULL
-        GROUP BY ALL
-        """,
-        data_dir,
-    ).to_pylist()
-    found = {row[:2]: row for row in estimates.approx_distinct_customers(spark, data_dir).collect()}
-    assert len(found) == len(exact)
-    for period in exact:
-        estimate = found[period["level"], period["start"]]
-        assert estimate.row_count == period["row_count"]
-        assert estimate.approx_customers == pytest.approx(period["customers"], rel=0.05)
+    customers = defaultdict(list)
+    for row in pq.read_table(f"{data_dir}/orders_raw.parquet").to_pylist():
+        day, customer = row["order_date"], row["customer_id"]
+        if None not in (day, customer, row["amount"], row["status"]) and row["amount"] > 0:
+            customers["month", day.replace(day=1)].append(customer)
+            customers["quarter", date(day.year, (day.month - 1) // 3 * 3 + 1, 1)].append(customer)
+            customers["year", date(day.year, 1, 1)].append(customer)
+            customers["total", None].append(customer)
+    found = estimates.approx_distinct_customers(spark, data_dir).collect()
+    assert len(found) == len(customers) and {row[:2] for row in found} == customers.keys()
+    for level, start, rows, estimate in found:
+        assert rows == len(customers[level, start])
+        assert estimate == pytest.approx(len(set(customers[level, start])), rel=0.05)
 
 
 def test_full_sketches_stay_small_and_ignore_repeats_and_row_order(spark):

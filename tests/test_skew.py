@@ -1,6 +1,7 @@
 """Skew-proof joins and windows: the same results as the plain ones, from evenly loaded tasks."""
 
 import math
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -30,14 +31,17 @@ def rows(spark):
 def fixed_shuffles(with_settings):
     """Keep Spark from broadcasting or merging partitions, as it could not on large data."""
     with_settings(
-        {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+        }
     )
-    with_settings({"spark.sql.shuffle.partitions": "32"})
 
 
 def largest_task(rows):
-    per_task = rows.withColumn("task", F.spark_partition_id()).collect()
-    return max(sum(row.task == task for row in per_task) for task in {row.task for row in per_task})
+    placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in placed).values())
 
 
 @pytest.mark.parametrize("keys", [["key"], [], ["id"]])
@@ -79,7 +83,7 @@ def test_sliced_window_spreads_a_hot_key(rows, fixed_shuffles, keys):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, rows, how):
-    per_key = spark.createDataFrame([(0, "a"), (None, "b"), (4, "c"), (-1, "d")], "key long, v string")
+    per_key = spark.createDataFrame([(0, "a"), (None, "b"), (4, "c"), (-1, "d")], ["key", "value"])
     assert_same_rows(
         skew.lookup(rows, per_key, ["key"], how),
         rows.join(per_key, rows.key.eqNullSafe(per_key.key), how).drop(per_key.key),

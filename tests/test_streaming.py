@@ -21,7 +21,8 @@ class Feed:
 
     def __init__(self, build_job, environment, folder):
         self._spark, self._folder = environment.spark, str(folder)
-        self.job = build_job(environment, jobs.read_inbox(self._spark, self._folder, schemas.CHANGES))
+        stream = jobs.read_inbox(self._spark, self._folder, schemas.CHANGES)
+        self.job = build_job(environment, stream)
 
     def deliver(self, *rows):
         """Land ``rows``, run the job until it has caught up, and return its table."""
@@ -78,7 +79,7 @@ def test_files_are_loaded_once_across_a_crash(spark, dev, tmp_path):
     assert_same_rows(job.table.read(), [("a.csv", 2, 1, 2, 5), ("again.csv", 2, 1, 2, 5)])
     loaded = job.side_tables["bronze"].read().groupBy("file_name").count()
     assert_same_rows(loaded, [("a.csv", 2), ("again.csv", 2)])
-    assert [row.raw_line for row in job.side_tables["quarantine"].read().collect()] == ["broken"] * 2
+    assert_same_rows(job.side_tables["quarantine"].read().select("raw_line"), [("broken",)] * 2)
 
 
 def test_only_a_newer_change_revives_a_deleted_order(dev, tmp_path):
@@ -121,7 +122,8 @@ def test_alerts_are_raised_as_time_passes_and_withdrawn_by_late_changes(dev, tmp
     assert alerts_after(*(row | {"status": "pending"} for row in placed)) == []
     assert alerts_after(change(3, "update", 9, "2025-07-02 10:00")) == []
     assert alerts_after(change(4, "update", 9, "2025-07-02 10:00:00.000001")) == [1, 2]
-    timely, too_early = change(5, "update", 1, "2025-07-02 10:00"), change(6, "delete", 2, "2025-07-01")
+    timely = change(5, "update", 1, "2025-07-02 10:00")
+    too_early = change(6, "delete", 2, "2025-07-01")
     assert alerts_after(timely, too_early) == [2]
     assert alerts_after(change(7, "insert", 2, "2025-06-30 12:00", status="pending")) == []
 

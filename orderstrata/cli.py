@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.show, truncate=60)
+        result.show(args.show, truncate=160)
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
@@ -126,6 +126,13 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return layers.run_sql(_environment(spark, args), args.statement)
 
 
+def _unused(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the layers' superseded folders, for a retention job. Nothing is deleted."""
+    tables = _environment(spark, args).layers
+    unused = [(table.name, folder) for table in tables for folder in table.unused_folders()]
+    return spark.createDataFrame(unused, "table_name string, folder string")
+
+
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Start or resume a streaming job on the files that land in a folder."""
     build_job, schema = STREAMS[args.job]
@@ -205,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("last", type=_month, help="last month, as YYYY-MM")
 
     add(_customers, in_environment)
+    add(_unused, in_environment)
     add(_export, in_environment).add_argument("folder")
     add(_sql, in_environment).add_argument("statement")
 

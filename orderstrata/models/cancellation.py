@@ -3,77 +3,57 @@
 A logistic regression on the amount, the time of day and how often the customer cancelled before.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions import dates, rules
 from orderstrata.models import regression
 from orderstrata.operators.skew import lookup
-from orderstrata.sources.folders import materialize
 
 # A customer's record is blended with this many average orders, so a short one says little.
 PRIOR_ORDERS = 12
-FOLDS = 10
 HOURS_PER_BLOCK = 3
 AMOUNT_KNOTS = (rules.MIN_AMOUNT, 100, rules.HIGH_VALUE_AMOUNT)
 
 
 def train(sales: DataFrame, folder: str) -> None:
     """Learn from the closed rows of ``sales``; store the customers' records and the regression."""
-    closed = sales.where(rules.is_closed() & F.col("created_at").isNotNull()).select(
-        "customer_id",
-        "amount",
-        "created_at",
-        F.pmod(F.xxhash64("order_id", "created_at"), FOLDS).alias("fold"),
-        (F.col("status") == "cancelled").cast("int").alias("label"),
-    )
-    folds = materialize(
-        closed.groupBy("customer_id", "fold").agg(
-            F.count("*").alias("closed"), F.sum("label").alias("cancelled")
-        )
-    )
-    counts = ("closed", "cancelled")
-    folds.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in counts)).write.parquet(
-        f"{folder}/customers"
-    )
-    # An order is described by the customer's other folds, or its own outcome would leak in.
-    all_folds = Window.partitionBy("customer_id")
-    other_folds = folds.select(
-        "customer_id", "fold", *((F.sum(n).over(all_folds) - F.col(n)).alias(n) for n in counts)
+    closed = sales.where(rules.is_closed() & F.col("created_at").isNotNull()).withColumn(
+        "label", (F.col("status") == "cancelled").cast("int")
     )
+    closed.groupBy("customer_id").agg(
+        F.count("*").alias("closed"), F.sum("label").alias("cancelled")
+    ).write.parquet(f"{folder}/customers")
+    # An order is described by the customer's other orders, or its own outcome would leak in.
+    described = _describe(closed, folder, F.col("closed") - 1, F.col("cancelled") - F.col("label"))
     # The traits take a limited number of values, so the solver sees a table of bounded size.
-    examples = (
-        lookup(closed, other_folds.dropna(), ["customer_id", "fold"], "left")
-        .groupBy(*(trait.alias(name) for name, trait in _traits(_overall_rate(folds)).items()))
-        .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    examples = described.groupBy("customer_odds", "log_amount", "time_block").agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
     )
     regression.fit(examples, _features(), "binomial", f"{folder}/regression")
 
 
 def score(sales: DataFrame, folder: str) -> DataFrame:
     """Add ``cancel_probability``. Only customer, amount and ``created_at`` are looked at."""
-    records = sales.sparkSession.read.parquet(f"{folder}/customers")
-    described = lookup(sales, records.dropna(), ["customer_id"], "left").withColumns(
-        _traits(_overall_rate(records))
-    )
+    described = _describe(sales, folder, F.col("closed"), F.col("cancelled"))
     scored = regression.predict(described, _features(), f"{folder}/regression", "probability")
     return scored.select(*sales.columns, F.col("probability").alias("cancel_probability"))
 
 
-def _overall_rate(records: DataFrame) -> float:
-    cancelled, closed = records.agg(F.sum("cancelled"), F.sum("closed")).first()
-    return ((cancelled or 0) + 1) / ((closed or 0) + 2)
-
-
-def _traits(overall_rate: float) -> dict[str, Column]:
-    own_rate = (F.col("cancelled") + PRIOR_ORDERS * overall_rate) / (F.col("closed") + PRIOR_ORDERS)
-    rate = F.coalesce(own_rate, F.lit(overall_rate))
+def _describe(orders: DataFrame, folder: str, closed: Column, cancelled: Column) -> DataFrame:
+    """Add the three traits. ``closed`` and ``cancelled`` are read from the customer's record."""
+    records = orders.sparkSession.read.parquet(f"{folder}/customers")
+    all_cancelled, all_closed = records.agg(F.sum("cancelled"), F.sum("closed")).fillna(0).first()
+    usual_rate = F.lit((all_cancelled + 1) / (all_closed + 2))
+    rate = F.coalesce((cancelled + PRIOR_ORDERS * usual_rate) / (closed + PRIOR_ORDERS), usual_rate)
     amount = F.least(F.greatest("amount", F.lit(rules.MIN_AMOUNT)), F.lit(rules.MAX_AMOUNT))
-    return {
-        "customer_odds": F.rint(F.log(rate / (1 - rate)) * 20) / 20,
-        "log_amount": F.rint(F.log(amount) * 10) / 10,
-        "time_block": F.floor(dates.utc_hour("created_at") / HOURS_PER_BLOCK),
-    }
+    return lookup(orders, records.dropna(), ["customer_id"], "left").withColumns(
+        {
+            "customer_odds": F.rint(F.log(rate / (1 - rate)) * 20) / 20,
+            "log_amount": F.rint(F.log(amount) * 10) / 10,
+            "time_block": F.floor(dates.utc_hour("created_at") / HOURS_PER_BLOCK),
+        }
+    )
 
 
 def _features() -> list[Column]:

@@ -77,18 +77,14 @@ def join_on(
 
 
 def lookup(
-    rows: DataFrame,
-    per_key: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    like: DataFrame | None = None,
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a relation with one row per key, salting the hot keys of ``rows``.
 
-    ``how`` is inner, left, semi or anti. If ``rows`` is costly to compute, pass as ``like`` the
-    table that it comes from, to be sampled in its place.
+    ``how`` is inner, left, semi or anti. ``rows`` is counted and sampled first, so it should be a
+    table scan or materialized.
     """
-    hot = _HotKeys.find(rows if like is None else like, keys)
+    hot = _HotKeys.find(rows, keys)
     if not hot.hashes:
         return join_on(rows, per_key, keys, how)
     salts = F.when(_key_hash(keys).isin(hot.hashes), hot.most_cuts_per_key + 1).otherwise(1)

@@ -129,8 +129,7 @@ class Table:
 class PartitionedTable(Table):
     """A table with numbered partitions that are replaced independently of each other.
 
-    The partition column follows the declared ones, and ``read`` leaves it out. All partitions of a
-    write are complete before the first is published, but the catalog moves them one at a time.
+    The partition column follows the declared ones, and ``read`` leaves it out.
     """
 
     def partitions(self) -> list[int]:
@@ -145,18 +144,10 @@ class PartitionedTable(Table):
             rows = rows.where(F.col(self.partition_column).isin(list(partitions)))
         return rows.drop(self.partition_column)
 
-    def _publish(self, written: Mapping[int, str], replaced: Collection[int] | None) -> None:
-        """Point partitions at their new folders and drop the rest of ``replaced`` (None: all)."""
-        stored = set(self.partitions())
-        added = {f"folder{index}": number for index, number in enumerate(written.keys() - stored)}
-        if added:
-            clauses = (f"{self._clause(number)} LOCATION :{key}" for key, number in added.items())
-            self._alter(f"ADD {' '.join(clauses)}", **{key: written[added[key]] for key in added})
-        for number in sorted(stored.intersection(written)):
-            self._alter(f"{self._clause(number)} SET LOCATION :folder", folder=written[number])
-        emptied = (stored if replaced is None else stored.intersection(replaced)) - set(written)
-        if emptied:
-            self._alter(f"DROP {', '.join(self._clause(number) for number in sorted(emptied))}")
+    def _drop(self, partitions: Collection[int]) -> None:
+        """Take partitions out of the catalog. The table is external, so their files stay."""
+        if partitions:
+            self._alter(f"DROP {', '.join(map(self._clause, sorted(partitions)))}")
 
     def _clause(self, number: int) -> str:
         return f"PARTITION ({self.partition_column} = '{number:d}')"
@@ -175,6 +166,7 @@ class MonthlyTable(PartitionedTable):
         """Make ``rows`` the contents of ``months``, or of the whole table.
 
         A listed month without new rows becomes empty. The files of other months are not touched.
+        All months are written before the first is published, but the catalog moves them one by one.
         """
         self.create()
         if "order_date" in self.schema.names:
@@ -198,6 +190,17 @@ class MonthlyTable(PartitionedTable):
             raise ValueError(f"Rows of {sorted(strays)} lie outside the months to replace")
         self._publish(written, months)
 
+    def _publish(self, written: Mapping[int, str], replaced: Collection[int] | None) -> None:
+        """Point months at their new folders, and drop the rest of ``replaced`` (None for all)."""
+        stored = set(self.partitions())
+        added = {f"folder{index}": month for index, month in enumerate(written.keys() - stored)}
+        if added:
+            clauses = (f"{self._clause(month)} LOCATION :{key}" for key, month in added.items())
+            self._alter(f"ADD {' '.join(clauses)}", **{key: written[added[key]] for key in added})
+        for month in sorted(stored.intersection(written)):
+            self._alter(f"{self._clause(month)} SET LOCATION :folder", folder=written[month])
+        self._drop((stored if replaced is None else stored.intersection(replaced)) - written.keys())
+
 
 class BatchTable(PartitionedTable):
     """A table that grows by numbered batches. A batch that is written twice is stored once."""
@@ -207,12 +210,16 @@ class BatchTable(PartitionedTable):
     def append(self, rows: DataFrame, batch_id: int, superseding: Collection[int] = ()) -> None:
         """Store ``rows`` as batch ``batch_id``, in place of the batches in ``superseding``."""
         self.create()
-        self._publish({batch_id: self._write(rows)}, superseding)
+        # Two blind statements are cheaper than listing the batches, of which there can be many.
+        folder, partition = self._write(rows), self._clause(batch_id)
+        self._alter(f"ADD IF NOT EXISTS {partition} LOCATION :folder", folder=folder)
+        self._alter(f"{partition} SET LOCATION :folder", folder=folder)
+        self._drop(set(superseding) - {batch_id})
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the only batch."""
         self.create()
-        self._publish({self.next_batch_id(): self._write(rows)}, None)
+        self.append(rows, self.next_batch_id(), superseding=self.partitions())
 
     def next_batch_id(self) -> int:
         """A number above that of every stored batch."""

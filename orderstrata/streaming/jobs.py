@@ -25,7 +25,8 @@ StreamTable = BatchTable | UpsertTable
 
 def inbox_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that picks up new files in batches of bounded size."""
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    # By default Spark ignores a file that was last modified a week before the newest one.
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

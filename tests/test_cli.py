@@ -53,6 +53,15 @@ def test_refresh_merge_backfill_and_export(spark, run, tmp_path):
     assert export.current_export(spark, str(tmp_path / "out")).control_totals.count() == 2
 
 
+def test_unused_folders_are_listed_and_left_in_place(spark, run, tmp_path):
+    for _ in range(2):
+        run("refresh", "--generate", 3)
+    run("unused", "--output", tmp_path / "unused")
+    listed = dict(spark.read.parquet(str(tmp_path / "unused")).collect())
+    assert listed.keys() == {"orders_raw", "orders_curated", "orders_agg"}
+    assert spark.read.parquet(listed["orders_raw"]).count() == 3
+
+
 def test_load_and_stream_a_landing_folder(run, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.csv").write_text("1,1,2025-06-01,12.34,pending,,\n")

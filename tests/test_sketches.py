@@ -14,7 +14,7 @@ from orderstrata.queries import estimates
 from orderstrata.queries.refresh import sample_customers_for_dev
 from orderstrata.queries.snapshot import Snapshot
 from orderstrata.sources.generator import generate_orders
-from tests.builders import RUN_TIME, Hostile
+from tests.builders import RUN_TIME, Hostile, write_snapshot
 from tests.comparison import assert_same_rows
 
 
@@ -41,6 +41,11 @@ def test_distinct_customers_are_within_five_percent(spark, data_dir):
         assert estimate == pytest.approx(len(set(customers[level, start])), rel=0.05)
 
 
+def test_no_orders_means_no_customers(spark, tmp_path):
+    found = estimates.approx_distinct_customers(spark, write_snapshot(tmp_path))
+    assert_same_rows(found, [("total", None, 0, 0)])
+
+
 def test_full_sketches_stay_small_and_ignore_repeats_and_row_order(spark):
     orders = generate_orders(spark, RUN_TIME, count=600_000, customers=10**9)
 

@@ -1,5 +1,6 @@
 """Streaming jobs between batches and across crashes. The CSV lines are made up for the tests."""
 
+import os
 from dataclasses import replace
 from functools import partial
 
@@ -143,3 +144,13 @@ def test_a_replay_delivers_every_row_once_in_order_of_time(spark):
     assert_same_rows([row for part in parts for row in part], rows)
     times = [sorted(row.created_at for row in part if row.created_at) for part in parts]
     assert times[0][-1] < times[1][0] <= times[1][-1] < times[2][0]
+
+
+def test_a_file_that_lands_with_an_old_modification_time_is_loaded(spark, dev, tmp_path):
+    job = orders.csv_ingest_job(dev, landing.read_lines(jobs.inbox_reader(spark), str(tmp_path)))
+    (tmp_path / "new.csv").write_text("1,,,,,,\n")
+    job.catch_up()
+    (tmp_path / "restored.csv").write_text("2,,,,,,\n")
+    os.utime(tmp_path / "restored.csv", (10**9, 10**9))
+    job.catch_up()
+    assert_same_rows(job.side_tables["bronze"].read().select("order_id"), [(1,), (2,)])

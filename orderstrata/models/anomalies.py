@@ -11,11 +11,11 @@ and limits the model to a few thousand rows for any amount of data.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderstrata.functions import dates, rules
-from orderstrata.operators.skew import lookup
+from orderstrata.operators.skew import with_window_sums
 
 TRAITS = (
     "amount",
@@ -26,23 +26,16 @@ TRAITS = (
     "order_date",
 )
 
+# A context and a bin are packed into one number, the trait's *cell*. No bin strays half as far.
+_CELLS_PER_CONTEXT = 256
+
+# Undated orders count as placed on one day, before any real one.
+_NO_DAY = -(2**30)
+
 
 def describe(sales: DataFrame) -> DataFrame:
-    """Add ``traits``: for each of ``TRAITS``, the order's context and bin."""
-    keys = ["customer_id", "order_date"]
+    """Add a column ``<trait>_cell`` for each of ``TRAITS``; null where the trait is unknown."""
     log_amount = F.log2("amount")
-    all_days = Window.partitionBy("customer_id")
-    habits = (
-        sales.where(F.col("customer_id").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("day_rows"), F.sum(log_amount).alias("logs"))
-        .select(
-            *keys,
-            "day_rows",
-            F.sum("day_rows").over(all_days).alias("customer_rows"),
-            F.sum("logs").over(all_days).alias("customer_logs"),
-        )
-    )
     usual_log = F.try_divide(F.col("customer_logs") - log_amount, F.col("customer_rows") - 1)
     doublings_from_usual = F.rint(log_amount - usual_log)
     customer_size = _octave(F.col("customer_rows"))
@@ -57,20 +50,39 @@ def describe(sales: DataFrame) -> DataFrame:
         "update_lag": _cell(status, _octave(lag_minutes)),
         "order_date": _cell(F.lit(0), _octave(F.datediff("order_date", created_date))),
     }
-    return lookup(sales, habits, keys, "left").select(
-        *sales.columns, F.struct(*(traits[name].alias(name) for name in TRAITS)).alias("traits")
+    return _with_habits(sales).select(
+        *sales.columns, *(traits[name].alias(f"{name}_cell") for name in TRAITS)
     )
 
 
+def _with_habits(sales: DataFrame) -> DataFrame:
+    """Add the customer's rows on that day and overall, and the sum of their amounts' logarithms."""
+
+    def habits(by_day: WindowSpec) -> dict[str, Column]:
+        def up_to(end: int) -> WindowSpec:
+            return by_day.rangeBetween(Window.unboundedPreceding, end)
+
+        rows, all_days = F.sum("_rows"), up_to(Window.unboundedFollowing)
+        return {
+            "day_rows": rows.over(up_to(0)) - F.coalesce(rows.over(up_to(-1)), F.lit(0)),
+            "customer_rows": rows.over(all_days),
+            "customer_logs": F.sum("_logs").over(all_days),
+        }
+
+    has_customer = F.col("customer_id").isNotNull()
+    summands = {"_rows": F.when(has_customer, 1), "_logs": F.when(has_customer, F.log2("amount"))}
+    dated = sales.withColumn("_day", F.coalesce(F.unix_date("order_date"), F.lit(_NO_DAY)))
+    return with_window_sums(dated, ["customer_id"], "_day", summands, habits)
+
+
 def train(described: DataFrame, folder: str) -> None:
-    """Count the traits of ``describe``d orders, and store what each bin scores."""
-    context = Window.partitionBy("trait", "cell.context")
+    """Count the traits of ``describe``d orders, and store what each cell scores."""
+    context = Window.partitionBy("trait", F.rint(F.col("cell") / _CELLS_PER_CONTEXT))
     surprise = -F.log2("share")
     usual_surprise = F.sum(F.col("share") * surprise).over(context)
     (
-        described.select("traits.*")
-        .unpivot([], list(TRAITS), "trait", "cell")
-        .where(F.col("cell.bin").isNotNull())
+        described.unpivot([], [F.col(f"{n}_cell").alias(n) for n in TRAITS], "trait", "cell")
+        .where(F.col("cell").isNotNull())
         .groupBy("trait", "cell")
         .count()
         .withColumn("share", F.col("count") / F.sum("count").over(context))
@@ -80,33 +92,34 @@ def train(described: DataFrame, folder: str) -> None:
 
 
 def score(described: DataFrame, folder: str) -> DataFrame:
-    """Replace ``traits`` by ``anomaly_score`` and ``main_reason``, the trait that adds most to it.
+    """Replace the cells by ``anomaly_score`` and ``main_reason``, the trait that adds most to it.
 
-    A bin that training never saw counts as rarer than any that it did.
+    A cell that training never saw counts as rarer than any that it did.
     """
     model = described.sparkSession.read.parquet(folder)
     examples = dict(model.groupBy("trait").agg(F.sum("count")).collect())
     scored = described
     for name in TRAITS:
-        cell = F.col("traits")[name]
-        bins = model.where(F.col("trait") == name).select("cell", "bits")
-        unseen = F.when(cell["bin"].isNotNull(), math.log2(examples.get(name, 0) + 1))
+        cell = F.col(f"{name}_cell")
+        known = model.where(F.col("trait") == name).select("cell", "bits")
+        unseen = F.when(cell.isNotNull(), math.log2(examples.get(name, 0) + 1))
         scored = (
-            scored.join(F.broadcast(bins), cell == F.col("cell"), "left")
+            scored.join(F.broadcast(known), cell == F.col("cell"), "left")
             .withColumn(f"{name}_bits", F.coalesce("bits", unseen, F.lit(0.0)))
             .drop("cell", "bits")
         )
-    bits = {name: F.col(f"{name}_bits") for name in TRAITS}
-    worst = F.greatest(*(F.struct(bits[n].alias("bits"), F.lit(n).alias("trait")) for n in TRAITS))
+    bits = [F.col(f"{name}_bits") for name in TRAITS]
+    most = F.greatest(*bits)
+    reasons = (F.when(own == most, name) for name, own in zip(TRAITS, bits, strict=True))
     return scored.select(
-        *described.drop("traits").columns,
-        sum(bits.values()).alias("anomaly_score"),
-        F.when(worst["bits"] > 0, worst["trait"]).alias("main_reason"),
+        *described.drop(*(f"{name}_cell" for name in TRAITS)).columns,
+        sum(bits).alias("anomaly_score"),
+        F.when(most > 0, F.coalesce(*reasons)).alias("main_reason"),
     )
 
 
 def _cell(context: Column, value: Column) -> Column:
-    return F.struct(context.cast("int").alias("context"), value.cast("int").alias("bin"))
+    return context.cast("int") * _CELLS_PER_CONTEXT + value.cast("int")
 
 
 def _octave(value: Column) -> Column:

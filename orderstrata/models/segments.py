@@ -1,16 +1,32 @@
-"""Customer segments: k-means on the scaled logarithms of recency, frequency and order size."""
+"""Customer segments: k-means on the scaled logarithms of recency, frequency and order size.
 
+k-means finds a local optimum, so it needs many restarts of many passes each. Those run on a coarse
+histogram of the customers, whose size is fixed. Spark then refines the best centres on all
+customers, which from such a start takes a few passes instead of a few hundred.
+"""
+
+import json
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions import dates, money
 from orderstrata.operators.curation import attributable
+from orderstrata.sources import folders
+
+AXES = ("recency", "frequency", "order_size")
+
+# The histogram has this many bins on either side of each axis's mean, so at most 33^3 cells.
+BINS_PER_SIDE = 16
+
+# The centres have settled once a further pass would move at most this share of the customers.
+SETTLED_SHARE = 0.005
+MAX_PASSES = 100
+
+Point = Sequence[float]
 
 
 def profiles(sales: DataFrame, as_of: datetime) -> DataFrame:
@@ -27,26 +43,117 @@ def profiles(sales: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def train(customers: DataFrame, folder: str, segments: int = 5, restarts: int = 3) -> None:
-    """Cluster ``profiles``, which are read several times, and store the scaling and the centres.
-
-    k-means finds a local optimum, so the best of a few differently seeded runs is kept.
-    """
-    points = _with_point(customers)
-    scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
-    scaled = scaling.transform(points)
-    # One seeding step per segment finds enough distinct centres even among many equal customers.
-    k_means = KMeans(k=segments, initSteps=segments, maxIter=100, tol=2e-3, predictionCol="segment")
-    runs = (k_means.setSeed(seed).fit(scaled) for seed in range(restarts))
-    PipelineModel([scaling, min(runs, key=lambda run: run.summary.trainingCost)]).save(folder)
+def train(customers: DataFrame, folder: str, segments: int = 5, restarts: int = 30) -> None:
+    """Cluster ``profiles``, which are read several times, and store the scaling and the centres."""
+    moments = (F.array(F.avg(log), F.stddev_pop(log)) for log in _logarithms())
+    scaling = {
+        axis: {"mean": mean or 0.0, "deviation": deviation or 1.0}
+        for axis, (mean, deviation) in zip(AXES, customers.agg(*moments).first(), strict=True)
+    }
+    points = _with_point(customers, scaling).select(*AXES)
+    centres = _refine(points, _rough_centres(points, segments, restarts), segments)
+    model = json.dumps({"scaling": scaling, "centres": centres}, indent=2)
+    folders.write_text(customers.sparkSession, f"{folder}/segments.json", model)
 
 
 def score(customers: DataFrame, folder: str) -> DataFrame:
     """Add to any ``profiles`` the number of the nearest stored ``segment``."""
-    segmented = PipelineModel.load(folder).transform(_with_point(customers))
-    return segmented.select(*customers.columns, "segment")
+    model = json.loads(folders.read_text(customers.sparkSession, f"{folder}/segments.json"))
+    return _with_point(customers, model["scaling"]).select(
+        *customers.columns, _nearest(model["centres"]).alias("segment")
+    )
+
+
+def _logarithms() -> list[Column]:
+    return [F.log1p("recency_days"), F.log("row_count"), F.log("avg_order_value")]
+
+
+def _with_point(customers: DataFrame, scaling: dict[str, dict[str, float]]) -> DataFrame:
+    return customers.withColumns(
+        {
+            axis: (log - scaling[axis]["mean"]) / scaling[axis]["deviation"]
+            for axis, log in zip(AXES, _logarithms(), strict=True)
+        }
+    )
+
+
+def _squared_distances(centres: Sequence[Point]) -> Column:
+    def to(centre: Point) -> Column:
+        gaps = (F.col(axis) - value for axis, value in zip(AXES, centre, strict=True))
+        return sum(gap * gap for gap in gaps)
+
+    return F.array(*map(to, centres))
+
+
+def _nearest(centres: Sequence[Point]) -> Column:
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _refine(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
+    """Move each centre to the mean of its customers, one pass at a time, until they settle."""
+    previous, was = centres, F.lit(-1)
+    for _ in range(MAX_PASSES):
+        segment = _nearest(centres)
+        groups = (
+            points.select(*AXES, segment.alias("segment"), (segment != was).alias("has_moved"))
+            .groupBy("segment")
+            .agg(
+                F.count("*").alias("customers"),
+                F.count_if("has_moved").alias("moved"),
+                F.array(*map(F.avg, AXES)).alias("mean"),
+            )
+            .collect()
+        )
+        means = [group.mean for group in sorted(groups)]
+        if 0 < len(means) < segments and (outlier := _farthest(points, means)):
+            centres, was = [*means, outlier], F.lit(-1)
+        elif sum(g.moved for g in groups) <= SETTLED_SHARE * sum(g.customers for g in groups):
+            return previous
+        else:
+            previous, was, centres = centres, segment, means
+    return centres
+
+
+def _farthest(points: DataFrame, centres: Sequence[Point]) -> Point | None:
+    """The point that is to start an empty segment; None if every point lies on a centre."""
+    distance = F.array_min(_squared_distances(centres))
+    return points.where(distance > 1e-26).orderBy(distance.desc(), *AXES).first()
+
+
+def _rough_centres(points: DataFrame, segments: int, restarts: int) -> list[Point]:
+    """The best centres that ``restarts`` runs find for the histogram of ``points``."""
+
+    def bin_of(axis: str) -> Column:
+        # A quarter of a deviation wide at the mean, and ever wider away from it.
+        unlimited = F.rint(4 * F.asinh(axis))
+        return F.greatest(F.least(unlimited, F.lit(BINS_PER_SIDE)), F.lit(-BINS_PER_SIDE))
+
+    histogram = points.groupBy(*map(bin_of, AXES)).agg(F.count("*"), *map(F.avg, AXES))
+    cells = np.array([cell[len(AXES) :] for cell in sorted(histogram.collect())])
+    if not cells.size:
+        return [[0.0] * len(AXES)]
+    draw = np.random.default_rng(0)
+    runs = (_cluster_cells(cells[:, 1:], cells[:, 0], segments, draw) for _ in range(restarts))
+    return min(runs)[1]
+
+
+def _cluster_cells(
+    means: np.ndarray, weights: np.ndarray, segments: int, draw: np.random.Generator
+) -> tuple[float, list[Point]]:
+    """The cost and the centres of one weighted k-means run, seeded as in k-means++."""
 
+    def squared_distances(centres: Sequence[Point]) -> np.ndarray:
+        return np.array([((means - centre) ** 2).sum(axis=1) for centre in centres])
 
-def _with_point(customers: DataFrame) -> DataFrame:
-    logs = F.array(F.log1p("recency_days"), F.log("row_count"), F.log("avg_order_value"))
-    return customers.withColumn("point", array_to_vector(logs))
+    centres, appeal = [], weights
+    while len(centres) < segments and appeal.any():
+        centres.append(draw.choice(means, p=appeal / appeal.sum()).tolist())
+        appeal = weights * squared_distances(centres).min(axis=0)
+    for _ in range(MAX_PASSES):
+        nearest = squared_distances(centres).argmin(axis=0)
+        members = weights * (nearest == np.unique(nearest)[:, None])
+        previous, centres = centres, (members @ means / members.sum(axis=1)[:, None]).tolist()
+        if centres == previous:
+            break
+    return float(weights @ squared_distances(centres).min(axis=0)), centres

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderstrata import schemas
 from orderstrata.functions import dates, rules
-from orderstrata.operators.skew import lookup
+from orderstrata.operators.skew import lookup, split_hot
 from orderstrata.sources.folders import materialize
 
 INSERTED, REPLACED, DELETED, IGNORED = OUTCOMES = ("inserted", "replaced", "deleted", "ignored")
@@ -27,13 +27,15 @@ def latest_versions(orders: DataFrame) -> DataFrame:
 
     Rows without an order id are left out.
     """
-    versions = (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy(*schemas.ORDER_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-    )
+    ordinary, hot = split_hot(orders.where(F.col("order_id").isNotNull()), ["order_id"])
+    return _latest_versions(ordinary).union(_latest_versions(hot))
+
+
+def _latest_versions(orders: DataFrame) -> DataFrame:
     return (
-        versions.groupBy("order_id")
+        orders.groupBy(*schemas.ORDER_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("order_id")
         .agg(
             F.max(F.struct(*_ROW_PRECEDENCE)).alias("latest"),
             F.sum("copies").alias("row_count"),
@@ -74,11 +76,25 @@ def _with_stored_state(versions: DataFrame, orders: DataFrame) -> DataFrame:
     return versions.join(stored, "order_id", "left").withColumn("is_stale", is_stale)
 
 
-def merge_decisions(orders: DataFrame, changes: DataFrame) -> DataFrame:
+def _with_merged_state(versions: DataFrame, merged: DataFrame) -> DataFrame:
+    """A version ``is_stale`` too if it, or a newer change of its order, is in ``merged``."""
+    rank = F.struct(*_CHANGE_PRECEDENCE)
+    is_old = F.coalesce(rank <= F.col("merged_rank"), F.lit(False))
+    ranks = merged.select("order_id", rank.alias("merged_rank"))
+    joined = versions.join(ranks, "order_id", "left")
+    return joined.withColumn("is_stale", F.col("is_stale") | is_old)
+
+
+def merge_decisions(
+    orders: DataFrame, changes: DataFrame, merged: DataFrame | None = None
+) -> DataFrame:
     """What merging ``changes`` does to each order that they name.
 
-    One row per order: its newest change's order columns, the ``outcome``, and ``touched_months``,
-    the months that lose or gain a row by it.
+    One row per order: its newest change's order columns and id, whether that change ``is_stale``,
+    the ``outcome``, and ``touched_months``, the months that lose or gain a row by it.
+
+    A log that is merged in parts needs ``merged``, each order's newest change in the earlier parts,
+    because ``orders`` shows neither a delete nor the id of a change.
     """
     is_known = F.col("stored_months").isNotNull()
     outcome = (
@@ -90,8 +106,15 @@ def merge_decisions(orders: DataFrame, changes: DataFrame) -> DataFrame:
     months = F.array_union(F.coalesce("stored_months", F.array()), F.array(new_month))
     touched = F.when(F.col("is_stale"), F.array()).otherwise(F.array_compact(months))
     newest = newest_changes(changes.select("change_id", "op", *schemas.ORDER_COLUMNS))
-    return _with_stored_state(newest, within_id_range(orders, changes)).select(
-        *schemas.ORDER_COLUMNS, outcome.alias("outcome"), touched.alias("touched_months")
+    judged = _with_stored_state(newest, within_id_range(orders, changes))
+    if merged is not None:
+        judged = _with_merged_state(judged, merged)
+    return judged.select(
+        *schemas.ORDER_COLUMNS,
+        "change_id",
+        "is_stale",
+        outcome.alias("outcome"),
+        touched.alias("touched_months"),
     )
 
 

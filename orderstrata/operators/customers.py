@@ -1,19 +1,20 @@
 """Customer analytics over sales rows. Repeated rows and every status count, as they do in gold.
 
-One account may place a large share of all orders. Wherever a window runs over a customer, their
-rows are first reduced to one per day or month, so the calendar bounds its size.
+One account may place a large share of all orders. Before a window runs over such a customer, their
+rows are reduced to one per day or month, so the calendar bounds its size.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderstrata import schemas
 from orderstrata.functions import dates, money, rules
 from orderstrata.operators.curation import attributable
 from orderstrata.operators.metrics import customer_metrics
-from orderstrata.operators.skew import SlicedWindow, exact_percentiles, lookup, sum_before
+from orderstrata.operators.percentiles import exact_percentiles
+from orderstrata.operators.skew import SlicedWindow, lookup, sum_before, with_window_sums
 from orderstrata.sources.folders import materialize
 
 # Class A, then B, ends once the customers ranked so far hold this percentage of all sales.
@@ -151,26 +152,26 @@ def with_prior_history(sales: DataFrame) -> DataFrame:
 
     Later orders never affect earlier ones, so the figures are safe to use as model features.
     """
-    keys = ["customer_id", "order_date"]
-    orders = attributable(sales).select("order_id", *keys, "amount")
-    by_day = Window.partitionBy("customer_id").orderBy("day")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    recent = by_day.rangeBetween(-rules.RECENT_DAYS, -1)
-    day = F.col("day")
-    history = (
-        orders.groupBy(*keys)
-        .agg(F.count("*").alias("rows"), money.total().alias("value"))
-        .withColumn("day", F.unix_date("order_date"))
-        .select(
-            *keys,
-            F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("prior_rows"),
-            money.or_zero(F.sum("value").over(earlier)).alias("prior_value"),
-            money.or_zero(F.sum("value").over(recent)).alias("prior_30_day_value"),
-            (day - F.max(day).over(earlier)).alias("days_since_previous"),
-            (day - F.min(day).over(earlier)).alias("days_since_first"),
-        )
+
+    def history(by_day: WindowSpec) -> dict[str, Column]:
+        earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+        # Two growing frames, because a sliding one would keep a month of rows in memory.
+        not_recent = by_day.rangeBetween(Window.unboundedPreceding, -1 - rules.RECENT_DAYS)
+        day, value = F.col("day"), money.or_zero(F.sum("value").over(earlier))
+        old_value = money.or_zero(F.sum("value").over(not_recent))
+        return {
+            "prior_rows": F.coalesce(F.sum("rows").over(earlier), F.lit(0)),
+            "prior_value": value,
+            "prior_30_day_value": (value - old_value).cast(schemas.TOTAL),
+            "days_since_previous": day - F.max(day).over(earlier),
+            "days_since_first": day - F.min(day).over(earlier),
+        }
+
+    orders = attributable(sales).select(
+        "order_id", "customer_id", "order_date", "amount", F.unix_date("order_date").alias("day")
     )
-    return lookup(orders, history, keys)
+    summands = {"rows": F.lit(1), "value": F.col("amount")}
+    return with_window_sums(orders, ["customer_id"], "day", summands, history).drop("day")
 
 
 def open_order_aging(bronze: DataFrame, as_of: datetime) -> DataFrame:

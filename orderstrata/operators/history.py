@@ -23,10 +23,9 @@ def status_periods(changes: DataFrame) -> DataFrame:
     window = SlicedWindow(steps, ["order_id"], _IN_SEQUENCE)
     state = F.struct("gone", "status")
     moved = ~state.eqNullSafe(F.col("previous"))
-    marked = window.scan(steps.distinct(), previous=last_before(state)).select(
-        *steps.columns,
-        (moved & ~F.col("gone")).cast("int").alias("opens"),
-        (moved & ~F.col("previous.gone")).alias("closes"),
+    linked = window.first_pass(window.gather(steps).distinct(), previous=last_before(state))
+    marked = linked.withColumns(
+        {"opens": (moved & ~F.col("gone")).cast("int"), "closes": moved & ~F.col("previous.gone")}
     )
     numbered = window.scan(marked, opened=sum_before("opens"))
 
@@ -59,7 +58,8 @@ def _status_steps(changes: DataFrame) -> tuple[DataFrame, SlicedWindow]:
     steps = changes.where(~rules.is_delete() & rules.has_status()).select(
         "order_id", *_IN_SEQUENCE, "status"
     )
-    return steps.distinct(), SlicedWindow(steps, ["order_id"], _IN_SEQUENCE)
+    window = SlicedWindow(steps, ["order_id"], _IN_SEQUENCE)
+    return window.gather(steps).distinct(), window
 
 
 def status_transitions(changes: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     """
     steps, window = _status_steps(changes)
     entries = (
-        window.scan(steps, from_status=last_before("status"))
+        window.first_pass(steps, from_status=last_before("status"))
         .where(~F.col("status").eqNullSafe(F.col("from_status")))
         .withColumnRenamed("status", "to_status")
     )
@@ -115,11 +115,11 @@ def arrival_report(changes: DataFrame) -> DataFrame:
     A change is out of order if a later change of the same order had arrived before it.
     """
     by_arrival = ("arrived_at", *_IN_SEQUENCE)
-    once = changes.groupBy("order_id", *by_arrival).agg(F.count("*").alias("deliveries"))
     # Changes that arrive together are ordered by update time, so none of them overtakes another.
-    scanned = SlicedWindow(changes, ["order_id"], by_arrival).scan(
-        once, newest_seen=max_before("updated_at")
-    )
+    window = SlicedWindow(changes, ["order_id"], by_arrival)
+    deliveries = F.count("*").alias("deliveries")
+    once = window.gather(changes).groupBy("order_id", *by_arrival).agg(deliveries)
+    scanned = window.scan(once, newest_seen=max_before("updated_at"))
     delay = dates.micros_between("updated_at", "arrived_at")
     return scanned.groupBy(dates.utc_date("arrived_at").alias("arrival_date")).agg(
         F.count("*").alias("change_count"),

@@ -59,10 +59,12 @@ def id_gaps(rows: DataFrame, id_column: str = "order_id") -> DataFrame:
         (number - F.pmod(number, _WORD_BITS)).alias("word_start"),
         F.pmod(number, _WORD_BITS).cast("int").alias("bit"),
     )
-    words = packed.groupBy("word_start").agg(
-        F.bit_or(one_bit).alias("bits"), F.max("id").alias("last_id")
+    words = materialize(
+        packed.groupBy("word_start").agg(
+            F.bit_or(one_bit).alias("bits"), F.max("id").alias("last_id")
+        )
     )
-    linked = SlicedWindow(packed, [], ["word_start"]).scan(words, id_before=max_before("last_id"))
+    linked = SlicedWindow(words, [], ["word_start"]).scan(words, id_before=max_before("last_id"))
 
     set_bits = F.filter(
         F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda bit: F.getbit("bits", bit) == 1

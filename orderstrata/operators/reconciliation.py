@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from orderstrata import schemas
 from orderstrata.functions import dates, money, rules
 from orderstrata.operators.quality import TOLERANCE
-from orderstrata.operators.skew import lookup
-from orderstrata.sources.folders import materialize
+from orderstrata.operators.skew import split_hot
 
 
 def _stack(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -81,36 +80,51 @@ def diff_extracts(old: DataFrame, new: DataFrame) -> DataFrame:
     columns whose set of values differs. Only changed orders, usually few, are compared by column.
     """
     rows = _stack(old, new).where(F.col("order_id").isNotNull())
-    old_rows, new_rows = F.col("old_rows"), F.col("new_rows")
-    change_type = F.when(old_rows == 0, "added").when(new_rows == 0, "removed").otherwise("changed")
-    differing = materialize(
-        rows.groupBy(*schemas.ORDER_COLUMNS)
-        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
-        .groupBy("order_id")
-        .agg(
-            F.sum(old_rows).alias("old_rows"),
-            F.sum(new_rows).alias("new_rows"),
-            F.bool_or((old_rows == 0) | (new_rows == 0)).alias("differs"),
-        )
-        .where("differs")
-        .select("order_id", change_type.alias("change_type"), "old_rows", "new_rows")
+    ordinary, hot = map(_versions, split_hot(rows, ["order_id"]))
+    # Dropping unchanged orders early takes a window, so the few hot ids go on unfiltered.
+    differs = F.bool_or(_is_one_sided()).over(Window.partitionBy("order_id"))
+    candidates = ordinary.withColumn("differs", differs).where("differs").drop("differs")
+    return _describe_differences(candidates.union(hot))
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """The distinct rows, and how often each occurs on either side."""
+    return rows.groupBy(*schemas.ORDER_COLUMNS).agg(
+        F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
     )
-    changed_ids = differing.where(F.col("change_type") == "changed").select("order_id")
-    columns = _changed_columns(lookup(rows, changed_ids, ["order_id"], "semi"))
-    return differing.join(columns, "order_id", "left")
 
 
-def _changed_columns(rows: DataFrame) -> DataFrame:
-    """Per order id, the comma-separated columns with a value that occurs on one side only."""
+def _is_one_sided() -> Column:
+    return (F.col("old_rows") == 0) | (F.col("new_rows") == 0)
+
+
+def _describe_differences(versions: DataFrame) -> DataFrame:
+    """Look for values that occur on one side only: in whole rows, and in each column by itself."""
     compared = [name for name in schemas.ORDER_COLUMNS if name != "order_id"]
-    each_column = [["order_id", name] for name in compared]
-    values = rows.groupingSets(each_column, "order_id", *compared).agg(
-        (F.min("is_new") == F.max("is_new")).alias("one_sided"),
-        *((F.grouping(name) == 0).alias(f"of_{name}") for name in compared),
+    scopes = [list(schemas.ORDER_COLUMNS), *(["order_id", name] for name in compared)]
+    values = versions.groupingSets(scopes, *schemas.ORDER_COLUMNS).agg(
+        F.sum("old_rows").alias("old_rows"),
+        F.sum("new_rows").alias("new_rows"),
+        (F.grouping_id() == 0).alias("of_row"),
+        *(((F.grouping_id() > 0) & (F.grouping(c) == 0)).alias(f"of_{c}") for c in compared),
     )
 
-    def name_if_changed(name: str) -> Column:
-        return F.when(F.bool_or(F.col(f"of_{name}") & F.col("one_sided")), name)
+    def differs_in(scope: str) -> Column:
+        return F.bool_or(F.col(f"of_{scope}") & _is_one_sided())
 
-    names = F.concat_ws(",", *map(name_if_changed, compared))
-    return values.groupBy("order_id").agg(names.alias("changed_columns"))
+    old_rows = F.sum(F.when(F.col("of_row"), F.col("old_rows")))
+    new_rows = F.sum(F.when(F.col("of_row"), F.col("new_rows")))
+    change_type = F.when(old_rows == 0, "added").when(new_rows == 0, "removed").otherwise("changed")
+    names = F.concat_ws(",", *(F.when(differs_in(name), name) for name in compared))
+    return (
+        values.groupBy("order_id")
+        .agg(
+            change_type.alias("change_type"),
+            old_rows.alias("old_rows"),
+            new_rows.alias("new_rows"),
+            F.when(change_type == "changed", names).alias("changed_columns"),
+            differs_in("row").alias("differs"),
+        )
+        .where("differs")
+        .drop("differs")
+    )

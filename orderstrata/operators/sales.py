@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderstrata import schemas
 from orderstrata.functions import dates, money, rules
 from orderstrata.operators.curation import attributable
-from orderstrata.operators.skew import exact_percentiles, join_on
+from orderstrata.operators.percentiles import exact_percentiles
 
 
 def period_rollup(silver: DataFrame) -> DataFrame:
@@ -193,8 +193,6 @@ def processing_times(silver: DataFrame, percents: Sequence[int] = (50, 90, 99))
         F.call_function("div", micros, F.lit(dates.MICROS_PER_SECOND)).alias("seconds"),
     )
     too_slow = F.col("seconds") > rules.CLOSE_WITHIN_HOURS * dates.SECONDS_PER_HOUR
-    slow = durations.groupBy(*schemas.GOLD_KEYS).agg(F.count_if(too_slow).alias("over_24_hours"))
-    percentiles = exact_percentiles(durations, schemas.GOLD_KEYS, "seconds", percents)
-    return join_on(percentiles, slow, schemas.GOLD_KEYS).withColumnsRenamed(
-        {f"p{percent}": f"p{percent}_seconds" for percent in percents}
-    )
+    return exact_percentiles(
+        durations, schemas.GOLD_KEYS, "seconds", percents, over_24_hours=too_slow
+    ).withColumnsRenamed({f"p{percent}": f"p{percent}_seconds" for percent in percents})

@@ -4,14 +4,18 @@ Aggregations need no such help, since Spark combines each key before it shuffles
 sends all rows of a key to one task, though, and adaptive execution splits neither a window nor a
 join whose other side is an aggregate. The tools here find the hot keys in a sample of bounded size
 and spread each over many tasks. The sample decides only where the work is done, never its result.
+
+The rows that are sampled are also counted, so they should be a table scan or materialized.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from orderstrata.functions import ColumnOrName, as_column
 
@@ -24,47 +28,66 @@ _SLICE = "_slice"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-@dataclass(frozen=True)
-class _HotKeys:
-    """The keys that fill more than one slice, and the sampled rows at which to cut them.
+class HotKeys:
+    """The keys of ``rows`` that fill more than one slice, and where in ``order`` to cut them.
 
-    There are about as many cuts as slices, at most, however large the data is.
+    There are about as many cuts as slices at most, however large the data is, and every hot key
+    has at least one. So a relation with a row per hot key or per slice is safe to broadcast.
     """
 
-    hashes: list[int]
-    most_cuts_per_key: int
-    cut_count: int
-    cuts: Column
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+        self._key_hash = F.xxhash64(F.lit(0), *keys)
+        self._position = F.struct(self._key_hash.alias("key_hash"), *order)
 
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "_HotKeys":
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slices = min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * partitions)
         fraction = min(1.0, SAMPLES_PER_SLICE * slices / max(1, rows.count()))
-        sample = rows.sample(fraction, seed=0).select(_position(keys, order).alias("position"))
+        sample = rows.sample(fraction, seed=0).select(self._position.alias("position"))
         nth = F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position"))
-        hashes, largest, count, cuts = (
-            sample.withColumn("nth", nth)
+        # As JSON the cuts pass through Python unchanged, whatever their types and time zone.
+        (cuts,) = (
+            sample.repartition(1)
+            .withColumn("nth", nth)
             .where(F.col("nth") % SAMPLES_PER_SLICE == 0)
-            .agg(
-                F.collect_set("position.key_hash"),
-                F.coalesce(F.max("nth"), F.lit(0)),
-                F.count("*"),
-                F.to_json(F.sort_array(F.collect_list("position")), _EXACT_TIMES),
-            )
+            .agg(F.to_json(F.sort_array(F.collect_list("position")), _EXACT_TIMES))
             .first()
         )
-        cut_type: StructType = sample.schema["position"].dataType
-        cuts = F.from_json(F.lit(cuts), ArrayType(cut_type), _EXACT_TIMES)
-        return cls(sorted(hashes), largest // SAMPLES_PER_SLICE, count, cuts)
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
+        cut_type = ArrayType(sample.schema["position"].dataType)
+        self._cuts = F.from_json(F.lit(cuts), cut_type, _EXACT_TIMES)
+        self._cuts_per_key = Counter(cut["key_hash"] for cut in json.loads(cuts))
+
+    def __bool__(self) -> bool:
+        return bool(self._cuts_per_key)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot. Without hot keys, Spark drops a branch that asks for them."""
+        return self._key_hash.isin(sorted(self._cuts_per_key))
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Deal each row to any one of its key's slices."""
+        # The input partition tells even exact copies apart, and is the same when a task is retried.
+        return rows.withColumn(_SLICE, F.spark_partition_id() % self._slices_of_key())
+
+    def replicated(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row in all the slices that ``salted`` deals its key to."""
+        return rows.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), self._slices_of_key() - 1)))
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Put each row in the slice that its order calls for: the count of cuts up to it."""
+        position = F.when(self.is_hot, self._position)
+        rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
+        # A bisection, one bit of the count at a time.
+        for bit in reversed(range(self._cuts_per_key.total().bit_length())):
+            further = F.col(_SLICE) + 2**bit
+            reached = F.col("_position") >= F.try_element_at(self._cuts, further)
+            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+        return rows.drop("_position")
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_key_hash(keys).alias("key_hash"), *order)
+    def _slices_of_key(self) -> Column:
+        hottest_first, cut_counts = zip(*self._cuts_per_key.most_common(), strict=True)
+        place = F.array_position(F.lit(list(hottest_first)), self._key_hash).cast("int")
+        return F.when(self.is_hot, F.element_at(F.lit(list(cut_counts)), place) + 1).otherwise(1)
 
 
 def join_on(
@@ -81,17 +104,55 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a relation with one row per key, salting the hot keys of ``rows``.
 
-    ``how`` is inner, left, semi or anti. ``rows`` is counted and sampled first, so it should be a
-    table scan or materialized.
+    ``how`` is inner, left, semi or anti.
     """
-    hot = _HotKeys.find(rows, keys)
-    if not hot.hashes:
+    hot = HotKeys(rows, keys)
+    if not hot:
         return join_on(rows, per_key, keys, how)
-    salts = F.when(_key_hash(keys).isin(hot.hashes), hot.most_cuts_per_key + 1).otherwise(1)
-    # The input partition tells even exact copies apart, and is the same when a task is retried.
-    salted = rows.withColumn(_SLICE, F.spark_partition_id() % salts)
-    copies = per_key.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, copies, [*keys, _SLICE], how).drop(_SLICE)
+    return join_on(hot.salted(rows), hot.replicated(per_key), [*keys, _SLICE], how).drop(_SLICE)
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary keys, partitioned by key, and those of the hot keys, as they lie.
+
+    On the first part any number of groupings and windows that include ``keys`` share one shuffle.
+    On the second each grouping shuffles by all its columns, which spreads and combines a hot key.
+    """
+    is_hot = HotKeys(rows, keys).is_hot
+    return rows.where(~is_hot).repartition(*keys), rows.where(is_hot)
+
+
+def with_window_sums(
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: str,
+    summands: Mapping[str, Column],
+    columns: Callable[[WindowSpec], dict[str, Column]],
+) -> DataFrame:
+    """Add the ``columns`` of the window ``PARTITION BY keys ORDER BY step``, in one shuffle.
+
+    ``step`` must take few values per key, as a date does. The columns may take sums of the named
+    ``summands``, and extremes of ``step``, over range frames. A hot key's rows are spread over many
+    tasks and add nothing there; each of those tasks gets the key's sums per step instead.
+    """
+    hot = HotKeys(rows, keys)
+    weighted = rows.withColumns(dict(summands))
+    if not hot:
+        window = Window.partitionBy(*keys).orderBy(step)
+        return weighted.withColumns(columns(window)).drop(*summands)
+    sums = (
+        weighted.where(hot.is_hot)
+        .groupBy(*keys, step)
+        .agg(*(F.sum(name).alias(name) for name in summands), F.lit(True).alias("_is_sum"))
+    )
+    spread = rows.withColumns({name: F.when(~hot.is_hot, summands[name]) for name in summands})
+    return (
+        hot.salted(spread)
+        .unionByName(hot.replicated(sums), allowMissingColumns=True)
+        .withColumns(columns(Window.partitionBy(*keys, _SLICE).orderBy(step)))
+        .where(F.col("_is_sum").isNull())
+        .drop(*summands, "_is_sum", _SLICE)
+    )
 
 
 @dataclass(frozen=True)
@@ -144,20 +205,31 @@ class SlicedWindow:
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys = list(keys)
-        self._order = list(order)
-        self._hot = _HotKeys.find(like, keys, order)
+        self.keys = list(keys)
+        self.order = list(order)
+        self.hot = HotKeys(like, keys, order)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Lay ``rows`` out so that a grouping before the scan needs no shuffle of its own.
+
+        If there are hot keys it keeps that shuffle, in which it combines and spreads them.
+        """
+        return rows if self.hot or not self.keys else rows.repartition(*self.keys)
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add ``columns`` to ``rows``, in which no two rows of a key may tie on the order."""
-        if not self._hot.hashes:
-            return rows.withColumns(self._within(self._keys, columns))
-        sliced = self._with_slice(rows)
-        slice_keys = [*self._keys, _SLICE]
+        return self.first_pass(rows, **columns).drop(_SLICE)
+
+    def first_pass(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Like ``scan``, but with a helper column that saves a later ``scan`` its shuffle."""
+        if not self.hot:
+            return rows.withColumns(self._within(self.keys, columns))
+        sliced = rows if _SLICE in rows.columns else self.hot.cut(rows)
+        slice_keys = [*self.keys, _SLICE]
         scanned = sliced.withColumns(self._within(slice_keys, columns))
         carried = F.broadcast(self._from_other_slices(sliced, columns))
         return join_on(scanned, carried, slice_keys, "left").select(
-            *rows.columns,
+            *sliced.columns,
             *(
                 running.merge(F.col(name), F.col(f"_carried_{name}")).alias(name)
                 for name, running in columns.items()
@@ -165,7 +237,7 @@ class SlicedWindow:
         )
 
     def _within(self, partition: list[str], columns: dict[str, Running]) -> dict[str, Column]:
-        ordered = Window.partitionBy(*partition).orderBy(*self._order)
+        ordered = Window.partitionBy(*partition).orderBy(*self.order)
         before = ordered.rowsBetween(Window.unboundedPreceding, -1)
         overall = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {
@@ -173,24 +245,14 @@ class SlicedWindow:
             for name, running in columns.items()
         }
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice: the count of cuts at or before it, found by bisection."""
-        position = _position(self._keys, self._order)
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range(self._hot.cut_count.bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            reached = F.try_element_at(self._hot.cuts, further) <= position
-            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-        return rows
-
     def _from_other_slices(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """Per slice of a hot key, each aggregate over the slices that precede or surround it."""
         summaries = (
-            sliced.where(_key_hash(self._keys).isin(self._hot.hashes))
-            .groupBy(*self._keys, _SLICE)
+            sliced.where(self.hot.is_hot)
+            .groupBy(*self.keys, _SLICE)
             .agg(*(self._summary(running).alias(name) for name, running in columns.items()))
         )
-        ordered = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        ordered = Window.partitionBy(*self.keys).orderBy(_SLICE)
         before = ordered.rowsBetween(Window.unboundedPreceding, -1)
         after = ordered.rowsBetween(1, Window.unboundedFollowing)
 
@@ -201,7 +263,7 @@ class SlicedWindow:
             return folded.over(before)
 
         return summaries.select(
-            *self._keys,
+            *self.keys,
             _SLICE,
             *(carried(name, run).alias(f"_carried_{name}") for name, run in columns.items()),
         )
@@ -209,29 +271,6 @@ class SlicedWindow:
     def _summary(self, running: Running) -> Column:
         if running.fold is _last:
             # A grouping has no row order, so the last value is picked by its position.
-            position = F.when(running.value.isNotNull(), F.struct(*self._order))
+            position = F.when(running.value.isNotNull(), F.struct(*self.order))
             return F.max_by(running.value, position)
         return running.fold(running.value)
-
-
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
-) -> DataFrame:
-    """Per key, ``row_count`` and each ``p<percent>``: the value at rank ceil(n * percent / 100).
-
-    Equal values are counted before the shuffle, and no task holds all values of a large key.
-    Null values are left out.
-    """
-    rows = rows.where(F.col(value).isNotNull())
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ranked = SlicedWindow(rows, keys, [value]).scan(
-        counted, _below=sum_before("_copies"), _all=sum_overall("_copies")
-    )
-    at_or_below = F.coalesce("_below", F.lit(0)) + F.col("_copies")
-    return ranked.groupBy(*keys).agg(
-        F.sum("_copies").alias("row_count"),
-        *(
-            F.min(F.when(at_or_below * 100 >= F.col("_all") * p, F.col(value))).alias(f"p{p}")
-            for p in percents
-        ),
-    )

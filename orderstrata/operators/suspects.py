@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions import dates
-from orderstrata.operators.skew import SlicedWindow, exact_percentiles, last_before, lookup
+from orderstrata.operators.percentiles import with_median
+from orderstrata.operators.skew import SlicedWindow, last_before
 
 
 def double_orders(sales: DataFrame, within_seconds: int = 600) -> DataFrame:
@@ -15,12 +16,14 @@ def double_orders(sales: DataFrame, within_seconds: int = 600) -> DataFrame:
     """
     keys, order = ["customer_id", "amount"], ["created_at", "order_id"]
     rows = sales.select(*keys, *order).dropna()
-    entries = rows.groupBy(*keys, "order_id").agg(F.min("created_at").alias("created_at"))
     window = SlicedWindow(rows, keys, order)
+    entries = (
+        window.gather(rows).groupBy(*keys, "order_id").agg(F.min("created_at").alias("created_at"))
+    )
 
     pause = dates.micros_between("previous_at", "created_at")
     follows = F.coalesce(pause <= within_seconds * dates.MICROS_PER_SECOND, F.lit(False))
-    linked = window.scan(
+    linked = window.first_pass(
         entries, previous_order_id=last_before("order_id"), previous_at=last_before("created_at")
     ).withColumn("follows", follows)
     chain_start = F.when(~F.col("follows"), F.col("order_id"))
@@ -39,21 +42,15 @@ def amount_outliers(sales: DataFrame, factor: int = 10, min_rows: int = 5) -> Da
     rows = sales.where(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "order_date", "amount"
     )
-    usual = (
-        exact_percentiles(rows, ["customer_id"], "amount", [0, 50, 100])
-        .where(F.col("row_count") >= min_rows)
-        # Most customers have no outlier at all, and leaving them out keeps the join small.
-        .where((F.col("p100") > F.col("p50") * factor) | (F.col("p0") * factor < F.col("p50")))
+    amount, median = F.col("amount"), F.col("median")
+    direction = F.when(amount > median * factor, "high").when(amount * factor < median, "low")
+    return (
+        with_median(rows, ["customer_id"], "amount")
+        .where((F.col("row_count") >= min_rows) & direction.isNotNull())
         .select(
-            "customer_id",
-            F.col("p50").alias("median_amount"),
+            *rows.columns,
+            median.alias("median_amount"),
             F.col("row_count").alias("customer_rows"),
+            direction.alias("direction"),
         )
     )
-    amount, median = F.col("amount"), F.col("median_amount")
-    direction = F.when(amount > median * factor, "high").when(amount * factor < median, "low")
-    return (
-        lookup(rows, usual, ["customer_id"])
-        .withColumn("direction", direction)
-        .where(F.col("direction").isNotNull())
-    )

@@ -37,8 +37,6 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of customers with similar recency, frequency and order size."""
     customers = materialize(segments.profiles(Snapshot(spark, data_dir).silver, EXTRACT_TIME))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     model = _model_folder(spark)
     segments.train(customers, model)
     return segments.score(customers, model)

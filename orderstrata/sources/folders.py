@@ -20,6 +20,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
+def absolute(spark: SparkSession, *parts: str) -> str:
+    """The path that ``parts`` spell, in full and with its file system."""
+    file_system, hadoop_path = _resolve(spark, "/".join(parts))
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -49,6 +55,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of one small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def unique_name() -> str:
     """A folder name that was never used before. Later names sort after earlier ones."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"

@@ -6,7 +6,7 @@ import pytest
 
 from orderstrata.queries import all_queries
 from orderstrata.queries.snapshot import Snapshot
-from tests.builders import frame, order
+from tests.builders import frame, order, write_snapshot
 
 QUERIES = all_queries()
 REPORTS = [
@@ -60,6 +60,19 @@ def test_an_aggregate_shuffles_once_and_reads_only_its_columns(
     assert set(re.findall(r"(\w+):", plan.partition("ReadSchema: ")[2])) == columns
 
 
+@pytest.mark.parametrize(
+    "name", ["suspected_double_orders", "customer_amount_outliers", "customer_order_sequence"]
+)
+def test_without_hot_keys_a_report_per_order_shuffles_once(spark, tmp_path, plan_of, name):
+    data_dir = write_snapshot(tmp_path, orders_raw=[order(n, n) for n in range(9)])
+    assert plan_of(QUERIES[name](spark, data_dir)).count("Exchange") == 1
+
+
+def test_a_diff_reads_each_extract_once_and_joins_nothing(spark, data_dir, plan_of):
+    plan = plan_of(QUERIES["extract_diff"](spark, data_dir))
+    assert plan.count("FileScan") == 2 and "Join" not in plan
+
+
 def test_the_quality_report_scans_each_table_once(spark, data_dir, plan_of):
     assert plan_of(QUERIES["quality_report"](spark, data_dir)).count("FileScan") == 2
 

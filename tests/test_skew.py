@@ -1,7 +1,8 @@
 """Skew-proof joins and windows: the same results as the plain ones, from evenly loaded tasks."""
 
 import math
-from collections import Counter
+import statistics
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderstrata.operators import skew
+from orderstrata.operators import percentiles, skew
 from tests.comparison import assert_same_rows
 
 ROWS = 30_000
@@ -81,6 +82,62 @@ def test_sliced_window_spreads_a_hot_key(rows, fixed_shuffles, keys):
     assert largest_task(window.scan(rows, previous=skew.last_before("id"))) < ROWS / 8
 
 
+def test_a_second_scan_reuses_the_slices_of_the_first(rows):
+    window = skew.SlicedWindow(rows, ["key"], ["id"])
+    first = window.first_pass(window.gather(rows).distinct(), previous=skew.last_before("rare"))
+    second = window.scan(first.where("id % 2 = 0"), total=skew.sum_before("previous"))
+    before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumn("previous", F.last("rare", ignorenulls=True).over(before))
+    expected = expected.where("id % 2 = 0").select("*", F.sum("previous").over(before))
+    assert_same_rows(second, expected)
+
+
+def sums_around(by_step):
+    before = by_step.rangeBetween(Window.unboundedPreceding, -1)
+    overall = by_step.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        "before": F.sum("weight").over(before),
+        "so_far": F.sum("weight").over(by_step),
+        "overall": F.sum("weight").over(overall),
+        "last_step": F.max("step").over(before),
+    }
+
+
+@pytest.mark.parametrize("keys", [["key"], ["id"]])
+def test_window_sums_equal_those_of_a_plain_window(rows, keys):
+    stepped = rows.withColumn("step", F.nullif(F.col("id") % 9, F.lit(5)))
+    plain = sums_around(Window.partitionBy(*keys).orderBy("step"))
+    assert_same_rows(
+        skew.with_window_sums(stepped, keys, "step", {"weight": F.col("rare")}, sums_around),
+        stepped.withColumn("weight", F.col("rare")).withColumns(plain).drop("weight"),
+    )
+
+
+def test_window_sums_spread_a_hot_key_with_a_single_step(rows, fixed_shuffles):
+    copies = rows.select("key", F.lit(1).alias("step"))
+    summed = skew.with_window_sums(copies, ["key"], "step", {"weight": F.lit(1)}, sums_around)
+    assert largest_task(summed) < ROWS / 6
+
+
+def test_splitting_off_the_hot_keys_loses_no_row(rows, fixed_shuffles):
+    ordinary, hot = skew.split_hot(rows, ["key"])
+    assert_same_rows(ordinary.union(hot), rows)
+    assert {row.key for row in hot.collect()} == {0, None}
+    assert largest_task(ordinary) < ROWS / 16
+
+
+@pytest.mark.parametrize("value", ["id", "rare"])
+def test_every_row_gets_the_lower_median_of_its_key(rows, fixed_shuffles, value):
+    pairs = rows.select("key", value)
+    values = defaultdict(list)
+    for key, number in pairs.dropna(subset=value).collect():
+        values[key].append(number)
+    middle = {key: (len(own), statistics.median_low(own)) for key, own in values.items()}
+    found = percentiles.with_median(pairs, ["key"], value)
+    assert_same_rows(found, [(key, n, *middle[key]) for key in values for n in values[key]])
+    assert largest_task(found) < ROWS / 8
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, rows, how):
     per_key = spark.createDataFrame([(0, "a"), (None, "b"), (4, "c"), (-1, "d")], ["key", "value"])
@@ -102,5 +159,5 @@ def test_exact_percentiles_pick_by_position(spark, copies):
     rows = spark.range(1).select(F.lit("k").alias("key"), F.explode(F.lit([0, *column])).alias("v"))
     values = sorted(value for value in [0, *column] if value is not None)
     expected = [values[math.ceil(len(values) * percent / 100) - 1] for percent in (1, 50, 99, 100)]
-    found = skew.exact_percentiles(rows, ["key"], "v", (1, 50, 99, 100))
+    found = percentiles.exact_percentiles(rows, ["key"], "v", (1, 50, 99, 100))
     assert_same_rows(found, [("k", len(values), *expected)])

@@ -9,13 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata import schemas
 from orderstrata.operators import curation
-from orderstrata.plans import bootstrap, export, incremental, ingest, layers, nightly
+from orderstrata.plans import (
+    bootstrap,
+    export,
+    incremental,
+    ingest,
+    layers,
+    nightly,
+    reports,
+    scoring,
+)
 from orderstrata.queries import all_queries
 from orderstrata.session import build_session
 from orderstrata.sources import generator, landing
 from orderstrata.sources.environments import (
     DEFAULT_ENVIRONMENT,
     ENVIRONMENTS,
+    FILE_FORMATS,
     Environment,
     Warehouse,
 )
@@ -50,15 +60,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.root, args.prefix, args.by_month)
+    return Warehouse(spark, args.root, args.prefix, args.by_month, args.format)
 
 
 def _environment(spark: SparkSession, args: Arguments) -> Environment:
-    return _warehouse(spark, args).environment(args.environment)
-
-
-def _bootstrapped(spark: SparkSession, args: Arguments) -> Environment:
-    environment = _environment(spark, args)
+    """The chosen environment, with its layers declared in this session's catalog."""
+    environment = _warehouse(spark, args).environment(args.environment)
     bootstrap.require_success(bootstrap.bootstrap_environment(environment))
     return environment
 
@@ -78,12 +85,13 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
         source = generator.generate_orders(spark, args.as_of, args.generate, seed=args.seed)
     if args.sample is not None:
         source = curation.sample_customers(source, args.sample, args.seed)
-    return nightly.full_refresh(_environment(spark, args), source, args.as_of)
+    environment = _warehouse(spark, args).environment(args.environment)
+    return nightly.full_refresh(environment, source, args.as_of)
 
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Like refresh, but from files that need validation; what fails it is set aside."""
-    environment = _bootstrapped(spark, args)
+    environment = _environment(spark, args)
     if args.kind == "csv":
         ingest.ingest_csv(environment, args.folder)
     elif args.kind == "json":
@@ -122,15 +130,32 @@ def _export(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run SQL over IDENTIFIER(:bronze), IDENTIFIER(:silver) and IDENTIFIER(:gold)."""
-    return layers.run_sql(_environment(spark, args), args.statement)
+    """Run SQL over orders_raw, orders_curated and orders_agg."""
+    environment = _environment(spark, args)
+    environment.use()
+    return layers.run_sql(environment, args.statement)
+
+
+def _report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a quality, sales or customer report on the stored layers."""
+    return reports.REPORTS[args.name](_environment(spark, args), args.as_of)
+
+
+def _train(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train a model on stored silver, and put it in use."""
+    folder = scoring.train(_environment(spark, args), args.model, args.as_of)
+    return spark.createDataFrame([(args.model, folder)], "model string, folder string")
+
+
+def _score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score stored silver with the model that was trained last."""
+    return scoring.score(_environment(spark, args), args.model, args.as_of)
 
 
 def _unused(spark: SparkSession, args: Arguments) -> DataFrame:
-    """List the layers' superseded folders, for a retention job. Nothing is deleted."""
-    tables = _environment(spark, args).layers
-    unused = [(table.name, folder) for table in tables for folder in table.unused_folders()]
-    return spark.createDataFrame(unused, "table_name string, folder string")
+    """List the superseded folders of all tables and models, for a retention job to delete."""
+    unused = _warehouse(spark, args).environment(args.environment).unused_folders()
+    return spark.createDataFrame(unused, "name string, folder string")
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -140,7 +165,7 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
         rows = jobs.read_inbox(spark, args.inbox, schema)
     else:
         rows = landing.read_lines(jobs.inbox_reader(spark), args.inbox)
-    job = build_job(_bootstrapped(spark, args), rows)
+    job = build_job(_environment(spark, args), rows)
     job.start(args.every).awaitTermination()
     return job.table.read()
 
@@ -176,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--root", required=True, help="storage root of the warehouse")
     option("--prefix", default="orders", help="namespaces are named PREFIX_ENVIRONMENT")
     option("--by-month", action="store_true", help="the layers are partitioned by order month")
+    option("--format", choices=FILE_FORMATS, default=FILE_FORMATS[0], help="of the tables' files")
 
     in_environment = argparse.ArgumentParser(add_help=False, parents=[in_warehouse])
     option = in_environment.add_argument
@@ -215,6 +241,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_unused, in_environment)
     add(_export, in_environment).add_argument("folder")
     add(_sql, in_environment).add_argument("statement")
+    add(_train, in_environment).add_argument("model", choices=scoring.MODELS)
+    add(_score, in_environment).add_argument("model", choices=scoring.MODELS)
+
+    report = add(_report, in_environment)
+    report.add_argument("name", choices=reports.REPORTS, metavar="NAME", help="%(choices)s")
 
     stream = add(_stream, in_environment)
     stream.add_argument("job", choices=STREAMS)

@@ -46,7 +46,7 @@ def export_orders(orders: DataFrame, folder: str) -> Export:
 
 def current_export(spark: SparkSession, folder: str) -> Export:
     """The export under ``folder`` that is in force."""
-    name = spark.read.text(f"{folder}/CURRENT").first().value
+    name = folders.read_text(spark, f"{folder}/CURRENT")
     return _open(spark, f"{folder}/{name}")
 
 

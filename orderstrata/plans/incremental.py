@@ -47,15 +47,20 @@ class Merge:
         return self.decisions.where(adds_row).select(*schemas.ORDER_COLUMNS)
 
 
-def plan_merge(bronze: DataFrame, changes: DataFrame) -> Merge:
+def plan_merge(bronze: DataFrame, changes: DataFrame, merged: DataFrame | None = None) -> Merge:
     """Decide the fate of every order that ``changes`` names. Writes to no table."""
-    decisions = materialize(change_log.merge_decisions(bronze, changes))
-    counts = dict(decisions.groupBy("outcome").count().collect())
-    months = decisions.select(F.explode("touched_months")).distinct().collect()
+    decisions = materialize(change_log.merge_decisions(bronze, changes, merged))
+    outcomes = (
+        decisions.select("outcome", F.posexplode_outer("touched_months").alias("nth", "month"))
+        .groupBy("outcome")
+        .agg(F.count("*") - F.count_if(F.col("nth") > 0), F.collect_set("month"))
+        .collect()
+    )
+    counts = {outcome: count for outcome, count, _ in outcomes}
     merge = Merge(
         decisions,
         orders={outcome: counts.get(outcome, 0) for outcome in change_log.OUTCOMES},
-        months=sorted(month for (month,) in months),
+        months=sorted({month for *_, months in outcomes for month in months}),
     )
     log.info("Orders per outcome: %s; months touched: %s", merge.orders, merge.months)
     return merge
@@ -64,16 +69,22 @@ def plan_merge(bronze: DataFrame, changes: DataFrame) -> Merge:
 def apply_changes(environment: Environment, changes: DataFrame, as_of: datetime) -> Merge:
     """Merge a change log into all three layers, and into the customer metrics if they are kept.
 
-    Bronze, from which the work is planned, is updated last. A run that stops earlier is therefore
-    planned the same way when it is started again, and each step can be repeated.
+    The log may come whole or in parts, in any order and with overlaps: the tables end up the same,
+    and changes that were merged before rewrite nothing.
+
+    Bronze and the record of merged changes, from which the work is planned, are updated last. A run
+    that stops earlier is therefore planned the same way when it is started again.
     """
-    bronze = environment.bronze.read()
-    merge = plan_merge(bronze, changes)
-    update_silver(environment, merge, as_of)
-    update_gold(environment, merge.months, as_of)
-    if layers.customer_metrics_table(environment).exists():
-        update_customer_metrics(environment, merge, bronze)
-    update_bronze(environment, merge)
+    bronze, merged = environment.bronze.read(), layers.merged_changes_table(environment)
+    merged.create()
+    merge = plan_merge(bronze, changes, merged.read())
+    if merge.months:
+        update_silver(environment, merge, as_of)
+        update_gold(environment, merge.months, as_of)
+        if layers.customer_metrics_table(environment).exists():
+            update_customer_metrics(environment, merge, bronze)
+        update_bronze(environment, merge)
+    merged.upsert(merge.decisions.where(~F.col("is_stale")))
     return merge
 
 

@@ -37,9 +37,17 @@ def store(table: Table, rows: DataFrame, preview_rows: int = 5) -> WriteReport:
     return report
 
 
+def merged_changes_table(environment: Environment) -> UpsertTable:
+    """Each order's newest change that was merged since bronze was last loaded."""
+    return environment.upsert_table("merged_changes", schemas.MERGED_CHANGES, ["order_id"])
+
+
 def load_bronze(environment: Environment, orders: DataFrame) -> WriteReport:
     """Replace bronze with every row of ``orders``, in the declared schema."""
-    return store(environment.bronze, orders)
+    report = store(environment.bronze, orders)
+    if (merged := merged_changes_table(environment)).exists():
+        merged.clear()
+    return report
 
 
 def unfit_amounts_table(environment: Environment) -> Table:

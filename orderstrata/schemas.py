@@ -79,6 +79,9 @@ CHANGES = schema_of(
     arrived_at=TimestampType(),
 )
 
+# The newest change of an order that has been merged into bronze.
+MERGED_CHANGES = schema_of(order_id=LongType(), updated_at=TimestampType(), change_id=LongType())
+
 # One line of a landed CSV or JSON-lines file, as the line archive keeps it.
 LINES = schema_of(
     line_id=LongType(),

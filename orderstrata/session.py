@@ -7,6 +7,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These are read when Spark starts, so only the caller's settings can override them.
+STARTUP_SETTINGS = {
+    # A scheduled job serves no web page unless asked to.
+    "spark.ui.enabled": "false",
+    # Otherwise every column expression makes several more calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars. With a class loader per session, each stream compiles its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# These yield to the cluster's own settings too.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, carries no min/max statistics, so time filters could skip nothing.
@@ -20,9 +31,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. ``settings`` and the cluster's own win over the recommended ones."""
-    builder = SparkSession.builder.appName("orderstrata").config(map=dict(settings or {}))
-    spark = builder.getOrCreate()
+    """Get or create a session. ``settings`` win over all of the above."""
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("orderstrata").config(map=startup).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

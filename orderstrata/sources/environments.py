@@ -13,11 +13,13 @@ from orderstrata import schemas
 from orderstrata.sources import folders
 from orderstrata.sources.tables import BatchTable, MonthlyTable, Table, check_identifier
 from orderstrata.sources.upserts import DELETED, UpsertTable
+from orderstrata.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
 ENVIRONMENTS = ("dev", "test", "prod")
 DEFAULT_ENVIRONMENT = "dev"
+FILE_FORMATS = ("parquet", "orc")
 
 _T = TypeVar("_T", bound=Table)
 
@@ -35,6 +37,7 @@ class Environment:
     namespace: str
     folder: str
     by_month: bool = False
+    file_format: str = "parquet"
 
     @property
     def bronze(self) -> Table:
@@ -66,6 +69,22 @@ class Environment:
         )
         return True
 
+    def use(self) -> None:
+        """Let the session's SQL name this environment's tables without their namespace."""
+        self.spark.catalog.setCurrentDatabase(self.namespace)
+
+    def unused_folders(self) -> list[tuple[str, str]]:
+        """Each table's and model's name with every folder of it that a retention job can expire."""
+        return [
+            (name, folder)
+            for name in folders.subfolders(self.spark, self.folder)
+            for folder in self.versions(name).unused()
+        ]
+
+    def versions(self, name: str) -> Versions:
+        """The folders that were written for the table or model ``name``."""
+        return Versions(self.spark, f"{self.folder}/{name}")
+
     def table(self, name: str, schema: StructType) -> Table:
         """A further table of this environment that is replaced as a whole."""
         return self._declare(Table, name, schema)
@@ -83,7 +102,8 @@ class Environment:
         return self._declare(MonthlyTable if self.by_month else Table, name, schema)
 
     def _declare(self, kind: type[_T], name: str, schema: StructType) -> _T:
-        return kind(self.spark, self.namespace, name, schema, f"{self.folder}/{name}")
+        folder = f"{self.folder}/{name}"
+        return kind(self.spark, self.namespace, name, schema, folder, self.file_format)
 
 
 @dataclass(frozen=True)
@@ -94,9 +114,12 @@ class Warehouse:
     root: str
     prefix: str = "orders"
     by_month: bool = False
+    file_format: str = "parquet"
 
     def __post_init__(self) -> None:
         check_identifier(self.prefix)
+        if self.file_format not in FILE_FORMATS:
+            raise ValueError(f"Tables are stored as one of {FILE_FORMATS}: {self.file_format!r}")
 
     @classmethod
     def temporary(cls, spark: SparkSession, by_month: bool = False) -> "Warehouse":
@@ -108,8 +131,9 @@ class Warehouse:
         if name not in ENVIRONMENTS:
             log.warning("Unknown environment %r; using %r", name, DEFAULT_ENVIRONMENT)
             name = DEFAULT_ENVIRONMENT
-        folder = f"{self.root.rstrip('/')}/{name}"
-        return Environment(self.spark, name, f"{self.prefix}_{name}", folder, self.by_month)
+        # The catalog would take a relative folder to lie elsewhere than the writers do.
+        namespace, folder = f"{self.prefix}_{name}", folders.absolute(self.spark, self.root, name)
+        return Environment(self.spark, name, namespace, folder, self.by_month, self.file_format)
 
     def namespaces(self) -> DataFrame:
         """The warehouse's namespaces that the catalog knows, in a column ``namespace``."""

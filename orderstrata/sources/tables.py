@@ -1,13 +1,14 @@
-"""Named Parquet tables whose contents are replaced without ever being half written.
+"""Named tables whose contents are replaced without ever being half written.
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a failed run loses
 the table. Here every write goes to a new folder, and only when it has succeeded does the catalog
 entry move there. Readers see the old rows until then, and a failed write changes nothing.
 
-No file is ever deleted: running queries may still be reading a superseded folder.
-``Table.unused_folders`` names those that a retention job can expire.
+No file is ever deleted: running queries may still be reading a superseded folder. ``versions``
+tells a retention job which to expire, and a new catalog which to use.
 """
 
+import json
 import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -19,10 +20,11 @@ from pyspark.sql.types import StructType
 
 from orderstrata.functions import dates
 from orderstrata.sources import folders
+from orderstrata.sources.versions import Versions
 
 
 class TableMismatchError(Exception):
-    """The catalog holds a table of the same name with other columns or another layout."""
+    """A table of the same name is stored with other columns or in another layout."""
 
 
 def check_identifier(name: str) -> str:
@@ -51,40 +53,47 @@ class Table:
     name: str
     schema: StructType
     folder: str
+    file_format: str = "parquet"
 
     partition_column: ClassVar[str | None] = None
 
     def __post_init__(self) -> None:
-        check_identifier(self.namespace)
-        check_identifier(self.name)
+        for identifier in (self.namespace, self.name, self.file_format):
+            check_identifier(identifier)
 
     @property
     def full_name(self) -> str:
         """The name by which SQL finds the table."""
         return f"{self.namespace}.{self.name}"
 
+    @property
+    def versions(self) -> Versions:
+        """The folders that were written for the table."""
+        return Versions(self.spark, self.folder)
+
     def exists(self) -> bool:
-        """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self.full_name)
+        """Whether the table was ever created, under this catalog or another."""
+        return folders.exists(self.spark, self.folder)
 
     def create(self) -> bool:
-        """Declare the table, empty, and return true; or check an existing one and return false."""
+        """Declare the table and return true; or check the one in the catalog and return false.
+
+        A new table is empty. One that was written under another catalog comes back with its rows.
+        """
         declared = [(field.name, field.dataType.simpleString()) for field in self.schema]
-        layout = ""
         if self.partition_column:
             declared.append((self.partition_column, "bigint"))
-            layout = f"PARTITIONED BY ({self.partition_column})"
-        if self.exists():
-            found = self.spark.table(self.full_name).dtypes
-            if found != declared:
-                raise TableMismatchError(f"{self.full_name} has {found}, not {declared}")
+        if self.spark.catalog.tableExists(self.full_name):
+            found = (self.spark.table(self.full_name).dtypes, self._declared_format())
+            if found != (declared, self.file_format):
+                raise TableMismatchError(f"{self.full_name} is declared as {found}")
             return False
+        stored = self.versions.in_force()
+        if stored and not stored[-1].endswith(self._layout):
+            raise TableMismatchError(f"{self.full_name} is stored as {stored[-1]}")
         columns = ", ".join(f"`{name}` {kind}" for name, kind in declared)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({columns}) USING parquet {layout} "
-            "LOCATION :folder",
-            args={"folder": self._initial_folder()},
-        )
+        statement = f"CREATE TABLE {self.full_name} ({columns}) USING {self.file_format}"
+        self._declare(statement, stored)
         return True
 
     def read(self) -> DataFrame:
@@ -93,38 +102,32 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents. They may be derived from the table itself."""
-        self.create()
-        self._alter("SET LOCATION :folder", folder=self._write(rows))
+        version = self._begin_write()
+        conform(rows, self.schema).write.save(version, self.file_format)
+        self._alter("SET LOCATION :folder", folder=version)
+        self.versions.mark(version)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded and failed writes. Ask only while no job writes to the table."""
-        in_use = {part for location in self._locations() for part in location.split("/")[-2:]}
-        written = folders.subfolders(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in written if name not in in_use]
+    @property
+    def _layout(self) -> str:
+        """Ends the name of every version, so that none is ever read in another layout."""
+        return f".{self.partition_column or 'whole'}.{self.file_format}"
 
-    def _initial_folder(self) -> str:
-        folder = self._new_folder()
-        folders.make_folder(self.spark, folder)
-        return folder
+    def _declared_format(self) -> str | None:
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()
+        return json.loads(description.json_metadata).get("provider")
 
-    def _new_folder(self) -> str:
-        return f"{self.folder}/{folders.unique_name()}"
+    def _declare(self, statement: str, stored: list[str]) -> None:
+        folder = stored[-1] if stored else self.versions.new(self._layout)
+        folders.make_folder(self.spark, folder)
+        self.spark.sql(f"{statement} LOCATION :folder", args={"folder": folder})
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = self._new_folder()
-        conform(rows, self.schema).write.parquet(folder)
-        return folder
+    def _begin_write(self) -> str:
+        self.create()
+        return self.versions.new(self._layout)
 
     def _alter(self, clause: str, **values: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name} {clause}", args=values)
 
-    def _locations(self) -> list[str]:
-        return [self._location()]
-
-    def _location(self, partition_clause: str = "") -> str:
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} {partition_clause}")
-        return next(row.data_type for row in details.collect() if row.col_name == "Location")
-
 
 class PartitionedTable(Table):
     """A table with numbered partitions that are replaced independently of each other.
@@ -144,18 +147,44 @@ class PartitionedTable(Table):
             rows = rows.where(F.col(self.partition_column).isin(list(partitions)))
         return rows.drop(self.partition_column)
 
-    def _drop(self, partitions: Collection[int]) -> None:
-        """Take partitions out of the catalog. The table is external, so their files stay."""
-        if partitions:
-            self._alter(f"DROP {', '.join(map(self._clause, sorted(partitions)))}")
+    def _declare(self, statement: str, stored: list[str]) -> None:
+        found = self.versions.partitions() if stored else {}
+        folders.make_folder(self.spark, self.folder)
+        self.spark.sql(
+            f"{statement} PARTITIONED BY ({self.partition_column}) LOCATION :folder",
+            args={"folder": self.folder},
+        )
+        self._add({_partition_number(name): version for name, version in found.items()})
+
+    def _publish(self, version: str, written: set[int], replaces_all: bool) -> None:
+        """Point the ``written`` partitions at ``version``, and maybe drop all the others."""
+        stored = set(self.partitions())
+        self._add(dict.fromkeys(written - stored, version))
+        for number in sorted(written & stored):
+            self._move(number, version)
+        if replaces_all and (others := sorted(stored - written)):
+            # The table is external, so their files stay.
+            self._alter(f"DROP {', '.join(map(self._clause, others))}")
+        self.versions.mark(version, replaces_all)
+
+    def _add(self, versions: Mapping[int, str]) -> None:
+        """Declare partitions, each in its version, unless they exist."""
+        if versions:
+            keys = {number: f"folder{index}" for index, number in enumerate(versions)}
+            clauses = " ".join(f"{self._clause(n)} LOCATION :{key}" for n, key in keys.items())
+            locations = {key: self._subfolder(versions[n], n) for n, key in keys.items()}
+            self._alter(f"ADD IF NOT EXISTS {clauses}", **locations)
+
+    def _move(self, number: int, version: str) -> None:
+        folder = self._subfolder(version, number)
+        self._alter(f"{self._clause(number)} SET LOCATION :folder", folder=folder)
+
+    def _subfolder(self, version: str, number: int) -> str:
+        return f"{version}/{self.partition_column}={number:d}"
 
     def _clause(self, number: int) -> str:
         return f"PARTITION ({self.partition_column} = '{number:d}')"
 
-    def _locations(self) -> list[str]:
-        partitions = [self._location(self._clause(number)) for number in self.partitions()]
-        return [self._location(), *partitions]
-
 
 class MonthlyTable(PartitionedTable):
     """A table with one partition per order month, numbered as by ``dates.year_month``."""
@@ -168,38 +197,25 @@ class MonthlyTable(PartitionedTable):
         A listed month without new rows becomes empty. The files of other months are not touched.
         All months are written before the first is published, but the catalog moves them one by one.
         """
-        self.create()
         if "order_date" in self.schema.names:
             month = dates.order_year_month()
         else:
             month = dates.year_month("order_year", "order_month")
-        folder = self._new_folder()
+        version = self._begin_write()
         # Rebalancing gives small months one file each and spreads a large one over many tasks.
         (
             conform(rows, self.schema)
             .withColumn(self.partition_column, month)
             .hint("rebalance", self.partition_column)
-            .write.partitionBy(self.partition_column)
-            .parquet(folder)
+            .write.save(version, self.file_format, partitionBy=self.partition_column)
         )
-        written = {
-            _partition_number(name): f"{folder}/{name}"
-            for name in folders.subfolders(self.spark, folder)
-        }
-        if months is not None and (strays := set(written).difference(months)):
+        written = set(map(_partition_number, folders.subfolders(self.spark, version)))
+        replaced = written if months is None else set(months)
+        if strays := written - replaced:
             raise ValueError(f"Rows of {sorted(strays)} lie outside the months to replace")
-        self._publish(written, months)
-
-    def _publish(self, written: Mapping[int, str], replaced: Collection[int] | None) -> None:
-        """Point months at their new folders, and drop the rest of ``replaced`` (None for all)."""
-        stored = set(self.partitions())
-        added = {f"folder{index}": month for index, month in enumerate(written.keys() - stored)}
-        if added:
-            clauses = (f"{self._clause(month)} LOCATION :{key}" for key, month in added.items())
-            self._alter(f"ADD {' '.join(clauses)}", **{key: written[added[key]] for key in added})
-        for month in sorted(stored.intersection(written)):
-            self._alter(f"{self._clause(month)} SET LOCATION :folder", folder=written[month])
-        self._drop((stored if replaced is None else stored.intersection(replaced)) - written.keys())
+        for emptied in replaced - written:
+            folders.make_folder(self.spark, self._subfolder(version, emptied))
+        self._publish(version, replaced, replaces_all=months is None)
 
 
 class BatchTable(PartitionedTable):
@@ -207,23 +223,22 @@ class BatchTable(PartitionedTable):
 
     partition_column = "batch_id"
 
-    def append(self, rows: DataFrame, batch_id: int, superseding: Collection[int] = ()) -> None:
-        """Store ``rows`` as batch ``batch_id``, in place of the batches in ``superseding``."""
-        self.create()
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as batch ``batch_id``."""
+        version = self._write(rows, batch_id)
         # Two blind statements are cheaper than listing the batches, of which there can be many.
-        folder, partition = self._write(rows), self._clause(batch_id)
-        self._alter(f"ADD IF NOT EXISTS {partition} LOCATION :folder", folder=folder)
-        self._alter(f"{partition} SET LOCATION :folder", folder=folder)
-        self._drop(set(superseding) - {batch_id})
+        self._add({batch_id: version})
+        self._move(batch_id, version)
+        self.versions.mark(version, replaces_all=False)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Make ``rows`` the only batch."""
-        self.create()
-        self.append(rows, self.next_batch_id(), superseding=self.partitions())
+        self._publish(self._write(rows, batch_id), {batch_id}, replaces_all=True)
 
-    def next_batch_id(self) -> int:
-        """A number above that of every stored batch."""
-        return max(self.partitions(), default=-1) + 1
+    def _write(self, rows: DataFrame, batch_id: int) -> str:
+        version = self._begin_write()
+        conform(rows, self.schema).write.save(self._subfolder(version, batch_id), self.file_format)
+        return version
 
 
 def _partition_number(folder_name: str) -> int:

@@ -35,16 +35,15 @@ class UpsertTable:
         return f"{self.log.namespace}.{self.name}"
 
     def exists(self) -> bool:
-        """Whether the catalog knows the table."""
-        return self.log.spark.catalog.tableExists(self.full_name)
+        """Whether the table was ever created, under this catalog or another."""
+        return self.log.exists()
 
-    def create(self) -> bool:
-        """Declare the log and the view, and return true, unless they exist."""
-        if self.exists():
-            return False
-        self.log.create()
-        self.log.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.full_name} AS {self._live_rows()}")
-        return True
+    def create(self) -> None:
+        """Declare the log and the view, unless the catalog has them."""
+        spark = self.log.spark
+        if not spark.catalog.tableExists(self.full_name):
+            self.log.create()
+            spark.sql(f"CREATE VIEW {self.full_name} AS {self._live_rows()}")
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the newest or a coming batch."""
@@ -53,7 +52,13 @@ class UpsertTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the table's contents."""
         self.create()
-        self.log.replace(rows.withColumn(DELETED, F.lit(False)))
+        newest = max(self.log.partitions(), default=-1)
+        self.log.replace(rows.withColumn(DELETED, F.lit(False)), newest + 1)
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.create()
+        self.replace(self.read().limit(0))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store ``rows``, one per key. A row whose optional ``is_deleted`` is true removes its key.
@@ -61,13 +66,13 @@ class UpsertTable:
         A stream passes its own ``batch_id``, so that a replayed batch takes its earlier place.
         """
         self.create()
+        stored = self.log.partitions()
         if batch_id is None:
-            batch_id = self.log.next_batch_id()
+            batch_id = max(stored, default=-1) + 1
         # Only earlier batches are folded: they are final, whereas this one may yet be replayed.
-        earlier = [number for number in self.log.partitions() if number < batch_id]
+        earlier = [number for number in stored if number < batch_id]
         if len(earlier) >= self.max_batches:
-            folded = self.log.spark.sql(self._newest_rows(batch_id))
-            self.log.append(folded, earlier[-1], superseding=earlier)
+            self.log.replace(self.log.spark.sql(self._newest_rows(batch_id)), earlier[-1])
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         self.log.append(rows, batch_id)

@@ -60,12 +60,13 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch ``every`` such as "1 minute", or until caught up."""
         spark = self.environment.spark
-        if folders.exists(spark, self.progress_folder) and not self.table.exists():
-            raise RuntimeError(
-                f"{self.progress_folder} records batches, but the catalog has lost "
-                f"{self.table.full_name}; resuming would leave their rows out"
-            )
+        is_resuming = folders.exists(spark, self.progress_folder)
         for table in (*self.side_tables.values(), self.table):
+            if is_resuming and not table.exists():
+                raise RuntimeError(
+                    f"{self.progress_folder} records batches, but the files of "
+                    f"{table.full_name} are lost; resuming would leave their rows out"
+                )
             table.create()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (

@@ -51,6 +51,18 @@ def monthly_dev(spark):
     return temporary_environment(spark, by_month=True)
 
 
+@pytest.fixture
+def forget(spark):
+    """A function that empties a namespace but leaves its files, as a new process finds them."""
+
+    def drop_entries(namespace):
+        for entry in spark.catalog.listTables(namespace):
+            kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {namespace}.{entry.name}")
+
+    return drop_entries
+
+
 @pytest.fixture
 def with_settings(spark):
     """A function that changes session settings until the test ends."""

@@ -15,15 +15,18 @@ def prefix():
 
 
 @pytest.fixture
-def run(spark, tmp_path, prefix, capsys):
-    """Runs a command in one warehouse, and returns what it printed."""
+def run(spark, tmp_path, prefix, capsys, forget):
+    """Runs a command in one warehouse, as if in a new process, and returns what it printed."""
 
     def run_command(*words):
+        for namespace in spark.catalog.listDatabases(f"{prefix}_*"):
+            forget(namespace.name)
         warehouse = ["--root", tmp_path / "lake", "--prefix", prefix, "--by-month"]
         cli.main([str(word) for word in (*words, *warehouse)])
         return capsys.readouterr().out
 
-    return run_command
+    yield run_command
+    spark.catalog.setCurrentDatabase("default")
 
 
 def test_bootstrap_lists_the_namespaces(run, prefix):
@@ -48,7 +51,9 @@ def test_refresh_merge_backfill_and_export(spark, run, tmp_path):
     prior = f"{data}/orders_raw_prior.parquet"
     assert "Aggregated: 33.33" in run("backfill", prior, "2025-05", "2025-05")
     assert "33.33" in run("sql", "SELECT sum(amount) FROM IDENTIFIER(:bronze)")
+    assert "33.33" in run("sql", "SELECT sum(total_amount) FROM orders_agg")
     assert "33.33" in run("customers")
+    assert "33.33" in run("report", "customer_value_ranking")
     run("export", tmp_path / "out")
     assert export.current_export(spark, str(tmp_path / "out")).control_totals.count() == 2
 
@@ -58,10 +63,16 @@ def test_unused_folders_are_listed_and_left_in_place(spark, run, tmp_path):
         run("refresh", "--generate", 3)
     run("unused", "--output", tmp_path / "unused")
     listed = dict(spark.read.parquet(str(tmp_path / "unused")).collect())
-    assert listed.keys() == {"orders_raw", "orders_curated", "orders_agg"}
+    assert listed.keys() == {"orders_raw", "orders_curated", "orders_agg", "refresh_report"}
     assert spark.read.parquet(listed["orders_raw"]).count() == 3
 
 
+def test_a_model_is_trained_by_one_command_and_applied_by_another(run):
+    run("refresh", "--generate")
+    assert "model_segments" in run("train", "segments")
+    assert "segment|" in run("score", "segments")
+
+
 def test_load_and_stream_a_landing_folder(run, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.csv").write_text("1,1,2025-06-01,12.34,pending,,\n")

@@ -10,9 +10,12 @@ from orderstrata import schemas
 from orderstrata.operators import curation, metrics
 from orderstrata.plans import derived, incremental, layers
 from orderstrata.plans.drills import with_failing_task
+from orderstrata.queries import plain_sql
+from orderstrata.queries.changes import merge_order_changes
+from orderstrata.queries.snapshot import Snapshot
 from orderstrata.sources.tables import MonthlyTable, Table
-from tests.builders import RUN_TIME, at, change, frame, order
-from tests.comparison import assert_same_rows
+from tests.builders import RUN_TIME, Hostile, at, change, frame, order
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 LATER = at("2025-08-15 02:00")
 
@@ -92,6 +95,40 @@ def test_the_same_or_an_empty_log_changes_nothing(spark, stored, changes):
     assert_as_if_refreshed_from(stored, frame(spark, MERGED))
 
 
+def test_changes_that_were_merged_before_rewrite_nothing(spark, stored, changes):
+    incremental.apply_changes(stored, changes, LATER)
+    news = frame(spark, [change(9, "insert", 9, "2025-07-03", day="2025-01-01")], schemas.CHANGES)
+    merge = incremental.apply_changes(stored, changes.union(news), LATER)
+    assert merge.orders == {"inserted": 1, "replaced": 0, "deleted": 0, "ignored": 7}
+    assert merge.months == [202501]
+
+
+def test_an_older_change_in_a_later_part_neither_revives_nor_overwrites(spark, stored, changes):
+    incremental.apply_changes(stored, changes, LATER)
+    older = [
+        change(10, "update", 3, "2025-07-01"),
+        change(11, "insert", 8, "2025-07-01"),
+        change(0, "update", 7, "2025-07-02", amount="1.00"),
+    ]
+    incremental.apply_changes(stored, frame(spark, older, schemas.CHANGES), LATER)
+    assert_as_if_refreshed_from(stored, frame(spark, MERGED))
+
+
+def test_a_log_merged_in_random_parts_gives_the_same_bronze(spark, monthly_dev, tmp_path):
+    snapshot = Snapshot(spark, Hostile(seed=6).snapshot(tmp_path))
+    layers.replace_all(monthly_dev, snapshot.extract, RUN_TIME)
+    for part in snapshot.changes.randomSplit([1.0, 1.0], seed=0):
+        incremental.apply_changes(monthly_dev, part, LATER)
+    assert_matches_sql(monthly_dev.bronze.read(), plain_sql(merge_order_changes), tmp_path)
+
+
+def test_after_a_full_refresh_the_log_is_merged_anew(spark, stored, changes):
+    incremental.apply_changes(stored, changes, LATER)
+    layers.replace_all(stored, frame(spark, ORDERS), RUN_TIME)
+    incremental.apply_changes(stored, changes, LATER)
+    assert_as_if_refreshed_from(stored, frame(spark, MERGED))
+
+
 def test_a_failed_merge_leaves_the_earlier_rows(spark, stored, changes, monkeypatch):
     replace = MonthlyTable.replace
     monkeypatch.setattr(
@@ -106,7 +143,13 @@ def test_a_failed_merge_leaves_the_earlier_rows(spark, stored, changes, monkeypa
 
 @pytest.mark.parametrize(
     ("table_name", "calls"),
-    [("orders_curated", 2), ("orders_agg", 1), ("customer_metrics_log", 0), ("orders_raw", 3)],
+    [
+        ("orders_curated", 2),
+        ("orders_agg", 1),
+        ("customer_metrics_log", 0),
+        ("orders_raw", 3),
+        ("merged_changes_log", 0),
+    ],
 )
 def test_a_merge_that_stops_while_publishing_can_be_started_again(
     spark, stored, changes, monkeypatch, table_name, calls

@@ -129,12 +129,21 @@ def test_alerts_are_raised_as_time_passes_and_withdrawn_by_late_changes(dev, tmp
     assert alerts_after(change(7, "insert", 2, "2025-06-30 12:00", status="pending")) == []
 
 
-def test_a_job_does_not_resume_into_tables_that_were_lost(spark, dev, tmp_path):
+def test_a_job_resumes_under_a_new_catalog(dev, tmp_path, forget):
+    feed = Feed(changes.gold_job, dev, tmp_path)
+    feed.deliver(*(change(n, "insert", n, "2025-07-01", status="pending") for n in (1, 2)))
+    forget(dev.namespace)
+    gold = feed.deliver(change(3, "update", 1, "2025-07-02"))
+    assert_same_rows(gold["status", "order_count"], [("pending", 1), ("completed", 1)])
+
+
+def test_a_job_does_not_resume_into_tables_that_were_lost(dev, tmp_path):
     feed = Feed(monitors.quality_job, dev, tmp_path)
     feed.deliver(change(1, "insert", 1, "2025-07-01"))
-    spark.sql(f"DROP VIEW {feed.job.table.full_name}")
-    with pytest.raises(RuntimeError, match="catalog has lost"):
-        feed.job.catch_up()
+    table = feed.job.table
+    lost = replace(table, log=replace(table.log, folder=str(tmp_path / "nowhere")))
+    with pytest.raises(RuntimeError, match="are lost"):
+        replace(feed.job, table=lost).catch_up()
 
 
 def test_a_replay_delivers_every_row_once_in_order_of_time(spark):

@@ -1,7 +1,9 @@
 """Stored tables: whole, by month, by batch and by key."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +12,7 @@ from pyspark.sql.types import LongType, StringType
 
 from orderstrata import schemas
 from orderstrata.plans.drills import with_failing_task
+from orderstrata.sources.environments import Warehouse
 from orderstrata.sources.tables import TableMismatchError
 from tests.builders import frame, order
 from tests.comparison import assert_same_rows
@@ -60,17 +63,63 @@ def test_superseded_files_stay_and_are_listed_as_unused(spark, bronze):
     (old_file,) = bronze.read().inputFiles()
     bronze.replace(frame(spark, [order(2)]))
     (new_file,) = bronze.read().inputFiles()
-    unused = [Path(folder).name for folder in bronze.unused_folders()]
+    unused = [Path(folder).name for folder in bronze.versions.unused()]
     assert any(name in old_file for name in unused)
     assert not any(name in new_file for name in unused)
     assert spark.read.parquet(old_file).first().order_id == 1
 
 
+def test_only_superseded_months_are_listed_as_unused(spark, monthly_dev):
+    bronze = monthly_dev.bronze
+    bronze.replace(frame(spark, [order(n, day=f"2024-0{n}-01") for n in (1, 2, 3)]))
+    bronze.replace(frame(spark, [order(20, day="2024-02-02")]), [202402, 202403])
+    frame(spark, [order(4)]).write.parquet(bronze.versions.new())
+    first, _ = bronze.versions.in_force()
+    assert bronze.versions.unused() == [f"{first}/year_month={n}" for n in (202402, 202403)]
+
+
+def test_a_new_catalog_finds_the_last_write_that_succeeded(spark, bronze, forget):
+    for order_id, day in [(1, "2024-01-01"), (2, "2024-02-01")]:
+        bronze.replace(frame(spark, [order(order_id, day=day)]))
+    with pytest.raises(PySparkException):
+        bronze.replace(with_failing_task(frame(spark, [order(3)])))
+    forget(bronze.namespace)
+    assert bronze.create() and ids(bronze) == [2]
+
+
+def test_a_new_catalog_finds_each_month_as_it_was_left(spark, monthly_dev, forget):
+    bronze = monthly_dev.bronze
+    bronze.replace(frame(spark, [order(n, day=f"2024-0{n}-01") for n in (1, 2, 3)]))
+    bronze.replace(frame(spark, [order(20, day="2024-02-02")]), [202402, 202403])
+    bronze.replace(frame(spark, [order(40, day=None)]), [0])
+    forget(bronze.namespace)
+    assert bronze.create() and ids(bronze) == [1, 20, 40]
+
+
 def test_a_table_with_another_layout_is_refused(spark, monthly_dev):
     with pytest.raises(TableMismatchError):
         replace(monthly_dev, by_month=False).bronze.replace(frame(spark, [order(1)]))
 
 
+@pytest.mark.parametrize("other", [{"by_month": True}, {"file_format": "orc"}])
+def test_files_in_another_layout_are_refused_under_any_catalog(spark, dev, forget, other):
+    dev.bronze.replace(frame(spark, [order(1)]))
+    for _ in range(2):
+        with pytest.raises(TableMismatchError):
+            replace(dev, **other).bronze.replace(frame(spark, [order(2)]))
+        forget(dev.namespace)
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_orc_tables_under_a_relative_root(spark, tmp_path, by_month):
+    root = os.path.relpath(tmp_path)
+    dev = Warehouse(spark, root, f"orc_{uuid4().hex}", by_month, "orc").environment()
+    dev.create_namespace()
+    dev.bronze.replace(frame(spark, [order(1)]))
+    assert_same_rows(dev.bronze.read(), frame(spark, [order(1)]))
+    assert list(tmp_path.rglob("part-*.orc"))
+
+
 @pytest.mark.parametrize("name", ["a b", "a;drop", "../a", "a.b", "A", ""])
 def test_unsafe_names_are_refused(dev, name):
     with pytest.raises(ValueError, match="lower-case"):
@@ -103,7 +152,7 @@ def test_a_batch_written_twice_is_stored_once(spark, dev):
 
 
 @pytest.mark.parametrize("max_batches", [2, 32])
-def test_upserts_and_deletes_survive_replays_and_folding(spark, dev, max_batches):
+def test_upserts_survive_replays_folding_and_a_new_catalog(spark, dev, forget, max_batches):
     table = replace(dev.upsert_table("pairs", PAIRS, ["key"]), max_batches=max_batches)
     batches = [{"a": 1, "b": 1, None: 1}, {"a": None, None: 2}, {}, {"c": 4, "b": None}, {"a": 5}]
     expected = {}
@@ -116,3 +165,4 @@ def test_upserts_and_deletes_survive_replays_and_folding(spark, dev, max_batches
             assert_same_rows(spark.table(table.full_name), expected.items())
             assert_same_rows(table.read(before_batch=batch_id), before.items())
         assert len(table.log.partitions()) <= max_batches
+        forget(dev.namespace)

@@ -42,7 +42,7 @@ def csv_text(field: Column) -> Column:
 def json_members(line: Column) -> Column:
     """The top-level members of a line that is exactly one standard JSON object; else null.
 
-    Read the resulting map with ``json_names`` and ``json_member``. Before parsing, every string
+    Read the resulting map with ``json_entries`` or ``json_member``. Before parsing, every string
     becomes ``":<content>"`` and every number ``"<spelling>:"``, which keeps both the type and the
     spelling of each value. The guard object after the line is reached only if nothing trails it.
     """
@@ -61,10 +61,18 @@ def json_members(line: Column) -> Column:
     return F.transform(F.array(parsed), only_object)[0]
 
 
-def json_names(members: Column) -> Column:
-    """The distinct names in ``json_members``, unescaped."""
+def json_entries(members: Column) -> Column:
+    """Each distinct ``name`` in ``json_members``, unescaped, with its ``json_member``."""
     tagged_names = F.array_distinct(F.map_keys(members))
-    return F.transform(tagged_names, lambda name: F.substr(name, F.lit(2)))
+    # Looking a name up takes a search, so that is left to the objects that repeat one.
+    values = F.when(F.size(tagged_names) == F.size(members), F.map_values(members)).otherwise(
+        F.transform(tagged_names, lambda name: members[name])
+    )
+    return F.zip_with(
+        tagged_names,
+        values,
+        lambda name, value: F.struct(F.substr(name, F.lit(2)).alias("name"), value.alias("member")),
+    )
 
 
 def json_member(members: Column, name: Column) -> Column:

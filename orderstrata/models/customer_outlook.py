@@ -25,30 +25,51 @@ MEMORY_DAYS = 240
 MAX_EXAMPLE_WEIGHT = 20
 MAX_USUAL_AMOUNT = 5 * rules.MAX_AMOUNT
 
+# A customer's busiest day counts as at most this many of their others: a burst is not a pace.
+MAX_PEAK_DAYS = 5
+
 
 def snapshots(sales: DataFrame, *cutoffs: date) -> DataFrame:
     """Per cut-off and customer with earlier rows: their history, and the horizon that followed."""
-    age = F.datediff("cutoff", "order_date")
+    age, rows = F.datediff("cutoff", "order_date"), F.col("rows")
     past, coming = age > 0, age.between(1 - HORIZON_DAYS, 0)
-    plausible_amount = F.least(F.col("amount").cast("double"), F.lit(MAX_USUAL_AMOUNT))
+    past_rows = F.when(past, rows)
+    weighted = past_rows * F.exp(-age / MEMORY_DAYS)
+    usual_day = (F.sum(past_rows) - F.max(past_rows) + 1) / F.greatest(F.count_if(past), F.lit(1))
+    burst = F.greatest(F.max(weighted) - MAX_PEAK_DAYS * usual_day, F.lit(0))
     return (
-        attributable(sales)
+        _customer_days(sales)
+        # Shuffling first saves sending each day once per cut-off.
+        .repartition("customer_id")
         .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .groupBy("customer_id", "cutoff")
         .agg(
-            F.count_if(past).alias("history_rows"),
+            F.sum(past_rows).alias("history_rows"),
             F.min(F.when(past, F.col("order_date"))).alias("first_order_date"),
             F.max(F.when(past, F.col("order_date"))).alias("last_order_date"),
-            F.sum(F.when(past, F.exp(-age / MEMORY_DAYS))).alias("weighted_rows"),
-            F.avg(F.when(past, plausible_amount)).alias("usual_amount"),
+            (F.sum(weighted) - burst).alias("weighted_rows"),
+            F.avg(F.when(past, F.col("usual_amount"))).alias("usual_amount"),
             money.total_or_zero(where=age.between(1, HORIZON_DAYS)).alias("previous_value"),
-            F.count_if(coming).alias("actual_rows"),
+            F.sum(F.when(coming, rows).otherwise(0)).alias("actual_rows"),
             money.total_or_zero(where=coming).alias("actual_value"),
         )
         .where(F.col("history_rows") > 0)
     )
 
 
+def _customer_days(sales: DataFrame) -> DataFrame:
+    plausible_amount = F.least(F.col("amount").cast("double"), F.lit(MAX_USUAL_AMOUNT))
+    return (
+        attributable(sales)
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.count("*").alias("rows"),
+            money.total().alias("amount"),
+            F.avg(plausible_amount).alias("usual_amount"),
+        )
+    )
+
+
 def train_repeat_purchase(sales: DataFrame, cutoff: date, folder: str) -> None:
     """Learn, from the rows before ``cutoff``, who orders again within the horizon."""
     examples = _examples(sales, cutoff).withColumns(

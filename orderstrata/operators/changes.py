@@ -72,8 +72,10 @@ def _with_stored_state(versions: DataFrame, orders: DataFrame) -> DataFrame:
         F.max("updated_at").alias("stored_at"),
         F.collect_set(dates.order_year_month()).alias("stored_months"),
     )
+    # If the log is small, Spark moves this join ahead of the grouping and shuffles no other order.
+    named = stored.join(versions, "order_id", "semi")
     is_stale = F.coalesce(F.col("stored_at") > F.col("updated_at"), F.lit(False))
-    return versions.join(stored, "order_id", "left").withColumn("is_stale", is_stale)
+    return versions.join(named, "order_id", "left").withColumn("is_stale", is_stale)
 
 
 def _with_merged_state(versions: DataFrame, merged: DataFrame) -> DataFrame:

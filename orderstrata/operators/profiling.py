@@ -92,12 +92,11 @@ def json_field_usage(lines: DataFrame) -> DataFrame:
 
     Lines that are not exactly one JSON object are left out.
     """
-    members = F.col("members")
-    value = line_fields.json_member(members, F.col("field_name"))
+    json_type = line_fields.json_type(F.col("member")).alias("json_type")
     return (
         lines.withColumn("members", line_fields.json_members(F.col("raw_line")))
-        .withColumn("field_name", F.explode(line_fields.json_names(members)))
-        .groupBy("field_name", line_fields.json_type(value).alias("json_type"))
+        .select("file_name", "landed_at", F.inline(line_fields.json_entries(F.col("members"))))
+        .groupBy(F.col("name").alias("field_name"), json_type)
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("file_name").alias("file_count"),

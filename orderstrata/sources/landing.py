@@ -44,7 +44,8 @@ def restore_lines(archive: DataFrame, folder: str) -> None:
     # Any name becomes ASCII, and with the underscore none is empty, which would be stored as null.
     file = F.concat(F.lit("_"), F.url_encode("file_name"))
     numbered = archive.select(F.concat_ws("\t", "line_id", text).alias("value"), file.alias("file"))
-    numbered.write.mode("append").partitionBy("file").text(folder)
+    # The archive is in no order, so without rebalancing every task would write to every file.
+    numbered.hint("rebalance", "file").write.mode("append").partitionBy("file").text(folder)
 
 
 def _percent_decode(path_segment: Column) -> Column:

@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run many short jobs, on which the JVM's optimising compiler does not pay.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

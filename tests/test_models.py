@@ -19,14 +19,16 @@ from tests.builders import RUN_TIME, Hostile, at, change, frame, order, write_sn
 from tests.comparison import assert_same_rows
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "one large account"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "one large account", "one repeated row"])
 def data_dir(request, data_root, tmp_path_factory):
-    if request.param != "one large account":
+    if request.param.startswith("sf"):
         return str(data_root / request.param)
     rows = pq.read_table(data_root / "sf0.1" / "orders_raw.parquet").to_pylist()
-    for row in rows[::3]:
-        row["customer_id"] = 1
-    return write_snapshot(tmp_path_factory.mktemp("large_account"), orders_raw=rows)
+    if request.param == "one repeated row":
+        rows += [order(1, day="2025-03-20", amount="400")] * (len(rows) // 2)
+    else:
+        rows[::3] = [row | {"customer_id": 1} for row in rows[::3]]
+    return write_snapshot(tmp_path_factory.mktemp("skewed"), orders_raw=rows)
 
 
 def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:

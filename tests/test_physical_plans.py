@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from orderstrata.operators.changes import merge_decisions
 from orderstrata.queries import all_queries
 from orderstrata.queries.snapshot import Snapshot
 from tests.builders import frame, order, write_snapshot
@@ -73,6 +74,13 @@ def test_a_diff_reads_each_extract_once_and_joins_nothing(spark, data_dir, plan_
     assert plan.count("FileScan") == 2 and "Join" not in plan
 
 
+def test_a_small_log_filters_bronze_before_it_is_grouped(spark, data_dir, plan_of, with_settings):
+    snapshot = Snapshot(spark, data_dir)
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    plan = plan_of(merge_decisions(snapshot.extract, snapshot.changes))
+    assert re.search("partial_collect_set.*BroadcastHashJoin [^\n]* LeftSemi", plan, re.DOTALL)
+
+
 def test_the_quality_report_scans_each_table_once(spark, data_dir, plan_of):
     assert plan_of(QUERIES["quality_report"](spark, data_dir)).count("FileScan") == 2
 

@@ -106,6 +106,7 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a change log into the stored layers, rewriting only the months that it touches."""
     environment = _environment(spark, args)
     incremental.apply_changes(environment, spark.read.parquet(args.changes), args.as_of)
+    incremental.expire_recent_flags(environment, args.as_of)
     return nightly.report_on(environment)
 
 

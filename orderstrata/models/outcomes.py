@@ -1,8 +1,9 @@
 """How orders in each open status end, when status moves are read as an absorbing Markov chain.
 
 Statuses are free text, so there can be any number of them, but nearly all moves are among a few.
-The equations of the busiest statuses, the *core*, are solved directly. If there are more, the rest
-are updated by joins, alternating with the core, until every walk has ended.
+The equations of the busiest statuses, the *core*, are solved directly. If there are more, chains
+among them are cut short, and the rest are updated by joins, alternating with the core, until every
+walk has ended.
 """
 
 import numpy as np
@@ -29,24 +30,19 @@ def outcome_odds(changes: DataFrame, core_size: int = CORE_STATUSES) -> DataFram
     entries = materialize(status_entries(changes))
     statuses = materialize(_direct_endings(entries))
     moves = entries.where(F.col("from_status").isNotNull() & ~rules.is_closed("to_status"))
+    status_count = statuses.count()
+    if status_count <= core_size:
+        return _Core(statuses, moves).solve()
+
+    statuses, moves = _shorten_chains(statuses, moves, longest=status_count)
     core = _Core(statuses.orderBy(F.desc("move_count"), "status").limit(core_size), moves)
     odds = core.solve()
-    if len(core.names) < core_size:
-        return odds
-
     rest = statuses.where(~F.col("status").isin(core.names))
     moves_of_rest = moves.where(~F.col("from_status").isin(core.names))
     moves_of_core = moves.where(F.col("from_status").isin(core.names))
     unfinished = 1 - sum(F.col(name) for name in _ODDS) > TOLERANCE
     while True:
-        rest_odds = materialize(
-            rest.unionByName(_endings_through(moves_of_rest, odds), allowMissingColumns=True)
-            .groupBy("status")
-            .agg(
-                F.sum("move_count").alias("move_count"),
-                *((F.sum(name) / F.sum("move_count")).alias(name) for name in _ODDS),
-            )
-        )
+        rest_odds = materialize(_per_move(_add_up(rest, _endings_through(moves_of_rest, odds))))
         odds = core.solve(_endings_through(moves_of_core, rest_odds)).unionByName(rest_odds)
         if odds.where(unfinished).isEmpty():
             return odds
@@ -67,13 +63,54 @@ def _direct_endings(entries: DataFrame) -> DataFrame:
         F.when(target == "cancelled", count).alias("p_cancelled"),
         (-count).alias("p_stalled"),
     )
+    return _add_up(arrivals, departures)
+
+
+def _add_up(statuses: DataFrame, more: DataFrame) -> DataFrame:
     return (
-        arrivals.unionByName(departures, allowMissingColumns=True)
+        statuses.unionByName(more, allowMissingColumns=True)
         .groupBy("status")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("move_count", *_ODDS)))
     )
 
 
+def _per_move(statuses: DataFrame) -> DataFrame:
+    return statuses.withColumns({name: F.col(name) / F.col("move_count") for name in _ODDS})
+
+
+def _shorten_chains(
+    statuses: DataFrame, moves: DataFrame, longest: int
+) -> tuple[DataFrame, DataFrame]:
+    """Let moves skip the statuses that lead on to just one other, without altering any odds.
+
+    What ends in a skipped status is booked where the move began. Each pass halves every chain.
+    """
+    target = F.coalesce("beyond", "to_status").alias("to_status")
+    going_on = F.col("entries") * F.coalesce(F.col("onward") / F.col("move_count"), F.lit(1))
+    for _ in range(longest.bit_length()):
+        links = materialize(_only_moves(moves).join(_per_move(statuses), "status"))
+        steps = lookup(moves, links.withColumnRenamed("status", "to_status"), ["to_status"], "left")
+        if steps.where(F.col("beyond").isNotNull()).isEmpty():
+            break
+        statuses = materialize(_add_up(statuses, _endings_through(moves, links)))
+        skipping = steps.groupBy("from_status", target).agg(F.sum(going_on).alias("entries"))
+        moves = materialize(skipping)
+    return statuses, moves
+
+
+def _only_moves(moves: DataFrame) -> DataFrame:
+    """Each ``status`` whose ``onward`` moves all go to one other status, ``beyond``."""
+    return (
+        moves.groupBy(F.col("from_status").alias("status"))
+        .agg(
+            F.count("*").alias("targets"),
+            F.max("to_status").alias("beyond"),
+            F.sum("entries").alias("onward"),
+        )
+        .where((F.col("targets") == 1) & (F.col("beyond") != F.col("status")))
+    )
+
+
 def _endings_through(moves: DataFrame, odds: DataFrame) -> DataFrame:
     """Per status, the expected endings of its ``moves`` to the statuses in ``odds``."""
     targets = odds.select(F.col("status").alias("to_status"), *_ODDS)

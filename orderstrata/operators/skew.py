@@ -12,6 +12,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,7 +37,9 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
-        self._key_hash = F.xxhash64(F.lit(0), *keys)
+        # A hash depends on the type, which may differ on the other side of a join.
+        typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+        self._key_hash = F.xxhash64(F.lit(0), *typed_keys)
         self._position = F.struct(self._key_hash.alias("key_hash"), *order)
 
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -59,7 +62,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self._cuts_per_key)
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row's key is hot. Without hot keys, Spark drops a branch that asks for them."""
         return self._key_hash.isin(sorted(self._cuts_per_key))
@@ -67,27 +70,31 @@ class HotKeys:
     def salted(self, rows: DataFrame) -> DataFrame:
         """Deal each row to any one of its key's slices."""
         # The input partition tells even exact copies apart, and is the same when a task is retried.
-        return rows.withColumn(_SLICE, F.spark_partition_id() % self._slices_of_key())
+        return rows.withColumn(_SLICE, F.spark_partition_id() % self._slices_of_key)
 
     def replicated(self, rows: DataFrame) -> DataFrame:
         """Repeat each row in all the slices that ``salted`` deals its key to."""
-        return rows.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), self._slices_of_key() - 1)))
+        return rows.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), self._slices_of_key - 1)))
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Put each row in the slice that its order calls for: the count of cuts up to it."""
-        position = F.when(self.is_hot, self._position)
-        rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
-        # A bisection, one bit of the count at a time.
-        for bit in reversed(range(self._cuts_per_key.total().bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            reached = F.col("_position") >= F.try_element_at(self._cuts, further)
-            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-        return rows.drop("_position")
+        position = F.col("_position")
 
+        def advance(count: Column, step: Column) -> Column:
+            reached = position >= F.try_element_at(self._cuts, count + step)
+            return F.when(reached, count + step).otherwise(count)
+
+        # A bisection. As a chain of columns, it would take the optimizer exponential time.
+        steps = [2**bit for bit in reversed(range(self._cuts_per_key.total().bit_length()))]
+        count = F.when(position.isNull(), 0).otherwise(F.aggregate(F.lit(steps), F.lit(0), advance))
+        placed = rows.withColumn("_position", F.when(self.is_hot, self._position))
+        return placed.select(*rows.columns, count.alias(_SLICE))
+
+    @cached_property
     def _slices_of_key(self) -> Column:
-        hottest_first, cut_counts = zip(*self._cuts_per_key.most_common(), strict=True)
-        place = F.array_position(F.lit(list(hottest_first)), self._key_hash).cast("int")
-        return F.when(self.is_hot, F.element_at(F.lit(list(cut_counts)), place) + 1).otherwise(1)
+        # A map is searched from its start, so the hottest key comes first.
+        cuts = ", ".join(f"{key}L, {count}" for key, count in self._cuts_per_key.most_common())
+        return F.when(self.is_hot, F.expr(f"map({cuts})")[self._key_hash] + 1).otherwise(1)
 
 
 def join_on(
@@ -106,12 +113,18 @@ def lookup(
 
     ``how`` is inner, left, semi or anti.
     """
-    hot = HotKeys(rows, keys)
-    if not hot:
+    if _will_be_broadcast(per_key) or not (hot := HotKeys(rows, keys)):
         return join_on(rows, per_key, keys, how)
     return join_on(hot.salted(rows), hot.replicated(per_key), [*keys, _SLICE], how).drop(_SLICE)
 
 
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of their size is within the session's limit for a broadcast."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= limit
+
+
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of the ordinary keys, partitioned by key, and those of the hot keys, as they lie.
 

@@ -6,12 +6,13 @@ the files of all others as they are. ``operators.changes`` states which change c
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata import schemas
+from orderstrata.functions import dates, rules
 from orderstrata.operators import changes as change_log
 from orderstrata.operators import curation, metrics
 from orderstrata.operators.skew import join_on, lookup
@@ -127,6 +128,23 @@ def update_customer_metrics(environment: Environment, merge: Merge, old_bronze:
     )
 
 
+def expire_recent_flags(environment: Environment, as_of: datetime) -> list[int]:
+    """Curate anew the silver rows that are flagged as recent but no longer are; give their months.
+
+    A row's age and flag date from the run that wrote it. Where merges take the place of the full
+    refresh, this keeps the flag true at the cost of a month or two.
+    """
+    silver = _by_month(environment.silver)
+    oldest_recent = dates.run_date(as_of) - timedelta(days=rules.RECENT_DAYS)
+    has_expired = F.col("is_recent_order") & (F.col("order_date") < oldest_recent)
+    found = silver.read().where(has_expired).select(dates.order_year_month()).distinct().collect()
+    if months := sorted(month for (month,) in found):
+        rows = silver.read(months)
+        renewed = curation.curate(rows.where(has_expired), as_of)
+        silver.replace(rows.where(~has_expired).unionByName(renewed), months)
+    return months
+
+
 def backfill(
     environment: Environment, extract: DataFrame, first: date, last: date, as_of: datetime
 ) -> None:

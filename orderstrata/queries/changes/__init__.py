@@ -71,6 +71,14 @@ def change_log_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.report_on(dev).drop("details")
 
 
+def expire_recent_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver, and some weeks later curate anew only the rows that are no longer recent."""
+    dev = temporary_environment(spark, by_month=True)
+    dev.silver.replace(Snapshot(spark, data_dir).silver)
+    incremental.expire_recent_flags(dev, CHANGE_LOG_TIME)
+    return dev.silver.read()
+
+
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver from the prior extract, redo March to May from tonight's, and sum each month."""
     snapshot, dev = Snapshot(spark, data_dir), temporary_environment(spark, by_month=True)

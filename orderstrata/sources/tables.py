@@ -92,8 +92,8 @@ class Table:
         if stored and not stored[-1].endswith(self._layout):
             raise TableMismatchError(f"{self.full_name} is stored as {stored[-1]}")
         columns = ", ".join(f"`{name}` {kind}" for name, kind in declared)
-        statement = f"CREATE TABLE {self.full_name} ({columns}) USING {self.file_format}"
-        self._declare(statement, stored)
+        definition = f"{self.full_name} ({columns}) USING {self.file_format}"
+        self._declare(f"CREATE TABLE IF NOT EXISTS {definition}", stored)
         return True
 
     def read(self) -> DataFrame:

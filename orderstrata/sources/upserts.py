@@ -43,7 +43,7 @@ class UpsertTable:
         spark = self.log.spark
         if not spark.catalog.tableExists(self.full_name):
             self.log.create()
-            spark.sql(f"CREATE VIEW {self.full_name} AS {self._live_rows()}")
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {self.full_name} AS {self._live_rows()}")
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the newest or a coming batch."""

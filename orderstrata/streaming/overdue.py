@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, TimestampType
 
 from orderstrata import schemas
 from orderstrata.functions import dates, rules
@@ -28,10 +28,10 @@ ALERTS = schemas.schema_of(
     closed_at=TimestampType(),
 )
 # Times are kept as microseconds, for which Parquet has statistics under any session settings.
+# Each batch also stores one row without an order, which holds the stream's time.
 _EVENTS = schemas.schema_of(
     order_id=LongType(), micros=LongType(), places=BooleanType(), closes=BooleanType()
 )
-_CLOCK = schemas.schema_of(stream=StringType(), micros=LongType())
 
 
 def overdue_orders_job(
@@ -41,7 +41,6 @@ def overdue_orders_job(
     watch = _Watch(
         alerts=environment.upsert_table("live_overdue_orders", ALERTS, ["order_id"]),
         events=environment.upsert_table("live_overdue_events", _EVENTS, _EVENTS.names),
-        clock=environment.upsert_table("live_overdue_clock", _CLOCK, ["stream"]),
         allowed_micros=within_hours * dates.MICROS_PER_HOUR,
     )
     marked = changes.select(
@@ -50,52 +49,43 @@ def overdue_orders_job(
         rules.is_insert().alias("places"),
         (rules.is_delete() | rules.is_closed()).alias("closes"),
     )
-    side_tables = {"events": watch.events, "clock": watch.clock}
-    return StreamJob(environment, marked, watch.write_batch, watch.alerts, side_tables)
+    return StreamJob(environment, marked, watch.write_batch, watch.alerts, {"events": watch.events})
 
 
 @dataclass(frozen=True)
 class _Watch:
     alerts: UpsertTable
     events: UpsertTable
-    clock: UpsertTable
     allowed_micros: int
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Judge anew the orders that the batch places or closes, and those that fell due in it."""
-        was, now = self._advance_clock(batch, batch_id)
-        self.events.upsert(batch.where(F.col("places") | F.col("closes")).distinct(), batch_id)
+        was, now = self._record(batch, batch_id)
         # Repeated events do no harm, so the log can be read in place of its costlier view.
         seen, new = self.events.log.read(), self.events.log.read([batch_id])
         due = F.col("micros").between(*(F.lit(time) - self.allowed_micros for time in (was, now)))
         fell_due = seen.where(F.col("places") & due)
-        is_overdue = F.coalesce(F.unix_micros("closed_at"), F.lit(now)) > F.unix_micros("due_at")
-        with cached(new.union(fell_due).select("order_id").distinct()) as orders:
-            judged = self._deadlines(within_id_range(seen, orders), orders)
-            alerted = self.alerts.read(before_batch=batch_id).select(
-                "order_id", F.lit(True).alias("was_overdue")
-            )
-            news = judged.join(alerted, "order_id", "left").where(is_overdue | F.col("was_overdue"))
-            self.alerts.upsert(news.withColumn(DELETED, ~is_overdue), batch_id)
+        # Spark knows the size of cached rows, so a small batch shuffles none of the older events.
+        with (
+            cached(new.union(fell_due).select("order_id").distinct()) as orders,
+            cached(_placements(within_id_range(seen, orders), orders)) as placed,
+        ):
+            judged = self._deadlines(within_id_range(seen, placed), placed)
+            alerted = self.alerts.read(before_batch=batch_id).join(placed, "order_id", "semi")
+            self.alerts.upsert(_news(judged, alerted, now), batch_id)
 
-    def _advance_clock(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
-        """The stream's time before and after the batch."""
-        before = self.clock.read(before_batch=batch_id).withColumn("was", F.col("micros"))
+    def _record(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        """Store the batch's events, and return the stream's time before and after it."""
+        before = self.events.log.read([batch_id - 1]).withColumn("was", F.col("micros"))
         times = before.unionByName(batch, allowMissingColumns=True)
         was, now = times.agg(F.max("was"), F.max("micros")).first()
-        reading = {"stream": F.lit(self.alerts.name), "micros": F.lit(now)}
-        one_row = batch.sparkSession.range(1, numPartitions=1)
-        self.clock.upsert(one_row.withColumns(reading), batch_id)
+        clock = batch.sparkSession.range(1, numPartitions=1).select(F.lit(now).alias("micros"))
+        events = batch.where(F.col("places") | F.col("closes"))
+        self.events.upsert(events.unionByName(clock, allowMissingColumns=True).distinct(), batch_id)
         return was, now
 
-    def _deadlines(self, events: DataFrame, orders: DataFrame) -> DataFrame:
-        """When each of ``orders`` was placed, is due, and was first closed after being placed."""
-        placed = (
-            events.where("places")
-            .groupBy("order_id")
-            .agg(F.min("micros").alias("placed"))
-            .join(orders, "order_id", "semi")
-        )
+    def _deadlines(self, events: DataFrame, placed: DataFrame) -> DataFrame:
+        """When each order was ``placed``, is due, and was first closed after being placed."""
         closed = F.when(F.col("closes") & (F.col("micros") >= F.col("placed")), F.col("micros"))
         return (
             lookup(events, placed, ["order_id"])
@@ -106,3 +96,16 @@ class _Watch:
                 F.timestamp_micros(F.min(closed)).alias("closed_at"),
             )
         )
+
+
+def _placements(events: DataFrame, orders: DataFrame) -> DataFrame:
+    first_inserts = events.where("places").groupBy("order_id").agg(F.min("micros").alias("placed"))
+    return first_inserts.join(orders, "order_id", "semi")
+
+
+def _news(judged: DataFrame, alerted: DataFrame, now: int | None) -> DataFrame:
+    """Alerts for the ``judged`` orders that are overdue, and deletes for other ``alerted`` ones."""
+    is_overdue = F.coalesce(F.unix_micros("closed_at"), F.lit(now)) > F.unix_micros("due_at")
+    flagged = alerted.select("order_id", F.lit(True).alias("was_overdue"))
+    news = judged.join(flagged, "order_id", "left").where(is_overdue | F.col("was_overdue"))
+    return news.withColumn(DELETED, ~is_overdue)

@@ -168,6 +168,17 @@ def test_a_merge_that_stops_while_publishing_can_be_started_again(
     assert_as_if_refreshed_from(stored, frame(spark, MERGED))
 
 
+def test_only_flags_that_have_expired_are_renewed(spark, monthly_dev):
+    days = ["2025-05-31", "2025-06-01", "2025-07-15", "2025-07-16", "2025-08-01", None]
+    layers.replace_all(monthly_dev, frame(spark, [order(1, day=day) for day in days]), RUN_TIME)
+    assert incremental.expire_recent_flags(monthly_dev, LATER) == [202506, 202507]
+    assert incremental.expire_recent_flags(monthly_dev, LATER) == []
+    assert_same_rows(
+        monthly_dev.silver.read()["days_since_order", "is_recent_order"],
+        [(31, False), (75, False), (31, False), (-15, True), (-31, True), (None, False)],
+    )
+
+
 def test_a_backfill_replaces_whole_months_and_nothing_else(spark, stored):
     inside = [order(11, day="2024-12-01"), order(12, day="2025-02-28")]
     extract = frame(spark, [*inside, order(13, day="2025-03-01"), order(14, day=None)])

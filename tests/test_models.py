@@ -215,3 +215,16 @@ def test_outcome_odds_do_not_depend_on_how_many_statuses_are_solved_directly(spa
     odds = outcomes.outcome_odds(frame(spark, changes, schemas.CHANGES), core_size)
     assert_same_rows(odds, walk_step_by_step(changes))
     assert odds.where(F.col("status") == "stalled").count() == 1
+
+
+def test_a_long_chain_of_statuses_is_followed_to_its_end(spark):
+    steps = [f"step {number}" for number in range(3 * outcomes.CORE_STATUSES)]
+    paths = {1: [*steps, "completed"], 2: [*steps, "cancelled"], 3: steps[:700]}
+    changes = [
+        change(order_id * 10_000 + number, "update", order_id, "2025-07-01", status=status)
+        for order_id, path in paths.items()
+        for number, status in enumerate(path)
+    ]
+    expected = [(status, 3, 1 / 3, 1 / 3, 1 / 3) for status in steps[:700]]
+    expected += [(status, 2, 0.5, 0.5, 0.0) for status in steps[700:]]
+    assert_same_rows(outcomes.outcome_odds(frame(spark, changes, schemas.CHANGES)), expected)

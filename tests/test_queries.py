@@ -22,7 +22,10 @@ def data_dirs(data_root, tmp_path_factory):
 
 @pytest.mark.parametrize("tables", ["realistic", "hostile", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dirs, name, tables):
+def test_query_matches_its_sql(spark, data_dirs, with_settings, name, tables):
+    if tables == "hostile":
+        # As on large data, every join must then shuffle and deal with the hot keys.
+        with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     query, data_dir = QUERIES[name], data_dirs[tables]
     assert_matches_sql(query(spark, data_dir), plain_sql(query), data_dir)
 

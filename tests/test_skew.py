@@ -2,6 +2,7 @@
 
 import math
 import statistics
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -82,6 +83,15 @@ def test_sliced_window_spreads_a_hot_key(rows, fixed_shuffles, keys):
     assert largest_task(window.scan(rows, previous=skew.last_before("id"))) < ROWS / 8
 
 
+def test_thousands_of_slices_do_not_slow_the_planning(spark, with_settings):
+    numbers = spark.range(skew.MAX_SLICES * skew.SAMPLES_PER_SLICE)
+    with_settings({"spark.sql.shuffle.partitions": "4000"})
+    scanned = skew.SlicedWindow(numbers, [], ["id"]).scan(numbers, rank=skew.sum_before(F.lit(1)))
+    start = time.monotonic()
+    assert scanned.where("id <> coalesce(rank, 0)").isEmpty()
+    assert time.monotonic() - start < 60
+
+
 def test_a_second_scan_reuses_the_slices_of_the_first(rows):
     window = skew.SlicedWindow(rows, ["key"], ["id"])
     first = window.first_pass(window.gather(rows).distinct(), previous=skew.last_before("rare"))
@@ -138,9 +148,12 @@ def test_every_row_gets_the_lower_median_of_its_key(rows, fixed_shuffles, value)
     assert largest_task(found) < ROWS / 8
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_equals_a_plain_join(spark, rows, how):
-    per_key = spark.createDataFrame([(0, "a"), (None, "b"), (4, "c"), (-1, "d")], ["key", "value"])
+def test_lookup_equals_a_plain_join(spark, rows, with_settings, how, broadcast_limit):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    # These keys are 32-bit numbers, whereas those of the rows have 64 bits.
+    per_key = spark.sql("VALUES (0, 'a'), (null, 'b'), (4, 'c'), (-1, 'd')").toDF("key", "value")
     assert_same_rows(
         skew.lookup(rows, per_key, ["key"], how),
         rows.join(per_key, rows.key.eqNullSafe(per_key.key), how).drop(per_key.key),

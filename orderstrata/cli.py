@@ -28,6 +28,7 @@ from orderstrata.sources.environments import (
     FILE_FORMATS,
     Environment,
     Warehouse,
+    drop_temporary_warehouses,
 )
 from orderstrata.streaming import changes, jobs, monitors, orders, overdue
 
@@ -52,11 +53,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderstrata").setLevel(logging.INFO)
-    result = args.command(build_session(dict(args.conf)), args)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=160)
+    spark = build_session(dict(args.conf))
+    try:
+        result = args.command(spark, args)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.show, truncate=160)
+    finally:
+        drop_temporary_warehouses(spark)
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:

@@ -32,7 +32,7 @@ MAX_PEAK_DAYS = 5
 def snapshots(sales: DataFrame, *cutoffs: date) -> DataFrame:
     """Per cut-off and customer with earlier rows: their history, and the horizon that followed."""
     age, rows = F.datediff("cutoff", "order_date"), F.col("rows")
-    past, coming = age > 0, age.between(1 - HORIZON_DAYS, 0)
+    past, previous, coming = age > 0, age.between(1, HORIZON_DAYS), age.between(1 - HORIZON_DAYS, 0)
     past_rows = F.when(past, rows)
     weighted = past_rows * F.exp(-age / MEMORY_DAYS)
     usual_day = (F.sum(past_rows) - F.max(past_rows) + 1) / F.greatest(F.count_if(past), F.lit(1))
@@ -49,9 +49,9 @@ def snapshots(sales: DataFrame, *cutoffs: date) -> DataFrame:
             F.max(F.when(past, F.col("order_date"))).alias("last_order_date"),
             (F.sum(weighted) - burst).alias("weighted_rows"),
             F.avg(F.when(past, F.col("usual_amount"))).alias("usual_amount"),
-            money.total_or_zero(where=age.between(1, HORIZON_DAYS)).alias("previous_value"),
+            money.total_or_zero("spent", where=previous).alias("previous_value"),
             F.sum(F.when(coming, rows).otherwise(0)).alias("actual_rows"),
-            money.total_or_zero(where=coming).alias("actual_value"),
+            money.total_or_zero("spent", where=coming).alias("actual_value"),
         )
         .where(F.col("history_rows") > 0)
     )
@@ -64,7 +64,7 @@ def _customer_days(sales: DataFrame) -> DataFrame:
         .groupBy("customer_id", "order_date")
         .agg(
             F.count("*").alias("rows"),
-            money.total().alias("amount"),
+            money.order_total().alias("spent"),
             F.avg(plausible_amount).alias("usual_amount"),
         )
     )

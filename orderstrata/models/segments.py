@@ -38,7 +38,7 @@ def profiles(sales: DataFrame, as_of: datetime) -> DataFrame:
         .agg(
             recency.alias("recency_days"),
             F.count("*").alias("row_count"),
-            money.mean().alias("avg_order_value"),
+            money.order_mean().alias("avg_order_value"),
         )
     )
 

@@ -32,7 +32,7 @@ def value_ranking(sales: DataFrame) -> DataFrame:
     values = materialize(
         sales.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(money.total().alias("lifetime_value"))
+        .agg(money.order_total().alias("lifetime_value"))
     ).withColumn("descending", -F.col("lifetime_value"))
     grand_total = F.lit(values.agg(money.total_or_zero("lifetime_value")).first()[0])
     ranked = SlicedWindow(values, [], ["descending", "customer_id"]).scan(
@@ -89,8 +89,8 @@ def rfm_scores(sales: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _active_months(sales: DataFrame) -> DataFrame:
-    month = F.trunc("order_date", "month").alias("month")
-    return attributable(sales).groupBy("customer_id", month).agg(money.total().alias("amount"))
+    month, spent = F.trunc("order_date", "month").alias("month"), money.order_total().alias("spent")
+    return attributable(sales).groupBy("customer_id", month).agg(spent)
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         _active_months(sales)
         .withColumn("cohort_month", cohort)
         .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), money.total().alias("total_amount"))
+        .agg(F.count("*").alias("active_customers"), money.total("spent").alias("total_amount"))
         .select(
             "cohort_month",
             "months_since",
@@ -193,7 +193,10 @@ def open_order_aging(bronze: DataFrame, as_of: datetime) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("open_rows"),
-            *(money.total_or_zero(where=within).alias(name) for name, within in brackets.items()),
+            *(
+                money.or_zero(money.order_total(where=within)).alias(name)
+                for name, within in brackets.items()
+            ),
             F.min("order_date").alias("oldest_order_date"),
         )
     )

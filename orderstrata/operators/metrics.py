@@ -24,8 +24,8 @@ def monthly_sales(silver: DataFrame, as_of: datetime) -> DataFrame:
     """
     grouped = silver.groupBy(*schemas.GOLD_KEYS).agg(
         F.count("order_id").alias("order_count"),
-        money.total().alias("total_amount"),
-        money.mean().alias("avg_amount"),
+        money.order_total().alias("total_amount"),
+        money.order_mean().alias("avg_amount"),
         F.max("amount").alias("max_amount"),
         F.min("amount").alias("min_amount"),
     )
@@ -50,8 +50,8 @@ def customer_metrics(sales: DataFrame) -> DataFrame:
     first_order, last_order = F.min("order_date"), F.max("order_date")
     return sales.groupBy("customer_id").agg(
         F.count("order_id").alias("total_orders"),
-        money.total().alias("lifetime_value"),
-        money.mean().alias("avg_order_value"),
+        money.order_total().alias("lifetime_value"),
+        money.order_mean().alias("avg_order_value"),
         last_order.alias("last_order_date"),
         first_order.alias("first_order_date"),
         tenure_days(first_order, last_order).alias("customer_tenure_days"),
@@ -60,7 +60,8 @@ def customer_metrics(sales: DataFrame) -> DataFrame:
 
 def table_totals(rows: DataFrame, amount: str = "amount") -> DataFrame:
     """One row: ``row_count``, and ``total_amount``, the sum of ``amount`` or null without any."""
-    return rows.agg(F.count("*").alias("row_count"), money.total(amount).alias("total_amount"))
+    add_up = money.order_total if rows.schema[amount].dataType == schemas.AMOUNT else money.total
+    return rows.agg(F.count("*").alias("row_count"), add_up(amount).alias("total_amount"))
 
 
 def preview(rows: DataFrame, count: int, order_by: Sequence[str | Column] = ()) -> DataFrame:

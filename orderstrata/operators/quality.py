@@ -81,11 +81,12 @@ def quality_report(silver: DataFrame, gold: DataFrame) -> DataFrame:
     both = silver.select("amount", "status").unionByName(
         gold.select("total_amount"), allowMissingColumns=True
     )
+    source, aggregated = money.or_zero(money.order_total()), money.total_or_zero("total_amount")
     return _run(
         both,
         _negatives_outcome(F.count_if(rules.has_negative_amount())),
         _statuses_outcome(F.count_if(rules.has_invalid_status())),
-        _totals_outcome(money.total_or_zero(), money.total_or_zero("total_amount"), TOLERANCE),
+        _totals_outcome(source, aggregated, TOLERANCE),
     )
 
 
@@ -131,7 +132,7 @@ def invalid_statuses(sales: DataFrame) -> DataFrame:
         .groupBy("status")
         .agg(
             F.count("*").alias("row_count"),
-            money.total().alias("total_amount"),
+            money.order_total().alias("total_amount"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
         )

@@ -28,7 +28,7 @@ def reconcile_layers(silver: DataFrame, gold: DataFrame) -> DataFrame:
         .agg(
             F.count("order_id").alias("silver_orders"),
             F.coalesce(F.sum("order_count"), F.lit(0)).alias("gold_orders"),
-            money.total_or_zero().alias("silver_amount"),
+            money.or_zero(money.order_total()).alias("silver_amount"),
             money.total_or_zero("total_amount").alias("gold_amount"),
         )
         .withColumn("difference", difference)
@@ -47,7 +47,10 @@ def explain_restatement(old_sales: DataFrame, new_sales: DataFrame) -> DataFrame
     per_order = (
         _stack(old_sales, new_sales)
         .groupBy("order_id", dates.order_year(), dates.order_month())
-        .agg(money.total(where=~is_new).alias("old"), money.total(where=is_new).alias("new"))
+        .agg(
+            money.order_total(where=~is_new).alias("old"),
+            money.order_total(where=is_new).alias("new"),
+        )
     )
     # An order has one row per month here, however often it is repeated.
     any_month = Window.partitionBy("order_id")

@@ -22,7 +22,7 @@ def period_rollup(silver: DataFrame) -> DataFrame:
     levels = ("total", "year", "quarter", "month")
     sums = {
         "order_count": F.count("order_id"),
-        "amount": money.total(),
+        "amount": money.order_total(),
         "amounts": F.count("amount"),
         "high_value_rows": F.count_if("is_high_value"),
     }
@@ -68,10 +68,10 @@ def status_mix(silver: DataFrame) -> DataFrame:
     return silver.groupBy(*schemas.MONTH_KEYS).agg(
         F.count("*").alias("row_count"),
         *(
-            money.total_or_zero(where=status == name).alias(f"{name}_amount")
+            money.or_zero(money.order_total(where=status == name)).alias(f"{name}_amount")
             for name in rules.VALID_STATUSES
         ),
-        money.total_or_zero(where=rules.has_invalid_status()).alias("other_amount"),
+        money.or_zero(money.order_total(where=rules.has_invalid_status())).alias("other_amount"),
         money.ratio(F.count_if(status == "cancelled"), F.count_if(rules.is_closed())).alias(
             "cancellation_rate"
         ),
@@ -114,7 +114,7 @@ def rolling_sales(silver: DataFrame, days: int = rules.RECENT_DAYS) -> DataFrame
     per_day = (
         silver.where(F.col("order_date").isNotNull())
         .groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("rows"), money.total().alias("amount"))
+        .agg(F.count("*").alias("rows"), money.order_total().alias("amount"))
     )
     # A customer has at most one row per date here, which bounds the window.
     next_order = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
@@ -125,15 +125,15 @@ def rolling_sales(silver: DataFrame, days: int = rules.RECENT_DAYS) -> DataFrame
         .groupBy("order_date", "covered_days")
         .agg(
             F.sum("rows").alias("rows"),
-            money.total().alias("amount"),
+            money.total("amount").alias("amount"),
             F.count("customer_id").alias("customers"),
         )
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
         .groupBy(F.date_add("order_date", age).alias("report_date"))
         .agg(
-            money.total_or_zero(where=age == 0).alias("day_amount"),
+            money.total_or_zero("amount", where=age == 0).alias("day_amount"),
             F.sum("rows").alias("window_rows"),
-            money.total().alias("window_amount"),
+            money.total("amount").alias("window_amount"),
             F.sum(F.when(age < F.col("covered_days"), F.col("customers")).otherwise(0)).alias(
                 "active_customers"
             ),
@@ -149,7 +149,7 @@ def sales_by_flags(silver: DataFrame) -> DataFrame:
         .agg(
             F.count("order_id").alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            money.total().alias("total_amount"),
+            money.order_total().alias("total_amount"),
         )
         .withColumn("share_of_status", money.ratio("total_amount", status_total))
     )
@@ -161,9 +161,9 @@ def top_customers(silver: DataFrame, count: int = 10) -> DataFrame:
     Ties go to the smaller customer id.
     """
     rows = attributable(silver)
-    months = rows.groupBy(*schemas.MONTH_KEYS).agg(money.total().alias("month_amount"))
+    months = rows.groupBy(*schemas.MONTH_KEYS).agg(money.order_total().alias("month_amount"))
     per_customer = rows.groupBy(*schemas.MONTH_KEYS, "customer_id").agg(
-        F.count("order_id").alias("order_count"), money.total().alias("total_amount")
+        F.count("order_id").alias("order_count"), money.order_total().alias("total_amount")
     )
     # Spark applies the rank limit before the shuffle too, so a month's task sees only candidates.
     by_size = Window.partitionBy(*schemas.MONTH_KEYS).orderBy(F.desc("total_amount"), "customer_id")

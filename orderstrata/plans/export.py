@@ -60,7 +60,7 @@ def _control_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy(*schemas.GOLD_KEYS).agg(
         F.count("*").alias("row_count"),
         F.count("order_id").alias("order_count"),
-        money.total().alias("total_amount"),
+        money.order_total().alias("total_amount"),
         F.max("updated_at").alias("last_updated_at"),
         F.sum(row_hash).alias("checksum"),
     )

@@ -91,7 +91,7 @@ def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*schemas.MONTH_KEYS)
         .agg(
             F.count("*").alias("row_count"),
-            money.total().alias("total_amount"),
+            money.order_total().alias("total_amount"),
             F.count_if("is_high_value").alias("high_value_rows"),
             F.count_if("is_recent_order").alias("recent_rows"),
             F.max("processing_timestamp").alias("processing_timestamp"),

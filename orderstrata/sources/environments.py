@@ -21,6 +21,8 @@ ENVIRONMENTS = ("dev", "test", "prod")
 DEFAULT_ENVIRONMENT = "dev"
 FILE_FORMATS = ("parquet", "orc")
 
+_TEMPORARY_PREFIX = f"tmp_{uuid4().hex[:12]}"
+
 _T = TypeVar("_T", bound=Table)
 
 
@@ -124,7 +126,8 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession, by_month: bool = False) -> "Warehouse":
         """A warehouse in shared scratch space, under names that nothing else uses."""
-        return cls(spark, folders.scratch_folder(spark), f"tmp_{uuid4().hex[:12]}", by_month)
+        prefix = f"{_TEMPORARY_PREFIX}_{uuid4().hex[:12]}"
+        return cls(spark, folders.scratch_folder(spark), prefix, by_month)
 
     def environment(self, name: str = DEFAULT_ENVIRONMENT) -> Environment:
         """The environment of exactly that name. Any other name means dev, so a typo spares prod."""
@@ -139,3 +142,9 @@ class Warehouse:
         """The warehouse's namespaces that the catalog knows, in a column ``namespace``."""
         pattern = "|".join(f"{self.prefix}_{name}" for name in ENVIRONMENTS)
         return self.spark.sql("SHOW SCHEMAS LIKE :pattern", args={"pattern": pattern})
+
+
+def drop_temporary_warehouses(spark: SparkSession) -> None:
+    """Take this process's temporary warehouses out of the catalog, which may outlast it."""
+    for namespace in spark.catalog.listDatabases(f"{_TEMPORARY_PREFIX}_*"):
+        spark.sql("DROP SCHEMA IDENTIFIER(:name) CASCADE", args={"name": namespace.name})

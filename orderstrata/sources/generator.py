@@ -1,13 +1,12 @@
 """Synthetic bronze orders, for filling an environment that has no source and for load tests."""
 
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata import schemas
-from orderstrata.functions import dates, rules
+from orderstrata.functions import dates, money, rules
 
 MAX_AGE_DAYS = 365
 ROWS_PER_TASK = 4_000_000
@@ -35,7 +34,7 @@ def generate_orders(
         F.col("id").alias("order_id"),
         uniform("customer", 1, customers).alias("customer_id"),
         dates.utc_date(F.timestamp_micros(created)).alias("order_date"),
-        (cents * Decimal("0.01")).cast(schemas.AMOUNT).alias("amount"),
+        (cents * money.CENT).cast(schemas.AMOUNT).alias("amount"),
         F.element_at(F.lit(list(rules.VALID_STATUSES)), status).alias("status"),
         F.timestamp_micros(created).alias("created_at"),
         F.timestamp_micros(created + lag).alias("updated_at"),

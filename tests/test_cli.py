@@ -83,3 +83,9 @@ def test_load_and_stream_a_landing_folder(run, tmp_path):
 def test_a_query_result_can_be_written(spark, data_root, tmp_path):
     cli.main(["query", "row_count", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().row_count > 0
+
+
+def test_a_query_leaves_no_namespace_behind(spark, data_root):
+    before = {namespace.name for namespace in spark.catalog.listDatabases()}
+    cli.main(["query", "table_scan", str(data_root / "sf0.001")])
+    assert {namespace.name for namespace in spark.catalog.listDatabases()} <= before

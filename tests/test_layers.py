@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orderstrata import schemas
+from orderstrata.functions import money
 from orderstrata.functions.rules import VALID_STATUSES
 from orderstrata.operators import curation, metrics, quality
 from orderstrata.plans import layers
@@ -92,6 +93,15 @@ def test_rows_without_an_id_are_summed_but_not_counted(silver):
     )
 
 
+def test_sums_of_cents_equal_decimal_sums_over_the_whole_range_of_amounts(spark):
+    largest, number = 10**10 - 1, F.col("id")
+    cents = F.array(number, largest - number, number - largest, F.xxhash64(number) % largest)
+    orders = spark.range(250_000).select(F.explode(cents).alias("cents"))
+    orders = orders.withColumn("amount", (F.col("cents") * money.CENT).cast(schemas.AMOUNT))
+    sums = orders.groupBy(F.col("cents") % 997).agg(money.order_total(), money.total("amount"))
+    assert all(fast == plain for _, fast, plain in sums.collect())
+
+
 def test_customer_metrics(silver):
     assert_same_rows(
         metrics.customer_metrics(silver),

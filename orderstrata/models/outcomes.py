@@ -6,6 +6,8 @@ among them are cut short, and the rest are updated by joins, alternating with th
 walk has ended.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,12 +42,15 @@ def outcome_odds(changes: DataFrame, core_size: int = CORE_STATUSES) -> DataFram
     rest = statuses.where(~F.col("status").isin(core.names))
     moves_of_rest = moves.where(~F.col("from_status").isin(core.names))
     moves_of_core = moves.where(F.col("from_status").isin(core.names))
-    unfinished = 1 - sum(F.col(name) for name in _ODDS) > TOLERANCE
+    under_way, before = 1 - sum(F.col(name) for name in _ODDS), math.inf
     while True:
         rest_odds = materialize(_per_move(_add_up(rest, _endings_through(moves_of_rest, odds))))
         odds = core.solve(_endings_through(moves_of_core, rest_odds)).unionByName(rest_odds)
-        if odds.where(unfinished).isEmpty():
+        (left,) = odds.where(under_way > TOLERANCE).agg(F.sum(under_way)).first()
+        # What is left once it no longer shrinks is rounding error.
+        if left is None or left >= before:
             return odds
+        before = left
 
 
 def _direct_endings(entries: DataFrame) -> DataFrame:

@@ -17,19 +17,24 @@ from orderstrata.sources import generator
 from orderstrata.sources.environments import ENVIRONMENTS, Warehouse
 
 STATUS_THROUGH_LAYERS = """
-    SELECT status,
-           count_if(layer = 'bronze') AS bronze_rows,
-           count_if(layer = 'silver') AS silver_rows,
-           count_if(layer = 'gold') AS gold_rows,
-           CAST(sum(amount) FILTER (WHERE layer = 'bronze') AS DECIMAL(20, 2)) AS bronze_amount,
-           CAST(sum(amount) FILTER (WHERE layer = 'silver') AS DECIMAL(20, 2)) AS silver_amount,
-           CAST(sum(amount) FILTER (WHERE layer = 'gold') AS DECIMAL(20, 2)) AS gold_amount
-    FROM (
-        SELECT 'bronze' AS layer, status, amount FROM IDENTIFIER(:bronze)
-        UNION ALL SELECT 'silver', status, amount FROM IDENTIFIER(:silver)
-        UNION ALL SELECT 'gold', status, total_amount FROM IDENTIFIER(:gold)
+    WITH bronze AS (
+        SELECT status, count(*) AS row_count, sum(amount) AS amount
+        FROM IDENTIFIER(:bronze) GROUP BY status
+    ), silver AS (
+        SELECT status, count(*) AS row_count, sum(amount) AS amount
+        FROM IDENTIFIER(:silver) GROUP BY status
+    ), gold AS (
+        SELECT status, count(*) AS row_count, CAST(sum(total_amount) AS DECIMAL(20, 2)) AS amount
+        FROM IDENTIFIER(:gold) GROUP BY status
     )
-    GROUP BY status
+    SELECT status,
+           bronze.row_count AS bronze_rows,
+           coalesce(silver.row_count, 0) AS silver_rows,
+           coalesce(gold.row_count, 0) AS gold_rows,
+           bronze.amount AS bronze_amount,
+           silver.amount AS silver_amount,
+           gold.amount AS gold_amount
+    FROM bronze LEFT JOIN silver USING (status) LEFT JOIN gold USING (status)
 """
 
 

@@ -1,7 +1,7 @@
 """What each customer will do in the next 90 days: whether they order again, and what they spend.
 
-Both models learn by stepping back in time: they describe the customers as they stood on earlier
-days, and take what followed as the answer. Rows dated on or after the cut-off are never used.
+Both models learn by stepping back in time: they take ``snapshots`` of the customers as they stood
+on ``training_days``, with what followed as the answer. They score the snapshots of a later cut-off.
 """
 
 from datetime import date, timedelta
@@ -29,6 +29,11 @@ MAX_USUAL_AMOUNT = 5 * rules.MAX_AMOUNT
 MAX_PEAK_DAYS = 5
 
 
+def training_days(cutoff: date) -> list[date]:
+    """Earlier cut-offs whose horizons end before ``cutoff``, so that no later row is learned."""
+    return [cutoff - timedelta(days=days) for days in LOOK_BACK_DAYS]
+
+
 def snapshots(sales: DataFrame, *cutoffs: date) -> DataFrame:
     """Per cut-off and customer with earlier rows: their history, and the horizon that followed."""
     age, rows = F.datediff("cutoff", "order_date"), F.col("rows")
@@ -70,42 +75,36 @@ def _customer_days(sales: DataFrame) -> DataFrame:
     )
 
 
-def train_repeat_purchase(sales: DataFrame, cutoff: date, folder: str) -> None:
-    """Learn, from the rows before ``cutoff``, who orders again within the horizon."""
-    examples = _examples(sales, cutoff).withColumns(
+def train_repeat_purchase(earlier: DataFrame, folder: str) -> None:
+    """Learn from ``earlier`` snapshots who orders again within the horizon."""
+    examples = earlier.withColumns(
         {"label": (F.col("actual_rows") > 0).cast("double"), "weight": F.lit(1.0)}
     )
     regression.fit(examples, _repeat_features(), "binomial", folder)
 
 
-def score_repeat_purchase(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
-    """The ``snapshots`` at ``cutoff`` with each customer's ``repeat_probability``."""
-    customers = snapshots(sales, cutoff)
+def score_repeat_purchase(customers: DataFrame, folder: str) -> DataFrame:
+    """Add ``repeat_probability`` to the snapshots of ``customers``."""
     return regression.predict(customers, _repeat_features(), folder, "repeat_probability")
 
 
-def train_value_forecast(sales: DataFrame, cutoff: date, folder: str) -> None:
-    """Learn, from the rows before ``cutoff``, how much of their pace customers keep up."""
+def train_value_forecast(earlier: DataFrame, folder: str) -> None:
+    """Learn from ``earlier`` snapshots how much of their pace customers keep up."""
     pace = _pace()
     discount = F.least(MAX_EXAMPLE_WEIGHT / F.greatest(pace, "actual_rows"), F.lit(1))
-    examples = _examples(sales, cutoff).withColumns(
+    examples = earlier.withColumns(
         {"label": F.col("actual_rows") / pace, "weight": pace * discount}
     )
     regression.fit(examples, _loyalty_features(), "poisson", folder)
 
 
-def score_value_forecast(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
-    """The ``snapshots`` at ``cutoff`` with ``predicted_value``: expected orders x usual amount."""
-    scored = regression.predict(snapshots(sales, cutoff), _loyalty_features(), folder, "pace_kept")
+def score_value_forecast(customers: DataFrame, folder: str) -> DataFrame:
+    """Add ``predicted_value``, expected orders x usual amount, to snapshots of ``customers``."""
+    scored = regression.predict(customers, _loyalty_features(), folder, "pace_kept")
     expected_orders = _pace() * F.col("pace_kept")
     return scored.withColumn("predicted_value", expected_orders * F.col("usual_amount"))
 
 
-def _examples(sales: DataFrame, cutoff: date) -> DataFrame:
-    history = sales.where(F.col("order_date") < cutoff)
-    return snapshots(history, *(cutoff - timedelta(days=days) for days in LOOK_BACK_DAYS))
-
-
 def _whole_days_since(day: str) -> Column:
     """Up to the cut-off; at most four years, beyond which a date is more likely wrong than old."""
     return F.least(F.datediff("cutoff", day) - 1, F.lit(4 * 365))

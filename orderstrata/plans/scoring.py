@@ -27,8 +27,19 @@ class NotTrainedError(Exception):
     """The environment has no model of that name yet."""
 
 
-def _from_run_date(step: Callable) -> Callable:
-    return lambda silver, as_of, folder: step(silver, dates.run_date(as_of), folder)
+def _outlook(
+    learn: Callable[[DataFrame, str], None], predict: Callable[[DataFrame, str], DataFrame]
+) -> Model:
+    """A model of what customers will do from the run date on."""
+
+    def train_on(silver: DataFrame, as_of: datetime, folder: str) -> None:
+        days = customer_outlook.training_days(dates.run_date(as_of))
+        learn(customer_outlook.snapshots(silver, *days), folder)
+
+    def score_on(silver: DataFrame, as_of: datetime, folder: str) -> DataFrame:
+        return predict(customer_outlook.snapshots(silver, dates.run_date(as_of)), folder)
+
+    return Model(train_on, score_on)
 
 
 def _train_segments(silver: DataFrame, as_of: datetime, folder: str) -> None:
@@ -48,13 +59,11 @@ MODELS = {
         lambda silver, _, folder: cancellation.train(silver, folder),
         lambda silver, _, folder: cancellation.score(silver.where(rules.is_open()), folder),
     ),
-    "repeat_purchase": Model(
-        _from_run_date(customer_outlook.train_repeat_purchase),
-        _from_run_date(customer_outlook.score_repeat_purchase),
+    "repeat_purchase": _outlook(
+        customer_outlook.train_repeat_purchase, customer_outlook.score_repeat_purchase
     ),
-    "customer_value": Model(
-        _from_run_date(customer_outlook.train_value_forecast),
-        _from_run_date(customer_outlook.score_value_forecast),
+    "customer_value": _outlook(
+        customer_outlook.train_value_forecast, customer_outlook.score_value_forecast
     ),
     "anomalies": Model(
         lambda silver, _, folder: anomalies.train(_traits(silver), folder),

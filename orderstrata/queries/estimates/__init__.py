@@ -53,9 +53,10 @@ def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of ordering again within 90 days, and whether they did."""
-    silver, model = Snapshot(spark, data_dir).silver, _model_folder(spark)
-    customer_outlook.train_repeat_purchase(silver, HELD_OUT_QUARTER.date(), model)
-    return customer_outlook.score_repeat_purchase(silver, HELD_OUT_QUARTER.date(), model).select(
+    counts = _snapshots(spark, data_dir).drop("usual_amount", "previous_value", "actual_value")
+    (earlier, customers), model = _split_off_held_out(counts), _model_folder(spark)
+    customer_outlook.train_repeat_purchase(earlier, model)
+    return customer_outlook.score_repeat_purchase(customers, model).select(
         "customer_id",
         "history_rows",
         "last_order_date",
@@ -66,9 +67,10 @@ def repeat_purchase_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer spent in the last 90 days, is expected to in the next, and then did."""
-    silver, model = Snapshot(spark, data_dir).silver, _model_folder(spark)
-    customer_outlook.train_value_forecast(silver, HELD_OUT_QUARTER.date(), model)
-    return customer_outlook.score_value_forecast(silver, HELD_OUT_QUARTER.date(), model).select(
+    earlier, customers = _split_off_held_out(_snapshots(spark, data_dir))
+    model = _model_folder(spark)
+    customer_outlook.train_value_forecast(earlier, model)
+    return customer_outlook.score_value_forecast(customers, model).select(
         "customer_id", "previous_value", "actual_value", "predicted_value"
     )
 
@@ -87,5 +89,16 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score(described, model)
 
 
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver, cutoff = Snapshot(spark, data_dir).silver, HELD_OUT_QUARTER.date()
+    return customer_outlook.snapshots(silver, *customer_outlook.training_days(cutoff), cutoff)
+
+
+def _split_off_held_out(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The snapshots to learn from and those to score, from one pass over the orders."""
+    both, is_held_out = materialize(snapshots), F.col("cutoff") == HELD_OUT_QUARTER.date()
+    return both.where(~is_held_out), both.where(is_held_out)
+
+
 def _model_folder(spark: SparkSession) -> str:
     return f"{scratch_folder(spark)}/model"

@@ -48,11 +48,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Could not create {folder}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make ``text`` the contents of one small file."""
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Make ``contents`` the contents of one small file."""
     file_system, hadoop_path = _resolve(spark, path)
     with closing(file_system.create(hadoop_path, True)) as stream:
-        stream.write(text.encode())
+        stream.write(contents)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the contents of one small file."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -26,6 +26,7 @@ from orderstrata.llm.components import connected_components
 from orderstrata.llm.documents import attach, document_key, unused_name, with_fields
 from orderstrata.llm.minhash import CirculantMinHash
 from orderstrata.llm.workers import array_function, map_batches, text_function
+from orderstrata.operators.presence import split_by_presence
 from orderstrata.sources.folders import materialize
 
 # In a pass with effort n, a document proposes n partners from the blocks less than n from its own.
@@ -131,7 +132,8 @@ def _suspects(texts: DataFrame, originals: DataFrame, shingle_words: int) -> Dat
         "size long, bitmap binary",
         F.col("text"),
     )
-    return materialize(with_fields(texts.select("doc_id", "text").join(buckets, "doc_id"), bitmap))
+    wanted, _ = split_by_presence(texts.select("doc_id", "text"), buckets, "doc_id")
+    return materialize(with_fields(wanted.join(buckets, "doc_id"), bitmap))
 
 
 def _link_all(suspects: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:

@@ -189,6 +189,8 @@ def _tiles(members: DataFrame, layouts: DataFrame, effort: int) -> DataFrame:
     return (
         members.join(layouts, "bucket")
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "bucket"), spread))
+        # Left to itself, Spark would keep each bucket in the task that joined it.
+        .repartition("bucket", "block")
         .groupBy("bucket", "blocks", "mixed_blocks", "block")
         .agg(F.collect_list(member).alias("members"))
         .withColumn("other", F.explode(F.when(first <= last, F.sequence(first, last))))

@@ -16,40 +16,34 @@ EDGES_AT_ONCE = 500_000
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it can reach, for all nodes but the roots.
 
-    ``links`` has two columns of non-null longs. Each pass turns the edges within a task into stars
-    and then moves every edge on to its root's own root, so the passes grow with the logarithm of
-    the longest path. Edges are dealt out by their larger end: a star of any size stays spread over
-    all tasks, and a node gets at most one edge from each stretch of the previous pass.
+    ``links`` has two columns of non-null longs. Each pass turns the edges within a task into stars,
+    links the roots that claim the same node, and moves every edge on to its root's own root. The
+    passes grow with the logarithm of the longest path. Edges are grouped by their larger end, so a
+    star of any size stays spread over all tasks, and a node gets at most one root per stretch.
     """
     edges = links.toDF("node", "root")
     while True:
-        stars = materialize(map_batches(edges, _as_stars, "node long, root long"))
-        roots = materialize(
-            stars.groupBy("node").agg(
-                F.min("root").alias("root"), (F.min("root") != F.max("root")).alias("forked")
-            )
-        )
-        onward = roots.select(F.col("node").alias("root"), F.col("root").alias("onward"))
-        if roots.where("forked").isEmpty() and roots.join(onward, "root", "left_semi").count() == 0:
-            return roots.select("node", "root")
-        edges = (
-            stars.join(onward, "root", "left")
-            .select("node", F.coalesce("onward", "root").alias("root"))
-            .repartition("node")
-            .sortWithinPartitions("node")
+        stars = map_batches(edges, _as_stars, "node long, root long")
+        claims = materialize(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
+        claims = claims.withColumn("root", F.array_min("roots"))
+        onward = claims.select(F.col("node").alias("root"), F.col("root").alias("onward"))
+        is_forest = claims.where(F.size("roots") > 1).count() == 0
+        if is_forest and claims.join(onward, "root", "left_semi").count() == 0:
+            return claims.select("node", "root")
+        losers = F.array_append(F.array_remove("roots", F.col("root")), F.col("node"))
+        edges = claims.join(onward, "root", "left").select(
+            F.explode(losers).alias("node"), F.coalesce("onward", "root").alias("root")
         )
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Contract a partition stretch by stretch, keeping a node's edges together where they fit."""
+    """Contract a partition in stretches of about ``EDGES_AT_ONCE`` edges."""
     waiting = np.zeros((2, 0), np.int64)
     for batch in batches:
         waiting = np.hstack([waiting, [batch["node"].to_numpy(), batch["root"].to_numpy()]])
         if waiting.shape[1] >= EDGES_AT_ONCE:
-            changes = np.flatnonzero(np.diff(waiting[0])) + 1
-            cut = changes[-1] if len(changes) else waiting.shape[1]
-            yield _contract(waiting[:, :cut])
-            waiting = waiting[:, cut:]
+            yield _contract(waiting)
+            waiting = waiting[:, :0]
     yield _contract(waiting)
 
 

@@ -138,7 +138,7 @@ def _suspects(texts: DataFrame, originals: DataFrame, shingle_words: int) -> Dat
 
 def _link_all(suspects: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that ``copies`` and all confirmed links between ``suspects`` make."""
-    groups, effort = connected_components(copies), FIRST_EFFORT
+    groups, effort = copies.toDF("node", "root").limit(0), FIRST_EFFORT
     while True:
         members = suspects.join(groups, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id",
@@ -148,14 +148,15 @@ def _link_all(suspects: DataFrame, copies: DataFrame, similarity: Similarity) ->
             F.explode("buckets").alias("bucket"),
         )
         layouts = materialize(_layouts(members, similarity.block_size))
-        if layouts.isEmpty():
-            return groups
-        proposals = materialize(_proposals(_tiles(members, layouts, effort), effort, similarity))
-        links = materialize(_confirmed(proposals, suspects, similarity))
-        if not links.isEmpty():
+        proposals = _proposals(_tiles(members, layouts, effort), effort, similarity)
+        verified = materialize(_verify(proposals, suspects, similarity))
+        links = verified.where("similar").select("group", "partner_group")
+        if effort == FIRST_EFFORT:
+            groups = connected_components(links.union(copies))
+        elif links.count():
             groups = connected_components(links.union(groups))
-        all_blocks_met = layouts.where(F.col("blocks") > effort).isEmpty()
-        if all_blocks_met and proposals.where(F.col("choice") == effort).isEmpty():
+        all_blocks_met = layouts.where(F.col("blocks") > effort).count() == 0
+        if all_blocks_met and verified.where(F.col("choice") == effort).count() == 0:
             return groups
         effort *= EFFORT_GROWTH
 
@@ -255,8 +256,8 @@ def _closest_partners(tile: pa.StructArray, effort: int, min_percent: int) -> It
             yield ids[at], groups[at], ids[other], groups[other], distances[choice]
 
 
-def _confirmed(proposals: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The two groups of every proposal whose texts are really similar."""
+def _verify(proposals: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups and ``choice`` of every proposal, and whether its texts are ``similar``."""
     shingle_words, min_percent = similarity.shingle_words, similarity.min_percent
 
     def verify(pairs: pa.StructArray) -> pa.Array:
@@ -270,4 +271,4 @@ def _confirmed(proposals: DataFrame, suspects: DataFrame, similarity: Similarity
     texts = suspects.where("size > 0").select("doc_id", F.make_valid_utf8("text").alias("text"))
     pairs = proposals.join(texts, "doc_id").join(texts.toDF("partner", "partner_text"), "partner")
     similar = array_function(verify, "boolean", F.struct("text", "partner_text"))
-    return pairs.withColumn("similar", similar).where("similar").select("group", "partner_group")
+    return pairs.select("group", "partner_group", "choice", similar.alias("similar"))

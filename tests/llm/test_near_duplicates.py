@@ -60,8 +60,8 @@ def test_a_large_partition_is_contracted_in_stretches(monkeypatch):
     monkeypatch.setattr(components, "EDGES_AT_ONCE", 3)
     edges = pa.table({"node": [5, 6, 6, 6, 7, 8], "root": [1, 4, 3, 2, 0, 7]})
     stretches = [part.to_pydict() for part in components._as_stars(edges.to_batches(3))]
-    assert stretches[0] == {"node": [5], "root": [1]}
-    assert stretches[1] == {"node": [3, 4, 6, 7], "root": [2, 2, 2, 0]}
+    assert stretches[0] == {"node": [4, 5, 6], "root": [3, 1, 3]}
+    assert stretches[1] == {"node": [6, 7, 8], "root": [2, 0, 0]}
 
 
 def test_thresholds_chains_and_odd_texts(spark):

@@ -23,16 +23,21 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return _unpack(rows.withColumn(holder, struct), holder)
 
 
-def attach(rows: DataFrame, facts: DataFrame, key: Column) -> DataFrame:
+def attach(rows: DataFrame, facts: DataFrame, key: Column, distinct: bool = False) -> DataFrame:
     """Add the columns of ``facts`` to the rows whose ``key`` is their ``doc``; null elsewhere.
 
-    The facts, at most one row per ``doc``, are stored first. Spark then broadcasts them if they are
-    small, and otherwise splits the partitions of the join that a repeated row has made large.
+    There is at most one fact per ``doc``. Facts grow with the corpus but are far smaller than
+    texts, so each task hashes its share of them and no text is sorted. They are stored first, which
+    lets Spark split a partition that a repeated row has made large. With ``distinct``, rows with
+    the same key come out once.
     """
     row_key, fact_key, holder = unused_name(), unused_name(), unused_name()
     fields = F.struct(*facts.drop("doc").columns)
     stored = materialize(facts).select(F.col("doc").alias(fact_key), fields.alias(holder))
-    joined = rows.withColumn(row_key, key).join(stored, F.col(row_key) == F.col(fact_key), "left")
+    keyed = rows.withColumn(row_key, key)
+    joined = (keyed.dropDuplicates([row_key]) if distinct else keyed).join(
+        stored.hint("shuffle_hash"), F.col(row_key) == F.col(fact_key), "left"
+    )
     return _unpack(joined.drop(row_key, fact_key), holder)
 
 

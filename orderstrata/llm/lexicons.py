@@ -15,6 +15,7 @@ from orderstrata.llm.workers import blocks
 STEM_LETTERS = (4, 5, 6)
 # A learned term must be this many times as common in positive examples as in negative ones.
 MIN_ODDS_RATIO = 20
+BLOCKS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,8 @@ def _tally_words(examples: pa.Array, labels: np.ndarray) -> pa.Table:
         held, label = pairs & 0xFFFFFFFF, labels[first + (pairs >> 32)]
         sums = [distinct, np.bincount(held, label), np.bincount(held, 1 - label)]
         tables.append(pa.table(sums, schema=columns))
+        if len(tables) > BLOCKS_AT_ONCE:
+            tables = [_sum_by_term(pa.concat_tables(tables)).select(columns.names)]
         first += len(block)
     return _sum_by_term(pa.concat_tables(tables))
 

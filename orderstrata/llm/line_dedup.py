@@ -110,6 +110,8 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
     )
     return materialize(
         lines.join(census, "line")
+        # Grouping in place would keep Spark from splitting the join's partition of a common line.
+        .repartition("doc", "line")
         .groupBy("doc", "size", "line", "chars", "first", "texts")
         .agg(F.collect_set(F.struct("rank", "number")).alias("places"))
     )

@@ -75,8 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows that ``with_near_duplicates`` keeps, unchanged. A repeated row stays once."""
     kept = unused_name()
     verdicts = _verdicts(docs, similarity).select("doc", F.col("kept").alias(kept))
-    survivors = attach(docs, verdicts, document_key()).where(F.col(kept)).drop(kept)
-    return survivors.dropDuplicates(["doc_id", "text"])
+    return attach(docs, verdicts, document_key(), distinct=True).where(F.col(kept)).drop(kept)
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -58,22 +58,21 @@ class ChunkEncoder:
 
     def count(self, texts: Texts) -> pa.Array:
         """The tokens of each text that is a single chunk."""
-        return pa.array([len(self._encode(text)) for text in texts.strings.to_pylist()], pa.int64())
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        # One text at a time, as the library would otherwise use the cores of other tasks.
+        return pa.array([len(encode([text])[0]) for text in texts.strings.to_pylist()], pa.int64())
 
     def encode_chunks(self, chunks: Texts, overlap: int) -> pa.Array:
         """The tokens of each chunk, and the boundaries in its first and last ``overlap``."""
         encoded = []
         for chunk in chunks.strings.to_pylist():
-            encoding = self._encode(chunk)
+            encoding = self._tokenizer.encode(chunk, add_special_tokens=False)
             tokens = range(1, len(encoding))
             head = self._boundaries(encoding, tokens, 0, overlap)
             tail = self._boundaries(encoding, reversed(tokens), len(chunk) - overlap, overlap)
             encoded.append((len(encoding), list(head), list(tail)))
         return pa.array(encoded, _ENCODED)
 
-    def _encode(self, text: str) -> Encoding:
-        return self._tokenizer.encode(text, add_special_tokens=False)
-
     def _boundaries(
         self, encoding: Encoding, tokens: Iterable[int], start: int, overlap: int
     ) -> Iterator[tuple[int, int]]:

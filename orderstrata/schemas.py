@@ -72,6 +72,18 @@ CUSTOMER_METRICS = schema_of(
     customer_tenure_days=IntegerType(),
 )
 
+# What one month adds to a customer's metrics.
+CUSTOMER_MONTHS = schema_of(
+    customer_id=LongType(),
+    order_year=IntegerType(),
+    order_month=IntegerType(),
+    row_count=LongType(),
+    order_count=LongType(),
+    total_amount=TOTAL,
+    first_order_date=DateType(),
+    last_order_date=DateType(),
+)
+
 # One entry of the change log: the whole order after an insert or update, or a delete.
 CHANGES = schema_of(
     schema_of(change_id=LongType(), op=StringType()),

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import TypeVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,10 @@ _TEMPORARY_PREFIX = f"tmp_{uuid4().hex[:12]}"
 _T = TypeVar("_T", bound=Table)
 
 
+class NamespaceMismatchError(Exception):
+    """A namespace of the same name belongs to another storage root."""
+
+
 @dataclass(frozen=True)
 class Environment:
     """The tables of one environment. Jobs take one of these and touch nothing outside it.
@@ -62,8 +67,11 @@ class Environment:
         return self.bronze, self.silver, self.gold
 
     def create_namespace(self) -> bool:
-        """Create the namespace at its storage root, and return true, unless it exists."""
+        """Create the namespace at its storage root, and return true, unless it exists there."""
         if self.spark.catalog.databaseExists(self.namespace):
+            root = unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
+            if folders.absolute(self.spark, root) != self.folder:
+                raise NamespaceMismatchError(f"{self.namespace} is at {root}, not {self.folder}")
             return False
         self.spark.sql(
             "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :folder",
@@ -91,14 +99,21 @@ class Environment:
         """A further table of this environment that is replaced as a whole."""
         return self._declare(Table, name, schema)
 
+    def monthly_table(self, name: str, schema: StructType) -> MonthlyTable:
+        """A further table of this environment whose months can be replaced separately."""
+        return self._declare(MonthlyTable, name, schema)
+
     def batch_table(self, name: str, schema: StructType) -> BatchTable:
         """A further table of this environment that grows batch by batch."""
         return self._declare(BatchTable, name, schema)
 
-    def upsert_table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
+    def upsert_table(
+        self, name: str, schema: StructType, keys: Sequence[str], clustered: bool = False
+    ) -> UpsertTable:
         """A further table of this environment that is updated by key."""
         log_schema = schemas.schema_of(schema, **{DELETED: BooleanType()})
-        return UpsertTable(name, keys, self.batch_table(f"{name}_log", log_schema))
+        batches = self.batch_table(f"{name}_log", log_schema)
+        return UpsertTable(name, keys, batches, clustered=clustered)
 
     def _layer(self, name: str, schema: StructType) -> Table:
         return self._declare(MonthlyTable if self.by_month else Table, name, schema)

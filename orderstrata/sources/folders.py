@@ -41,6 +41,19 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders below ``folder`` that Spark's readers pass over for their names."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    hidden = []
+    for entry in file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else ():
+        name = entry.getPath().getName()
+        if name.startswith(".") or (name.startswith("_") and "=" not in name):
+            hidden.append(name)
+        elif entry.isDirectory():
+            hidden += [f"{name}/{inner}" for inner in hidden_entries(spark, f"{folder}/{name}")]
+    return sorted(hidden)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if absent."""
     file_system, hadoop_path = _resolve(spark, folder)

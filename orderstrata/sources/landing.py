@@ -1,14 +1,16 @@
 """Landing folders: text files of orders, read as ``line_id``, ``file_name`` and ``raw_line``.
 
-A folder holds either plain files as the source wrote them, whose lines have no id, or *numbered*
-files restored from the line archive. There each original file is a sub-folder, so that many tasks
-can write it, and each line begins with its archive id and a tab.
+A folder holds either plain files as the source wrote them, or *numbered* files restored from the
+line archive. There each original file is a sub-folder, so that many tasks can write it, and each
+line begins with its archive id and a tab.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from orderstrata.sources import folders
+
 # Keeps an archived text on one line of a numbered file, whatever it contains.
 _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 
@@ -16,7 +18,7 @@ _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 def read_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, numbered: bool = False
 ) -> DataFrame:
-    """The lines of all files in ``folder``. ``reader`` decides between a batch and a stream."""
+    """The lines of all files in ``folder``, as a batch or a stream. Plain lines have no id."""
     lines = reader.option("recursiveFileLookup", True).text(folder)
     if not numbered:
         return lines.select(
@@ -36,6 +38,35 @@ def read_lines(
     )
 
 
+def read_counted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the plain files in ``folder``, with their numbers in the file as ids.
+
+    Lines are counted within each block that a task reads, so a large file stays spread out.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    placed = folders.materialize(
+        lines.select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("place"),
+            _percent_decode(F.col("_metadata.file_name")).alias("file_name"),
+            F.col("value").alias("raw_line"),
+        )
+    )
+    block = ["file_path", "file_block_start"]
+    through_block = F.sum(F.count("*")).over(Window.partitionBy(block[0]).orderBy(block[1]))
+    shifts = placed.groupBy(block).agg((through_block - F.max("place")).alias("shift"))
+    return placed.join(shifts, block).select(
+        (F.col("place") + F.col("shift")).alias("line_id"), "file_name", "raw_line"
+    )
+
+
+def skipped_files(spark: SparkSession, folder: str) -> list[str]:
+    """What has landed but is not read, since its name begins with a dot or an underscore."""
+    hidden = folders.hidden_entries(spark, folder)
+    return [name for name in hidden if not name.endswith(("_SUCCESS", ".crc"))]
+
+
 def restore_lines(archive: DataFrame, folder: str) -> None:
     """Add archived lines to a landing folder as numbered files, to have them loaded again."""
     text = F.col("raw_line")

@@ -1,8 +1,9 @@
 """Named tables whose contents are replaced without ever being half written.
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a failed run loses
-the table. Here every write goes to a new folder, and only when it has succeeded does the catalog
-entry move there. Readers see the old rows until then, and a failed write changes nothing.
+the table. Here every write goes to a new folder and is committed by its marker. One statement then
+switches the catalog's readers from all the old rows to all the new ones. Should that statement
+fail, ``create`` makes up for it before the table is next worked on.
 
 No file is ever deleted: running queries may still be reading a superseded folder. ``versions``
 tells a retention job which to expire, and a new catalog which to use.
@@ -20,7 +21,10 @@ from pyspark.sql.types import StructType
 
 from orderstrata.functions import dates
 from orderstrata.sources import folders
-from orderstrata.sources.versions import Versions
+from orderstrata.sources.versions import DROPPED, Versions
+
+# In a batch that is sorted by a key, a lookup reads only the Parquet pages that can hold the key.
+PAGE_ROWS = 2048
 
 
 class TableMismatchError(Exception):
@@ -78,23 +82,19 @@ class Table:
     def create(self) -> bool:
         """Declare the table and return true; or check the one in the catalog and return false.
 
-        A new table is empty. One that was written under another catalog comes back with its rows.
+        A new table is empty. Otherwise the catalog afterwards shows the last committed write, even
+        if that was made under another catalog or broke off right after its commit.
         """
-        declared = [(field.name, field.dataType.simpleString()) for field in self.schema]
-        if self.partition_column:
-            declared.append((self.partition_column, "bigint"))
-        if self.spark.catalog.tableExists(self.full_name):
-            found = (self.spark.table(self.full_name).dtypes, self._declared_format())
-            if found != (declared, self.file_format):
+        is_new = not self.spark.catalog.tableExists(self.full_name)
+        if is_new:
+            self._declare(self._last_commit())
+        else:
+            entry = self._entry()
+            found = (self.spark.table(self.full_name).dtypes, entry.get("provider"))
+            if found != (self._columns, self.file_format):
                 raise TableMismatchError(f"{self.full_name} is declared as {found}")
-            return False
-        stored = self.versions.in_force()
-        if stored and not stored[-1].endswith(self._layout):
-            raise TableMismatchError(f"{self.full_name} is stored as {stored[-1]}")
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in declared)
-        definition = f"{self.full_name} ({columns}) USING {self.file_format}"
-        self._declare(f"CREATE TABLE IF NOT EXISTS {definition}", stored)
-        return True
+            self._catch_up(entry)
+        return is_new
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -104,29 +104,56 @@ class Table:
         """Make ``rows`` the table's contents. They may be derived from the table itself."""
         version = self._begin_write()
         conform(rows, self.schema).write.save(version, self.file_format)
-        self._alter("SET LOCATION :folder", folder=version)
         self.versions.mark(version)
+        self._switch(version)
 
     @property
     def _layout(self) -> str:
         """Ends the name of every version, so that none is ever read in another layout."""
         return f".{self.partition_column or 'whole'}.{self.file_format}"
 
-    def _declared_format(self) -> str | None:
-        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()
-        return json.loads(description.json_metadata).get("provider")
+    @property
+    def _columns(self) -> list[tuple[str, str]]:
+        declared = [(field.name, field.dataType.simpleString()) for field in self.schema]
+        return declared + [(self.partition_column, "bigint")] * bool(self.partition_column)
+
+    def _definition(self, name: str) -> str:
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in self._columns)
+        return f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {self.file_format}"
 
-    def _declare(self, statement: str, stored: list[str]) -> None:
-        folder = stored[-1] if stored else self.versions.new(self._layout)
+    def _last_commit(self) -> str | None:
+        version = self.versions.newest()
+        if version and not version.endswith(self._layout):
+            raise TableMismatchError(f"{self.full_name} is stored as {version}")
+        return version
+
+    def _entry(self) -> dict:
+        """What the catalog says of the table that readers get."""
+        return self._describe(self.full_name)
+
+    def _describe(self, name: str) -> dict:
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+        return json.loads(description.json_metadata)
+
+    def _declare(self, version: str | None) -> None:
+        folder = version or self.versions.new(self._layout)
         folders.make_folder(self.spark, folder)
-        self.spark.sql(f"{statement} LOCATION :folder", args={"folder": folder})
+        self._execute(f"{self._definition(self.full_name)} LOCATION :folder", folder=folder)
+
+    def _catch_up(self, entry: dict) -> None:
+        shown = entry.get("comment") or entry["location"]
+        if (version := self._last_commit()) and _last_part(version) != _last_part(shown):
+            self._switch(version)
+
+    def _switch(self, version: str) -> None:
+        self._execute(f"ALTER TABLE {self.full_name} SET LOCATION :folder", folder=version)
 
     def _begin_write(self) -> str:
         self.create()
         return self.versions.new(self._layout)
 
-    def _alter(self, clause: str, **values: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.full_name} {clause}", args=values)
+    def _execute(self, statement: str, **values: str) -> None:
+        self.spark.sql(statement, args=values)
 
 
 class PartitionedTable(Table):
@@ -135,11 +162,6 @@ class PartitionedTable(Table):
     The partition column follows the declared ones, and ``read`` leaves it out.
     """
 
-    def partitions(self) -> list[int]:
-        """The numbers of the stored partitions, ascending."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
-        return sorted(_partition_number(row.partition) for row in listed)
-
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows of the given partitions, or of all. Other partitions are not opened."""
         rows = self.spark.table(self.full_name)
@@ -147,37 +169,25 @@ class PartitionedTable(Table):
             rows = rows.where(F.col(self.partition_column).isin(list(partitions)))
         return rows.drop(self.partition_column)
 
-    def _declare(self, statement: str, stored: list[str]) -> None:
-        found = self.versions.partitions() if stored else {}
+    def _declare_as(self, name: str, version: str | None) -> None:
+        """Declare a table ``name`` over the partitions in force, noting their ``version``."""
+        found = self.versions.partitions() if version else {}
         folders.make_folder(self.spark, self.folder)
-        self.spark.sql(
-            f"{statement} PARTITIONED BY ({self.partition_column}) LOCATION :folder",
-            args={"folder": self.folder},
+        self._execute(
+            f"{self._definition(name)} PARTITIONED BY ({self.partition_column})"
+            " LOCATION :folder COMMENT :version",
+            folder=self.folder,
+            version=_last_part(version or "empty"),
         )
-        self._add({_partition_number(name): version for name, version in found.items()})
-
-    def _publish(self, version: str, written: set[int], replaces_all: bool) -> None:
-        """Point the ``written`` partitions at ``version``, and maybe drop all the others."""
-        stored = set(self.partitions())
-        self._add(dict.fromkeys(written - stored, version))
-        for number in sorted(written & stored):
-            self._move(number, version)
-        if replaces_all and (others := sorted(stored - written)):
-            # The table is external, so their files stay.
-            self._alter(f"DROP {', '.join(map(self._clause, others))}")
-        self.versions.mark(version, replaces_all)
-
-    def _add(self, versions: Mapping[int, str]) -> None:
+        self._add(name, {_partition_number(folder): place for folder, place in found.items()})
+
+    def _add(self, name: str, versions: Mapping[int, str]) -> None:
         """Declare partitions, each in its version, unless they exist."""
         if versions:
             keys = {number: f"folder{index}" for index, number in enumerate(versions)}
             clauses = " ".join(f"{self._clause(n)} LOCATION :{key}" for n, key in keys.items())
             locations = {key: self._subfolder(versions[n], n) for n, key in keys.items()}
-            self._alter(f"ADD IF NOT EXISTS {clauses}", **locations)
-
-    def _move(self, number: int, version: str) -> None:
-        folder = self._subfolder(version, number)
-        self._alter(f"{self._clause(number)} SET LOCATION :folder", folder=folder)
+            self._execute(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}", **locations)
 
     def _subfolder(self, version: str, number: int) -> str:
         return f"{version}/{self.partition_column}={number:d}"
@@ -187,7 +197,11 @@ class PartitionedTable(Table):
 
 
 class MonthlyTable(PartitionedTable):
-    """A table with one partition per order month, numbered as by ``dates.year_month``."""
+    """A table with one partition per order month, numbered as by ``dates.year_month``.
+
+    A catalog moves only one partition per statement. So the name belongs to a view, over one of two
+    tables that take turns: the idle one is declared anew, and then the view is switched to it.
+    """
 
     partition_column = "year_month"
 
@@ -195,7 +209,7 @@ class MonthlyTable(PartitionedTable):
         """Make ``rows`` the contents of ``months``, or of the whole table.
 
         A listed month without new rows becomes empty. The files of other months are not touched.
-        All months are written before the first is published, but the catalog moves them one by one.
+        Readers get either none of the new months or all of them.
         """
         if "order_date" in self.schema.names:
             month = dates.order_year_month()
@@ -215,7 +229,32 @@ class MonthlyTable(PartitionedTable):
             raise ValueError(f"Rows of {sorted(strays)} lie outside the months to replace")
         for emptied in replaced - written:
             folders.make_folder(self.spark, self._subfolder(version, emptied))
-        self._publish(version, replaced, replaces_all=months is None)
+        self.versions.mark(version, replaces_all=months is None)
+        self._switch(version)
+
+    @property
+    def _turns(self) -> tuple[str, str]:
+        return f"{self.full_name}_months_a", f"{self.full_name}_months_b"
+
+    def _viewed(self) -> str:
+        """The table behind the view; or the name itself, if that is not such a view."""
+        source = self._describe(self.full_name).get("view_text", "").rpartition(" ")[2]
+        return source if source in self._turns else self.full_name
+
+    def _entry(self) -> dict:
+        return self._describe(self._viewed())
+
+    def _declare(self, version: str | None) -> None:
+        self._point_view("CREATE VIEW IF NOT EXISTS", self._turns[0], version)
+
+    def _switch(self, version: str) -> None:
+        self._point_view("ALTER VIEW", self._turns[self._viewed() == self._turns[0]], version)
+
+    def _point_view(self, command: str, table: str, version: str | None) -> None:
+        # The table is external, so its files stay.
+        self._execute(f"DROP TABLE IF EXISTS {table}")
+        self._declare_as(table, version)
+        self._execute(f"{command} {self.full_name} AS SELECT * FROM {table}")
 
 
 class BatchTable(PartitionedTable):
@@ -223,23 +262,52 @@ class BatchTable(PartitionedTable):
 
     partition_column = "batch_id"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as batch ``batch_id``."""
+    def partitions(self) -> list[int]:
+        """The numbers of the stored batches, ascending."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
+        return sorted(_partition_number(row.partition) for row in listed)
+
+    def append(self, rows: DataFrame, batch_id: int, instead_of: Collection[int] = ()) -> None:
+        """Store ``rows`` as batch ``batch_id``, and then drop the batches ``instead_of``."""
         version = self._write(rows, batch_id)
-        # Two blind statements are cheaper than listing the batches, of which there can be many.
-        self._add({batch_id: version})
-        self._move(batch_id, version)
+        for number in instead_of:
+            folders.make_folder(self.spark, self._subfolder(version, number) + DROPPED)
         self.versions.mark(version, replaces_all=False)
+        self._show(batch_id, version, instead_of)
 
     def replace(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Make ``rows`` the only batch."""
-        self._publish(self._write(rows, batch_id), {batch_id}, replaces_all=True)
+        version = self._write(rows, batch_id)
+        self.versions.mark(version)
+        self._show(batch_id, version, set(self.partitions()) - {batch_id})
 
     def _write(self, rows: DataFrame, batch_id: int) -> str:
         version = self._begin_write()
-        conform(rows, self.schema).write.save(self._subfolder(version, batch_id), self.file_format)
+        writer = conform(rows, self.schema).write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.save(self._subfolder(version, batch_id), self.file_format)
         return version
 
+    def _show(self, batch_id: int, version: str, instead_of: Collection[int]) -> None:
+        # Two blind statements are cheaper than listing the batches, of which there can be many.
+        self._add(self.full_name, {batch_id: version})
+        self._execute(
+            f"ALTER TABLE {self.full_name} {self._clause(batch_id)} SET LOCATION :folder",
+            folder=self._subfolder(version, batch_id),
+        )
+        if instead_of:
+            clauses = ", ".join(map(self._clause, sorted(instead_of)))
+            self._execute(f"ALTER TABLE {self.full_name} DROP {clauses}")
+
+    def _declare(self, version: str | None) -> None:
+        self._declare_as(self.full_name, version)
+
+    def _catch_up(self, entry: dict) -> None:
+        """A batch that the catalog missed is written again under its number, which mends that."""
+
 
 def _partition_number(folder_name: str) -> int:
     return int(folder_name.partition("=")[2])
+
+
+def _last_part(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -20,14 +20,18 @@ DELETED = "is_deleted"
 class UpsertTable:
     """The view ``name`` over ``log``, whose columns are the table's plus ``is_deleted``.
 
-    The log is folded into one batch whenever it reaches ``max_batches``, so no key ever has more
-    rows than that.
+    Whenever the log reaches ``max_batches``, its newer batches are folded into one, so no key ever
+    has more rows than that. A large old batch is rewritten only once the later ones rival its size.
+
+    With ``clustered``, every batch is stored in order of the first key. A filter on ranges of that
+    key then reads only the files and pages that it needs.
     """
 
     name: str
     keys: Sequence[str]
     log: BatchTable
     max_batches: int = 32
+    clustered: bool = False
 
     @property
     def full_name(self) -> str:
@@ -53,7 +57,7 @@ class UpsertTable:
         """Make ``rows``, one per key, the table's contents."""
         self.create()
         newest = max(self.log.partitions(), default=-1)
-        self.log.replace(rows.withColumn(DELETED, F.lit(False)), newest + 1)
+        self.log.replace(self._laid_out(rows.withColumn(DELETED, F.lit(False))), newest + 1)
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -72,13 +76,29 @@ class UpsertTable:
         # Only earlier batches are folded: they are final, whereas this one may yet be replayed.
         earlier = [number for number in stored if number < batch_id]
         if len(earlier) >= self.max_batches:
-            self.log.replace(self.log.spark.sql(self._newest_rows(batch_id)), earlier[-1])
+            self._fold(earlier)
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        self.log.append(rows, batch_id)
+        self.log.append(self._laid_out(rows), batch_id)
 
-    def _newest_rows(self, before_batch: int | None) -> str:
-        in_range = "true" if before_batch is None else f"batch_id < {before_batch:d}"
+    def _fold(self, batches: list[int]) -> None:
+        spark = self.log.spark
+        counts = dict(spark.table(self.log.full_name).groupBy("batch_id").count().collect())
+        sizes, first = [counts.get(number, 0) for number in batches], 0
+        while first < len(batches) - 2 and sizes[first] > 2 * sum(sizes[first + 1 :]):
+            first += 1
+        in_range = f"batch_id BETWEEN {batches[first]:d} AND {batches[-1]:d}"
+        folded = self._laid_out(spark.sql(self._newest_rows(in_range)))
+        if first:
+            self.log.append(folded, batches[-1], instead_of=batches[first:-1])
+        else:
+            self.log.replace(folded, batches[-1])
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        key = self.keys[0]
+        return rows.repartitionByRange(key).sortWithinPartitions(key) if self.clustered else rows
+
+    def _newest_rows(self, in_range: str) -> str:
         keys = ", ".join(f"`{key}`" for key in self.keys)
         return f"""
             SELECT * FROM (
@@ -88,4 +108,5 @@ class UpsertTable:
 
     def _live_rows(self, before_batch: int | None = None) -> str:
         columns = ", ".join(f"`{name}`" for name in self.log.schema.names if name != DELETED)
-        return f"SELECT {columns} FROM ({self._newest_rows(before_batch)}) WHERE NOT {DELETED}"
+        in_range = "true" if before_batch is None else f"batch_id < {before_batch:d}"
+        return f"SELECT {columns} FROM ({self._newest_rows(in_range)}) WHERE NOT {DELETED}"

@@ -1,7 +1,8 @@
-"""Every write to a table or model gets a new folder, and a marker in it once it is in use.
+"""Every write to a table or model gets a new folder, and a marker in it once it is complete.
 
-The markers tell, without a catalog, which folders are in force and which can be expired. A write
-that failed has none and is never taken for data.
+Writing the marker is the one step that commits a write. The markers tell, without a catalog, which
+folders are in force and which can be expired. A write that failed has none and is never taken for
+data.
 """
 
 from dataclasses import dataclass
@@ -13,6 +14,9 @@ from orderstrata.sources import folders
 _REPLACES_ALL = "_REPLACES_ALL"
 _REPLACES_ITS_PARTITIONS = "_REPLACES_ITS_PARTITIONS"
 
+# Ends the name of an empty sub-folder that removes a partition.
+DROPPED = ".dropped"
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -30,22 +34,39 @@ class Versions:
         marker = _REPLACES_ALL if replaces_all else _REPLACES_ITS_PARTITIONS
         folders.write_text(self.spark, f"{version}/{marker}", "")
 
+    def newest(self) -> str | None:
+        """The last version that was marked."""
+        for name in reversed(folders.subfolders(self.spark, self.folder)):
+            for marker in (_REPLACES_ALL, _REPLACES_ITS_PARTITIONS):
+                if folders.exists(self.spark, f"{self.folder}/{name}/{marker}"):
+                    return f"{self.folder}/{name}"
+        return None
+
     def in_force(self) -> list[str]:
         """The newest version that replaced all, if any, and the marked ones after it, in order."""
         return self._history()[1]
 
     def partitions(self) -> dict[str, str]:
         """Per name of a partition's sub-folder, the newest version in force that has one."""
-        return {name: version for version, name in self._partition_folders()}
+        newest = {}
+        for version, name in self._partition_folders():
+            if name.endswith(DROPPED):
+                newest.pop(name.removesuffix(DROPPED), None)
+            else:
+                newest[name] = version
+        return newest
 
     def unused(self) -> list[str]:
         """The folders that later writes have superseded. A write in progress is not among them."""
         superseded, in_force = self._history()
         if len(in_force) < 2:
             return superseded
-        written = self._partition_folders()
-        newest = {name: version for version, name in written}
-        return superseded + [f"{old}/{name}" for old, name in written if old != newest[name]]
+        newest = self.partitions()
+        return superseded + [
+            f"{version}/{name}"
+            for version, name in self._partition_folders()
+            if version != newest.get(name) and not name.endswith(DROPPED)
+        ]
 
     def _history(self) -> tuple[list[str], list[str]]:
         """The versions that were superseded as a whole, and those in force."""

@@ -3,12 +3,15 @@
 import os
 import sys
 import time
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from orderstrata.queries.snapshot import temporary_environment
 from orderstrata.session import build_session
+from orderstrata.sources.tables import Table
+from orderstrata.sources.versions import Versions
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +69,30 @@ def forget(spark):
     return drop_entries
 
 
+@pytest.fixture
+def outage(monkeypatch):
+    """A context in which a table's markers and catalog statements fail after so many of them."""
+
+    @contextmanager
+    def staged(table_name, after_steps):
+        allowed = iter(range(after_steps))
+
+        def failing(step):
+            def attempt(owner, *args, **values):
+                if owner.folder.endswith(f"/{table_name}") and next(allowed, None) is None:
+                    raise ConnectionError("outage staged by the test")
+                step(owner, *args, **values)
+
+            return attempt
+
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(Table, "_execute", failing(Table._execute))
+            patch.setattr(Versions, "mark", failing(Versions.mark))
+            yield
+
+    return staged
+
+
 @pytest.fixture
 def with_settings(spark):
     """A function that changes session settings until the test ends."""

@@ -166,3 +166,31 @@ def test_upserts_survive_replays_folding_and_a_new_catalog(spark, dev, forget, m
             assert_same_rows(table.read(before_batch=batch_id), before.items())
         assert len(table.log.partitions()) <= max_batches
         forget(dev.namespace)
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_one(spark, dev, forget):
+    table = replace(dev.upsert_table("pairs", PAIRS, ["key"]), max_batches=3)
+    table.upsert(spark.range(100).selectExpr("string(id) AS key", "0 AS value"))
+    base = table.log.versions.partitions()["batch_id=0"]
+    for value in range(1, 5):
+        table.upsert(frame(spark, [{"key": str(value), "value": value}], PAIRS))
+    forget(dev.namespace)
+    table.create()
+    assert table.log.partitions() == [0, 3, 4]
+    assert table.log.versions.partitions()["batch_id=0"] == base
+    assert_same_rows(table.read(), [(str(n), n * (n < 5)) for n in range(100)])
+
+
+@pytest.mark.parametrize("steps", range(5))
+def test_months_are_published_together_or_not_at_all(spark, monthly_dev, outage, forget, steps):
+    bronze = monthly_dev.bronze
+    bronze.replace(frame(spark, [order(n, day=f"2024-0{n}-01") for n in (1, 2, 3)]))
+    with outage(bronze.name, after_steps=steps):
+        bronze.replace(frame(spark, [order(10, day="2024-02-02")]), [202401, 202402])
+    assert ids(bronze) == [1, 2, 3]
+
+    # The first step is the commit, which this catalog and any other then go by.
+    committed = [3, 10] if steps else [1, 2, 3]
+    assert not bronze.create() and ids(bronze) == committed
+    forget(bronze.namespace)
+    assert bronze.create() and ids(bronze) == committed

@@ -3,62 +3,80 @@
 A logistic regression on the amount, the time of day and how often the customer cancelled before.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions import dates, rules
 from orderstrata.models import regression
 from orderstrata.operators.skew import lookup
+from orderstrata.sources import folders
 
 # A customer's record is blended with this many average orders, so a short one says little.
 PRIOR_ORDERS = 12
 HOURS_PER_BLOCK = 3
-AMOUNT_KNOTS = (rules.MIN_AMOUNT, 100, rules.HIGH_VALUE_AMOUNT)
+# The effect of the amount can change its slope at these quantiles of the training amounts.
+KNOT_QUANTILES = (0.01, 0.4, 0.9, 0.99)
 
 
 def train(sales: DataFrame, folder: str) -> None:
     """Learn from the closed rows of ``sales``; store the customers' records and the regression."""
+    spark = sales.sparkSession
     closed = sales.where(rules.is_closed() & F.col("created_at").isNotNull()).withColumn(
         "label", (F.col("status") == "cancelled").cast("int")
     )
     closed.groupBy("customer_id").agg(
         F.count("*").alias("closed"), F.sum("label").alias("cancelled")
     ).write.parquet(f"{folder}/customers")
+    records = spark.read.parquet(f"{folder}/customers")
+    all_cancelled, all_closed = records.agg(F.sum("cancelled"), F.sum("closed")).fillna(0).first()
+    usual_rate = (all_cancelled + 1) / (all_closed + 2)
+
     # An order is described by the customer's other orders, or its own outcome would leak in.
-    described = _describe(closed, folder, F.col("closed") - 1, F.col("cancelled") - F.col("label"))
+    others = F.col("closed") - 1, F.col("cancelled") - F.col("label")
     # The traits take a limited number of values, so the solver sees a table of bounded size.
-    examples = described.groupBy("customer_odds", "log_amount", "time_block").agg(
-        F.avg("label").alias("label"), F.count("*").alias("weight")
+    examples = folders.materialize(
+        _describe(closed, records, usual_rate, *others)
+        .groupBy("customer_odds", "log_amount", "time_block")
+        .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     )
-    regression.fit(examples, _features(), "binomial", f"{folder}/regression")
+    quantiles = examples.agg(F.percentile("log_amount", list(KNOT_QUANTILES), F.col("weight")))
+    knots = sorted(set(quantiles.first()[0] or []))
+    regression.fit(examples, _features(knots), "binomial", f"{folder}/regression")
+    traits = json.dumps({"usual_rate": usual_rate, "knots": knots})
+    folders.write_text(spark, f"{folder}/traits.json", traits)
 
 
 def score(sales: DataFrame, folder: str) -> DataFrame:
     """Add ``cancel_probability``. Only customer, amount and ``created_at`` are looked at."""
-    described = _describe(sales, folder, F.col("closed"), F.col("cancelled"))
-    scored = regression.predict(described, _features(), f"{folder}/regression", "probability")
+    spark = sales.sparkSession
+    traits = json.loads(folders.read_text(spark, f"{folder}/traits.json"))
+    records = spark.read.parquet(f"{folder}/customers")
+    described = _describe(sales, records, traits["usual_rate"], F.col("closed"), F.col("cancelled"))
+    features = _features(traits["knots"])
+    scored = regression.predict(described, features, f"{folder}/regression", "probability")
     return scored.select(*sales.columns, F.col("probability").alias("cancel_probability"))
 
 
-def _describe(orders: DataFrame, folder: str, closed: Column, cancelled: Column) -> DataFrame:
+def _describe(
+    orders: DataFrame, records: DataFrame, usual_rate: float, closed: Column, cancelled: Column
+) -> DataFrame:
     """Add the three traits. ``closed`` and ``cancelled`` are read from the customer's record."""
-    records = orders.sparkSession.read.parquet(f"{folder}/customers")
-    all_cancelled, all_closed = records.agg(F.sum("cancelled"), F.sum("closed")).fillna(0).first()
-    usual_rate = F.lit((all_cancelled + 1) / (all_closed + 2))
-    rate = F.coalesce((cancelled + PRIOR_ORDERS * usual_rate) / (closed + PRIOR_ORDERS), usual_rate)
-    amount = F.least(F.greatest("amount", F.lit(rules.MIN_AMOUNT)), F.lit(rules.MAX_AMOUNT))
+    blended = (cancelled + PRIOR_ORDERS * usual_rate) / (closed + PRIOR_ORDERS)
+    rate = F.coalesce(blended, F.lit(usual_rate))
     return lookup(orders, records.dropna(), ["customer_id"], "left").withColumns(
         {
             "customer_odds": F.rint(F.log(rate / (1 - rate)) * 20) / 20,
-            "log_amount": F.rint(F.log(amount) * 10) / 10,
+            "log_amount": F.rint(F.log("amount") * 10) / 10,
             "time_block": F.floor(dates.utc_hour("created_at") / HOURS_PER_BLOCK),
         }
     )
 
 
-def _features() -> list[Column]:
+def _features(knots: list[float]) -> list[Column]:
     return [
         F.col("customer_odds"),
-        *(F.greatest(F.col("log_amount") - F.log(F.lit(knot)), F.lit(0)) for knot in AMOUNT_KNOTS),
+        *(F.greatest(F.col("log_amount") - knot, F.lit(0)) for knot in knots),
         *(F.col("time_block").eqNullSafe(block) for block in range(1, 24 // HOURS_PER_BLOCK)),
     ]

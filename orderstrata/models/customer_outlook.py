@@ -4,14 +4,16 @@ Both models learn by stepping back in time: they take ``snapshots`` of the custo
 on ``training_days``, with what followed as the answer. They score the snapshots of a later cut-off.
 """
 
+import json
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.functions import money, rules
+from orderstrata.functions import money
 from orderstrata.models import regression
 from orderstrata.operators.curation import attributable
+from orderstrata.sources import folders
 
 HORIZON_DAYS = 90
 
@@ -21,12 +23,17 @@ LOOK_BACK_DAYS = (HORIZON_DAYS, 365)
 # An order's weight in a customer's pace falls to 1/e over this many days.
 MEMORY_DAYS = 240
 
-# Limits on what one large account can teach, and on what one mistyped amount can predict.
-MAX_EXAMPLE_WEIGHT = 20
-MAX_USUAL_AMOUNT = 5 * rules.MAX_AMOUNT
+# Beyond about these sizes, an account's orders in one horizon and a customer's busiest day (in their
+# usual days) count only by their logarithm. One account must not teach all, and a burst is no pace.
+LARGE_ACCOUNT_ORDERS = 20
+BURST_DAYS = 5
 
-# A customer's busiest day counts as at most this many of their others: a burst is not a pace.
-MAX_PEAK_DAYS = 5
+# The time since an order, and the orders missed meanwhile, tell less and less on these scales.
+LONG_AGO_DAYS = 4 * 365
+MANY_MISSED_DAYS = 20
+
+# A customer's order size is blended with that of this many days of the average customer.
+PRIOR_DAYS = 1
 
 
 def training_days(cutoff: date) -> list[date]:
@@ -41,7 +48,7 @@ def snapshots(sales: DataFrame, *cutoffs: date) -> DataFrame:
     past_rows = F.when(past, rows)
     weighted = past_rows * F.exp(-age / MEMORY_DAYS)
     usual_day = (F.sum(past_rows) - F.max(past_rows) + 1) / F.greatest(F.count_if(past), F.lit(1))
-    burst = F.greatest(F.max(weighted) - MAX_PEAK_DAYS * usual_day, F.lit(0))
+    burst = F.max(weighted) - _damped(F.max(weighted), BURST_DAYS * usual_day)
     return (
         _customer_days(sales)
         # Shuffling first saves sending each day once per cut-off.
@@ -53,7 +60,8 @@ def snapshots(sales: DataFrame, *cutoffs: date) -> DataFrame:
             F.min(F.when(past, F.col("order_date"))).alias("first_order_date"),
             F.max(F.when(past, F.col("order_date"))).alias("last_order_date"),
             (F.sum(weighted) - burst).alias("weighted_rows"),
-            F.avg(F.when(past, F.col("usual_amount"))).alias("usual_amount"),
+            F.count_if(past).alias("order_days"),
+            F.avg(F.when(past, F.col("log_amount"))).alias("log_amount"),
             money.total_or_zero("spent", where=previous).alias("previous_value"),
             F.sum(F.when(coming, rows).otherwise(0)).alias("actual_rows"),
             money.total_or_zero("spent", where=coming).alias("actual_value"),
@@ -63,14 +71,13 @@ def snapshots(sales: DataFrame, *cutoffs: date) -> DataFrame:
 
 
 def _customer_days(sales: DataFrame) -> DataFrame:
-    plausible_amount = F.least(F.col("amount").cast("double"), F.lit(MAX_USUAL_AMOUNT))
     return (
         attributable(sales)
         .groupBy("customer_id", "order_date")
         .agg(
             F.count("*").alias("rows"),
             money.order_total().alias("spent"),
-            F.avg(plausible_amount).alias("usual_amount"),
+            F.avg(F.log("amount")).alias("log_amount"),
         )
     )
 
@@ -89,25 +96,54 @@ def score_repeat_purchase(customers: DataFrame, folder: str) -> DataFrame:
 
 
 def train_value_forecast(earlier: DataFrame, folder: str) -> None:
-    """Learn from ``earlier`` snapshots how much of their pace customers keep up."""
+    """Learn from ``earlier`` snapshots how much of their pace and order size customers keep up.
+
+    Order sizes are averaged as logarithms, and the ratios of later to earlier sizes as square
+    roots. A mistyped amount thus weighs little, and no step depends on the currency's scale.
+    """
     pace = _pace()
-    discount = F.least(MAX_EXAMPLE_WEIGHT / F.greatest(pace, "actual_rows"), F.lit(1))
+    size = F.greatest(pace, "actual_rows")
+    discount = _damped(size, LARGE_ACCOUNT_ORDERS) / size
     examples = earlier.withColumns(
         {"label": F.col("actual_rows") / pace, "weight": pace * discount}
     )
-    regression.fit(examples, _loyalty_features(), "poisson", folder)
+    regression.fit(examples, _loyalty_features(), "poisson", f"{folder}/pace")
+
+    overall = earlier.agg(F.avg("log_amount")).first()[0] or 0.0
+    ratio = money.ratio("actual_value", "actual_rows") / _usual_amount(overall)
+    weight = F.log1p("actual_rows")
+    markup = earlier.agg(money.ratio(F.sum(weight * F.sqrt(ratio)), F.sum(weight)) ** 2).first()[0]
+    amounts = {"overall_log_amount": overall, "markup": markup or 1.0}
+    folders.write_text(earlier.sparkSession, f"{folder}/amounts.json", json.dumps(amounts))
 
 
 def score_value_forecast(customers: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_value``, expected orders x usual amount, to snapshots of ``customers``."""
-    scored = regression.predict(customers, _loyalty_features(), folder, "pace_kept")
-    expected_orders = _pace() * F.col("pace_kept")
-    return scored.withColumn("predicted_value", expected_orders * F.col("usual_amount"))
+    amounts = json.loads(folders.read_text(customers.sparkSession, f"{folder}/amounts.json"))
+    scored = regression.predict(customers, _loyalty_features(), f"{folder}/pace", "pace_kept")
+    expected_amount = _usual_amount(amounts["overall_log_amount"]) * amounts["markup"]
+    return scored.withColumn("predicted_value", _pace() * F.col("pace_kept") * expected_amount)
+
+
+def _usual_amount(overall_log_amount: float) -> Column:
+    days = F.col("order_days")
+    blend = (days * F.col("log_amount") + PRIOR_DAYS * overall_log_amount) / (days + PRIOR_DAYS)
+    return F.exp(blend)
+
+
+def _damped(value: Column, scale: Column | float) -> Column:
+    """About ``value`` while that is below ``scale``, and growing with its logarithm beyond."""
+    return F.asinh(value / scale) * scale
+
+
+def _saturated(value: Column, scale: float) -> Column:
+    """About ``value`` while that is small, and rising ever more slowly towards ``scale``."""
+    return F.tanh(value / scale) * scale
 
 
 def _whole_days_since(day: str) -> Column:
-    """Up to the cut-off; at most four years, beyond which a date is more likely wrong than old."""
-    return F.least(F.datediff("cutoff", day) - 1, F.lit(4 * 365))
+    """Up to the cut-off. A date from decades ago is more likely wrong than old."""
+    return _saturated(F.datediff("cutoff", day) - 1, LONG_AGO_DAYS)
 
 
 def _pace() -> Column:
@@ -119,8 +155,8 @@ def _pace() -> Column:
 def _loyalty_features() -> list[Column]:
     """Signs of whether a customer is still there. All are bounded, even for the largest account."""
     silence, known = _whole_days_since("last_order_date"), _whole_days_since("first_order_date")
-    daily_chance = F.least(F.col("history_rows") / (known - silence + HORIZON_DAYS), F.lit(1))
-    order_days_missed = F.least(silence * daily_chance, F.lit(20))
+    daily_chance = -F.expm1(-F.col("history_rows") / (known - silence + HORIZON_DAYS))
+    order_days_missed = _saturated(silence * daily_chance, MANY_MISSED_DAYS)
     return [
         F.sqrt(silence / 365),
         F.sqrt(known / 365),

@@ -1,7 +1,8 @@
 """Orders per day and status: recent level x season x weekday factor x status share.
 
-Spark reduces the orders to daily counts, so the fit sees a fixed number of days however many orders
-there are. It leaves out peak days and outages, which should not carry into the forecast.
+Spark reduces the whole history to daily counts, so the calendar bounds what the fit sees however
+many orders there are. Older weeks weigh less. Peak days and outages are left out, since they should
+not carry into the forecast.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from orderstrata.functions import dates, rules
 
 LEVEL_WEEKS = 4
-HISTORY_WEEKS = 52 + LEVEL_WEEKS
+WEEKS_PER_YEAR = 365.25 / 7
 
 # By about this share the level of orders moves from one month to the next.
 USUAL_SWING = 0.08
@@ -29,12 +30,19 @@ class DailyModel:
     status_shares: list[float]
 
 
-def daily_counts(sales: DataFrame, start: date, days: int) -> DataFrame:
-    """The ``rows`` of each valid status created on each UTC ``day``, which is 0 at ``start``."""
+def daily_counts(sales: DataFrame, start: date, days: int | None = None) -> DataFrame:
+    """The ``rows`` of each valid status created on each UTC ``day``, which is 0 at ``start``.
+
+    That covers so many ``days`` from ``start`` on, or by default all days before it.
+    """
     midnight = datetime.combine(start, time(), timezone.utc)
     created = F.col("created_at")
+    if days is None:
+        is_covered = created < midnight
+    else:
+        is_covered = (created >= midnight) & (created < midnight + timedelta(days=days))
     return (
-        sales.where((created >= midnight) & (created < midnight + timedelta(days=days)))
+        sales.where(is_covered)
         .where(~rules.has_invalid_status())
         .groupBy("status", F.datediff(dates.utc_date(created), F.lit(start)).alias("day"))
         .agg(F.count("*").alias("rows"))
@@ -43,22 +51,20 @@ def daily_counts(sales: DataFrame, start: date, days: int) -> DataFrame:
 
 def train(sales: DataFrame, start: date) -> DailyModel:
     """Fit the weeks that follow ``start`` from the rows created before it."""
-    counts = np.zeros((HISTORY_WEEKS, 7, len(rules.VALID_STATUSES)))
-    history = daily_counts(sales, start - timedelta(weeks=HISTORY_WEEKS), 7 * HISTORY_WEEKS)
-    for status, day, rows in history.collect():
+    history = daily_counts(sales, start).collect()
+    oldest_week = min((row.day // 7 for row in history), default=0)
+    counts = np.zeros((-oldest_week, 7, len(rules.VALID_STATUSES)))
+    for status, day, rows in history:
         counts[day // 7, day % 7, rules.VALID_STATUSES.index(status)] = rows
     weeks, trading = counts.sum(axis=2), counts.any(axis=(1, 2))
     if not trading.any():
         return DailyModel(start, [0.0] * 7, [0.0] * len(rules.VALID_STATUSES))
 
-    weekday_shares = _typical_shares(weeks[trading])
-    status_shares = _typical_shares(counts.sum(axis=1)[trading])
+    weights = _weight(years=np.arange(len(weeks))[::-1] / WEEKS_PER_YEAR)[trading]
+    weekday_shares = _typical_shares(weeks[trading], weights)
+    status_shares = _typical_shares(counts.sum(axis=1)[trading], weights)
     level = _weekly_level(weeks[trading.argmax() :][-LEVEL_WEEKS:], weekday_shares)
-    # The history begins with the same weeks a year ago, and those that followed them.
-    season = _credible_ratio(
-        _weekly_level(weeks[:LEVEL_WEEKS], weekday_shares),
-        _weekly_level(weeks[LEVEL_WEEKS : 2 * LEVEL_WEEKS], weekday_shares),
-    )
+    season = _season(weeks, weekday_shares)
     return DailyModel(start, (level * season * weekday_shares).tolist(), status_shares.tolist())
 
 
@@ -79,11 +85,16 @@ def forecast(sales: DataFrame, model: DailyModel, days: int = 7 * LEVEL_WEEKS) -
     )
 
 
-def _typical_shares(weeks: np.ndarray) -> np.ndarray:
+def _weight(years: np.ndarray | int) -> np.ndarray | float:
+    """How much a week counts that lies so many ``years`` back."""
+    return 1 / (1 + years * years)
+
+
+def _typical_shares(weeks: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """How a typical week divides among the columns: the mean share, without extreme weeks."""
     shares = weeks / weeks.sum(axis=1, keepdims=True)
     oddness = np.abs(shares - np.median(shares, axis=0)).sum(axis=1)
-    return shares[oddness <= np.quantile(oddness, 0.8)].mean(axis=0)
+    return np.average(shares, axis=0, weights=weights * (oddness <= np.quantile(oddness, 0.8)))
 
 
 def _weekly_level(weeks: np.ndarray, weekday_shares: np.ndarray) -> float:
@@ -95,9 +106,14 @@ def _weekly_level(weeks: np.ndarray, weekday_shares: np.ndarray) -> float:
     return weeks[is_usual].sum() / usual_weeks if usual_weeks else median
 
 
-def _credible_ratio(before: float, after: float) -> float:
-    """The ratio of two weekly levels, drawn towards 1 as far as chance could explain it."""
-    if not (before and after):
-        return 1.0
-    noise = (1 / before + 1 / after) / LEVEL_WEEKS
-    return (after / before) ** (USUAL_SWING**2 / (USUAL_SWING**2 + noise))
+def _season(weeks: np.ndarray, weekday_shares: np.ndarray) -> float:
+    """How the level moved at this time of earlier years, as far as chance cannot explain it."""
+    evidence, precision = 0.0, 1 / USUAL_SWING**2
+    for years in range(1, int((len(weeks) - LEVEL_WEEKS) / WEEKS_PER_YEAR) + 1):
+        turn = len(weeks) - round(years * WEEKS_PER_YEAR)
+        before = _weekly_level(weeks[turn - LEVEL_WEEKS : turn], weekday_shares)
+        after = _weekly_level(weeks[turn : turn + LEVEL_WEEKS], weekday_shares)
+        if before and after:
+            trust = _weight(years - 1) * LEVEL_WEEKS / (1 / before + 1 / after)
+            evidence, precision = evidence + trust * np.log(after / before), precision + trust
+    return np.exp(evidence / precision)

@@ -1,154 +1,130 @@
 """How orders in each open status end, when status moves are read as an absorbing Markov chain.
 
-Statuses are free text, so there can be any number of them, but nearly all moves are among a few.
-The equations of the busiest statuses, the *core*, are solved directly. If there are more, chains
-among them are cut short, and the rest are updated by joins, alternating with the core, until every
-walk has ended.
+Statuses are free text, so there can be any number of them. They are eliminated from the chain in
+passes, by Gaussian elimination in blocks. Each pass deals the statuses into blocks, those with the
+fewest neighbours first, and picks the ones that have no neighbour in an earlier block. One task per
+block works out exactly where walks leave its picked statuses, and all moves into them are rerouted
+there. The first block always goes, and of a sparse chain a fixed share, so the number of passes
+does not depend on how long walks are. The odds are then filled in from the last pass to the first.
 """
 
-import math
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions import rules
 from orderstrata.operators.history import status_entries
-from orderstrata.operators.skew import lookup
 from orderstrata.sources.folders import materialize
 
-CORE_STATUSES = 500
-TOLERANCE = 1e-12
+# A task solves a dense system of about this many statuses.
+BLOCK_SIZE = 2048
+TOLERANCE = 1e-6
 
 _ODDS = ("p_completed", "p_cancelled", "p_stalled")
+# A move's target is one of the odds, or a status with this in front.
+_STATUS = ">"
 
 
-def outcome_odds(changes: DataFrame, core_size: int = CORE_STATUSES) -> DataFrame:
+def outcome_odds(changes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Per status that is not closed: its ``move_count``, and the odds of each way to end.
 
-    An order ends completed, cancelled or stalled, which means that its changes simply stop.
+    An order ends completed, cancelled or stalled, which means that its changes simply stop. The job
+    fails if rounding errors keep a status's odds from adding up to 1.
     """
-    entries = materialize(status_entries(changes))
-    statuses = materialize(_direct_endings(entries))
-    moves = entries.where(F.col("from_status").isNotNull() & ~rules.is_closed("to_status"))
-    status_count = statuses.count()
-    if status_count <= core_size:
-        return _Core(statuses, moves).solve()
-
-    statuses, moves = _shorten_chains(statuses, moves, longest=status_count)
-    core = _Core(statuses.orderBy(F.desc("move_count"), "status").limit(core_size), moves)
-    odds = core.solve()
-    rest = statuses.where(~F.col("status").isin(core.names))
-    moves_of_rest = moves.where(~F.col("from_status").isin(core.names))
-    moves_of_core = moves.where(F.col("from_status").isin(core.names))
-    under_way, before = 1 - sum(F.col(name) for name in _ODDS), math.inf
-    while True:
-        rest_odds = materialize(_per_move(_add_up(rest, _endings_through(moves_of_rest, odds))))
-        odds = core.solve(_endings_through(moves_of_core, rest_odds)).unionByName(rest_odds)
-        (left,) = odds.where(under_way > TOLERANCE).agg(F.sum(under_way)).first()
-        # What is left once it no longer shrinks is rounding error.
-        if left is None or left >= before:
-            return odds
-        before = left
-
-
-def _direct_endings(entries: DataFrame) -> DataFrame:
-    """Per open status, its moves, and in the odds columns how many of them end a walk at once.
-
-    Every entry into a status makes one move, so those that lead to no other status are the stalls.
-    """
-    count, target = F.col("entries"), F.col("to_status")
-    arrivals = entries.where(~rules.is_closed(target)).select(
-        target.alias("status"), count.alias("move_count"), count.alias("p_stalled")
-    )
-    departures = entries.where(F.col("from_status").isNotNull()).select(
-        F.col("from_status").alias("status"),
-        F.when(target == "completed", count).alias("p_completed"),
-        F.when(target == "cancelled", count).alias("p_cancelled"),
-        (-count).alias("p_stalled"),
-    )
-    return _add_up(arrivals, departures)
-
-
-def _add_up(statuses: DataFrame, more: DataFrame) -> DataFrame:
+    counted = materialize(_count_moves(materialize(status_entries(changes))))
+    moves, passes = counted, []
+    while not moves.isEmpty():
+        picked = materialize(_pick(moves, block_size, seed=len(passes)))
+        passes.append(materialize(_exits(moves.join(picked, "source"))))
+        moves = materialize(_rerouted(moves.join(picked, "source", "anti"), passes[-1]))
+    endings = passes.pop() if passes else counted
+    for exits in reversed(passes):
+        endings = endings.union(materialize(_rerouted(exits, endings)))
+
+    odds = endings.groupBy("source").pivot("target", _ODDS).sum("weight").fillna(0.0)
+    is_whole = F.abs(sum(map(F.col, _ODDS)) - 1) < TOLERANCE
+    totals = counted.groupBy("source").agg(F.sum("weight").cast("bigint").alias("move_count"))
     return (
-        statuses.unionByName(more, allowMissingColumns=True)
-        .groupBy("status")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("move_count", *_ODDS)))
+        odds.where(F.assert_true(is_whole, "The odds of a status do not add up to 1").isNull())
+        .join(totals, "source")
+        .select(
+            F.substr("source", F.lit(len(_STATUS) + 1)).alias("status"),
+            "move_count",
+            *(F.least(name, F.lit(1.0)).alias(name) for name in _ODDS),
+        )
     )
 
 
-def _per_move(statuses: DataFrame) -> DataFrame:
-    return statuses.withColumns({name: F.col(name) / F.col("move_count") for name in _ODDS})
+def _count_moves(entries: DataFrame) -> DataFrame:
+    """``source``, ``target`` and as ``weight`` the moves between them.
 
+    Every entry into a status makes one move, so those that lead to no other status are the stalls.
+    """
 
-def _shorten_chains(
-    statuses: DataFrame, moves: DataFrame, longest: int
-) -> tuple[DataFrame, DataFrame]:
-    """Let moves skip the statuses that lead on to just one other, without altering any odds.
+    def node(status: str) -> Column:
+        return F.concat(F.when(rules.is_closed(status), "p_").otherwise(_STATUS), status)
 
-    What ends in a skipped status is booked where the move began. Each pass halves every chain.
-    """
-    target = F.coalesce("beyond", "to_status").alias("to_status")
-    going_on = F.col("entries") * F.coalesce(F.col("onward") / F.col("move_count"), F.lit(1))
-    for _ in range(longest.bit_length()):
-        links = materialize(_only_moves(moves).join(_per_move(statuses), "status"))
-        steps = lookup(moves, links.withColumnRenamed("status", "to_status"), ["to_status"], "left")
-        if steps.where(F.col("beyond").isNotNull()).isEmpty():
-            break
-        statuses = materialize(_add_up(statuses, _endings_through(moves, links)))
-        skipping = steps.groupBy("from_status", target).agg(F.sum(going_on).alias("entries"))
-        moves = materialize(skipping)
-    return statuses, moves
-
-
-def _only_moves(moves: DataFrame) -> DataFrame:
-    """Each ``status`` whose ``onward`` moves all go to one other status, ``beyond``."""
+    def move(source: Column, target: Column, weight: Column) -> Column:
+        return F.struct(source.alias("source"), target.alias("target"), weight.alias("weight"))
+
+    left, entered, count = node("from_status"), node("to_status"), F.col("entries")
+    stalled = F.lit("p_stalled")
+    booked = move(left, entered, count), move(left, stalled, -count), move(entered, stalled, count)
     return (
-        moves.groupBy(F.col("from_status").alias("status"))
-        .agg(
-            F.count("*").alias("targets"),
-            F.max("to_status").alias("beyond"),
-            F.sum("entries").alias("onward"),
-        )
-        .where((F.col("targets") == 1) & (F.col("beyond") != F.col("status")))
+        entries.select(F.inline(F.array(*booked)))
+        .where(F.col("source").startswith(_STATUS))
+        .groupBy("source", "target")
+        .agg(F.sum("weight").cast("double").alias("weight"))
+        .where(F.col("weight") > 0)
     )
 
 
-def _endings_through(moves: DataFrame, odds: DataFrame) -> DataFrame:
-    """Per status, the expected endings of its ``moves`` to the statuses in ``odds``."""
-    targets = odds.select(F.col("status").alias("to_status"), *_ODDS)
+def _pick(moves: DataFrame, block_size: int, seed: int) -> DataFrame:
+    """The statuses to eliminate, as ``source`` and ``block``. No move links two of the blocks."""
+    ends = moves.select(F.explode(F.array("source", "target")).alias("source"))
+    graded = materialize(
+        ends.where(F.col("source").startswith(_STATUS))
+        .groupBy("source")
+        .agg(F.floor(F.log2(F.count("*"))).alias("grade"))
+    )
+    place, before = F.lit(None), 0
+    for grade, size in sorted(graded.groupBy("grade").count().collect()):
+        within = F.pmod(F.xxhash64("source", F.lit(seed)), size)
+        place = F.when(F.col("grade") == grade, before + within).otherwise(place)
+        before += size
+    blocks = graded.select("source", F.floor(place / block_size).alias("block"))
+    own, other = F.col("block"), F.col("target_block")
+    later = F.when(own > other, F.col("source")).when(own < other, F.col("target"))
+    placed = moves.join(blocks, "source").join(blocks.toDF("target", "target_block"), "target")
+    return blocks.join(placed.select(later.alias("source")).distinct(), "source", "anti")
+
+
+def _exits(moves: DataFrame) -> DataFrame:
+    """For each ``source``, the chance that a walk first leaves its block's sources at a target."""
+
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        rows, sources = pd.factorize(block["source"])
+        columns, weights = sources.get_indexer(block["target"]), block["weight"].to_numpy()
+        leaves = columns < 0
+        exits, targets = pd.factorize(block["target"][leaves])
+        system = np.diag(np.bincount(rows, weights))
+        system[rows[~leaves], columns[~leaves]] -= weights[~leaves]
+        direct = np.zeros((len(sources), len(targets)))
+        direct[rows[leaves], exits] = weights[leaves]
+        chances = np.linalg.solve(system, direct)
+        at, to = np.nonzero(chances > np.finfo(float).eps)
+        found = {"source": sources[at], "target": targets[to], "weight": chances[at, to]}
+        return pd.DataFrame(found)
+
+    schema = "source string, target string, weight double"
+    return moves.groupBy("block").applyInPandas(solve, schema)
+
+
+def _rerouted(moves: DataFrame, exits: DataFrame) -> DataFrame:
+    """``moves``, with those into a source of ``exits`` led on to where walks go from there."""
     return (
-        lookup(moves, targets, ["to_status"])
-        .groupBy(F.col("from_status").alias("status"))
-        .agg(*(F.sum(F.col("entries") * F.col(name)).alias(name) for name in _ODDS))
+        moves.join(exits.toDF("target", "beyond", "share"), "target", "left")
+        .groupBy("source", F.coalesce("beyond", "target").alias("target"))
+        .agg(F.sum(F.col("weight") * F.coalesce("share", F.lit(1.0))).alias("weight"))
     )
-
-
-class _Core:
-    """The linear system of a limited number of statuses: (moves out - moves within) x = endings."""
-
-    def __init__(self, statuses: DataFrame, moves: DataFrame) -> None:
-        self._statuses = statuses.select("status", "move_count")
-        rows = statuses.collect()
-        self.names = [row.status for row in rows]
-        self._index = {name: index for index, name in enumerate(self.names)}
-        self._endings = self._as_matrix(rows)
-        self._system = np.diag([float(row.move_count) for row in rows])
-        within = F.col("from_status").isin(self.names) & F.col("to_status").isin(self.names)
-        for move in moves.where(within).collect():
-            self._system[self._index[move.from_status], self._index[move.to_status]] -= move.entries
-
-    def solve(self, endings_outside: DataFrame | None = None) -> DataFrame:
-        """The core's odds, given how the moves that leave it are known to end so far."""
-        outside = [] if endings_outside is None else endings_outside.collect()
-        odds = np.linalg.solve(self._system, self._endings + self._as_matrix(outside)).clip(0, 1)
-        solved = pa.table([pa.array(self.names, pa.string()), *odds.T], names=["status", *_ODDS])
-        return self._statuses.join(self._statuses.sparkSession.createDataFrame(solved), "status")
-
-    def _as_matrix(self, rows: list) -> np.ndarray:
-        matrix = np.zeros((len(self.names), len(_ODDS)))
-        for row in rows:
-            matrix[self._index[row.status]] = [row[name] for name in _ODDS]
-        return matrix

@@ -24,7 +24,6 @@ BINS_PER_SIDE = 16
 
 # The centres have settled once a further pass would move at most this share of the customers.
 SETTLED_SHARE = 0.005
-MAX_PASSES = 100
 
 Point = Sequence[float]
 
@@ -91,9 +90,12 @@ def _nearest(centres: Sequence[Point]) -> Column:
 
 
 def _refine(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
-    """Move each centre to the mean of its customers, one pass at a time, until they settle."""
+    """Move each centre to the mean of its customers, one pass at a time, until they settle.
+
+    They always do, since every pass that moves a customer lowers the sum of squared distances.
+    """
     previous, was = centres, F.lit(-1)
-    for _ in range(MAX_PASSES):
+    while True:
         segment = _nearest(centres)
         groups = (
             points.select(*AXES, segment.alias("segment"), (segment != was).alias("has_moved"))
@@ -112,7 +114,6 @@ def _refine(points: DataFrame, centres: list[Point], segments: int) -> list[Poin
             return previous
         else:
             previous, was, centres = centres, segment, means
-    return centres
 
 
 def _farthest(points: DataFrame, centres: Sequence[Point]) -> Point | None:
@@ -150,10 +151,9 @@ def _cluster_cells(
     while len(centres) < segments and appeal.any():
         centres.append(draw.choice(means, p=appeal / appeal.sum()).tolist())
         appeal = weights * squared_distances(centres).min(axis=0)
-    for _ in range(MAX_PASSES):
-        nearest = squared_distances(centres).argmin(axis=0)
+    cost = np.inf
+    while (lower := float(weights @ (distances := squared_distances(centres)).min(axis=0))) < cost:
+        nearest = distances.argmin(axis=0)
         members = weights * (nearest == np.unique(nearest)[:, None])
-        previous, centres = centres, (members @ means / members.sum(axis=1)[:, None]).tolist()
-        if centres == previous:
-            break
-    return float(weights @ squared_distances(centres).min(axis=0)), centres
+        cost, centres = lower, (members @ means / members.sum(axis=1)[:, None]).tolist()
+    return cost, centres

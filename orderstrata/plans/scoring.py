@@ -34,7 +34,7 @@ def _outlook(
 
     def train_on(silver: DataFrame, as_of: datetime, folder: str) -> None:
         days = customer_outlook.training_days(dates.run_date(as_of))
-        learn(customer_outlook.snapshots(silver, *days), folder)
+        learn(materialize(customer_outlook.snapshots(silver, *days)), folder)
 
     def score_on(silver: DataFrame, as_of: datetime, folder: str) -> DataFrame:
         return predict(customer_outlook.snapshots(silver, dates.run_date(as_of)), folder)

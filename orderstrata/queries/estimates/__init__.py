@@ -53,7 +53,7 @@ def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of ordering again within 90 days, and whether they did."""
-    counts = _snapshots(spark, data_dir).drop("usual_amount", "previous_value", "actual_value")
+    counts = _snapshots(spark, data_dir).drop("log_amount", "previous_value", "actual_value")
     (earlier, customers), model = _split_off_held_out(counts), _model_folder(spark)
     customer_outlook.train_repeat_purchase(earlier, model)
     return customer_outlook.score_repeat_purchase(customers, model).select(

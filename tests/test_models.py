@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -19,10 +20,18 @@ from tests.builders import RUN_TIME, Hostile, at, change, frame, order, write_sn
 from tests.comparison import assert_same_rows
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "one large account", "one repeated row"])
+@pytest.fixture(
+    scope="module",
+    params=["sf0.01", "sf0.1", "one large account", "one repeated row", "x50", "x0.02"],
+)
 def data_dir(request, data_root, tmp_path_factory):
     if request.param.startswith("sf"):
         return str(data_root / request.param)
+    if request.param.startswith("x"):
+        rows = pq.read_table(data_root / "sf0.01" / "orders_raw.parquet").to_pylist()
+        for row in rows:
+            row["amount"] = row["amount"] and round(row["amount"] * Decimal(request.param[1:]), 2)
+        return write_snapshot(tmp_path_factory.mktemp("other_currency"), orders_raw=rows)
     rows = pq.read_table(data_root / "sf0.1" / "orders_raw.parquet").to_pylist()
     if request.param == "one repeated row":
         rows += [order(1, day="2025-03-20", amount="400")] * (len(rows) // 2)
@@ -87,6 +96,18 @@ def test_daily_forecast_ignores_a_peak_day(spark):
         assert row.predicted_rows == pytest.approx(usual * (row.status == "completed"))
 
 
+def test_orders_of_years_ago_reach_the_daily_fit_but_weigh_less(spark):
+    start = date(2025, 6, 1)
+    weeks = {"completed": 0, "cancelled": 156}
+    rows = [
+        order(1, day=str(start - timedelta(weeks=age, days=back)), status=status)
+        for status, age in weeks.items()
+        for back in range(1, 8)
+    ]
+    _, _, completed, cancelled = daily_orders.train(frame(spark, rows), start).status_shares
+    assert (completed, cancelled) == pytest.approx((10 / 11, 1 / 11), abs=0.005)
+
+
 def close_everything(row):
     if row["created_at"] and row["created_at"] >= at("2025-04-01") and row["status"] is not None:
         return [row | {"status": "cancelled", "updated_at": None}]
@@ -208,17 +229,17 @@ def test_outcome_odds_of_the_change_log(spark, data_root):
     assert_same_rows(outcomes.outcome_odds(Snapshot(spark, str(data_dir)).changes), expected)
 
 
-@pytest.mark.parametrize("core_size", [3, 500])
-def test_outcome_odds_do_not_depend_on_how_many_statuses_are_solved_directly(spark, core_size):
+@pytest.mark.parametrize("block_size", [3, 500])
+def test_outcome_odds_do_not_depend_on_the_size_of_the_blocks(spark, block_size):
     changes = Hostile(seed=2).changes(1500)
     changes.append(change(-1, "insert", -999, "2025-07-01", status="stalled"))
-    odds = outcomes.outcome_odds(frame(spark, changes, schemas.CHANGES), core_size)
+    odds = outcomes.outcome_odds(frame(spark, changes, schemas.CHANGES), block_size)
     assert_same_rows(odds, walk_step_by_step(changes))
     assert odds.where(F.col("status") == "stalled").count() == 1
 
 
 def test_a_long_chain_of_statuses_is_followed_to_its_end(spark):
-    steps = [f"step {number}" for number in range(3 * outcomes.CORE_STATUSES)]
+    steps = [f"step {number}" for number in range(3 * outcomes.BLOCK_SIZE)]
     paths = {1: [*steps, "completed"], 2: [*steps, "cancelled"], 3: steps[:700]}
     changes = [
         change(order_id * 10_000 + number, "update", order_id, "2025-07-01", status=status)
@@ -228,3 +249,22 @@ def test_a_long_chain_of_statuses_is_followed_to_its_end(spark):
     expected = [(status, 3, 1 / 3, 1 / 3, 1 / 3) for status in steps[:700]]
     expected += [(status, 2, 0.5, 0.5, 0.0) for status in steps[700:]]
     assert_same_rows(outcomes.outcome_odds(frame(spark, changes, schemas.CHANGES)), expected)
+
+
+@pytest.mark.parametrize(("statuses", "block_size"), [(500, 2048), (600, 500), (2000, 2048)])
+def test_long_random_walks_match_a_direct_solution(spark, statuses, block_size):
+    draw, moves, changes = np.random.default_rng(0), np.zeros((statuses, statuses + 3)), []
+    for order_id in range(20):
+        path = np.cumsum(draw.integers(1, statuses, 500)) % statuses
+        np.add.at(moves, (path, [*path[1:], statuses + order_id % 3]), 1)
+        names = [*map(str, path), *[["completed"], ["cancelled"], []][order_id % 3]]
+        changes += [
+            change(order_id * 1000 + number, "update", order_id, "2025-07-01", status=name)
+            for number, name in enumerate(names)
+        ]
+    seen = np.flatnonzero(moves.any(axis=1))
+    totals = moves[seen].sum(axis=1)
+    solved = np.linalg.solve(np.diag(totals) - moves[np.ix_(seen, seen)], moves[seen, statuses:])
+    expected = zip(map(str, seen), map(int, totals), *solved.T.tolist(), strict=True)
+    found = outcomes.outcome_odds(frame(spark, changes, schemas.CHANGES), block_size)
+    assert_same_rows(found, expected)

@@ -14,11 +14,14 @@ CENT = Decimal("0.01")
 def order_total(amount: ColumnOrName = "amount", *, where: Column | None = None) -> Column:
     """Aggregate: the exact sum of single orders' amounts that meet ``where``; null without any.
 
-    It adds whole cents as 64-bit integers, which is twice as fast as ``total`` and holds sums up to
+    It adds whole cents as 64-bit integers, which is twice as fast as ``total`` and raises beyond
     9e16. An order's amount has only ten digits, so its way through a double loses no cent.
     """
     cents = F.rint(as_column(amount).cast("double") * 100).cast("bigint")
-    return (F.sum(_only(cents, where)) * CENT).cast(TOTAL)
+    # A plain sum would wrap around in a session that has ANSI mode off.
+    summed = F.try_sum(_only(cents, where))
+    overflow = F.when(F.count(_only(cents, where)) > 0, F.raise_error("A total is beyond 9e16"))
+    return (F.coalesce(summed, overflow) * CENT).cast(TOTAL)
 
 
 def total(amount: ColumnOrName, *, where: Column | None = None) -> Column:

@@ -6,6 +6,7 @@ was updated later still. Repeated deliveries and the order of arrival therefore
 """
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ INSERTED, REPLACED, DELETED, IGNORED = OUTCOMES = ("inserted", "replaced", "dele
 _ROW_PRECEDENCE = ("updated_at", "created_at", "amount", "order_date", "customer_id", "status")
 _CHANGE_PRECEDENCE = ("updated_at", "change_id")
 
+# Gaps between ids are looked for at this resolution, and a scan is given this many ranges at most.
+_ID_CELLS = 4096
+_ID_RANGES = 32
+
 
 def latest_versions(orders: DataFrame) -> DataFrame:
     """The latest row of each order id, with the id's ``row_count`` and distinct ``version_count``.
@@ -63,6 +68,30 @@ def within_id_range(orders: DataFrame, changed: DataFrame) -> DataFrame:
     return orders.where(F.col("order_id").between(lowest, highest))
 
 
+def near_ids(changed: DataFrame) -> Column:
+    """Like ``within_id_range``, as a condition that leaves out the wide gaps between the ids too.
+
+    One correction of an old order then costs one more page of a table that is sorted by id, and not
+    everything since. It takes a second pass over ``changed``.
+    """
+    order_id = F.col("order_id")
+    lowest, highest = changed.agg(F.min(order_id), F.max(order_id)).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.shiftright(order_id, ((highest - lowest) // _ID_CELLS).bit_length())
+    cells = changed.where(order_id.isNotNull()).groupBy(cell).agg(F.min(order_id), F.max(order_id))
+    gaps = [(left[2], right[1]) for left, right in pairwise(sorted(cells.collect()))]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _ID_RANGES - 1])
+    bounds = [lowest, *(bound for gap in widest for bound in gap), highest]
+    ranges = zip(bounds[::2], bounds[1::2], strict=True)
+    return F.expr(" OR ".join(f"order_id >= {a:d}L AND order_id <= {b:d}L" for a, b in ranges))
+
+
+def not_overtaken(changes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Of one change per order, those for which ``orders`` has no row that was updated later."""
+    return _with_stored_state(changes, within_id_range(orders, changes)).where(~F.col("is_stale"))
+
+
 def _with_stored_state(versions: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``stored_months``, null for an unknown order, and whether the version ``is_stale``.
 

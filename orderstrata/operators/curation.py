@@ -37,14 +37,16 @@ def with_processing_stamp(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.withColumn("processing_timestamp", F.lit(as_of))
 
 
-def curate(bronze: DataFrame, as_of: datetime) -> DataFrame:
+def curate(bronze: DataFrame, as_of: datetime, *carried: str) -> DataFrame:
     """Silver rows: the sales in ``bronze`` with calendar fields, their age at ``as_of`` and flags.
 
-    Nothing is deduplicated or respelled. Works on batches and streams alike.
+    Nothing is deduplicated or respelled, and the ``carried`` columns pass through. Works on batches
+    and streams alike.
     """
     age = dates.days_since("order_date", as_of)
     enriched = sales(bronze).select(
         *schemas.ORDER_COLUMNS,
+        *carried,
         dates.order_year(),
         dates.order_month(),
         dates.order_quarter(),

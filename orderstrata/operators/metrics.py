@@ -58,6 +58,30 @@ def customer_metrics(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_months(silver: DataFrame) -> DataFrame:
+    """Per customer and month, the figures that ``roll_up_months`` needs."""
+    return silver.groupBy("customer_id", *schemas.MONTH_KEYS).agg(
+        F.count("*").alias("row_count"),
+        F.count("order_id").alias("order_count"),
+        money.order_total().alias("total_amount"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
+def roll_up_months(months: DataFrame) -> DataFrame:
+    """``customer_metrics``, from ``customer_months`` instead of from the orders."""
+    first_order, last_order = F.min("first_order_date"), F.max("last_order_date")
+    return months.groupBy("customer_id").agg(
+        F.sum("order_count").alias("total_orders"),
+        money.total("total_amount").alias("lifetime_value"),
+        money.ratio(money.total("total_amount"), F.sum("row_count")).alias("avg_order_value"),
+        last_order.alias("last_order_date"),
+        first_order.alias("first_order_date"),
+        tenure_days(first_order, last_order).alias("customer_tenure_days"),
+    )
+
+
 def table_totals(rows: DataFrame, amount: str = "amount") -> DataFrame:
     """One row: ``row_count``, and ``total_amount``, the sum of ``amount`` or null without any."""
     add_up = money.order_total if rows.schema[amount].dataType == schemas.AMOUNT else money.total

@@ -6,10 +6,10 @@ Spark's own exact aggregates keep each key's distinct values in the memory of on
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.operators.skew import SlicedWindow, join_on, sum_before, sum_overall
+from orderstrata.operators.skew import SlicedWindow, sum_before, sum_overall
 
 
 def exact_percentiles(
@@ -20,40 +20,21 @@ def exact_percentiles(
     ``counts`` are further columns: the rows whose value meets a condition.
     """
     rows = rows.where(F.col(value).isNotNull())
-    return _percentiles(rows, SlicedWindow(rows, keys, [value]), percents, counts)
+    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    return _percentiles(counted, SlicedWindow(rows, keys, [value]), percents, counts)
 
 
-def with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Every row that has a value, with its key's ``row_count`` and ``median``.
-
-    Ordinary keys are ranked in one shuffle of their rows. The rows of hot keys stay where they are,
-    and their few medians are broadcast to them.
-    """
-    rows = rows.where(F.col(value).isNotNull())
-    window = SlicedWindow(rows, keys, [value])
-
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    whole_key = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    row_count = F.count("*").over(whole_key)
-    upper_half = F.when(F.sum(F.lit(2)).over(ascending) >= row_count, F.col(value))
-    ordinary = (
-        rows.where(~window.hot.is_hot)
-        .withColumns({"row_count": row_count, "median": upper_half})
-        .withColumn("median", F.min("median").over(whole_key))
-    )
-    if not window.hot:
-        return ordinary
-    hot = rows.where(window.hot.is_hot)
-    medians = _percentiles(hot, window, [50], {}).withColumnRenamed("p50", "median")
-    return ordinary.unionByName(join_on(hot, F.broadcast(medians), keys))
+def medians_of_counts(counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key, its ``row_count`` and ``median``, from the stored ``copies`` of each value."""
+    window = SlicedWindow(counted, keys, [value])
+    return _percentiles(counted, window, [50], {}).withColumnRenamed("p50", "median")
 
 
 def _percentiles(
-    rows: DataFrame, window: SlicedWindow, percents: Sequence[int], counts: dict[str, Column]
+    counted: DataFrame, window: SlicedWindow, percents: Sequence[int], counts: dict[str, Column]
 ) -> DataFrame:
-    """Count equal values before the shuffle, and rank the distinct ones."""
-    (value,), copies = window.order, F.col("_copies")
-    counted = rows.groupBy(*window.keys, value).agg(F.count("*").alias("_copies"))
+    """Rank the distinct values, whose ``copies`` were counted before the shuffle."""
+    (value,), copies = window.order, F.col("copies")
     ranked = window.scan(counted, _below=sum_before(copies), _all=sum_overall(copies))
     at_or_below = F.coalesce("_below", F.lit(0)) + copies
     return ranked.groupBy(*window.keys).agg(

@@ -81,9 +81,13 @@ def quality_report(silver: DataFrame, gold: DataFrame) -> DataFrame:
     both = silver.select("amount", "status").unionByName(
         gold.select("total_amount"), allowMissingColumns=True
     )
+    return _run(both, *all_outcomes())
+
+
+def all_outcomes() -> tuple[Column, Column, Column]:
+    """The three checks as aggregates over silver's ``amount`` and ``status`` and gold's totals."""
     source, aggregated = money.or_zero(money.order_total()), money.total_or_zero("total_amount")
-    return _run(
-        both,
+    return (
         _negatives_outcome(F.count_if(rules.has_negative_amount())),
         _statuses_outcome(F.count_if(rules.has_invalid_status())),
         _totals_outcome(source, aggregated, TOLERANCE),

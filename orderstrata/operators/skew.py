@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderstrata.functions import ColumnOrName, as_column
+from orderstrata.operators.presence import split_by_presence
+from orderstrata.sources.folders import materialize
 
 # A slice is the number of rows that one key may send to one task: all rows / number of slices.
 SLICES_PER_SHUFFLE_PARTITION = 4
@@ -118,6 +120,14 @@ def lookup(
     return join_on(hot.salted(rows), hot.replicated(per_key), [*keys, _SLICE], how).drop(_SLICE)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in ``keys``. Only rows that may match are ever shuffled."""
+    if _will_be_broadcast(keys):
+        return join_on(rows, keys, [key], "anti")
+    doubtful, spared = split_by_presence(rows, keys, key)
+    return spared.union(lookup(materialize(doubtful), keys, [key], "anti"))
+
+
 def _will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of their size is within the session's limit for a broadcast."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions import dates
-from orderstrata.operators.percentiles import with_median
+from orderstrata.operators.percentiles import medians_of_counts
+from orderstrata.operators.presence import split_by_presence
 from orderstrata.operators.skew import SlicedWindow, last_before
+from orderstrata.sources.folders import materialize
 
 
 def double_orders(sales: DataFrame, within_seconds: int = 600) -> DataFrame:
@@ -38,19 +40,25 @@ def amount_outliers(sales: DataFrame, factor: int = 10, min_rows: int = 5) -> Da
     """Rows strictly more than ``factor`` times above or below their customer's exact median.
 
     Customers with fewer than ``min_rows`` rows have no usual amount and are not judged.
+
+    The orders are read twice: to count each customer's amounts, and to fetch the few rows with an
+    outlying one. No other row is shuffled.
     """
     rows = sales.where(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "order_date", "amount"
     )
     amount, median = F.col("amount"), F.col("median")
     direction = F.when(amount > median * factor, "high").when(amount * factor < median, "low")
-    return (
-        with_median(rows, ["customer_id"], "amount")
-        .where((F.col("row_count") >= min_rows) & direction.isNotNull())
-        .select(
-            *rows.columns,
-            median.alias("median_amount"),
-            F.col("row_count").alias("customer_rows"),
-            direction.alias("direction"),
-        )
+    pair = ["customer_id", "amount"]
+    counted = materialize(rows.groupBy(pair).agg(F.count("*").alias("copies")))
+    medians = materialize(medians_of_counts(counted, ["customer_id"], "amount"))
+    judged = counted.join(medians.where(F.col("row_count") >= min_rows), "customer_id")
+    outlying = materialize(judged.where(direction.isNotNull()))
+    hashed = (side.withColumn("pair", F.xxhash64(*pair)) for side in (rows, outlying))
+    candidates, _ = split_by_presence(*hashed, "pair")
+    return candidates.join(outlying, pair).select(
+        *rows.columns,
+        median.alias("median_amount"),
+        F.col("row_count").alias("customer_rows"),
+        direction.alias("direction"),
     )

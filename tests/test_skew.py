@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderstrata.operators import percentiles, skew
+from orderstrata.operators import percentiles, presence, skew
 from tests.comparison import assert_same_rows
 
 ROWS = 30_000
@@ -137,14 +137,15 @@ def test_splitting_off_the_hot_keys_loses_no_row(rows, fixed_shuffles):
 
 
 @pytest.mark.parametrize("value", ["id", "rare"])
-def test_every_row_gets_the_lower_median_of_its_key(rows, fixed_shuffles, value):
+def test_every_key_gets_its_lower_median(rows, fixed_shuffles, value):
     pairs = rows.select("key", value)
     values = defaultdict(list)
     for key, number in pairs.dropna(subset=value).collect():
         values[key].append(number)
     middle = {key: (len(own), statistics.median_low(own)) for key, own in values.items()}
-    found = percentiles.with_median(pairs, ["key"], value)
-    assert_same_rows(found, [(key, n, *middle[key]) for key in values for n in values[key]])
+    counted = pairs.dropna(subset=value).groupBy("key", value).agg(F.count("*").alias("copies"))
+    found = percentiles.medians_of_counts(counted, ["key"], value)
+    assert_same_rows(found, [(key, *middle[key]) for key in values])
     assert largest_task(found) < ROWS / 8
 
 
@@ -174,3 +175,13 @@ def test_exact_percentiles_pick_by_position(spark, copies):
     expected = [values[math.ceil(len(values) * percent / 100) - 1] for percent in (1, 50, 99, 100)]
     found = percentiles.exact_percentiles(rows, ["key"], "v", (1, 50, 99, 100))
     assert_same_rows(found, [("k", len(values), *expected)])
+
+
+@pytest.mark.parametrize("cells", [1, presence.CELLS])
+def test_rows_that_cannot_match_bypass_the_join(spark, with_settings, monkeypatch, cells):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(presence, "CELLS", cells)
+    numbers, unwanted = spark.range(-500, 500), spark.range(-100, 100, 10)
+    doubtful, _ = presence.split_by_presence(numbers, unwanted, "id")
+    assert 20 <= doubtful.count() <= (20 if cells > 1 else 400)
+    assert_same_rows(skew.without_keys(numbers, unwanted, "id"), numbers.exceptAll(unwanted))

@@ -7,30 +7,29 @@ from pyspark.sql.types import LongType, StructType
 from orderstrata import schemas
 from orderstrata.functions import dates, money, rules
 from orderstrata.operators import curation
-from orderstrata.operators.changes import newest_changes, within_id_range
+from orderstrata.operators.changes import near_ids, newest_changes
 from orderstrata.sources.environments import Environment
 from orderstrata.sources.upserts import DELETED
-from orderstrata.streaming.jobs import StreamJob, add_to_stored
+from orderstrata.streaming.jobs import StreamJob, add_to_stored, cached
 
 CURRENT_ORDERS = schemas.schema_of(schemas.BRONZE, change_id=LongType())
 LIVE_GOLD = StructType([field for field in schemas.GOLD if field.name != "report_timestamp"])
 _CONTRIBUTIONS = StructType(
-    [schemas.BRONZE[name] for name in ("order_id", "order_date", "amount", "status")]
+    [
+        schemas.CHANGES[name]
+        for name in ("order_id", "updated_at", "change_id", "op", "order_date", "amount", "status")
+    ]
 )
 
 
-def _current_versions(changes: DataFrame) -> DataFrame:
-    """Per batch, the newest change so far of each order in the batch.
+def order_state_job(environment: Environment, changes: DataFrame) -> StreamJob:
+    """Keep a table with the current version of every order that is not deleted.
 
     A delete stays in the state like any change, so an older change cannot revive its order.
     """
-    return newest_changes(changes).withColumn(DELETED, rules.is_delete())
-
-
-def order_state_job(environment: Environment, changes: DataFrame) -> StreamJob:
-    """Keep a table with the current version of every order that is not deleted."""
     table = environment.upsert_table("live_orders", CURRENT_ORDERS, ["order_id"])
-    versions = _current_versions(changes.select("op", *CURRENT_ORDERS.names))
+    newest = newest_changes(changes.select("op", *CURRENT_ORDERS.names))
+    versions = newest.withColumn(DELETED, rules.is_delete())
     return StreamJob(environment, versions, table.upsert, table)
 
 
@@ -38,13 +37,16 @@ def gold_job(environment: Environment, changes: DataFrame) -> StreamJob:
     """Keep sales per month and status current. Groups that all orders have left are deleted.
 
     A batch adds the current versions of its orders and takes back what those orders contributed
-    before, which the side table ``contributions`` remembers. No group is ever summed up anew.
+    before. No group is ever summed up anew. Each order's newest change, even a delete, is held only
+    in the side table ``contributions``, of which a batch reads just the pages near its own ids.
     """
     gold = environment.upsert_table("live_orders_agg", LIVE_GOLD, schemas.GOLD_KEYS)
-    contributions = environment.upsert_table("live_contributions", _CONTRIBUTIONS, ["order_id"])
+    contributions = environment.upsert_table(
+        "live_contributions", _CONTRIBUTIONS, ["order_id"], clustered=True
+    )
 
     def bookings(versions: DataFrame, sign: int) -> DataFrame:
-        return curation.sales(versions).select(
+        return curation.sales(versions.where(~rules.is_delete())).select(
             dates.order_year(),
             dates.order_month(),
             "status",
@@ -53,20 +55,16 @@ def gold_job(environment: Environment, changes: DataFrame) -> StreamJob:
         )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        contributions.upsert(batch, batch_id)
-        after = contributions.log.read([batch_id])
-        stored = within_id_range(contributions.read(before_batch=batch_id), after)
-        before = stored.join(after, "order_id", "semi")
-        moves = bookings(after.where(~F.col(DELETED)), 1).unionByName(bookings(before, -1))
-        groups = add_to_stored(gold, moves, ["order_count", "total_amount"], batch_id).withColumns(
-            {
+        stored = contributions.read(before_batch=batch_id).where(near_ids(batch))
+        with cached(stored.join(batch.select("order_id").distinct(), "order_id", "semi")) as before:
+            contributions.upsert(newest_changes(batch.unionByName(before)), batch_id)
+            moves = bookings(contributions.log.read([batch_id]), 1).union(bookings(before, -1))
+            groups = add_to_stored(gold, moves, ["order_count", "total_amount"], batch_id)
+            derived = {
                 "avg_amount": money.ratio("total_amount", "order_count"),
                 DELETED: F.col("order_count") == 0,
             }
-        )
-        gold.upsert(groups, batch_id)
+            gold.upsert(groups.withColumns(derived), batch_id)
 
-    versions = _current_versions(
-        changes.select("op", "change_id", "updated_at", *_CONTRIBUTIONS.names)
-    )
-    return StreamJob(environment, versions, write_batch, gold, {"contributions": contributions})
+    rows = changes.select(*_CONTRIBUTIONS.names)
+    return StreamJob(environment, rows, write_batch, gold, {"contributions": contributions})

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderstrata.operators.skew import join_on
+from orderstrata.session import STATE_SETTINGS
 from orderstrata.sources import folders
 from orderstrata.sources.environments import Environment
 from orderstrata.sources.tables import BatchTable
@@ -42,7 +43,8 @@ class StreamJob:
     everything under that id and reads only what earlier ids stored, so a replay doubles nothing.
 
     ``partitions`` overrides the session's number of shuffle partitions for the job's state. Spark
-    fixes that number at the first start.
+    fixes that number at the first start. State is kept in RocksDB, unless the session names another
+    store.
     """
 
     environment: Environment
@@ -78,11 +80,16 @@ class StreamJob:
         )
         # A stream copies the session's settings as it starts.
         usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        unchosen = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unchosen:
+            spark.conf.set(key, STATE_SETTINGS[key])
         spark.conf.set(_SHUFFLE_PARTITIONS, self.partitions or usual)
         try:
             return writer.start()
         finally:
             spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            for key in unchosen:
+                spark.conf.unset(key)
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""

@@ -10,6 +10,8 @@ from orderstrata.operators import curation
 from orderstrata.sources.environments import Environment
 from orderstrata.streaming.jobs import StreamJob, add_to_stored, cached
 
+LANES = 1024
+
 HOURLY_SALES = schemas.schema_of(
     hour_start=TimestampType(),
     order_count=LongType(),
@@ -29,17 +31,16 @@ HOURLY_VERDICTS = schemas.schema_of(
 
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
-    """Each distinct change once, in the batch that first delivers it.
+    """Each ``change_id`` once, in the batch that first delivers it.
 
-    ``dropDuplicates`` would send all copies of a change to one task, whereas an aggregation merges
-    them before the shuffle. In a stream, ``current_timestamp`` names the batch, even when replayed.
+    Copies are first dropped within lanes, so that a change which floods the stream does not flood
+    one task. Which lane a copy takes makes no difference to the result.
     """
     return (
-        changes.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*changes.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-        .where("is_first")
-        .drop("is_first")
+        changes.withColumn("lane", F.spark_partition_id() % LANES)
+        .dropDuplicates(["change_id", "lane"])
+        .dropDuplicates(["change_id"])
+        .drop("lane")
     )
 
 

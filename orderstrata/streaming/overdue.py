@@ -4,7 +4,9 @@ Time is the greatest ``updated_at`` seen so far. Once it passes an order's deadl
 raised, even if the order never changes again; a late change that shows a timely close withdraws it.
 
 A late insert can make any earlier close count, so all of an order's closes must be remembered. They
-are kept in a table, where one order can have more of them than a state entry could hold.
+are kept in a table, where one order can have more of them than a state entry could hold. The table
+is sorted by order id, and so roughly by time. A batch reads only the pages near its own orders and
+near those that fall due.
 """
 
 from dataclasses import dataclass
@@ -15,7 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, TimestampType
 
 from orderstrata import schemas
 from orderstrata.functions import dates, rules
-from orderstrata.operators.changes import within_id_range
+from orderstrata.operators.changes import near_ids
 from orderstrata.operators.skew import lookup
 from orderstrata.sources.environments import Environment
 from orderstrata.sources.upserts import DELETED, UpsertTable
@@ -39,8 +41,10 @@ def overdue_orders_job(
 ) -> StreamJob:
     """Keep one alert for each order that stayed open for more than ``within_hours``."""
     watch = _Watch(
-        alerts=environment.upsert_table("live_overdue_orders", ALERTS, ["order_id"]),
-        events=environment.upsert_table("live_overdue_events", _EVENTS, _EVENTS.names),
+        alerts=environment.upsert_table("live_overdue_orders", ALERTS, ["order_id"], clustered=True),
+        events=environment.upsert_table(
+            "live_overdue_events", _EVENTS, _EVENTS.names, clustered=True
+        ),
         allowed_micros=within_hours * dates.MICROS_PER_HOUR,
     )
     marked = changes.select(
@@ -66,17 +70,18 @@ class _Watch:
         due = F.col("micros").between(*(F.lit(time) - self.allowed_micros for time in (was, now)))
         fell_due = seen.where(F.col("places") & due)
         # Spark knows the size of cached rows, so a small batch shuffles none of the older events.
-        with (
-            cached(new.union(fell_due).select("order_id").distinct()) as orders,
-            cached(_placements(within_id_range(seen, orders), orders)) as placed,
-        ):
-            judged = self._deadlines(within_id_range(seen, placed), placed)
-            alerted = self.alerts.read(before_batch=batch_id).join(placed, "order_id", "semi")
-            self.alerts.upsert(_news(judged, alerted, now), batch_id)
+        with cached(new.union(fell_due).select("order_id").distinct()) as orders:
+            is_near = near_ids(orders)
+            with cached(seen.where(is_near).join(orders, "order_id", "semi")) as events:
+                judged = self._deadlines(events, _placements(events))
+                alerted = self.alerts.read(before_batch=batch_id).where(is_near)
+                with cached(_news(judged, alerted, now)) as news:
+                    self.alerts.upsert(news, batch_id)
 
     def _record(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
         """Store the batch's events, and return the stream's time before and after it."""
-        before = self.events.log.read([batch_id - 1]).withColumn("was", F.col("micros"))
+        clocks = self.events.log.read([batch_id - 1]).where(F.col("order_id").isNull())
+        before = clocks.withColumn("was", F.col("micros"))
         times = before.unionByName(batch, allowMissingColumns=True)
         was, now = times.agg(F.max("was"), F.max("micros")).first()
         clock = batch.sparkSession.range(1, numPartitions=1).select(F.lit(now).alias("micros"))
@@ -98,9 +103,8 @@ class _Watch:
         )
 
 
-def _placements(events: DataFrame, orders: DataFrame) -> DataFrame:
-    first_inserts = events.where("places").groupBy("order_id").agg(F.min("micros").alias("placed"))
-    return first_inserts.join(orders, "order_id", "semi")
+def _placements(events: DataFrame) -> DataFrame:
+    return events.where("places").groupBy("order_id").agg(F.min("micros").alias("placed"))
 
 
 def _news(judged: DataFrame, alerted: DataFrame, now: int | None) -> DataFrame:

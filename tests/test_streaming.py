@@ -1,17 +1,20 @@
 """Streaming jobs between batches and across crashes. The CSV lines are made up for the tests."""
 
 import os
+import re
 from dataclasses import replace
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderstrata import schemas
 from orderstrata.operators.parsing import CSV_HEADER
 from orderstrata.queries import plain_sql, streams
-from orderstrata.queries.snapshot import Snapshot
+from orderstrata.queries.snapshot import Snapshot, temporary_environment
 from orderstrata.sources import landing
+from orderstrata.sources.environments import Environment
 from orderstrata.streaming import changes, jobs, monitors, orders, overdue, replay
 from tests.builders import RUN_TIME, Hostile, change, frame
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -163,3 +166,71 @@ def test_a_file_that_lands_with_an_old_modification_time_is_loaded(spark, dev, t
     os.utime(tmp_path / "restored.csv", (10**9, 10**9))
     job.catch_up()
     assert_same_rows(job.side_tables["bronze"].read().select("order_id"), [(1,), (2,)])
+
+
+def test_state_is_kept_in_rocksdb_on_any_session(spark, tmp_path):
+    plain, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    feed = Feed(changes.order_state_job, temporary_environment(plain), tmp_path)
+    rows = frame(plain, [change(1, "insert", 1, "2025-07-01")], schemas.CHANGES)
+    rows.write.mode("append").parquet(str(tmp_path))
+    query = feed.job.start()
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert plain.conf.get(setting, None) is None
+
+
+def test_a_crash_right_after_a_fold_changes_nothing(spark, dev, tmp_path, monkeypatch):
+    declare = Environment.upsert_table
+    monkeypatch.setattr(
+        Environment,
+        "upsert_table",
+        lambda *args, **options: replace(declare(*args, **options), max_batches=2),
+    )
+    data_dir, inbox = Hostile(seed=7).snapshot(tmp_path / "tables"), tmp_path / "inbox"
+    inbox.mkdir()
+    job = Feed(changes.gold_job, dev, inbox).job
+    for number, delivery in enumerate(Snapshot(spark, data_dir).changes.randomSplit([1.0] * 4, 0)):
+        delivery.write.mode("append").parquet(str(inbox))
+        (crash_after_writing if number == 2 else jobs.StreamJob.catch_up)(job)
+    assert job.table.log.partitions() == [2, 3]
+    assert_matches_sql(job.table.read(), plain_sql(streams.stream_gold_orders), data_dir)
+
+
+def rows_read(spark, folder, action):
+    """The input rows of the tasks that ``action`` runs, from an event log in ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "test", jvm.scala.Option.empty(), place, settings, context.hadoopConfiguration()
+    )
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = "".join(file.read_text() for file in folder.rglob("events_*"))
+    return sum(map(int, re.findall(r'"Records Read":(\d+)', events)))
+
+
+@pytest.mark.parametrize("build_job", [changes.gold_job, overdue.overdue_orders_job])
+def test_a_small_batch_reads_little_more_after_ten_times_the_history(spark, tmp_path, build_job):
+    def cost_after(history):
+        inbox = tmp_path / str(history)
+        template = frame(spark, [change(0, "insert", 0, "2025-01-01")], schemas.CHANGES)
+        ids = spark.range(history, numPartitions=4).crossJoin(template)
+        made = F.timestamp_seconds(int(RUN_TIME.timestamp()) - 600 * (history - F.col("id")))
+        rows = ids.withColumns({"change_id": F.col("id"), "order_id": F.col("id")})
+        rows.withColumn("updated_at", made).drop("id").write.parquet(str(inbox))
+        feed = Feed(build_job, temporary_environment(spark), inbox)
+        feed.job.catch_up()
+        batch = [change(-n, "update", n, "2025-07-01 03:00") for n in (5, history - 1)]
+        return rows_read(spark, tmp_path / f"log{history}", lambda: feed.deliver(*batch))
+
+    assert cost_after(500_000) < 2 * cost_after(50_000)

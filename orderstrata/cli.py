@@ -55,15 +55,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("orderstrata").setLevel(logging.INFO)
     spark = build_session(dict(args.conf))
     try:
-        result = args.command(spark, args)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(args.show, truncate=160)
+        _deliver(args.command(spark, args), args)
     finally:
         drop_temporary_warehouses(spark)
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=160)
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.root, args.prefix, args.by_month, args.format)
 
@@ -76,10 +79,15 @@ def _environment(spark: SparkSession, args: Arguments) -> Environment:
 
 
 def _bootstrap(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Create the namespaces and layer tables that are missing."""
-    warehouse = _warehouse(spark, args)
-    bootstrap.require_success(bootstrap.bootstrap(warehouse, args.environments))
-    return warehouse.namespaces()
+    """Create the namespaces and layer tables that are missing, and report on each."""
+    outcomes = bootstrap.bootstrap(_warehouse(spark, args), args.environments)
+    report = bootstrap.outcome_report(spark, outcomes)
+    try:
+        bootstrap.require_success(outcomes)
+    except bootstrap.BootstrapError:
+        _deliver(report, args)
+        raise
+    return report
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -104,7 +112,7 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     else:
         layers.load_feed(environment, spark.read.parquet(args.folder))
     layers.rebuild_from_bronze(environment, args.as_of)
-    return nightly.report_on(environment)
+    return nightly.report_on(environment, args.as_of)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -112,7 +120,7 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     environment = _environment(spark, args)
     incremental.apply_changes(environment, spark.read.parquet(args.changes), args.as_of)
     incremental.expire_recent_flags(environment, args.as_of)
-    return nightly.report_on(environment)
+    return nightly.report_on(environment, args.as_of)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -120,7 +128,12 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     environment = _environment(spark, args)
     extract = spark.read.parquet(args.extract)
     incremental.backfill(environment, extract, args.first, args.last, args.as_of)
-    return nightly.report_on(environment)
+    return nightly.report_on(environment, args.as_of)
+
+
+def _runs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the nightly job's runs, newest first, with their outcomes and row counts."""
+    return nightly.run_log(_environment(spark, args)).sort("run_time", ascending=False)
 
 
 def _customers(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -161,6 +174,7 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
 def _unused(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the superseded folders of all tables and models, for a retention job to delete."""
     unused = _warehouse(spark, args).environment(args.environment).unused_folders()
+    unused += [("export", old) for at in args.exports for old in export.retired_exports(spark, at)]
     return spark.createDataFrame(unused, "name string, folder string")
 
 
@@ -244,7 +258,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("last", type=_month, help="last month, as YYYY-MM")
 
     add(_customers, in_environment)
-    add(_unused, in_environment)
+    add(_runs, in_environment)
+    unused = add(_unused, in_environment)
+    unused.add_argument("--exports", action="append", default=[], metavar="FOLDER")
     add(_export, in_environment).add_argument("folder")
     add(_sql, in_environment).add_argument("statement")
     add(_train, in_environment).add_argument("model", choices=scoring.MODELS)

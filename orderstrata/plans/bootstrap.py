@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.sources.environments import ENVIRONMENTS, Environment, Warehouse
@@ -32,12 +32,20 @@ def bootstrap(warehouse: Warehouse, names: Iterable[str] = ENVIRONMENTS) -> list
     outcomes = [
         outcome for name in names for outcome in bootstrap_environment(warehouse.environment(name))
     ]
-    log.info("Namespaces: %s", [row.namespace for row in warehouse.namespaces().collect()])
-    return outcomes
+    listed = {row.namespace for row in warehouse.namespaces().collect()}
+    return [
+        item._replace(state="failed", error=item.error or "The catalog does not list it")
+        if item.kind == "namespace" and item.name not in listed
+        else item
+        for item in outcomes
+    ]
 
 
 def bootstrap_environment(environment: Environment) -> list[Outcome]:
-    """Create one environment's namespace and its three typed, empty layers, where absent."""
+    """Create one environment's namespace and its three typed, empty layers, where absent.
+
+    If the namespace fails, as one under another storage root does, nothing in it is touched.
+    """
 
     def attempt(kind: str, name: str, create: Callable[[], bool]) -> Outcome:
         try:
@@ -48,10 +56,32 @@ def bootstrap_environment(environment: Environment) -> list[Outcome]:
         log.info("%s %s %s", kind, name, state)
         return Outcome(environment.name, kind, name, state)
 
-    return [
-        attempt("namespace", environment.namespace, environment.create_namespace),
-        *(attempt("table", table.full_name, table.create) for table in environment.layers),
-    ]
+    outcomes = [attempt("namespace", environment.namespace, environment.create_namespace)]
+    for table in environment.layers:
+        if outcomes[0].state == "failed":
+            outcomes.append(outcomes[0]._replace(kind="table", name=table.full_name))
+        else:
+            outcomes.append(attempt("table", table.full_name, table.create))
+    return outcomes
+
+
+def outcome_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
+    """One row per outcome, with the ``row_count`` of each table that is fit for use."""
+
+    def describe(item: Outcome) -> DataFrame:
+        if item.kind == "table" and item.state != "failed":
+            counted = spark.table(item.name).agg(F.count("*").alias("row_count"))
+        else:
+            counted = spark.sql("SELECT CAST(NULL AS BIGINT) AS row_count")
+        return counted.select(
+            F.lit(item.environment).alias("environment"),
+            F.lit(item.name.partition(".")[2] or item.kind).alias("object_name"),
+            F.lit(item.state).alias("outcome"),
+            F.lit(item.error).cast("string").alias("message"),
+            "row_count",
+        )
+
+    return reduce(DataFrame.union, map(describe, outcomes))
 
 
 def require_success(outcomes: Iterable[Outcome]) -> None:

@@ -44,6 +44,19 @@ class _EnvironmentWithBreakingGold(Environment):
         return _BreakingTable(super().gold)
 
 
+def rehearse_failure(environment: Environment, extract: DataFrame, as_of: datetime) -> None:
+    """Run the nightly job, break its gold write after it has begun, and see the error arrive."""
+    settings = {field.name: getattr(environment, field.name) for field in fields(environment)}
+    try:
+        full_refresh(_EnvironmentWithBreakingGold(**settings), extract, as_of)
+    except Exception as error:
+        if DRILL_MESSAGE not in str(error):
+            raise
+        log.info("The gold write broke off as planned")
+    else:
+        raise RuntimeError("The drill failed to break the gold write")
+
+
 def rehearse_restart(environment: Environment, extract: DataFrame, as_of: datetime) -> DataFrame:
     """Run the nightly job, break its gold write after it has begun, and run it again.
 
@@ -54,15 +67,7 @@ def rehearse_restart(environment: Environment, extract: DataFrame, as_of: dateti
     def gold_seen(phase: str) -> DataFrame:
         return materialize(environment.gold.read().select(F.lit(phase).alias("phase"), "*"))
 
-    settings = {field.name: getattr(environment, field.name) for field in fields(environment)}
-    try:
-        full_refresh(_EnvironmentWithBreakingGold(**settings), extract, as_of)
-    except Exception as error:
-        if DRILL_MESSAGE not in str(error):
-            raise
-        log.info("The gold write broke off as planned")
-    else:
-        raise RuntimeError("The drill failed to break the gold write")
+    rehearse_failure(environment, extract, as_of)
     after_failure = gold_seen("after_failure")
     full_refresh(environment, extract, as_of)
     return after_failure.unionByName(gold_seen("after_restart"))

@@ -1,7 +1,7 @@
 """Exports orders as monthly CSV folders, and publishes them only once they have read back right.
 
-Each export gets a sub-folder with ``orders`` and ``control_totals``. The file ``CURRENT`` names the
-one in force, so a new export replaces the old one in one step and a failed one replaces nothing.
+Each export gets a sub-folder with ``orders`` and ``control_totals``. As with tables, one marker
+puts it in force and retires all before it, so a failed export replaces nothing.
 """
 
 from typing import NamedTuple
@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from orderstrata import schemas
 from orderstrata.functions import dates, money
-from orderstrata.sources import csv_files, folders
+from orderstrata.sources import csv_files
+from orderstrata.sources.versions import Versions
+
+_SUFFIX = ".export"
 
 
 class ExportMismatchError(Exception):
@@ -28,11 +31,12 @@ class Export(NamedTuple):
 def export_orders(orders: DataFrame, folder: str) -> Export:
     """Write ``orders`` under ``folder``, verify the files, and make them the current export."""
     spark = orders.sparkSession
-    name = folders.unique_name()
-    csv_files.write_by_month(orders, f"{folder}/{name}/orders")
-    read_back = csv_files.read_by_month(spark, f"{folder}/{name}/orders")
-    _control_totals(read_back).write.parquet(f"{folder}/{name}/control_totals")
-    export = _open(spark, f"{folder}/{name}")
+    versions = Versions(spark, folder)
+    version = versions.new(_SUFFIX)
+    csv_files.write_by_month(orders, f"{version}/orders")
+    read_back = csv_files.read_by_month(spark, f"{version}/orders")
+    _control_totals(read_back).write.parquet(f"{version}/control_totals")
+    export = _open(spark, version)
 
     expected = _control_totals(
         orders.select(*schemas.ORDER_COLUMNS, dates.order_year(), dates.order_month())
@@ -40,14 +44,21 @@ def export_orders(orders: DataFrame, folder: str) -> Export:
     sightings = expected.unionByName(export.control_totals).groupBy(*expected.columns).count()
     if not sightings.where(F.col("count") != 2).isEmpty():
         raise ExportMismatchError(f"{export.orders_folder} differs from its source")
-    folders.write_text(spark, f"{folder}/CURRENT", name)
+    versions.mark(version)
     return export
 
 
 def current_export(spark: SparkSession, folder: str) -> Export:
     """The export under ``folder`` that is in force."""
-    name = folders.read_text(spark, f"{folder}/CURRENT")
-    return _open(spark, f"{folder}/{name}")
+    version = Versions(spark, folder).newest()
+    if version is None:
+        raise FileNotFoundError(f"There is no export under {folder}")
+    return _open(spark, version)
+
+
+def retired_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The exports under ``folder`` that a later one has replaced, for a retention job to delete."""
+    return [version for version in Versions(spark, folder).unused() if version.endswith(_SUFFIX)]
 
 
 def _open(spark: SparkSession, folder: str) -> Export:

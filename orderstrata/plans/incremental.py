@@ -15,11 +15,11 @@ from orderstrata import schemas
 from orderstrata.functions import dates, rules
 from orderstrata.operators import changes as change_log
 from orderstrata.operators import curation, metrics
-from orderstrata.operators.skew import join_on, lookup
+from orderstrata.operators.skew import join_on, lookup, without_keys
 from orderstrata.plans import layers
 from orderstrata.sources.environments import Environment
 from orderstrata.sources.folders import materialize
-from orderstrata.sources.tables import MonthlyTable, Table
+from orderstrata.sources.tables import MonthlyTable, Table, conform
 from orderstrata.sources.upserts import DELETED
 
 log = logging.getLogger(__name__)
@@ -74,18 +74,33 @@ def apply_changes(environment: Environment, changes: DataFrame, as_of: datetime)
     and changes that were merged before rewrite nothing.
 
     Bronze and the record of merged changes, from which the work is planned, are updated last. A run
-    that stops earlier is therefore planned the same way when it is started again.
+    that stops earlier is therefore planned the same way when it is started again, and until then
+    every table is whole: it has none of the merge or all of it.
     """
-    bronze, merged = environment.bronze.read(), layers.merged_changes_table(environment)
-    merged.create()
-    merge = plan_merge(bronze, changes, merged.read())
+    merge = _plan_next_merge(environment, changes)
     if merge.months:
         update_silver(environment, merge, as_of)
         update_gold(environment, merge.months, as_of)
         if layers.customer_metrics_table(environment).exists():
-            update_customer_metrics(environment, merge, bronze)
+            update_customer_metrics(environment, merge, environment.bronze.read(merge.months))
+    return _conclude(environment, merge)
+
+
+def merge_into_bronze(environment: Environment, changes: DataFrame) -> Merge:
+    """Like ``apply_changes``, for a warehouse whose other layers are rebuilt from bronze later."""
+    return _conclude(environment, _plan_next_merge(environment, changes))
+
+
+def _plan_next_merge(environment: Environment, changes: DataFrame) -> Merge:
+    merged = layers.merged_changes_table(environment)
+    merged.create()
+    return plan_merge(_by_month(environment.bronze).read(), changes, merged.read())
+
+
+def _conclude(environment: Environment, merge: Merge) -> Merge:
+    if merge.months:
         update_bronze(environment, merge)
-    merged.upsert(merge.decisions.where(~F.col("is_stale")))
+    layers.merged_changes_table(environment).upsert(merge.decisions.where(~F.col("is_stale")))
     return merge
 
 
@@ -108,8 +123,9 @@ def update_gold(environment: Environment, months: list[int], as_of: datetime) ->
 def update_customer_metrics(environment: Environment, merge: Merge, old_bronze: DataFrame) -> None:
     """Upsert the customers who gain or lose a row, and delete those left without any.
 
-    They are recomputed from silver, which must be updated already: a first or last order date
-    cannot be taken back by subtraction. ``old_bronze`` tells who owned the removed rows.
+    A first or last order date cannot be taken back by subtraction. So the customers' figures for
+    the touched months are redone from silver, which must be updated already, and rolled up with
+    their stored figures for the other months. ``old_bronze`` tells who owned the removed rows.
     """
     old_sales = change_log.within_id_range(curation.sales(old_bronze), merge.changed_ids)
     former_owners = lookup(old_sales, merge.changed_ids, ["order_id"], "semi")
@@ -117,10 +133,8 @@ def update_customer_metrics(environment: Environment, merge: Merge, old_bronze:
     affected = materialize(
         former_owners.select("customer_id").union(new_owners.select("customer_id")).distinct()
     )
-    # Joining the aggregates, not the orders, keeps a large account from skewing the join.
-    current = join_on(
-        metrics.customer_metrics(environment.silver.read()), affected, ["customer_id"], "semi"
-    )
+    months = layers.update_customer_months(environment, merge.months)
+    current = metrics.roll_up_months(join_on(months, affected, ["customer_id"], "semi"))
     layers.customer_metrics_table(environment).upsert(
         join_on(affected, current, ["customer_id"], "left").withColumn(
             DELETED, F.col("total_orders").isNull()
@@ -148,13 +162,23 @@ def expire_recent_flags(environment: Environment, as_of: datetime) -> list[int]:
 def backfill(
     environment: Environment, extract: DataFrame, first: date, last: date, as_of: datetime
 ) -> None:
-    """Redo all layers' months from that of ``first`` to that of ``last``, from ``extract``."""
+    """Redo all layers' months from that of ``first`` to that of ``last``, from ``extract``.
+
+    An order that a merged change has moved, altered or deleted stays as it is, unless the extract
+    has a later version of it.
+    """
     months, rows = _whole_months(extract, first, last)
-    _by_month(environment.bronze).replace(rows, months)
-    backfill_silver(environment, environment.bronze.read(months), first, last, as_of)
+    bronze, merged = _by_month(environment.bronze), layers.merged_changes_table(environment)
+    if merged.exists():
+        merged.create()
+        standing = materialize(change_log.not_overtaken(merged.read(), extract).select("order_id"))
+        as_merged = lookup(bronze.read(months), standing, ["order_id"], "semi")
+        rows = without_keys(conform(rows, bronze.schema), standing, "order_id").union(as_merged)
+    bronze.replace(rows, months)
+    backfill_silver(environment, bronze.read(months), first, last, as_of)
     update_gold(environment, months, as_of)
     if layers.customer_metrics_table(environment).exists():
-        layers.build_customer_metrics(environment)
+        layers.build_customer_metrics(environment, months)
 
 
 def backfill_silver(
@@ -175,11 +199,13 @@ def _whole_months(orders: DataFrame, first: date, last: date) -> tuple[list[int]
 
 def _exchange_rows(table: Table, merge: Merge, added: DataFrame) -> None:
     table = _by_month(table)
-    kept = lookup(table.read(merge.months), merge.changed_ids, ["order_id"], "anti")
+    kept = without_keys(table.read(merge.months), merge.changed_ids, "order_id")
     table.replace(kept.unionByName(added), merge.months)
 
 
 def _by_month(table: Table) -> MonthlyTable:
+    """``table``, once the catalog shows its last committed write."""
     if not isinstance(table, MonthlyTable):
         raise ValueError(f"{table.full_name} must be stored by month to be updated in part")
+    table.create()
     return table

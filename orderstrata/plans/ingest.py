@@ -1,5 +1,7 @@
 """Loads a landing folder of CSV or JSON-lines files into bronze and quarantines the bad lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +13,49 @@ from orderstrata.sources.environments import Environment
 from orderstrata.sources.folders import materialize
 from orderstrata.sources.tables import Table
 
+SKIPPED = "skipped_file"
+
 
 def quarantine_table(environment: Environment) -> Table:
-    """The lines that the last load rejected, with file name, text and reason."""
+    """The lines that the last load rejected, and the files that it skipped, with the reason."""
     return environment.table("rejected_lines", schemas.REJECTED_LINES)
 
 
 def ingest_csv(environment: Environment, folder: str, numbered: bool = False) -> DataFrame:
     """Replace bronze from CSV files. Returns each line's verdict, bar headers and empty lines."""
-    lines = landing.read_lines(environment.spark.read, folder, numbered)
-    return _load(environment, parsing.parse_csv(lines.where(~parsing.is_csv_filler())))
+    return _load(environment, folder, numbered, judge_csv)
 
 
 def ingest_json(environment: Environment, folder: str, numbered: bool = False) -> DataFrame:
     """Replace bronze from JSON-lines files. Returns the verdict on each line that is not empty."""
-    lines = landing.read_lines(environment.spark.read, folder, numbered)
-    return _load(environment, parsing.parse_json(lines.where(F.col("raw_line") != "")))
+    return _load(environment, folder, numbered, judge_json)
+
+
+def judge_csv(lines: DataFrame) -> DataFrame:
+    """The order or the ``reject_reason`` of each CSV line that is neither a header nor empty."""
+    return parsing.parse_csv(lines.where(~parsing.is_csv_filler()))
+
+
+def judge_json(lines: DataFrame) -> DataFrame:
+    """The order or the ``reject_reason`` of each JSON line that is not empty."""
+    return parsing.parse_json(lines.where(F.col("raw_line") != ""))
 
 
-def _load(environment: Environment, parsed: DataFrame) -> DataFrame:
+def _load(
+    environment: Environment, folder: str, numbered: bool, judge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    spark = environment.spark
+    if numbered:
+        parsed, skipped = judge(landing.read_lines(spark.read, folder, numbered)), []
+    else:
+        parsed = judge(landing.read_counted_lines(spark, folder))
+        skipped = [(None, name, None, SKIPPED) for name in landing.skipped_files(spark, folder)]
     is_rejected = F.col("reject_reason").isNotNull()
     # Parsing is the costly part, so it is done once. Only rejected lines still need their text.
     verdicts = materialize(parsed.withColumn("raw_line", F.when(is_rejected, F.col("raw_line"))))
-    quarantine_table(environment).replace(verdicts.where(is_rejected))
+    rejected = verdicts.where(is_rejected).select(*schemas.REJECTED_LINES.names)
+    if skipped:
+        rejected = rejected.union(spark.createDataFrame(skipped, schemas.REJECTED_LINES))
+    quarantine_table(environment).replace(rejected)
     layers.load_bronze(environment, verdicts.where(~is_rejected))
     return verdicts.drop("raw_line")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderstrata import schemas
 from orderstrata.operators import curation, metrics
 from orderstrata.sources.environments import Environment
-from orderstrata.sources.tables import Table
+from orderstrata.sources.tables import MonthlyTable, Table
 from orderstrata.sources.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,8 @@ def load_feed(environment: Environment, records: DataFrame) -> WriteReport:
 
 def build_silver(environment: Environment, as_of: datetime) -> WriteReport:
     """Replace silver with the cleaned and enriched rows of stored bronze."""
-    return store(environment.silver, curation.curate(environment.bronze.read(), as_of))
+    carried = [name for name in environment.silver.schema.names if name not in schemas.SILVER.names]
+    return store(environment.silver, curation.curate(environment.bronze.read(), as_of, *carried))
 
 
 def build_silver_with_rejects(environment: Environment, as_of: datetime) -> Table:
@@ -86,23 +87,39 @@ def customer_metrics_table(environment: Environment) -> UpsertTable:
     return environment.upsert_table("customer_metrics", schemas.CUSTOMER_METRICS, ["customer_id"])
 
 
-def build_customer_metrics(environment: Environment) -> None:
-    """Replace the customer metrics from stored silver."""
-    customer_metrics_table(environment).replace(metrics.customer_metrics(environment.silver.read()))
+def customer_months_table(environment: Environment) -> MonthlyTable:
+    """Every customer's figures per month, from which a merge updates their lifetime metrics."""
+    return environment.monthly_table("customer_months", schemas.CUSTOMER_MONTHS)
 
 
-def rebuild_from_bronze(environment: Environment, as_of: datetime) -> None:
+def build_customer_metrics(environment: Environment, months: list[int] | None = None) -> None:
+    """Replace the customer metrics from stored silver, of which only ``months`` have changed."""
+    if not environment.by_month:
+        rows = metrics.customer_metrics(environment.silver.read())
+    else:
+        rows = metrics.roll_up_months(update_customer_months(environment, months))
+    customer_metrics_table(environment).replace(rows)
+
+
+def update_customer_months(environment: Environment, months: list[int] | None) -> DataFrame:
+    """Redo the customers' figures for ``months``, or for all, and return those of every month."""
+    table = customer_months_table(environment)
+    months = months if table.versions.newest() else None
+    table.replace(metrics.customer_months(environment.silver.read(months)), months)
+    return table.read()
+
+
+def rebuild_from_bronze(environment: Environment, as_of: datetime) -> list[WriteReport]:
     """Replace silver, then gold and, if they are kept, the customer metrics."""
-    build_silver(environment, as_of)
-    build_gold(environment, as_of)
+    written = [build_silver(environment, as_of), build_gold(environment, as_of)]
     if customer_metrics_table(environment).exists():
         build_customer_metrics(environment)
+    return written
 
 
-def replace_all(environment: Environment, orders: DataFrame, as_of: datetime) -> None:
-    """Replace bronze with ``orders``, and all that follows from it."""
-    load_bronze(environment, orders)
-    rebuild_from_bronze(environment, as_of)
+def replace_all(environment: Environment, orders: DataFrame, as_of: datetime) -> list[WriteReport]:
+    """Replace bronze with ``orders``, and all that follows from it; report on the three layers."""
+    return [load_bronze(environment, orders), *rebuild_from_bronze(environment, as_of)]
 
 
 def layer_totals(environment: Environment) -> DataFrame:

@@ -2,16 +2,18 @@
 
 import logging
 from datetime import datetime, timezone
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from orderstrata import schemas
 from orderstrata.functions import money
 from orderstrata.operators import quality
 from orderstrata.plans import bootstrap, layers
 from orderstrata.sources.environments import Environment
+from orderstrata.sources.tables import BatchTable
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,9 @@ REPORT = schemas.schema_of(
     result=StringType(),
     details=StringType(),
 )
+_RUN = schemas.schema_of(environment=StringType(), run_time=TimestampType())
+_LAYER_ROWS = ("bronze_rows", "silver_rows", "gold_rows")
+RUNS = schemas.schema_of(_RUN, outcome=StringType(), **dict.fromkeys(_LAYER_ROWS, LongType()))
 
 
 def full_refresh(
@@ -32,29 +37,92 @@ def full_refresh(
     ``as_of``, by default now, is the one clock reading of the run, so a rerun with the same value
     stores the same tables. A run that fails leaves every layer whole, old or new; to recover, start
     it again. A failed bootstrap raises ``BootstrapError``, whereas a failed check stops nothing.
+    Every run that gets past the bootstrap leaves a row in ``run_log``, also if it then fails.
     """
     as_of = as_of or datetime.now(timezone.utc)
     bootstrap.require_success(bootstrap.bootstrap_environment(environment))
-    layers.replace_all(environment, extract, as_of)
-    return report_on(environment)
+    try:
+        written = layers.replace_all(environment, extract, as_of)
+        report = report_on(environment, as_of)
+    except Exception:
+        try:
+            _log_run(environment, as_of, "failed", [None] * len(_LAYER_ROWS))
+        except Exception:
+            log.exception("The failure of this run could not be recorded")
+        raise
+    _log_run(environment, as_of, "succeeded", [layer.rows_written for layer in written])
+    return report
 
 
-def report_on(environment: Environment) -> DataFrame:
+def report_on(environment: Environment, as_of: datetime | None = None) -> DataFrame:
     """Count and check the stored layers, and keep the six rows in table ``refresh_report``.
 
     A layer's row has its ``row_count`` and ``total_amount``. A check's row has its ``result`` and
-    ``details``, and its violations as ``row_count``.
+    ``details``, and its violations as ``row_count``. The stored rows also name the ``environment``
+    and the ``run_time``, so that an old report cannot pass for tonight's.
     """
-    counts = layers.layer_totals(environment).select(
-        F.col("table_name").alias("name"),
-        "row_count",
-        money.or_zero("total_amount").alias("total_amount"),
-    )
-    checks = quality.quality_report(environment.silver.read(), environment.gold.read())
-    checks = checks.withColumnsRenamed({"check": "name", "violations": "row_count"})
-    table = environment.table("refresh_report", REPORT)
-    table.replace(counts.unionByName(checks, allowMissingColumns=True))
-    report = table.read()
+    run_time = as_of or datetime.now(timezone.utc)
+    stamps = {"environment": F.lit(environment.name), "run_time": F.lit(run_time)}
+    table = environment.table("refresh_report", schemas.schema_of(REPORT, _RUN))
+    table.replace(summarise(environment).withColumns(stamps))
+    report = table.read().drop(*stamps)
     for check in report.where(F.col("result") == "FAIL").collect():
         log.warning("Check %r failed in %s: %s", check.name, environment.name, check.details)
     return report
+
+
+def summarise(environment: Environment) -> DataFrame:
+    """The rows of the report, from one scan of each layer."""
+
+    def row(**values: Column) -> Column:
+        return F.struct(
+            *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in REPORT)
+        )
+
+    bronze, silver, gold = environment.layers
+    parts = {
+        bronze.name: bronze.read().select(F.col("amount").alias("raw_amount")),
+        silver.name: silver.read().select("amount", "status"),
+        gold.name: gold.read().select("total_amount"),
+    }
+    totals = (money.order_total("raw_amount"), money.order_total(), money.total("total_amount"))
+    rows = [
+        row(
+            name=F.lit(name),
+            row_count=F.count_if(F.col("layer") == name),
+            total_amount=money.or_zero(total),
+        )
+        for name, total in zip(parts, totals, strict=True)
+    ]
+    rows += [
+        row(name=one.check, row_count=one.violations, result=one.result, details=one.details)
+        for one in quality.all_outcomes()
+    ]
+    stacked = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (part.withColumn("layer", F.lit(name)) for name, part in parts.items()),
+    )
+    return stacked.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def run_log(environment: Environment) -> DataFrame:
+    """The summary of each of the environment's full refreshes; the last one ``is_latest``."""
+    table = _runs_table(environment)
+    table.create()
+    last = F.max("batch_id").over(Window.partitionBy("environment"))
+    runs = environment.spark.table(table.full_name)
+    return runs.select(*RUNS.names, (F.col("batch_id") == last).alias("is_latest"))
+
+
+def _runs_table(environment: Environment) -> BatchTable:
+    return environment.batch_table("refresh_runs", RUNS)
+
+
+def _log_run(
+    environment: Environment, as_of: datetime, outcome: str, counts: list[int | None]
+) -> None:
+    table = _runs_table(environment)
+    table.create()
+    values = map(F.lit, (environment.name, as_of, outcome, *counts))
+    summary = environment.spark.range(1, numPartitions=1).select(*values).toDF(*RUNS.names)
+    table.append(summary, max(table.partitions(), default=-1) + 1)

@@ -1,6 +1,6 @@
 """Updates of stored tables from the change log or a newer extract, and what the log shows."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,17 @@ def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dev.bronze.read()
 
 
+def merge_changes_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the log in three deliveries, the second delayed and the first repeated; give bronze."""
+    snapshot, dev = Snapshot(spark, data_dir), temporary_environment(spark, by_month=True)
+    dev.bronze.replace(snapshot.extract)
+    arrived, span = F.col("arrived_at"), timedelta(days=15)
+    first, last = arrived <= EXTRACT_TIME + span, arrived > EXTRACT_TIME + 2 * span
+    for delivery in (first, last, ~first & ~last, first):
+        incremental.merge_into_bronze(dev, snapshot.changes.where(delivery))
+    return dev.bronze.read()
+
+
 def incremental_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, then update it from the log, curating only the changed orders."""
     snapshot, dev = Snapshot(spark, data_dir), temporary_environment(spark, by_month=True)
@@ -68,7 +79,7 @@ def change_log_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, dev = Snapshot(spark, data_dir), temporary_environment(spark, by_month=True)
     layers.replace_all(dev, snapshot.extract, EXTRACT_TIME)
     incremental.apply_changes(dev, snapshot.changes, CHANGE_LOG_TIME)
-    return nightly.report_on(dev).drop("details")
+    return nightly.report_on(dev, CHANGE_LOG_TIME).drop("details")
 
 
 def expire_recent_flags(spark: SparkSession, data_dir: str) -> DataFrame:

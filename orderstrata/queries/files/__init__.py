@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstrata.plans import export, ingest
-from orderstrata.queries.snapshot import Snapshot, temporary_environment
+from orderstrata.plans import all_sources, export, ingest
+from orderstrata.queries.snapshot import EXTRACT_TIME, Snapshot, temporary_environment
 from orderstrata.sources import landing
+from orderstrata.sources.environments import Warehouse
 from orderstrata.sources.folders import scratch_folder
 
 
@@ -26,3 +27,20 @@ def export_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export silver as monthly CSV folders; give the control totals taken from the files."""
     exported = export.export_orders(Snapshot(spark, data_dir).silver, scratch_folder(spark))
     return exported.control_totals.drop("checksum")
+
+
+def all_sources_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all layers from the extract, the feed and the files; trace sales to their source."""
+    snapshot, landings = Snapshot(spark, data_dir), {}
+    for source, archive, judge in (
+        ("order_csv_lines", snapshot.csv_lines, ingest.judge_csv),
+        ("order_json_lines", snapshot.json_lines, ingest.judge_json),
+    ):
+        folder = scratch_folder(spark)
+        landing.restore_lines(archive, folder)
+        lines = landing.read_lines(spark.read, folder, numbered=True)
+        landings[source] = all_sources.LandedFiles(lines, archive, judge)
+    dev = all_sources.SourcedEnvironment.like(Warehouse.temporary(spark).environment())
+    extracts, feeds = {"orders_raw": snapshot.extract}, {"order_feed": snapshot.feed}
+    all_sources.refresh(dev, extracts, feeds, landings, EXTRACT_TIME)
+    return all_sources.sales_by_source(dev)

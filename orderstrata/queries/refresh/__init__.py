@@ -1,5 +1,6 @@
 """The nightly full refresh, the layers that it stores and the environments that it runs in."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from orderstrata.queries.snapshot import (
     Snapshot,
     temporary_environment,
 )
-from orderstrata.sources import generator
 from orderstrata.sources.environments import ENVIRONMENTS, Warehouse
+from orderstrata.sources.folders import scratch_folder
 
 STATUS_THROUGH_LAYERS = """
     WITH bronze AS (
@@ -120,8 +121,22 @@ def sample_customers_for_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     return dev.bronze.read()
 
 
-def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate a stand-in for the extract, with as many rows and customers but no real data."""
-    extract = Snapshot(spark, data_dir).extract
-    rows, customers = extract.agg(F.count("*"), F.count_distinct("customer_id")).first()
-    return generator.generate_orders(spark, EXTRACT_TIME, rows, max(customers, 1))
+def bootstrap_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap a warehouse in which dev lacks gold and test lies elsewhere; give each outcome."""
+    warehouse = Warehouse.temporary(spark)
+    dev = warehouse.environment("dev")
+    dev.create_namespace()
+    dev.silver.create()
+    dev.bronze.replace(Snapshot(spark, data_dir).extract)
+    replace(warehouse, root=scratch_folder(spark)).environment("test").create_namespace()
+    return bootstrap.outcome_report(spark, bootstrap.bootstrap(warehouse))
+
+
+def refresh_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh prod, dev, and prod again with a broken gold write; give the stored run summaries."""
+    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
+    prod, dev = warehouse.environment("prod"), warehouse.environment("dev")
+    nightly.full_refresh(prod, snapshot.prior_extract, PRIOR_EXTRACT_TIME)
+    nightly.full_refresh(dev, snapshot.extract, EXTRACT_TIME)
+    drills.rehearse_failure(prod, snapshot.extract, EXTRACT_TIME)
+    return nightly.run_log(prod).union(nightly.run_log(dev))

@@ -112,12 +112,12 @@ def report_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount check on the raw extract, where, unlike in silver, it can fail."""
-    return quality.check_non_negative(Snapshot(spark, data_dir).extract)
+    return quality.check_non_negative(Snapshot(spark, data_dir).extract).drop("violations")
 
 
 def check_status_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status check on the raw extract."""
-    return quality.check_status_domain(Snapshot(spark, data_dir).extract)
+    return quality.check_status_domain(Snapshot(spark, data_dir).extract).drop("violations")
 
 
 def check_totals_match(spark: SparkSession, data_dir: str) -> DataFrame:

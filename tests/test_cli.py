@@ -29,14 +29,16 @@ def run(spark, tmp_path, prefix, capsys, forget):
     spark.catalog.setCurrentDatabase("default")
 
 
-def test_bootstrap_lists_the_namespaces(run, prefix):
-    printed = run("bootstrap", "test", "prod")
-    assert f"{prefix}_prod" in printed and f"{prefix}_dev" not in printed
+def test_bootstrap_reports_on_each_object(spark, run, prefix):
+    assert run("bootstrap", "test", "prod").count("created") == 8
+    namespaces = {namespace.name for namespace in spark.catalog.listDatabases(f"{prefix}_*")}
+    assert namespaces == {f"{prefix}_test", f"{prefix}_prod"}
 
 
 def test_generated_orders_pass_every_check(spark, run, prefix):
     assert run("refresh", "--generate", "--environment", "test").count("PASS") == 3
     assert spark.table(f"{prefix}_test.orders_curated").count() == 1000
+    assert "succeeded" in run("runs", "--environment", "test")
 
 
 def test_refresh_merge_backfill_and_export(spark, run, tmp_path):

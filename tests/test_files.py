@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from orderstrata import schemas
 from orderstrata.operators.parsing import CSV_HEADER
-from orderstrata.plans import export, ingest
+from orderstrata.plans import all_sources, export, ingest
+from orderstrata.queries.files import all_sources_refresh
 from orderstrata.sources import csv_files, landing
-from tests.builders import ODD_STATUSES, archived, at, frame, order
+from tests.builders import ODD_STATUSES, archived, at, frame, order, write_snapshot
 from tests.comparison import assert_same_rows
 
 
@@ -84,6 +85,8 @@ def test_a_new_export_replaces_the_old_one_unless_it_is_faulty(spark, tmp_path,
     export.export_orders(frame(spark, [order(1, day="2024-01-01")]), str(tmp_path))
     export.export_orders(frame(spark, [order(2)]), str(tmp_path))
     assert current_ids() == [2]
+    (retired,) = export.retired_exports(spark, str(tmp_path))
+    assert csv_files.read_by_month(spark, f"{retired}/orders").first().order_id == 1
 
     write = csv_files.write_by_month
     monkeypatch.setattr(
@@ -94,3 +97,60 @@ def test_a_new_export_replaces_the_old_one_unless_it_is_faulty(spark, tmp_path,
     with pytest.raises(export.ExportMismatchError):
         export.export_orders(frame(spark, [order(3)]), str(tmp_path))
     assert current_ids() == [2]
+
+
+def test_rejected_lines_have_numbers_and_no_file_vanishes(dev, tmp_path, with_settings):
+    with_settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    lines = ["broken" if number in (1, 250, 400) else "1,2,,5,x,," for number in range(1, 401)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    (tmp_path / "late").mkdir()
+    for name in ("_b.csv", "late/.c.csv", "_SUCCESS"):
+        (tmp_path / name).write_text("7,,,,,,")
+    ingest.ingest_csv(dev, str(tmp_path))
+    assert_same_rows(
+        ingest.quarantine_table(dev).read().drop("raw_line"),
+        [
+            *((number, "a.csv", "malformed") for number in (1, 250, 400)),
+            *((None, name, "skipped_file") for name in ("_b.csv", "late/.c.csv")),
+        ],
+    )
+
+
+def landed(files):
+    """Rows of the line archive, from each file's name, hour of landing and lines."""
+    lines = [(name, hour, line) for name, hour, texts in files for line in texts]
+    return [
+        {"line_id": n, "file_name": name, "landed_at": at(f"2025-06-30 {hour}"), "raw_line": line}
+        for n, (name, hour, line) in enumerate(lines)
+    ]
+
+
+def test_only_the_same_lines_in_the_same_order_repeat_a_file(spark):
+    files = [("a", 12, "xy"), ("c", 11, "xy"), ("b", 11, "xy"), ("d", 10, "yx"), ("e", 10, "xyy")]
+    archive = frame(spark, landed(files), schemas.LINES)
+    assert_same_rows(
+        all_sources.find_repeated_files(archive, archive),
+        [*((name, "skipped", "b") for name in "ac"), *((name, "loaded", None) for name in "bde")],
+    )
+
+
+def test_sales_are_traced_to_their_sources(spark, tmp_path):
+    csv_lines = [CSV_HEADER, "1,1,2025-06-01,5,x,,", "2,1,,0,x,,", "broken"]
+    json_line = '{"order_date":"2025-05-31","amount":7,"status":"x"}'
+    data_dir = write_snapshot(
+        tmp_path,
+        orders_raw=[order(1), order(1), order(2, status=None)],
+        order_feed=[order(3) | {"amount": amount} for amount in (19.996, 1e12)],
+        order_csv_lines=landed([("a", 10, csv_lines), ("again", 11, csv_lines)]),
+        order_json_lines=landed([("a", 10, [json_line, json_line])]),
+    )
+    assert_same_rows(
+        all_sources_refresh(spark, data_dir),
+        [
+            ("orders_raw", 2025, 6, 3, 2, 200, 225),
+            ("order_feed", 2025, 6, 1, 1, 20, 225),
+            ("order_csv_lines", 2025, 6, 1, 1, 5, 225),
+            ("order_csv_lines", None, None, 1, 0, 0, 0),
+            ("order_json_lines", 2025, 5, 2, 2, 14, 14),
+        ],
+    )

@@ -11,9 +11,9 @@ from orderstrata.operators import curation, metrics
 from orderstrata.plans import derived, incremental, layers
 from orderstrata.plans.drills import with_failing_task
 from orderstrata.queries import plain_sql
-from orderstrata.queries.changes import merge_order_changes
+from orderstrata.queries.changes import merge_changes_in_parts, merge_order_changes
 from orderstrata.queries.snapshot import Snapshot
-from orderstrata.sources.tables import MonthlyTable, Table
+from orderstrata.sources.tables import MonthlyTable
 from tests.builders import RUN_TIME, Hostile, at, change, frame, order
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -122,6 +122,12 @@ def test_a_log_merged_in_random_parts_gives_the_same_bronze(spark, monthly_dev,
     assert_matches_sql(monthly_dev.bronze.read(), plain_sql(merge_order_changes), tmp_path)
 
 
+def test_the_real_log_in_deliveries_gives_the_same_bronze(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    merged = merge_changes_in_parts(spark, data_dir)
+    assert_matches_sql(merged, plain_sql(merge_order_changes), data_dir)
+
+
 def test_after_a_full_refresh_the_log_is_merged_anew(spark, stored, changes):
     incremental.apply_changes(stored, changes, LATER)
     layers.replace_all(stored, frame(spark, ORDERS), RUN_TIME)
@@ -142,31 +148,57 @@ def test_a_failed_merge_leaves_the_earlier_rows(spark, stored, changes, monkeypa
 
 
 @pytest.mark.parametrize(
-    ("table_name", "calls"),
+    ("table_name", "steps"),
     [
         ("orders_curated", 2),
         ("orders_agg", 1),
-        ("customer_metrics_log", 0),
-        ("orders_raw", 3),
+        ("customer_metrics_log", 1),
+        ("orders_raw", 0),
+        ("orders_raw", 4),
         ("merged_changes_log", 0),
+        ("merged_changes_log", 2),
     ],
 )
 def test_a_merge_that_stops_while_publishing_can_be_started_again(
-    spark, stored, changes, monkeypatch, table_name, calls
+    spark, stored, changes, outage, forget, table_name, steps
 ):
-    alter, allowed = Table._alter, iter(range(calls))
+    with outage(table_name, after_steps=steps):
+        incremental.apply_changes(stored, changes, LATER)
+    bronze_is_done = table_name == "merged_changes_log" and steps > 0
+    assert_same_rows(stored.bronze.read(), frame(spark, MERGED if bronze_is_done else ORDERS))
 
-    def alter_until_outage(table, clause, **values):
-        if table.name == table_name and next(allowed, None) is None:
-            raise ConnectionError
-        alter(table, clause, **values)
+    incremental.apply_changes(stored, changes, LATER)
+    forget(stored.namespace)
+    for table in (*stored.layers, layers.customer_metrics_table(stored)):
+        table.create()
+    revival = frame(spark, [change(10, "update", 3, "2025-07-01")], schemas.CHANGES)
+    assert incremental.apply_changes(stored, revival, LATER).months == []
+    assert_as_if_refreshed_from(stored, frame(spark, MERGED))
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "_alter", alter_until_outage)
-        incremental.apply_changes(stored, changes, LATER)
+
+def test_a_backfill_from_an_older_extract_undoes_no_merged_change(spark, stored, changes):
     incremental.apply_changes(stored, changes, LATER)
+    months = date(2025, 1, 1), date(2025, 6, 1)
+    incremental.backfill(stored, frame(spark, ORDERS), *months, LATER)
+    assert incremental.apply_changes(stored, changes, LATER).months == []
     assert_as_if_refreshed_from(stored, frame(spark, MERGED))
 
+    placed_again = order(3, 30, "2025-03-11", updated_at=at("2025-07-03"))
+    incremental.backfill(stored, frame(spark, [*MERGED, placed_again]), *months, LATER)
+    assert_as_if_refreshed_from(stored, frame(spark, [*MERGED, placed_again]))
+
+
+def test_a_merge_reads_only_the_touched_months_of_silver(stored, changes, monkeypatch):
+    asked, read = [], MonthlyTable.read
+
+    def noting_read(table, months=None):
+        asked.append((table.name, months))
+        return read(table, months)
+
+    monkeypatch.setattr(MonthlyTable, "read", noting_read)
+    merge = incremental.apply_changes(stored, changes, LATER)
+    assert [months for name, months in asked if name == "orders_curated"] == [merge.months] * 3
+
 
 def test_only_flags_that_have_expired_are_renewed(spark, monthly_dev):
     days = ["2025-05-31", "2025-06-01", "2025-07-15", "2025-07-16", "2025-08-01", None]

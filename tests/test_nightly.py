@@ -1,11 +1,16 @@
 """Bootstrap, environments and the nightly job."""
 
+from dataclasses import replace
+from datetime import timedelta
+from itertools import product
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from orderstrata.plans import bootstrap, drills, layers, nightly
+from orderstrata.queries import refresh
 from orderstrata.sources.environments import Warehouse
-from tests.builders import RUN_TIME, frame, order
+from tests.builders import RUN_TIME, frame, order, write_snapshot
 from tests.comparison import assert_same_rows
 
 
@@ -53,7 +58,8 @@ def test_an_unknown_environment_means_dev_with_a_warning(warehouse, caplog):
 
 def test_each_environment_is_stored_under_its_own_root(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's 100% odd"), prefix="own_root")
-    nightly.full_refresh(warehouse.environment("prod"), frame(spark, [order(1)]))
+    for _ in range(2):
+        nightly.full_refresh(warehouse.environment("prod"), frame(spark, [order(1)]))
     assert [folder.name for folder in (tmp_path / "it's 100% odd").iterdir()] == ["prod"]
     assert spark.table("own_root_prod.orders_agg").count() == 1
 
@@ -95,3 +101,37 @@ def test_sql_parameters_cannot_alter_the_statement(spark, dev):
     assert layers.run_sql(dev, statement, status="' OR 1 = 1 --").isEmpty()
     with pytest.raises(AnalysisException):
         layers.run_sql(dev, statement, status="", bronze=f"{dev.bronze.full_name} WHERE true --")
+
+
+def test_a_namespace_under_another_root_is_left_alone(spark, warehouse, tmp_path):
+    prod = warehouse.environment("prod")
+    nightly.full_refresh(prod, frame(spark, [order(1)]), RUN_TIME)
+    intruder = replace(warehouse, root=str(tmp_path)).environment("prod")
+    with pytest.raises(bootstrap.BootstrapError, match="is at"):
+        nightly.full_refresh(intruder, frame(spark, [order(2)]), RUN_TIME)
+    assert prod.bronze.read().first().order_id == 1 and not list(tmp_path.iterdir())
+
+
+def test_the_outcomes_of_a_partly_built_warehouse(spark, tmp_path):
+    data_dir = write_snapshot(tmp_path, orders_raw=[order(1), order(1), order(None)])
+    rows = refresh.bootstrap_outcomes(spark, data_dir).collect()
+    objects = ["namespace", "orders_raw", "orders_curated", "orders_agg"]
+    assert [row[:2] for row in rows] == list(product(["dev", "test", "prod"], objects))
+    assert [(row.outcome, row.row_count) for row in rows] == [
+        *[("existed", None), ("existed", 3), ("existed", 0), ("created", 0)],
+        *[("failed", None)] * 4,
+        *[("created", None), ("created", 0), ("created", 0), ("created", 0)],
+    ]
+    assert all(bool(row.message) == (row.outcome == "failed") for row in rows)
+
+
+def test_an_old_report_does_not_pass_for_that_of_a_failed_run(spark, dev):
+    tonight = RUN_TIME + timedelta(days=1)
+    nightly.full_refresh(dev, frame(spark, [order(1), order(2, amount="0")]), RUN_TIME)
+    drills.rehearse_failure(dev, frame(spark, [order(1)]), tonight)
+    stamps = spark.table(f"{dev.namespace}.refresh_report").select("environment", "run_time")
+    assert_same_rows(stamps.distinct(), [("dev", RUN_TIME.replace(tzinfo=None))])
+    assert_same_rows(
+        nightly.run_log(dev).drop("environment", "run_time"),
+        [("succeeded", 2, 1, 1, False), ("failed", None, None, None, True)],
+    )

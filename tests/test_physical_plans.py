@@ -5,6 +5,8 @@ import re
 import pytest
 
 from orderstrata.operators.changes import merge_decisions
+from orderstrata.operators.suspects import amount_outliers
+from orderstrata.plans import nightly
 from orderstrata.queries import all_queries
 from orderstrata.queries.snapshot import Snapshot
 from tests.builders import frame, order, write_snapshot
@@ -61,9 +63,25 @@ def test_an_aggregate_shuffles_once_and_reads_only_its_columns(
     assert set(re.findall(r"(\w+):", plan.partition("ReadSchema: ")[2])) == columns
 
 
-@pytest.mark.parametrize(
-    "name", ["suspected_double_orders", "customer_amount_outliers", "customer_order_sequence"]
-)
+def test_outliers_take_two_scans_and_shuffle_only_likely_rows(spark, data_dir, plan_of):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scans.add(len(batch))
+            yield batch
+
+    silver = Snapshot(spark, data_dir).silver
+    outliers = amount_outliers(silver.mapInArrow(counted, silver.schema))
+    assert re.search("(?s)Exchange hash.*BroadcastHashJoin [^\n]* LeftSemi", plan_of(outliers))
+    assert outliers.collect() and scans.value == 2 * silver.count()
+
+
+def test_the_nightly_report_scans_each_layer_once(dev, plan_of):
+    assert plan_of(nightly.summarise(dev)).count("FileScan") == 3
+
+
+@pytest.mark.parametrize("name", ["suspected_double_orders", "customer_order_sequence"])
 def test_without_hot_keys_a_report_per_order_shuffles_once(spark, tmp_path, plan_of, name):
     data_dir = write_snapshot(tmp_path, orders_raw=[order(n, n) for n in range(9)])
     assert plan_of(QUERIES[name](spark, data_dir)).count("Exchange") == 1

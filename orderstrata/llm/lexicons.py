@@ -15,7 +15,7 @@ from orderstrata.llm.workers import blocks
 STEM_LETTERS = (4, 5, 6)
 # A learned term must be this many times as common in positive examples as in negative ones.
 MIN_ODDS_RATIO = 20
-BLOCKS_AT_ONCE = 4
+BLOCKS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)

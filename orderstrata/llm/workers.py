@@ -16,9 +16,9 @@ from orderstrata.llm.texts import Texts
 from orderstrata.sources import folders
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 # NumPy's temporary arrays are many times the size of the text that they describe.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _ARCHIVE = "orderstrata-workers.zip"
 
@@ -30,6 +30,8 @@ def text_function(compute: Callable[[Texts], pa.Array], result_type: str, text:
         for batch in batches:
             for block in blocks(batch):
                 yield compute(block)
+        # An idle worker waits for the next task with all the memory that it holds.
+        pa.default_memory_pool().release_unused()
 
     return _evaluated_once(over_blocks, result_type)(F.make_valid_utf8(text.cast("string")))
 
@@ -40,7 +42,8 @@ def array_function(
     """The column that ``compute`` derives from ``values``, one Arrow batch at a time."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(compute, batches)
+        yield from map(compute, batches)
+        pa.default_memory_pool().release_unused()
 
     return _evaluated_once(over_batches, result_type)(values)
 

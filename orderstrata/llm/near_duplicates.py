@@ -218,7 +218,6 @@ def _proposals(tiles: DataFrame, effort: int, similarity: Similarity) -> DataFra
     closest_first = Window.partitionBy("doc_id").orderBy("distance", "partner")
     return (
         map_batches(tiles, propose, schema)
-        .repartition("doc_id")
         .distinct()
         .withColumn("choice", F.row_number().over(closest_first))
         .where(F.col("choice") <= effort)

@@ -9,6 +9,7 @@ Orders land unchanged in *bronze*, are cleaned and enriched in *silver* and are
 - ``streaming``: jobs that keep tables current from a stream.
 - ``models``: segments, risk scores and forecasts.
 - ``queries``: every job and report, ready to run on a folder of source tables.
+- ``llm``: preparation of text corpora, which is optional and which nothing else imports.
 """
 
 __version__ = "0.1.0"

@@ -132,7 +132,8 @@ def _suspects(texts: DataFrame, originals: DataFrame, shingle_words: int) -> Dat
         F.col("text"),
     )
     wanted, _ = split_by_presence(texts.select("doc_id", "text"), buckets, "doc_id")
-    return materialize(with_fields(wanted.join(buckets, "doc_id"), bitmap))
+    # A repeated row would otherwise use up the proposals of its partners.
+    return materialize(with_fields(wanted.distinct().join(buckets, "doc_id"), bitmap))
 
 
 def _link_all(suspects: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:

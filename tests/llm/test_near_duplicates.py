@@ -90,6 +90,13 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     assert_same_rows(grouped.select(RESULT), expected)
 
 
+def test_a_repeated_row_hides_no_other_partner(spark):
+    middle = prose(0, 104)
+    texts = [middle, *[f"{middle} {prose(1, 10)}"] * 5, f"{prose(2, 20)} {middle}"]
+    grouped = with_near_duplicates(documents(spark, texts, doc_id=[0, 1, 1, 1, 1, 1, 2]))
+    assert [row.component_id for row in grouped.collect()] == [0] * 7
+
+
 def test_settings_that_would_miss_links_are_refused():
     with pytest.raises(ValueError, match="more bands"):
         Similarity(min_percent=50)

@@ -58,6 +58,12 @@ class Vocabulary:
             token_offsets=as_lists(starts.astype(np.int32), first_tokens),
         )
 
+    def count(self, pieces: pa.Array) -> np.ndarray:
+        """The number of tokens of each piece."""
+        interned = pieces.dictionary_encode()
+        packed_bytes = pc.binary_length(self._packed_ids(interned.dictionary))
+        return packed_bytes.take(interned.indices).to_numpy() // 4
+
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for. An unknown or null id is an error."""
         tokens = self._tokens.take(token_ids.flatten())

@@ -11,80 +11,21 @@ the state that a scan of the whole text would be in. If an overlap holds no such
 inside a very long word, the document is encoded again with wider overlaps.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import cached_property, partial, reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
 
+from orderstrata.llm.chunk_encoders import load_encoder
 from orderstrata.llm.documents import attach, document_key, unused_name, with_fields
-from orderstrata.llm.texts import Texts
 from orderstrata.llm.workers import map_batches, text_function
 from orderstrata.sources.folders import materialize
 
 WIDENING = 8
-# No pre-tokeniser may look further than this many characters beyond a pre-token's end.
-LOOKAHEAD = 4
-
-# The tokens before each boundary, by its position in the overlap.
-_BOUNDARIES = pa.map_(pa.int32(), pa.int64())
-_ENCODED = pa.struct([("tokens", pa.int64()), ("head", _BOUNDARIES), ("tail", _BOUNDARIES)])
-
-
-class ChunkEncoder:
-    """A tokenizer of the ``tokenizers`` library, given as the JSON that defines it."""
-
-    def __init__(self, definition: str):
-        self.definition = definition
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # It would only add special tokens, or trim white space from the offsets.
-        tokenizer.post_processor = None
-        return tokenizer
-
-    @cached_property
-    def _margin(self) -> int:
-        """How far from a cut its effects can reach: it may have fallen inside a special token."""
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return LOOKAHEAD + max((len(token.content) for token in added), default=0)
-
-    def count(self, texts: Texts) -> pa.Array:
-        """The tokens of each text that is a single chunk."""
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        # One text at a time, as the library would otherwise use the cores of other tasks.
-        return pa.array([len(encode([text])[0]) for text in texts.strings.to_pylist()], pa.int64())
-
-    def encode_chunks(self, chunks: Texts, overlap: int) -> pa.Array:
-        """The tokens of each chunk, and the boundaries in its first and last ``overlap``."""
-        encoded = []
-        for chunk in chunks.strings.to_pylist():
-            encoding = self._tokenizer.encode(chunk, add_special_tokens=False)
-            tokens = range(1, len(encoding))
-            head = self._boundaries(encoding, tokens, 0, overlap)
-            tail = self._boundaries(encoding, reversed(tokens), len(chunk) - overlap, overlap)
-            encoded.append((len(encoding), list(head), list(tail)))
-        return pa.array(encoded, _ENCODED)
-
-    def _boundaries(
-        self, encoding: Encoding, tokens: Iterable[int], start: int, overlap: int
-    ) -> Iterator[tuple[int, int]]:
-        for token in tokens:
-            position = encoding.token_to_chars(token)[0] - start
-            if not 0 <= position <= overlap:
-                return
-            opens_pre_token = encoding.token_to_word(token) != encoding.token_to_word(token - 1)
-            if opens_pre_token and self._margin <= position <= overlap - self._margin:
-                # A normaliser can make several pre-tokens of one character; no cut lies inside it.
-                if encoding.token_to_chars(token - 1)[1] <= start + position:
-                    yield position, token
 
 
 def with_token_counts(
@@ -98,8 +39,7 @@ def with_token_counts(
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and at most as long as a chunk")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(ChunkEncoder(definition))
+    encoder = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer_file))
     is_long = F.octet_length("text") > chunk_chars + overlap
     long_texts = docs.where(is_long).select(
         document_key().alias("doc"), F.make_valid_utf8("text").alias("text")

@@ -6,6 +6,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from orderstrata.llm import queries, token_counts
+from orderstrata.llm.chunk_encoders import ByteLevelEncoder, LibraryEncoder, load_encoder
+from orderstrata.llm.texts import Texts
 from tests.llm.builders import ODD_TEXTS, by_id, documents, prose, stored
 
 # Fragments whose tokens depend on their neighbours, so that a careless cut would change the count.
@@ -29,9 +31,22 @@ def test_many_small_chunks(spark, name):
     )
 
 
+def test_the_fast_encoder_finds_the_librarys_tokens_and_boundaries():
+    file, dice = queries.tokenizer_file("byte_bpe_50k.json"), random.Random(1)
+    fast, library = load_encoder(file), LibraryEncoder(file.read_text())
+    assert isinstance(fast, ByteLevelEncoder)
+    letters = [chr(point) for point in range(1, 0x3000, 7)]
+    alphabets = [FRAGMENTS, FRAGMENTS * 100 + letters, "=-_.*#! ", "aeinrst"] * 100
+    texts = Texts.of([*ODD_TEXTS, *("".join(dice.choices(some, k=120)) for some in alphabets)])
+    assert fast.count(texts) == library.count(texts)
+    for ours, theirs in zip(*(e.encode_chunks(texts, 64) for e in (fast, library)), strict=True):
+        assert ours["tokens"] == theirs["tokens"]
+        assert all(dict(ours[end].as_py()) == dict(theirs[end].as_py()) for end in ("head", "tail"))
+
+
 def test_a_seam_inside_a_long_word_fails_until_the_overlap_is_wider(spark):
     file = queries.tokenizer_file("byte_bpe_50k.json")
-    encoder = spark.sparkContext.broadcast(token_counts.ChunkEncoder(file.read_text()))
+    encoder = spark.sparkContext.broadcast(load_encoder(file))
     text = f"{prose(1, 200)[:900]} {'ab' * 150} {prose(2, 400)}"
     texts = documents(spark, [text]).toDF("doc", "text")
 

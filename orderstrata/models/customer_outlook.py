@@ -23,8 +23,8 @@ LOOK_BACK_DAYS = (HORIZON_DAYS, 365)
 # An order's weight in a customer's pace falls to 1/e over this many days.
 MEMORY_DAYS = 240
 
-# Beyond about these sizes, an account's orders in one horizon and a customer's busiest day (in their
-# usual days) count only by their logarithm. One account must not teach all, and a burst is no pace.
+# Beyond about these sizes, an account's orders in one horizon and a customer's busiest day, in
+# their usual days, count only by their logarithm: no account may teach all, and a burst is no pace.
 LARGE_ACCOUNT_ORDERS = 20
 BURST_DAYS = 5
 

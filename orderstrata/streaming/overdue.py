@@ -41,7 +41,9 @@ def overdue_orders_job(
 ) -> StreamJob:
     """Keep one alert for each order that stayed open for more than ``within_hours``."""
     watch = _Watch(
-        alerts=environment.upsert_table("live_overdue_orders", ALERTS, ["order_id"], clustered=True),
+        alerts=environment.upsert_table(
+            "live_overdue_orders", ALERTS, ["order_id"], clustered=True
+        ),
         events=environment.upsert_table(
             "live_overdue_events", _EVENTS, _EVENTS.names, clustered=True
         ),

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from orderstrata import schemas
 from orderstrata.sources import folders
+from orderstrata.sources.appended import AppendedTable
 from orderstrata.sources.tables import BatchTable, MonthlyTable, Table, check_identifier
 from orderstrata.sources.upserts import DELETED, UpsertTable
 from orderstrata.sources.versions import Versions
@@ -107,6 +108,10 @@ class Environment:
         """A further table of this environment that grows batch by batch."""
         return self._declare(BatchTable, name, schema)
 
+    def appended_table(self, name: str, schema: StructType) -> AppendedTable:
+        """A further table of orders that grows batch by batch and is compacted month by month."""
+        return self._declare(AppendedTable, name, schema)
+
     def upsert_table(
         self, name: str, schema: StructType, keys: Sequence[str], clustered: bool = False
     ) -> UpsertTable:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_this_run: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``."""
@@ -85,6 +87,22 @@ def unique_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
 
 
+def own_folder(parent: str, suffix: str = "") -> str:
+    """A path in ``parent`` that was never used, for a folder that this run makes and may remove."""
+    folder = f"{parent}/{unique_name()}{suffix}"
+    _made_in_this_run.add(folder)
+    return folder
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove an ``own_folder`` of this run, or a partition in one. Any other is left alone."""
+    parent, _, name = folder.rpartition("/")
+    if (parent if "=" in name else folder) not in _made_in_this_run:
+        return False
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.delete(hadoop_path, True)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that every executor can reach. It goes when the application ends."""
     folder = f"{_shared_root(spark)}/orderstrata-{unique_name()}"

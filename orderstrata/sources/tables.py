@@ -5,7 +5,7 @@ the table. Here every write goes to a new folder and is committed by its marker.
 switches the catalog's readers from all the old rows to all the new ones. Should that statement
 fail, ``create`` makes up for it before the table is next worked on.
 
-No file is ever deleted: running queries may still be reading a superseded folder. ``versions``
+No write deletes a file: running queries may still be reading a superseded folder. ``versions``
 tells a retention job which to expire, and a new catalog which to use.
 """
 
@@ -196,13 +196,41 @@ class PartitionedTable(Table):
         return f"PARTITION ({self.partition_column} = '{number:d}')"
 
 
-class MonthlyTable(PartitionedTable):
-    """A table with one partition per order month, numbered as by ``dates.year_month``.
+class SwitchedTable(PartitionedTable):
+    """A table of which any number of partitions change in one step.
 
     A catalog moves only one partition per statement. So the name belongs to a view, over one of two
     tables that take turns: the idle one is declared anew, and then the view is switched to it.
     """
 
+    @property
+    def _turns(self) -> tuple[str, str]:
+        return f"{self.full_name}_months_a", f"{self.full_name}_months_b"
+
+    def _viewed(self) -> str:
+        """The table behind the view; or the name itself, if that is not such a view."""
+        source = self._describe(self.full_name).get("view_text", "").rpartition(" ")[2]
+        return source if source in self._turns else self.full_name
+
+    def _entry(self) -> dict:
+        return self._describe(self._viewed())
+
+    def _declare(self, version: str | None) -> None:
+        self._point_view("CREATE VIEW IF NOT EXISTS", self._turns[0], version)
+
+    def _switch(self, version: str) -> None:
+        self._point_view("ALTER VIEW", self._turns[self._viewed() == self._turns[0]], version)
+
+    def _point_view(self, command: str, table: str, version: str | None) -> None:
+        # The table is external, so its files stay.
+        self._execute(f"DROP TABLE IF EXISTS {table}")
+        self._declare_as(table, version)
+        self._execute(f"{command} {self.full_name} AS SELECT * FROM {table}")
+
+
+class MonthlyTable(SwitchedTable):
+    """A table with one partition per order month, numbered as by ``dates.year_month``."""
+
     partition_column = "year_month"
 
     def replace(self, rows: DataFrame, months: Collection[int] | None = None) -> None:
@@ -232,30 +260,6 @@ class MonthlyTable(PartitionedTable):
         self.versions.mark(version, replaces_all=months is None)
         self._switch(version)
 
-    @property
-    def _turns(self) -> tuple[str, str]:
-        return f"{self.full_name}_months_a", f"{self.full_name}_months_b"
-
-    def _viewed(self) -> str:
-        """The table behind the view; or the name itself, if that is not such a view."""
-        source = self._describe(self.full_name).get("view_text", "").rpartition(" ")[2]
-        return source if source in self._turns else self.full_name
-
-    def _entry(self) -> dict:
-        return self._describe(self._viewed())
-
-    def _declare(self, version: str | None) -> None:
-        self._point_view("CREATE VIEW IF NOT EXISTS", self._turns[0], version)
-
-    def _switch(self, version: str) -> None:
-        self._point_view("ALTER VIEW", self._turns[self._viewed() == self._turns[0]], version)
-
-    def _point_view(self, command: str, table: str, version: str | None) -> None:
-        # The table is external, so its files stay.
-        self._execute(f"DROP TABLE IF EXISTS {table}")
-        self._declare_as(table, version)
-        self._execute(f"{command} {self.full_name} AS SELECT * FROM {table}")
-
 
 class BatchTable(PartitionedTable):
     """A table that grows by numbered batches. A batch that is written twice is stored once."""

@@ -27,7 +27,7 @@ class Versions:
 
     def new(self, suffix: str = "") -> str:
         """The folder for the next write."""
-        return f"{self.folder}/{folders.unique_name()}{suffix}"
+        return folders.own_folder(self.folder, suffix)
 
     def mark(self, version: str, replaces_all: bool = True) -> None:
         """Record that ``version`` replaces all earlier ones, or only the partitions in it."""
@@ -68,17 +68,23 @@ class Versions:
             if version != newest.get(name) and not name.endswith(DROPPED)
         ]
 
+    def expire(self) -> list[str]:
+        """Remove the unused folders that this run wrote; return the others, for a retention job."""
+        return [folder for folder in self.unused() if not folders.remove_if_own(self.spark, folder)]
+
     def _history(self) -> tuple[list[str], list[str]]:
-        """The versions that were superseded as a whole, and those in force."""
+        """The versions that were superseded as a whole or abandoned, and those in force."""
         versions = [f"{self.folder}/{name}" for name in folders.subfolders(self.spark, self.folder)]
-        newest_first = []
+        newest_first, abandoned = [], []
         while versions:
             version = versions.pop()
             if folders.exists(self.spark, f"{version}/{_REPLACES_ITS_PARTITIONS}"):
                 newest_first.append(version)
             elif folders.exists(self.spark, f"{version}/{_REPLACES_ALL}"):
-                return versions, [version, *reversed(newest_first)]
-        return [], newest_first[::-1]
+                return versions + abandoned, [version, *reversed(newest_first)]
+            elif newest_first:
+                abandoned.append(version)
+        return abandoned, newest_first[::-1]
 
     def _partition_folders(self) -> list[tuple[str, str]]:
         return [

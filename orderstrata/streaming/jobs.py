@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from orderstrata.operators.skew import join_on
 from orderstrata.session import STATE_SETTINGS
 from orderstrata.sources import folders
+from orderstrata.sources.appended import AppendedTable
 from orderstrata.sources.environments import Environment
 from orderstrata.sources.tables import BatchTable
 from orderstrata.sources.upserts import UpsertTable
@@ -21,7 +22,7 @@ MAX_BATCH_BYTES = 64 * 2**30
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-StreamTable = BatchTable | UpsertTable
+StreamTable = AppendedTable | BatchTable | UpsertTable
 
 
 def inbox_reader(spark: SparkSession) -> DataStreamReader:

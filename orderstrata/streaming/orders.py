@@ -63,6 +63,20 @@ def silver_job(
     return StreamJob(environment, orders, write_batch, silver)
 
 
+def compacted_silver_job(
+    environment: Environment, orders: DataFrame, compact_every: int = 32
+) -> StreamJob:
+    """Like ``silver_job``, but by month, and earlier batches are compacted after every so many."""
+    silver = environment.appended_table("live_orders_by_month", schemas.SILVER)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id % compact_every == 0:
+            silver.compact(before_batch=batch_id)
+        silver.append(curation.curate(batch, datetime.now(timezone.utc)), batch_id)
+
+    return StreamJob(environment, orders, write_batch, silver)
+
+
 def customer_metrics_job(environment: Environment, orders: DataFrame) -> StreamJob:
     """Keep every customer's lifetime metrics current. A batch writes only its own customers."""
     table = environment.upsert_table(

@@ -11,6 +11,7 @@ from orderstrata import schemas
 from orderstrata.operators import curation
 from orderstrata.plans import (
     bootstrap,
+    erasure,
     export,
     incremental,
     ingest,
@@ -39,6 +40,7 @@ Command = Callable[[SparkSession, Arguments], DataFrame]
 STREAMS = {
     "csv-ingest": (orders.csv_ingest_job, None),
     "silver": (orders.silver_job, schemas.BRONZE),
+    "compacted-silver": (orders.compacted_silver_job, schemas.BRONZE),
     "customer-metrics": (orders.customer_metrics_job, schemas.BRONZE),
     "order-state": (changes.order_state_job, schemas.CHANGES),
     "gold": (changes.gold_job, schemas.CHANGES),
@@ -143,6 +145,14 @@ def _customers(spark: SparkSession, args: Arguments) -> DataFrame:
     return layers.customer_metrics_table(environment).read()
 
 
+def _erase(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Erase the ids of long-inactive customers, and list the old folders that still hold them."""
+    environment = _environment(spark, args)
+    erased = erasure.erase_inactive_customers(environment, args.as_of, args.retention_days)
+    schema = "customers long, rows long, folders_to_expire array<string>"
+    return spark.createDataFrame([erased], schema)
+
+
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export stored silver as monthly CSV folders with control totals."""
     return export.export_orders(_environment(spark, args).silver.read(), args.folder).control_totals
@@ -259,6 +269,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_customers, in_environment)
     add(_runs, in_environment)
+    erase = add(_erase, in_environment)
+    erase.add_argument("--retention-days", type=int, default=erasure.RETENTION_DAYS)
     unused = add(_unused, in_environment)
     unused.add_argument("--exports", action="append", default=[], metavar="FOLDER")
     add(_export, in_environment).add_argument("folder")

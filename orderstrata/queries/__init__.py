@@ -22,6 +22,7 @@ TOPICS = (
     "customers",
     "streams",
     "estimates",
+    "upkeep",
 )
 
 

@@ -17,5 +17,5 @@ def split_by_presence(rows: DataFrame, others: DataFrame, key: str) -> tuple[Dat
     cell = F.pmod(F.shiftright(F.xxhash64(key), 6), CELLS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), 64))
     bitmap = F.broadcast(others.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    is_set = (cell == bitmap["_cell"]) & (bitmap["_bits"].bitwiseAND(bit) != 0)
     return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")

@@ -1,15 +1,18 @@
-"""Tokenizers that count the tokens of a chunk, and tell where pre-tokens start near its ends."""
+"""Tokenizers that count the tokens of a chunk, and find the stable boundaries near its ends."""
 
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Encoding, Tokenizer
 
 from orderstrata.llm.bpe import Vocabulary
@@ -128,8 +131,71 @@ class ByteLevelEncoder:
         return np.delete(offsets[:-1], unreal), offsets_of(np.delete(counts, unreal))
 
 
-def load_encoder(tokenizer_file: str | Path) -> LibraryEncoder | ByteLevelEncoder:
-    """The fastest exact encoder for a JSON file of the ``tokenizers`` library."""
+class SentencePieceEncoder:
+    """A model of the ``sentencepiece`` library, given as the contents of its file.
+
+    Such a model has no pre-tokens. But if no piece has two characters side by side, no token can
+    ever span them, and the text on either side is encoded without regard to the other.
+    """
+
+    def __init__(self, model: bytes):
+        self.model = model
+
+    @cached_property
+    def _processor(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model)
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """The pieces that spell their own text, by id."""
+        processor = self._processor
+        return {
+            id_: processor.id_to_piece(id_)
+            for id_ in range(processor.get_piece_size())
+            if not (processor.is_byte(id_) or processor.is_unknown(id_) or processor.is_control(id_))
+        }
+
+    @cached_property
+    def _joinable(self) -> set[tuple[str, str]]:
+        return {pair for piece in self._spellings.values() for pair in pairwise(piece)}
+
+    def count(self, texts: Texts) -> pa.Array:
+        """The tokens of each text that is a single chunk."""
+        encode = self._processor.encode
+        return pa.array([len(encode(text)) for text in texts.strings.to_pylist()], pa.int64())
+
+    def encode_chunks(self, chunks: Texts, overlap: int) -> pa.Array:
+        """The tokens of each chunk, and the boundaries in its first and last ``overlap``."""
+        encoded = []
+        for chunk in chunks.strings.to_pylist():
+            encoding = self._processor.encode(chunk, out_type="offset_mapping")
+            ids, offsets = encoding["ids"], encoding["offsets"]
+            head = self._boundaries(ids, offsets, 0, overlap)
+            tail = self._boundaries(ids, offsets, len(chunk) - overlap, overlap)
+            encoded.append((len(ids), list(head), list(tail)))
+        return pa.array(encoded, _ENCODED)
+
+    def _boundaries(
+        self, ids: list[int], offsets: list[tuple[int, int]], start: int, overlap: int
+    ) -> Iterator[tuple[int, int]]:
+        first = bisect_left(offsets, start + LOOKAHEAD, key=itemgetter(0))
+        end = bisect_right(offsets, start + overlap - LOOKAHEAD, key=itemgetter(0))
+        for token in range(max(first, 1), end):
+            left, right = map(self._spellings.get, ids[token - 1 : token + 1])
+            (before, _), (position, after) = offsets[token - 1 : token + 1]
+            # A normaliser can make several tokens of one character; no cut lies inside it.
+            if left and right and before < position < after:
+                if (left[-1], right[0]) not in self._joinable:
+                    yield position - start, token
+
+
+Encoder = LibraryEncoder | ByteLevelEncoder | SentencePieceEncoder
+
+
+def load_encoder(tokenizer_file: str | Path) -> Encoder:
+    """The fastest exact encoder for a ``tokenizers`` JSON file or a ``sentencepiece`` model."""
+    if Path(tokenizer_file).suffix == ".model":
+        return SentencePieceEncoder(Path(tokenizer_file).read_bytes())
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     parts = json.loads(definition)
     if not _is_plain_byte_level(parts):

@@ -9,6 +9,8 @@ ahead, and encodes each on its own. The left chunk is right up to the boundary,
 at the previous one and its end is out of sight. From the boundary on, the right chunk's scan is in
 the state that a scan of the whole text would be in. If an overlap holds no such boundary, say
 inside a very long word, the document is encoded again with wider overlaps.
+
+For a SentencePiece model, a stable boundary lies between two characters that no piece joins.
 """
 
 from collections.abc import Iterator
@@ -31,11 +33,11 @@ WIDENING = 8
 def with_token_counts(
     docs: DataFrame, tokenizer_file: str | Path, chunk_chars: int = 16_384, overlap: int = 256
 ) -> DataFrame:
-    """Add ``n_tokens``, as the tokenizer in a ``tokenizers`` JSON file counts the whole text.
+    """Add ``n_tokens``, as ``tokenizers`` (.json) or ``sentencepiece`` (.model) counts each text.
 
-    No special tokens are added, and their strings within a text count as that token. A null or
-    empty text has no tokens, and repeated rows get the same count. ``chunk_chars`` and ``overlap``
-    only divide the work.
+    No special tokens are added. Their strings within a text count as that token for ``tokenizers``
+    and as plain text for ``sentencepiece``. A null or empty text has no tokens, and repeated rows
+    get the same count. ``chunk_chars`` and ``overlap`` only divide the work.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and at most as long as a chunk")

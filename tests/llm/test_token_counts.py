@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from orderstrata.llm import queries, token_counts
@@ -15,11 +16,14 @@ FRAGMENTS = ["'", "re", "'ll", " ", "  ", "\n", "\n\n", "a", "漢", "😀", "12"
 
 
 def library_counts(file, texts):
+    if file.suffix == ".model":
+        processor = SentencePieceProcessor(model_file=str(file))
+        return [len(processor.encode(text or "")) for text in texts]
     tokenizer = Tokenizer.from_file(str(file))
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_many_small_chunks(spark, name):
     dice = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(dice.choices(FRAGMENTS, k=400)) for _ in range(60))]
@@ -44,6 +48,20 @@ def test_the_fast_encoder_finds_the_librarys_tokens_and_boundaries():
         assert all(dict(ours[end].as_py()) == dict(theirs[end].as_py()) for end in ("head", "tail"))
 
 
+def test_every_boundary_that_two_sentencepiece_chunks_share_gives_the_whole_count():
+    file, dice = queries.tokenizer_file("piece_bpe_32k.model"), random.Random(2)
+    alphabets = [FRAGMENTS, "aeinrst  ", "的一是不了人我在", " \u2581=-<s>\U00010d50"] * 200
+    texts = ["".join(dice.choices(some, k=150)) for some in alphabets]
+    encoder, spliced = load_encoder(file), 0
+    for text, count in zip(texts, library_counts(file, texts), strict=True):
+        left, right = encoder.encode_chunks(Texts.of([text[:100], text[36:]]), 64).to_pylist()
+        tail, head = dict(left["tail"]), dict(right["head"])
+        counts = {tail[cut] + right["tokens"] - head[cut] for cut in tail.keys() & head.keys()}
+        assert counts <= {count}
+        spliced += len(counts)
+    assert spliced > 0.9 * len(texts)
+
+
 def test_a_seam_inside_a_long_word_fails_until_the_overlap_is_wider(spark):
     file = queries.tokenizer_file("byte_bpe_50k.json")
     encoder = spark.sparkContext.broadcast(load_encoder(file))

@@ -4,11 +4,14 @@ Each stage takes the documents that the one before it kept, and all but the last
 the same columns. An empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.llm import bpe, decontamination, language, line_dedup, near_duplicates
 from orderstrata.llm.queries import read_table, tokenizer_file
+from orderstrata.llm.stages import run_stages
 from orderstrata.sources.folders import materialize
 
 
@@ -74,3 +77,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result under ``folder``, and return a row per stage.
+
+    Started again on unchanged tables, it goes on after the last stage that was finished.
+    """
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(docs, stages, folder, side_inputs=[benchmark])

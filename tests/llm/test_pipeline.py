@@ -48,6 +48,16 @@ def test_each_stage_on_odd_rows(spark, folder, name, dropped):
         assert kept.where("doc_id != 99").exceptAll(docs).isEmpty()
 
 
+def test_a_resumed_run_reuses_the_finished_stages(spark, folder, monkeypatch):
+    documents(spark, [prose(1, 30), ITEM]).write.parquet(f"{folder}/documents.parquet")
+    *_, decontamination, encoding = corpus_pipeline.STAGES
+    for stages in ([decontamination], [decontamination, encoding]):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        first, *later = corpus_pipeline.run_resumable(spark, folder, f"{folder}/out").collect()
+    assert (first[:4], later[0][:4]) == (("decontamination", 2, 1, True), (encoding[0], 1, 1, False))
+    assert spark.read.parquet(later[0].folder).first().round_trip
+
+
 def test_an_empty_corpus(spark, folder):
     odd_documents(spark).limit(0).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

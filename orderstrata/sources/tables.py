@@ -244,11 +244,14 @@ class MonthlyTable(SwitchedTable):
         else:
             month = dates.year_month("order_year", "order_month")
         version = self._begin_write()
+        # In order of id, a merge's scan for a range of ids skips most pages of a month.
+        order = [self.partition_column, *{"order_id"}.intersection(self.schema.names)]
         # Rebalancing gives small months one file each and spreads a large one over many tasks.
         (
             conform(rows, self.schema)
             .withColumn(self.partition_column, month)
             .hint("rebalance", self.partition_column)
+            .sortWithinPartitions(*order)
             .write.save(version, self.file_format, partitionBy=self.partition_column)
         )
         written = set(map(_partition_number, folders.subfolders(self.spark, version)))

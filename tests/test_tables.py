@@ -37,6 +37,11 @@ def test_replacing_never_appends(spark, bronze):
     assert ids(bronze) == [] and bronze.read().schema == schemas.BRONZE
 
 
+def test_a_month_is_stored_in_order_of_id(spark, monthly_dev):
+    monthly_dev.bronze.replace(frame(spark, [order(n * 7 % 20) for n in range(20)]))
+    assert [row.order_id for row in monthly_dev.bronze.read().collect()] == list(range(20))
+
+
 def test_a_table_can_be_replaced_from_itself(spark, bronze):
     bronze.replace(frame(spark, [order(1), order(2)]))
     bronze.replace(bronze.read().withColumn("order_id", F.col("order_id") * 10))

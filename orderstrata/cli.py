@@ -120,8 +120,10 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a change log into the stored layers, rewriting only the months that it touches."""
     environment = _environment(spark, args)
-    incremental.apply_changes(environment, spark.read.parquet(args.changes), args.as_of)
-    incremental.expire_recent_flags(environment, args.as_of)
+    merge = incremental.apply_changes(environment, spark.read.parquet(args.changes), args.as_of)
+    renewed = incremental.expire_recent_flags(environment, args.as_of)
+    if args.check == "touched":
+        return nightly.report_on_months(environment, {*merge.months, *renewed})
     return nightly.report_on(environment, args.as_of)
 
 
@@ -260,7 +262,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("kind", choices=("csv", "json", "feed"))
     load.add_argument("folder")
 
-    add(_merge, in_environment).add_argument("changes", help="Parquet files of the change log")
+    merge = add(_merge, in_environment)
+    merge.add_argument("changes", help="Parquet files of the change log")
+    merge.add_argument("--check", choices=("touched", "all"), default="touched", help="months")
 
     backfill = add(_backfill, in_environment)
     backfill.add_argument("extract", help="Parquet files with all orders")

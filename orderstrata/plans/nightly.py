@@ -1,6 +1,7 @@
 """The nightly job: rebuild all three layers from a full extract, then check what was stored."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime, timezone
 from functools import partial, reduce
 
@@ -13,7 +14,8 @@ from orderstrata.functions import money
 from orderstrata.operators import quality
 from orderstrata.plans import bootstrap, layers
 from orderstrata.sources.environments import Environment
-from orderstrata.sources.tables import BatchTable
+from orderstrata.sources.folders import materialize
+from orderstrata.sources.tables import BatchTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -65,14 +67,25 @@ def report_on(environment: Environment, as_of: datetime | None = None) -> DataFr
     stamps = {"environment": F.lit(environment.name), "run_time": F.lit(run_time)}
     table = environment.table("refresh_report", schemas.schema_of(REPORT, _RUN))
     table.replace(summarise(environment).withColumns(stamps))
-    report = table.read().drop(*stamps)
+    return _log_failures(environment, table.read().drop(*stamps))
+
+
+def report_on_months(environment: Environment, months: Collection[int]) -> DataFrame:
+    """Like ``report_on``, but it opens only ``months``, and leaves the stored report as it is."""
+    return _log_failures(environment, materialize(summarise(environment, months)))
+
+
+def _log_failures(environment: Environment, report: DataFrame) -> DataFrame:
     for check in report.where(F.col("result") == "FAIL").collect():
         log.warning("Check %r failed in %s: %s", check.name, environment.name, check.details)
     return report
 
 
-def summarise(environment: Environment) -> DataFrame:
-    """The rows of the report, from one scan of each layer."""
+def summarise(environment: Environment, months: Collection[int] | None = None) -> DataFrame:
+    """The rows of the report, from one scan of each layer, or of its ``months``."""
+
+    def read(table: Table) -> DataFrame:
+        return table.read() if months is None else table.read(months)
 
     def row(**values: Column) -> Column:
         return F.struct(
@@ -81,9 +94,9 @@ def summarise(environment: Environment) -> DataFrame:
 
     bronze, silver, gold = environment.layers
     parts = {
-        bronze.name: bronze.read().select(F.col("amount").alias("raw_amount")),
-        silver.name: silver.read().select("amount", "status"),
-        gold.name: gold.read().select("total_amount"),
+        bronze.name: read(bronze).select(F.col("amount").alias("raw_amount")),
+        silver.name: read(silver).select("amount", "status"),
+        gold.name: read(gold).select("total_amount"),
     }
     totals = (money.order_total("raw_amount"), money.order_total(), money.total("total_amount"))
     rows = [

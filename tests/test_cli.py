@@ -49,7 +49,8 @@ def test_refresh_merge_backfill_and_export(spark, run, tmp_path):
         order_changes=[change(1, "update", 2, "2025-07-02", amount="22.22")],
     )
     run("refresh", "--extract", f"{data}/orders_raw.parquet", "--as-of", "2025-07-01T02:00")
-    assert "Aggregated: 122.22" in run("merge", f"{data}/order_changes.parquet")
+    assert "Aggregated: 22.22" in run("merge", f"{data}/order_changes.parquet")
+    assert "Aggregated: 122.22" in run("merge", f"{data}/order_changes.parquet", "--check", "all")
     prior = f"{data}/orders_raw_prior.parquet"
     assert "Aggregated: 33.33" in run("backfill", prior, "2025-05", "2025-05")
     assert "33.33" in run("sql", "SELECT sum(amount) FROM IDENTIFIER(:bronze)")

@@ -149,10 +149,11 @@ class SentencePieceEncoder:
     def _spellings(self) -> dict[int, str]:
         """The pieces that spell their own text, by id."""
         processor = self._processor
+        stand_ins = (processor.is_byte, processor.is_unknown, processor.is_control)
         return {
             id_: processor.id_to_piece(id_)
             for id_ in range(processor.get_piece_size())
-            if not (processor.is_byte(id_) or processor.is_unknown(id_) or processor.is_control(id_))
+            if not any(is_stand_in(id_) for is_stand_in in stand_ins)
         }
 
     @cached_property

@@ -49,9 +49,7 @@ def run_stages(
 def _fingerprint(inputs: Sequence[DataFrame]) -> str:
     """A hash of the paths, sizes and times of all files that hold a row. No column is read."""
     facts = ("file_path", "file_size", "file_modification_time")
-    files = (
-        rows.select(F.xxhash64(*map(rows.metadataColumn("_metadata").getField, facts)).alias("file"))
-        for rows in inputs
-    )
-    (combined,) = reduce(DataFrame.union, files).distinct().agg(F.bit_xor("file")).first()
+    parts = (rows.select(*map(rows.metadataColumn("_metadata").getField, facts)) for rows in inputs)
+    files = reduce(DataFrame.union, parts).toDF(*facts).distinct()
+    (combined,) = files.agg(F.bit_xor(F.xxhash64(*facts))).first()
     return f"{(combined or 0) % 2**64:016x}"

@@ -54,7 +54,8 @@ def test_a_resumed_run_reuses_the_finished_stages(spark, folder, monkeypatch):
     for stages in ([decontamination], [decontamination, encoding]):
         monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
         first, *later = corpus_pipeline.run_resumable(spark, folder, f"{folder}/out").collect()
-    assert (first[:4], later[0][:4]) == (("decontamination", 2, 1, True), (encoding[0], 1, 1, False))
+    assert first[:4] == ("decontamination", 2, 1, True)
+    assert later[0][:4] == ("bpe_encoding", 1, 1, False)
     assert spark.read.parquet(later[0].folder).first().round_trip
 
 

@@ -1,9 +1,8 @@
 """Removal of the blocks of lines that an earlier document already has, by pairwise alignment.
 
-1. Lines are trimmed and hashed, and each hash gets its count of texts and its earliest document.
-2. A document is paired with the earliest holder of each of its rare lines. Common lines pair it
-   too if they add up to a passage, so a text with thousands of near copies is not missed. There is
-   at most one pair per line, however many documents share that line.
+1. Lines are trimmed and hashed, and each hash gets its earliest document.
+2. A document is paired with the earliest holder of each of its lines. There is at most one pair per
+   line, however many documents share that line.
 3. The lines that a pair has in common are aligned by patience diff.
 4. Aligned lines that follow one another in both documents form a block. Blocks that are long enough
    are deleted from the later document, the one with the higher ``doc_id``.
@@ -29,15 +28,8 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 @dataclass(frozen=True)
 class Overlap:
-    """Which documents are aligned, and what is deleted.
+    """What is deleted. Blocks below ``block_chars`` stay, since short lines agree by chance."""
 
-    A line is rare if at most ``rare_texts`` different texts have it. Common lines pair two
-    documents if they add up to ``passage_chars``. Blocks below ``block_chars`` stay, since short
-    lines agree by chance.
-    """
-
-    rare_texts: int = 50
-    passage_chars: int = 200
     block_chars: int = 50
 
 
@@ -70,7 +62,7 @@ def _shortened(docs: DataFrame, overlap: Overlap, removed: str) -> DataFrame:
         return pa.array(numbers, pa.list_(pa.int32()))
 
     facts = (
-        _common_lines(_pairs(shared, overlap), shared)
+        _common_lines(_pairs(shared), shared)
         .select("later", array_function(align, "array<int>", F.col("common")).alias("numbers"))
         .select(F.col("later").alias("doc"), F.explode("numbers").alias("number"))
         .groupBy("doc")
@@ -102,29 +94,26 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
     )
     holder = F.struct("doc", "size")
     census = materialize(
-        lines.groupBy("line", "doc.version")
-        .agg(F.min(holder).alias("first"), F.count("*").alias("uses"))
-        .groupBy("line")
-        .agg(F.min("first").alias("first"), F.count("*").alias("texts"), F.sum("uses").alias("all"))
+        lines.groupBy("line")
+        .agg(F.min(holder).alias("first"), F.count("*").alias("all"))
         .where(F.col("all") > 1)
     )
     return materialize(
         lines.join(census, "line")
         # Grouping in place would keep Spark from splitting the join's partition of a common line.
         .repartition("doc", "line")
-        .groupBy("doc", "size", "line", "chars", "first", "texts")
+        .groupBy("doc", "size", "line", "chars", "first")
         .agg(F.collect_set(F.struct("rank", "number")).alias("places"))
     )
 
 
-def _pairs(shared: DataFrame, overlap: Overlap) -> DataFrame:
+def _pairs(shared: DataFrame) -> DataFrame:
     """The documents to align, as the ``smaller`` and the ``larger`` one."""
     is_smaller = F.col("size") <= F.col("first.size")
     return materialize(
         shared.where("doc != first.doc")
-        .groupBy("doc", "size", "first")
-        .agg(F.min("texts").alias("rarest"), F.sum("chars").alias("chars"))
-        .where((F.col("rarest") <= overlap.rare_texts) | (F.col("chars") >= overlap.passage_chars))
+        .select("doc", "size", "first")
+        .distinct()
         .select(
             F.when(is_smaller, F.col("doc")).otherwise(F.col("first.doc")).alias("smaller"),
             F.when(is_smaller, F.col("first.doc")).otherwise(F.col("doc")).alias("larger"),

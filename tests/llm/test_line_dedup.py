@@ -56,13 +56,14 @@ def test_blocks_worked_out_by_hand(spark):
     assert shortened(spark, texts) == expected
 
 
-def test_common_lines_pair_documents_only_as_a_passage(spark):
+def test_a_block_goes_however_many_documents_share_it(spark):
     footer, passage, copied = prose(0, 12), prose(1, 60), prose(2, 12)
     own = [prose(seed, 12) for seed in range(10, 410)]
     with_footer = [f"{text}\n{footer}" for text in own[:200]]
     with_passage = [f"{passage}\n{text}" for text in own[200:]]
     result = shortened(spark, with_footer + with_passage + [copied] * 200)
-    assert result == [*with_footer, with_passage[0], *own[201:], copied, *[""] * 199]
+    assert result[:200] == [with_footer[0], *own[1:200]]
+    assert result[200:] == [with_passage[0], *own[201:], copied, *[""] * 199]
 
 
 def test_a_long_document_in_reverse_and_its_many_small_partners(spark):

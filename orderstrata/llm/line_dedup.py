@@ -1,29 +1,32 @@
-"""Removal of the blocks of lines that an earlier document already has, by pairwise alignment.
+"""Removal of the blocks of lines that an earlier document already has.
 
-1. Lines are trimmed and hashed, and each hash gets its earliest document.
-2. A document is paired with the earliest holder of each of its lines. There is at most one pair per
-   line, however many documents share that line.
-3. The lines that a pair has in common are aligned by patience diff.
-4. Aligned lines that follow one another in both documents form a block. Blocks that are long enough
-   are deleted from the later document, the one with the higher ``doc_id``.
+A block is a stretch of lines that follow one another in two documents. If it is long enough, it is
+deleted from the later document, the one with the higher ``doc_id``.
 
-The earliest holder of a line never loses it, so every distinct line stays in the corpus.
+1. Lines are trimmed and hashed.
+2. The shortest runs of lines that are long enough to be a block are hashed too. There are at most
+   three per line, and every block is the union of the runs that lie within it.
+3. Each run gets its earliest document, and is deleted from all others.
+
+So every block is found without comparing documents in pairs, however many of them share it. The
+earliest holder of a line never loses it, so every distinct line stays in the corpus.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.llm.alignment import patience_diff
 from orderstrata.llm.documents import attach, document_key, unused_name, without_lines
+from orderstrata.llm.texts import as_lists, as_struct, mix, offsets_of
 from orderstrata.llm.workers import array_function
 from orderstrata.sources.folders import materialize
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
+_RUNS = "array<struct<run: long, first: int, last: int>>"
 
 
 @dataclass(frozen=True)
@@ -54,17 +57,21 @@ def drop_repeated_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
 
 
 def _shortened(docs: DataFrame, overlap: Overlap, removed: str) -> DataFrame:
-    shared = _shared_lines(docs)
-    block_chars = overlap.block_chars
-
-    def align(pairs: pa.Array) -> pa.Array:
-        numbers = [list(_deleted_lines(common.as_py(), block_chars)) for common in pairs]
-        return pa.array(numbers, pa.list_(pa.int32()))
-
+    find_runs = partial(_runs, block_chars=overlap.block_chars)
+    found = array_function(find_runs, _RUNS, _filled_lines(F.col("text")))
+    keyed = docs.select(document_key().alias("doc"), found.alias("runs"))
+    runs = materialize(keyed.select("doc", F.inline("runs")))
+    # Joining to the aggregate itself would keep Spark from splitting the partition of a common run.
+    shared = materialize(
+        runs.groupBy("run")
+        .agg(F.min("doc").alias("earliest"), F.count("*").alias("uses"))
+        .where(F.col("uses") > 1)
+        .drop("uses")
+    )
     facts = (
-        _common_lines(_pairs(shared), shared)
-        .select("later", array_function(align, "array<int>", F.col("common")).alias("numbers"))
-        .select(F.col("later").alias("doc"), F.explode("numbers").alias("number"))
+        runs.join(shared, "run")
+        .where("doc != earliest")
+        .select("doc", F.explode(F.sequence("first", "last")).alias("number"))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("number")).alias(removed))
     )
@@ -72,11 +79,8 @@ def _shortened(docs: DataFrame, overlap: Overlap, removed: str) -> DataFrame:
     return marked.withColumn("text", without_lines(F.col("text"), F.col(removed)))
 
 
-def _shared_lines(docs: DataFrame) -> DataFrame:
-    """A row for each document and each of its distinct lines that another document has too.
-
-    ``places`` holds the line's ``rank`` among the lines that are not blank, and its ``number``.
-    """
+def _filled_lines(text: Column) -> Column:
+    """The ``number``, the hash as ``line``, and the ``chars`` of each line that is not blank."""
 
     def describe(line: Column, number: Column) -> Column:
         trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
@@ -86,98 +90,48 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
             F.length(trimmed).alias("chars"),
         )
 
-    filled = F.filter(F.transform(F.split("text", "\n"), describe), lambda line: line["chars"] > 0)
-    lines = materialize(
-        docs.select(document_key().alias("doc"), F.octet_length("text").alias("size"), "text")
-        .select("doc", "size", F.posexplode(filled).alias("rank", "details"))
-        .select("doc", "size", "rank", "details.*")
-    )
-    holder = F.struct("doc", "size")
-    census = materialize(
-        lines.groupBy("line")
-        .agg(F.min(holder).alias("first"), F.count("*").alias("all"))
-        .where(F.col("all") > 1)
-    )
-    return materialize(
-        lines.join(census, "line")
-        # Grouping in place would keep Spark from splitting the join's partition of a common line.
-        .repartition("doc", "line")
-        .groupBy("doc", "size", "line", "chars", "first")
-        .agg(F.collect_set(F.struct("rank", "number")).alias("places"))
-    )
-
-
-def _pairs(shared: DataFrame) -> DataFrame:
-    """The documents to align, as the ``smaller`` and the ``larger`` one."""
-    is_smaller = F.col("size") <= F.col("first.size")
-    return materialize(
-        shared.where("doc != first.doc")
-        .select("doc", "size", "first")
-        .distinct()
-        .select(
-            F.when(is_smaller, F.col("doc")).otherwise(F.col("first.doc")).alias("smaller"),
-            F.when(is_smaller, F.col("first.doc")).otherwise(F.col("doc")).alias("larger"),
-        )
-    )
-
-
-def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each pair's ``later`` document, and the ``common`` lines with their places in both.
-
-    The smaller document's lines are looked up in the larger one, so that a huge document with many
-    small partners is not copied for each of them.
-    """
-    in_smaller = shared.select(F.col("doc").alias("smaller"), "line", "chars", "places")
-    in_larger = shared.select(F.col("doc").alias("larger"), "line", F.col("places").alias("others"))
-    smaller_is_later = F.col("smaller") > F.col("larger")
-    common = F.struct(
-        "chars",
-        F.when(smaller_is_later, F.col("places")).otherwise(F.col("others")).alias("later"),
-        F.when(smaller_is_later, F.col("others")).otherwise(F.col("places")).rank.alias("earlier"),
-    )
-    return (
-        pairs.join(in_smaller, "smaller")
-        .join(in_larger, ["larger", "line"])
-        .groupBy("smaller", "larger")
-        .agg(F.collect_list(common).alias("common"))
-        .select(F.greatest("smaller", "larger").alias("later"), "common")
-    )
+    return F.filter(F.transform(F.split(text, "\n"), describe), lambda line: line["chars"] > 0)
 
 
-def _deleted_lines(common: list[dict], block_chars: int) -> Iterator[int]:
-    """The numbers of the later document's lines that lie in a long enough aligned block."""
-    ranks, numbers, lines = zip(
-        *sorted(
-            (place["rank"], place["number"], line)
-            for line, entry in enumerate(common)
-            for place in entry["later"]
-        ),
-        strict=True,
+def _runs(texts: pa.Array, block_chars: int) -> pa.Array:
+    """For each text's filled lines, the hash and the first and last line number of each run."""
+    lines = texts.flatten()
+    numbers, hashes, chars = (lines.field(name).to_numpy() for name in ("number", "line", "chars"))
+    offsets = offsets_of(texts.value_lengths().fill_null(0).to_numpy())
+    firsts, lasts = _run_bounds(offsets, chars, max(block_chars, 1))
+    runs = as_struct(
+        run=_hash_runs(hashes.view(np.uint64), firsts, lasts).view(np.int64),
+        first=numbers[firsts],
+        last=numbers[lasts],
     )
-    partners = _partners(lines, [entry["earlier"] for entry in common])
-    # Within a block, the ranks in both documents rise in step with the index.
-    for _, members in groupby(range(len(lines)), lambda at: (ranks[at] - at, partners[at] - at)):
-        block = list(members)
-        if sum(common[lines[at]]["chars"] for at in block) >= block_chars:
-            yield from range(numbers[block[0]], numbers[block[-1]] + 1)
+    return as_lists(runs, np.searchsorted(firsts, offsets))
 
 
-def _partners(lines: tuple[int, ...], earlier_ranks: list[list[int]]) -> dict[int, int]:
-    """For each of the later document's common lines, the rank of the earlier one's that it matches.
+def _run_bounds(
+    offsets: np.ndarray, chars: np.ndarray, block_chars: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The index of the first and of the last line of each run, in order.
 
-    One diff only finds the blocks that kept their order. The stretches it leaves are aligned again,
-    which finds moved and repeated blocks. A stretch that has hardly shrunk is halved first, so even
-    a document in reverse order takes only n log n steps.
+    The shortest runs that start at each line cover a block up to its last short lines, and those
+    that end at each line cover these. Neither spans the blank lines between two lines that are each
+    a block alone, so such a pair is a run too.
     """
-    partners, pending = {}, [(0, len(lines))]
-    while pending:
-        low, high = pending.pop()
-        stretch = lines[low:high]
-        earlier = sorted((rank, line) for line in set(stretch) for rank in earlier_ranks[line])
-        matches = patience_diff(stretch, [line for _, line in earlier])
-        partners |= {low + at: earlier[other][0] for at, other in matches}
-        for before, end in pairwise([low - 1, *(low + at for at, _ in matches), high]):
-            start = before + 1
-            middle = (start + end) // 2 if 2 * (end - start) > len(stretch) else start
-            pending += [(a, b) for a, b in ((start, middle), (middle, end)) if a < b]
-    return partners
+    count, before = len(chars), offsets_of(chars)
+    each = np.arange(count)
+    ends = np.searchsorted(before, before[:-1] + block_chars) - 1
+    starts = np.searchsorted(before, before[1:] - block_chars, side="right") - 1
+    long = chars >= block_chars
+    pairs = np.flatnonzero(long[:-1] & long[1:])
+    firsts, lasts = np.r_[each, starts, pairs], np.r_[ends, each, pairs + 1]
+    in_one_text = np.equal(*np.searchsorted(offsets, [firsts, lasts], side="right"))
+    return np.divmod(np.unique((firsts * count + lasts)[in_one_text]), count)
+
+
+def _hash_runs(hashes: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run's line hashes, in their order."""
+    runs, lengths = np.zeros(len(firsts), np.uint64), lasts - firsts + 1
+    unfinished = np.arange(len(firsts))
+    for step in range(lengths.max(initial=0)):
+        unfinished = unfinished[lengths[unfinished] > step]
+        runs[unfinished] = mix(runs[unfinished] + hashes[firsts[unfinished] + step])
+    return runs

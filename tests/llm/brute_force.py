@@ -82,3 +82,23 @@ def library_encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding(
         "test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
+
+
+def repeated_lines(texts: Iterable[str | None], block_chars: int) -> list[list[int]]:
+    """For each text, the numbers of the lines in a long enough stretch that an earlier one has."""
+    places, removed = defaultdict(list), []
+    for text in texts:
+        trimmed = [line.strip(" \t\x0b\x0c\r") for line in (text or "").split("\n")]
+        numbers = [number for number, line in enumerate(trimmed) if line]
+        ours, found = [trimmed[number] for number in numbers], set()
+        for start, line in enumerate(ours):
+            for theirs, at in places[line]:
+                end = start
+                while end < len(ours) and at < len(theirs) and ours[end] == theirs[at]:
+                    end, at = end + 1, at + 1
+                if sum(map(len, ours[start:end])) >= block_chars:
+                    found.update(range(numbers[start], numbers[end - 1] + 1))
+        for at, line in enumerate(ours):
+            places[line].append((ours, at))
+        removed.append(sorted(found))
+    return removed

@@ -1,13 +1,16 @@
-"""Aligned blocks leave the later document, and nothing else does."""
+"""Repeated blocks leave the later document, and nothing else does."""
 
+import random
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from orderstrata.llm import queries
 from orderstrata.llm.alignment import patience_diff
 from orderstrata.llm.line_dedup import Overlap, with_deduplicated_lines
+from tests.llm import brute_force
 from tests.llm.builders import by_id, documents, prose, stored
 
 
@@ -66,6 +69,27 @@ def test_a_block_goes_however_many_documents_share_it(spark):
     assert result[200:] == [with_passage[0], *own[201:], copied, *[""] * 199]
 
 
+def test_a_block_whose_lines_were_first_seen_apart(spark):
+    texts = [lines(names) for names in ("a", "b", "cabd", "eabf")]
+    assert shortened(spark, texts) == [*texts[:3], lines("ef")]
+
+
+def test_short_and_blank_lines_go_only_with_their_block(spark):
+    one, two = "x" * 50, "y" * 50
+    texts = [one, two, "end", f"{one}\n\n{two}\nend", f"own\n{one}\n\n{two}\nend"]
+    assert shortened(spark, texts) == [*texts[:3], "\nend", "own"]
+
+
+@pytest.mark.parametrize("block_chars", [1, 50, 120])
+def test_texts_of_few_different_lines_equal_brute_force(spark, block_chars):
+    dice = random.Random(block_chars)
+    choices = ["", " \r", *("é" * chars for chars in (1, 7, 12, 25, 26, 49, 50, 80))]
+    texts = [None, *("\n".join(dice.choices(choices, k=dice.randint(0, 14))) for _ in range(400))]
+    rows = with_deduplicated_lines(documents(spark, texts), Overlap(block_chars)).orderBy("doc_id")
+    expected = brute_force.repeated_lines(texts, block_chars)
+    assert [row.removed_lines for row in rows.collect()] == expected
+
+
 def test_a_long_document_in_reverse_and_its_many_small_partners(spark):
     parts = [prose(seed, 12) for seed in range(3_000)]
     texts = [*parts[:300], "\n".join(parts), "\n".join(reversed(parts))]
@@ -84,3 +108,5 @@ def test_the_query_keeps_every_line_once_and_no_passage_twice(spark, corpus):
         seen.update(line.strip() for line in text.split("\n"))
     holders = Counter(line for row in after.values() for line in set(row.text.split("\n")))
     assert all(count == 1 for line, count in holders.items() if len(line) >= 200)
+    expected = brute_force.repeated_lines((before[n] for n in sorted(before)), block_chars=50)
+    assert [after[n].removed_lines for n in sorted(before)] == expected

@@ -26,6 +26,7 @@ from orderstrata.llm import (
     toxicity,
 )
 from orderstrata.llm.workers import array_function
+from orderstrata.sources.folders import scratch_folder
 
 CONTEXT_TOKENS = 1024
 SHARDS = 256
@@ -115,9 +116,11 @@ def document_token_counts(
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot and the shard, one of 256, of each document."""
+    """Write the documents into 256 shards in scratch space, and read each one's slot and shard."""
     placed = sharding.with_shards(read_table(spark, data_dir, "documents"), SHARDS)
-    return placed.select("doc_id", "slot", "shard")
+    folder = f"{scratch_folder(spark)}/shards"
+    sharding.write_shards(placed, folder)
+    return spark.read.schema(placed.schema).parquet(folder).select("doc_id", "slot", "shard")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import cycle, islice
+from unittest.mock import Mock
 
 import pytest
 import xxhash
@@ -49,13 +50,23 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     assert Counter(spark.read.parquet(folder).collect()) == Counter(placed.collect())
 
 
-def test_the_query_is_one_lookup_per_row(spark, corpus):
+def test_the_query_writes_whole_documents_into_their_shards(spark, corpus):
+    placed = queries.document_shards(spark, corpus)
+    (folder,) = {file.partition("/shard=")[0] for file in placed.inputFiles()}
+    written = spark.read.parquet(folder)
+    docs = queries.read_table(spark, corpus, "documents")
+    assert by_id(written) == by_id(with_shards(docs, 256))
+
+
+def test_the_query_is_one_lookup_per_row(spark, corpus, monkeypatch):
     def slot(doc_id):
         digest = xxhash.xxh64(str(doc_id), seed=42).digest()
         return int.from_bytes(digest, signed=True) % 65_537
 
+    writer = Mock(wraps=write_shards)
+    monkeypatch.setattr("orderstrata.llm.sharding.write_shards", writer)
     table, placed = fill_table(256), queries.document_shards(spark, corpus)
     ids = stored(corpus, "documents", "doc_id")
     assert by_id(placed) == {n: (n, slot(n), table[slot(n)]) for n in ids}
-    plan = placed._jdf.queryExecution().executedPlan().toString()
+    plan = writer.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

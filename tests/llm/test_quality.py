@@ -57,6 +57,25 @@ def test_lines_are_counted_by_host_and_distinct_document(spark):
     ]
 
 
+def test_default_rules_on_a_large_host_equal_brute_force(spark):
+    sizes = {"small": 100, "large": 4_000}
+    shared = {count: prose(5_000 + count, 30) for count in (4, 5, 20, 21, 90)}
+    pages = [
+        (host, [prose(n, 12), *(line for count, line in shared.items() if n < count)])
+        for host, size in sizes.items()
+        for n in range(size)
+    ]
+    holders = Counter((host, line) for host, lines in pages for line in set(lines))
+    texts, hosts = ["\n".join(lines) for _, lines in pages], [host for host, _ in pages]
+    actual = by_id(with_quality(documents(spark, texts, source=hosts)))
+    for doc_id, (host, lines) in enumerate(pages):
+        left = "\n".join(line for line in lines if holders[host, line] <= max(4, sizes[host] / 200))
+        words, chars, *_ = brute_force.text_statistics(left)
+        depleted = words < 10 or 4 * chars < brute_force.text_statistics(texts[doc_id])[1]
+        assert (actual[doc_id].text, actual[doc_id].depleted) == (left, depleted)
+    assert (actual[0].removed_lines, actual[100].removed_lines) == ([2, 3, 4, 5], [4, 5])
+
+
 def test_the_query_equals_brute_force(spark, corpus):
     def normalised(line):
         return "".join("0" if char.isdigit() else char for char in line.lower() if char.isalnum())

@@ -13,8 +13,10 @@ from orderstrata.operators.parsing import CSV_HEADER
 from orderstrata.plans import all_sources, export, ingest
 from orderstrata.queries.files import all_sources_refresh
 from orderstrata.sources import csv_files, landing
-from tests.builders import ODD_STATUSES, archived, at, frame, order, write_snapshot
+from orderstrata.sources.environments import Warehouse
+from tests.builders import ODD_STATUSES, RUN_TIME, archived, at, frame, order, write_snapshot
 from tests.comparison import assert_same_rows
+from tests.costs import rows_read
 
 
 def awkward_texts(count):
@@ -134,6 +136,39 @@ def test_only_the_same_lines_in_the_same_order_repeat_a_file(spark):
     )
 
 
+def test_files_that_are_like_no_other_are_not_put_in_order(spark, tmp_path):
+    rows = landed([(name, 10, [f"{name}{n}" for n in range(200)]) for name in "abc"])
+    archive = spark.read.parquet(
+        f"{write_snapshot(tmp_path, order_csv_lines=rows)}/order_csv_lines.parquet"
+    )
+
+    def search():
+        found = all_sources.find_repeated_files(archive, archive)
+        assert_same_rows(found, [(name, "loaded", None) for name in "abc"])
+
+    assert rows_read(spark, tmp_path / "log", search) < 4 * len(rows)
+
+
+def test_odd_files_repeat_only_those_of_their_own_source(spark):
+    first = landed([("a", 10, ["", None]), ("b", 11, ["", None]), ("c", 12, [None, ""])])
+    second = landed([("b", 11, ["", None]), (None, 10, "x")])
+    second += 2 * landed([("c", 10, "yz"), ("d", 11, "yz"), ("e", 12, "vw")])
+    archive = frame(spark, first, schemas.LINES).withColumn("source", F.lit(1))
+    archive = archive.union(frame(spark, second, schemas.LINES).withColumn("source", F.lit(2)))
+    loaded = [(1, "a"), (1, "c"), (2, "b"), (2, None), (2, "c"), (2, "e")]
+    assert_same_rows(
+        all_sources.find_repeated_files(archive, archive, "source"),
+        [(1, "b", "skipped", "a"), (2, "d", "skipped", "c")]
+        + [(*file, "loaded", None) for file in loaded],
+    )
+
+
+def test_a_refresh_needs_no_landed_files(spark):
+    dev = all_sources.SourcedEnvironment.like(Warehouse.temporary(spark).environment())
+    all_sources.refresh(dev, {"extract": frame(spark, [order(1)])}, {}, {}, RUN_TIME)
+    assert (dev.bronze.read().count(), dev.file_report.read().count()) == (1, 0)
+
+
 def test_sales_are_traced_to_their_sources(spark, tmp_path):
     csv_lines = [CSV_HEADER, "1,1,2025-06-01,5,x,,", "2,1,,0,x,,", "broken"]
     json_line = '{"order_date":"2025-05-31","amount":7,"status":"x"}'

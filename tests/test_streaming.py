@@ -1,7 +1,6 @@
 """Streaming jobs between batches and across crashes. The CSV lines are made up for the tests."""
 
 import os
-import re
 from dataclasses import replace
 from functools import partial
 
@@ -18,6 +17,7 @@ from orderstrata.sources.environments import Environment
 from orderstrata.streaming import changes, jobs, monitors, orders, overdue, replay
 from tests.builders import RUN_TIME, Hostile, change, frame
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.costs import rows_read
 
 
 class Feed:
@@ -197,28 +197,6 @@ def test_a_crash_right_after_a_fold_changes_nothing(spark, dev, tmp_path, monkey
     assert_matches_sql(job.table.read(), plain_sql(streams.stream_gold_orders), data_dir)
 
 
-def rows_read(spark, folder, action):
-    """The input rows of the tasks that ``action`` runs, from an event log in ``folder``."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    folder.mkdir()
-    settings = context.getConf().set("spark.eventLog.compress", "false")
-    place = jvm.java.net.URI(folder.as_uri())
-    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "test", jvm.scala.Option.empty(), place, settings, context.hadoopConfiguration()
-    )
-    logger.start()
-    context.listenerBus().waitUntilEmpty()
-    context.addSparkListener(logger)
-    try:
-        action()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(logger)
-        logger.stop()
-    events = "".join(file.read_text() for file in folder.rglob("events_*"))
-    return sum(map(int, re.findall(r'"Records Read":(\d+)', events)))
-
-
 @pytest.mark.parametrize("build_job", [changes.gold_job, overdue.overdue_orders_job])
 def test_a_small_batch_reads_little_more_after_ten_times_the_history(spark, tmp_path, build_job):
     def cost_after(history):

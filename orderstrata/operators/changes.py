merge_changes_in_parts: work out a delivery's pending changes once

Symptom: Each merge scanned its delivery three times and grouped all bronze rows in its id range, even for changes merged before.
Evidence: On 0.06 GB: 13,124,474 rows read, 12 scans of the log, 149 MB shuffled, 42 CPU s, 90 MB peak task memory.
Fix: Store each order's newest change once, and let only those not merged yet pick the bronze rows to group.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 724 -> 544 s, shuffle 2.20 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3000 -> 1728 s, shuffle 14.14 -> 9.22 GB, spill 2.28 -> 0.00 GB, read 22.36 -> 20.70 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 659 -> 302 MB; with hot keys, at 1 GB of input CPU 723 -> 559 s, shuffle 2.18 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.94 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderstrata import schemas
 from orderstrata.functions import dates, rules
+from orderstrata.operators.presence import split_by_presence
 from orderstrata.operators.skew import lookup, split_hot
 from orderstrata.sources.folders import materialize
 
@@ -92,28 +93,37 @@ def not_overtaken(changes: DataFrame, orders: DataFrame) -> DataFrame:
     return _with_stored_state(changes, within_id_range(orders, changes)).where(~F.col("is_stale"))
 
 
-def _with_stored_state(versions: DataFrame, orders: DataFrame) -> DataFrame:
+def _with_stored_state(versions: DataFrame, orders: DataFrame, narrowed: bool = False) -> DataFrame:
     """Add ``stored_months``, null for an unknown order, and whether the version ``is_stale``.
 
     ``orders`` is reduced to one row per id first, so repeated ids cannot skew the join.
+    ``narrowed`` says that it holds few other orders than those of ``versions``.
     """
     stored = orders.groupBy("order_id").agg(
         F.max("updated_at").alias("stored_at"),
         F.collect_set(dates.order_year_month()).alias("stored_months"),
     )
     # If the log is small, Spark moves this join ahead of the grouping and shuffles no other order.
-    named = stored.join(versions, "order_id", "semi")
+    named = stored if narrowed else stored.join(versions, "order_id", "semi")
     is_stale = F.coalesce(F.col("stored_at") > F.col("updated_at"), F.lit(False))
     return versions.join(named, "order_id", "left").withColumn("is_stale", is_stale)
 
 
-def _with_merged_state(versions: DataFrame, merged: DataFrame) -> DataFrame:
-    """A version ``is_stale`` too if it, or a newer change of its order, is in ``merged``."""
+def _with_merged_state(versions: DataFrame, orders: DataFrame, merged: DataFrame) -> DataFrame:
+    """Like ``_with_stored_state``; a version is stale too if it or a newer one is in ``merged``.
+
+    That is settled first, as only the other versions need their rows in ``orders``.
+    """
     rank = F.struct(*_CHANGE_PRECEDENCE)
     is_old = F.coalesce(rank <= F.col("merged_rank"), F.lit(False))
     ranks = merged.select("order_id", rank.alias("merged_rank"))
     joined = versions.join(ranks, "order_id", "left")
-    return joined.withColumn("is_stale", F.col("is_stale") | is_old)
+    sifted = materialize(joined.select(*versions.columns, is_old.alias("is_old")))
+    stored_id = F.col("order_id").cast(orders.schema["order_id"].dataType)
+    pending = sifted.where(~F.col("is_old")).select(stored_id)
+    nearby, _ = split_by_presence(within_id_range(orders, pending), pending, "order_id")
+    judged = _with_stored_state(sifted, nearby, narrowed=True)
+    return judged.withColumn("is_stale", F.col("is_stale") | F.col("is_old"))
 
 
 def merge_decisions(
@@ -137,9 +147,10 @@ def merge_decisions(
     months = F.array_union(F.coalesce("stored_months", F.array()), F.array(new_month))
     touched = F.when(F.col("is_stale"), F.array()).otherwise(F.array_compact(months))
     newest = newest_changes(changes.select("change_id", "op", *schemas.ORDER_COLUMNS))
-    judged = _with_stored_state(newest, within_id_range(orders, changes))
-    if merged is not None:
-        judged = _with_merged_state(judged, merged)
+    if merged is None:
+        judged = _with_stored_state(newest, within_id_range(orders, changes))
+    else:
+        judged = _with_merged_state(newest, orders, merged)
     return judged.select(
         *schemas.ORDER_COLUMNS,
         "change_id",

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from orderstrata import schemas
 from orderstrata.operators import curation, metrics
+from orderstrata.operators.changes import merge_decisions
 from orderstrata.plans import derived, incremental, layers
 from orderstrata.plans.drills import with_failing_task
 from orderstrata.queries import plain_sql
 from orderstrata.queries.changes import merge_changes_in_parts, merge_order_changes
 from orderstrata.queries.snapshot import Snapshot
 from orderstrata.sources.tables import MonthlyTable
-from tests.builders import RUN_TIME, Hostile, at, change, frame, order
+from tests.builders import RUN_TIME, Hostile, at, change, frame, order, write_snapshot
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.costs import rows_read
 
 LATER = at("2025-08-15 02:00")
 
@@ -114,6 +116,27 @@ def test_an_older_change_in_a_later_part_neither_revives_nor_overwrites(spark, s
     assert_as_if_refreshed_from(stored, frame(spark, MERGED))
 
 
+def test_a_delivery_is_read_once_and_a_repeated_one_reads_no_bronze(spark, monthly_dev, tmp_path):
+    size = 1000
+    monthly_dev.bronze.replace(frame(spark, [order(n) for n in range(size)]))
+    log = [change(n, "update", n % 2 * size, "2025-07-02") for n in range(size)]
+    delivery = Snapshot(spark, write_snapshot(tmp_path, order_changes=log)).changes
+    merged = frame(spark, log[-2:], schemas.CHANGES)
+
+    def plan():
+        merge = incremental.plan_merge(monthly_dev.bronze.read(), delivery, merged)
+        assert merge.orders["ignored"] == 2 and merge.months == []
+
+    assert rows_read(spark, tmp_path / "log", plan) < 2 * size
+
+
+def test_odd_rows_are_judged_alike_in_a_first_part_and_in_a_whole_log(spark, changes):
+    without_id = frame(spark, [change(9, "update", None, "2025-07-02")], schemas.CHANGES)
+    log = changes.union(without_id).withColumn("order_id", F.col("order_id").cast("int"))
+    bronze = frame(spark, ORDERS + ORDERS)
+    assert_same_rows(merge_decisions(bronze, log, changes.limit(0)), merge_decisions(bronze, log))
+
+
 def test_a_log_merged_in_random_parts_gives_the_same_bronze(spark, monthly_dev, tmp_path):
     snapshot = Snapshot(spark, Hostile(seed=6).snapshot(tmp_path))
     layers.replace_all(monthly_dev, snapshot.extract, RUN_TIME)

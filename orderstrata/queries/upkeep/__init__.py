@@ -22,8 +22,9 @@ def compact_silver_files(spark: SparkSession, data_dir: str) -> DataFrame:
     dealt = materialize(silver.withColumn("batch_id", F.monotonically_increasing_id() % APPENDS))
     for batch_id in range(APPENDS):
         table.append(dealt.where(F.col("batch_id") == batch_id), batch_id)
-    before = materialize(table.files().select("year_month", F.col("files").alias("files_before")))
-    table.compact()
+    files = materialize(table.files())
+    before = files.select("year_month", F.col("files").alias("files_before"))
+    table.compact(files=files)
     table.versions.expire()
     after = table.files().select("year_month", F.col("files").alias("files_after"))
     return (

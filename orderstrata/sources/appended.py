@@ -63,17 +63,22 @@ class AppendedTable(SwitchedTable):
         )
 
     def compact(
-        self, rows_per_file: int = ROWS_PER_FILE, before_batch: int | None = None
+        self,
+        rows_per_file: int = ROWS_PER_FILE,
+        before_batch: int | None = None,
+        files: DataFrame | None = None,
     ) -> list[int]:
         """Rewrite and return the months with a file too large, or files on average under half full.
 
         Readers get all the old files or all the new ones, and the old ones then count as unused.
         A stream passes its current batch as ``before_batch``, since that may yet be replayed.
+        A caller that has materialized ``files(before_batch)`` since the last write passes it as
+        ``files``, which saves a scan of the table.
         """
         if rows_per_file < 1:
             raise ValueError(f"A file must be allowed at least one row: {rows_per_file}")
         self.create()
-        months = self.files(before_batch).collect()
+        months = (self.files(before_batch) if files is None else files).collect()
         untidy = [
             month
             for month in months

@@ -8,10 +8,12 @@ import pytest
 
 from orderstrata import schemas
 from orderstrata.queries import upkeep
+from orderstrata.sources.folders import materialize
 from orderstrata.sources.versions import Versions
 from orderstrata.streaming import orders, replay
-from tests.builders import frame, order
+from tests.builders import frame, order, write_snapshot
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.costs import rows_read
 
 SALES_PER_MONTH = """
     SELECT CAST(year(order_date) AS INT) AS order_year,
@@ -111,3 +113,25 @@ def test_the_query_keeps_the_sales_and_leaves_one_file_a_month(spark, data_root)
     sales = result.drop("files_before", "files_after")
     assert_matches_sql(sales, SALES_PER_MONTH, data_root / "sf0.01")
     assert result.selectExpr("max(files_before)", "max(files_after)").first() == (8, 1)
+
+
+def test_files_that_were_counted_already_are_not_counted_again(spark, table, all_rows, tmp_path):
+    files = materialize(table.files())
+    months, untidy_rows = 3, 6
+    cost = rows_read(spark, tmp_path / "log", lambda: table.compact(files=files))
+    assert cost == months + untidy_rows
+    assert_same_rows(table.read(), all_rows)
+    assert table.compact() == []
+
+
+def test_the_query_keeps_repeated_and_undated_sales(spark, tmp_path):
+    sales = [order(1), order(1), order(None), order(2, day=None), order(None, day="0001-01-01")]
+    dropped = [order(3, status=None), order(4, amount=None)]
+    data_dir = write_snapshot(tmp_path, orders_raw=sales + dropped)
+    result = upkeep.compact_silver_files(spark, data_dir)
+    months = [(2025, 6, 3, 2, 300, 3, 1), (None, None, 1, 1, 100, 1, 1), (1, 1, 1, 0, 100, 1, 1)]
+    assert_same_rows(result, months)
+
+
+def test_the_query_reports_no_month_without_sales(spark, tmp_path):
+    assert upkeep.compact_silver_files(spark, write_snapshot(tmp_path)).collect() == []
